@@ -1,0 +1,66 @@
+"""Publish landed responses of the weather service as if a station had sent them."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from windrow.functions.columns import all_present
+from windrow.functions.feeds import HTTP_OK, publishable_weather
+from windrow.functions.messages import message_of_reading, station_key
+from windrow.operators.parsing import with_fields
+from windrow.operators.sequenced import Sequenced
+from windrow.schemas import KEYED_MESSAGE, MEASURES
+from windrow.sources.tables import read_table
+from windrow.sources.topics import publish
+from windrow.workspace import materialize, new_folder
+
+NO_BATTERY = "N/A"
+
+FEED_MESSAGE = f"poll_id bigint, station_id bigint, s_no bigint, {KEYED_MESSAGE}"
+
+log = logging.getLogger(__name__)
+
+
+def judge_polls(responses: DataFrame) -> DataFrame:
+    """Each poll with its measures and its ``outcome``: ``published``, or why it is not."""
+    outcome = (
+        F.when(F.col("http_status").isNull(), "no_answer")
+        .when(F.col("http_status") != HTTP_OK, "http_error")
+        .when(all_present(MEASURES), "published")
+        .otherwise("bad_body")
+    )
+    return with_fields(responses, publishable_weather()).select(
+        "poll_id", "station_id", "polled_at", *MEASURES, outcome.alias("outcome")
+    )
+
+
+def publish_polls(responses: DataFrame, topic: str) -> dict[str, int]:
+    """Publish the usable polls, numbered from 1 per feed, and count the polls by outcome."""
+    polls = materialize(judge_polls(responses))
+    usable = polls.where(F.col("outcome") == "published")
+    messages = (
+        Sequenced.of(usable, ["station_id"], ["polled_at", "poll_id"])
+        .with_running_sum(s_no=F.lit(1))
+        .rows()
+        .withColumn("battery_status", F.lit(NO_BATTERY))
+        .withColumn("status_timestamp", F.unix_seconds("polled_at"))
+        .select(
+            "poll_id",
+            "station_id",
+            "s_no",
+            station_key().alias("msg_key"),
+            message_of_reading().alias("msg_value"),
+        )
+    )
+    publish(messages, topic)
+    outcomes = dict(polls.groupBy("outcome").count().collect())
+    log.info("Polls by outcome: %s", outcomes)
+    return outcomes
+
+
+def feed_adapter_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the landed feed responses as standard messages, and return those."""
+    topic = new_folder(spark, "feed-messages")
+    publish_polls(read_table(spark, folder, "feed_responses"), topic)
+    return spark.read.schema(FEED_MESSAGE).parquet(topic)
