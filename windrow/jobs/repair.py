@@ -91,18 +91,25 @@ def repair_messages(rejected: DataFrame) -> DataFrame:
     )
 
 
-def as_topic_records(repairs: DataFrame, include_partial: bool = True) -> DataFrame:
-    """Repaired messages as records for the ingest, at the offset of their ``record_id``.
+def keyed_messages(repairs: DataFrame, include_partial: bool = True, *carried: Column) -> DataFrame:
+    """The repaired messages under their station's key, with any columns that are carried along.
 
     The ingest archives an absent measure as 0, in a partial repair as in any message.
     """
     outcomes = ["repaired", "partial"] if include_partial else ["repaired"]
     return repairs.where(F.col("outcome").isin(outcomes)).select(
+        station_key().alias("msg_key"), F.col("repaired_value").alias("msg_value"), *carried
+    )
+
+
+def as_topic_records(repairs: DataFrame, include_partial: bool = True) -> DataFrame:
+    """The repaired messages as records that arrived when they were rejected."""
+    return keyed_messages(
+        repairs,
+        include_partial,
         F.lit(REPAIR_PARTITION).cast("bigint").alias("partition_id"),
         F.col("record_id").alias("log_offset"),
-        "arrived_at",
-        station_key().alias("msg_key"),
-        F.col("repaired_value").alias("msg_value"),
+        F.col("arrived_at"),
     )
 
 

@@ -106,6 +106,6 @@ def _blocked_by_doubling(instants: DataFrame, horizon_us: int) -> DataFrame:
         if reached.isEmpty():
             return instants.join(kept, _INSTANT, "left_anti")
         kept = kept.unionByName(reached)
-        via = [*MESSAGE_NUMBER, "_via"]
-        first_legs = jumps.withColumnRenamed("_to", "_via")
-        jumps = materialize(lookup_join(first_legs, jumps.withColumnRenamed("_at", "_via"), via))
+        first_legs, second_legs = (jumps.withColumnRenamed(end, "_via") for end in ("_to", "_at"))
+        both_legs = lookup_join(first_legs, second_legs, [*MESSAGE_NUMBER, "_via"])
+        jumps = materialize(both_legs.drop("_via"))

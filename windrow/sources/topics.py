@@ -66,6 +66,20 @@ def publish(messages: DataFrame, address: str) -> None:
     """Append a batch with ``msg_key`` and ``msg_value`` to a topic."""
     options = kafka_options(address, "topic")
     if options is None:
-        messages.write.mode("append").parquet(address)
+        _as_records(messages).write.mode("append").parquet(address)
     else:
         _for_kafka(messages).write.format("kafka").options(**options).save()
+
+
+def _as_records(messages: DataFrame) -> DataFrame:
+    """Give messages the place and time that a broker would, unless they already have them."""
+    if "log_offset" in messages.columns:
+        return messages
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**31 - 1)
+    return messages.withColumns(
+        {
+            "partition_id": F.spark_partition_id().cast("bigint"),
+            "log_offset": F.shiftleft(F.unix_seconds(F.current_timestamp()), 31) + row_in_task,
+            "arrived_at": F.current_timestamp(),
+        }
+    )

@@ -4,11 +4,12 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark's defaults would trim values, escape quotes by backslashes and normalise line ends.
+# Spark's defaults would trim values, normalise line ends, and take backslash and NUL for escapes.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
