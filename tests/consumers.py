@@ -4,7 +4,7 @@ from collections import defaultdict, deque
 
 
 def kept_by_time(rows):
-    """The places of (arrival, partition, offset, station, s_no) rows kept with a 20-minute memory."""
+    """The places of (arrival, partition, offset, station, s_no) rows kept by a 20-minute rule."""
     last_kept, kept = {}, []
     for arrival, partition, offset, *number in sorted(rows):
         before = last_kept.get(tuple(number))

@@ -28,9 +28,10 @@ def test_from_feeds_and_repairs_to_exports(spark, run, tmp_path):
     records = [record(0, 0, message(1, humidity=90)), record(1, 1, f"[{message(2)}]")]
     land(source, arrow_table(records, schemas.TOPIC_RECORD))
     polls = [(1, 99, at(0), 200, '{"current":{"temperature_2m":3.5}}'), (2, 99, at(30), 503, None)]
-    land(tmp_path / "polls", arrow_table(polls, schemas.FEED_RESPONSE))
+    landed = tmp_path / "polls"
+    land(landed, arrow_table(polls, schemas.FEED_RESPONSE))
 
-    outcomes = run("publish-feeds", source=tmp_path / "polls", sink=source)
+    outcomes = run("publish-feeds", "--once", source=landed, sink=source, checkpoint=home)
     assert json.loads(outcomes) == {"published": 1, "http_error": 1}
     run("ingest", "--once", source=source, home=home, state=state, bulk=tmp_path / "bulk")
     assert sorted(run("state-keys", state=state).split()) == ["1", "99"]
@@ -41,12 +42,13 @@ def test_from_feeds_and_repairs_to_exports(spark, run, tmp_path):
     assert run("state-get", state=state, key=2) == message(2)
     assert json.loads(run("archive-catch-up", archive=archive, records=source)) == {"added": 0}
 
-    failed = topic(spark, [record(5, 5, message(3))]).selectExpr("*", "'x' error_text", "3 attempts")
+    unstored = topic(spark, [record(5, 5, message(3))])
+    failed = unstored.selectExpr("*", "'disk full' AS error_text", "3 AS attempts")
     DeadLetters(spark, str(home / "dead_letters")).store(failed, "outage")
     letters = {"dead_letters": home / "dead_letters", "unreadable": tmp_path / "unreadable"}
     assert json.loads(run("replay-dead-letters", archive=archive, **letters)) == {"replayed": 1}
 
-    run("archive-compact", archive=archive)
+    assert len(run("archive-compact", archive=archive).splitlines()) == 4
     report = run("index-backfill", archive=archive, indexes=tmp_path, index_name="flat")
     assert json.loads(report) == {"rows_read": 4, "refused": 0, "documents": 4}
     run("state-recover", state=state, log=tmp_path / "no-log")
@@ -58,7 +60,8 @@ def test_from_feeds_and_repairs_to_exports(spark, run, tmp_path):
     assert rows_of(exported) == rows_of(replayed, "msg_key", "msg_value")
 
     alerting = {"sink": tmp_path / "alerts", "checkpoint": tmp_path / "alert-progress"}
-    assert json.loads(run("alerts", "--once", "--echo", source=source, **alerting))["humidity"] == 90
+    alert = run("alerts", "--once", "--echo", source=source, **alerting)
+    assert json.loads(alert)["humidity"] == 90
 
 
 def test_a_query_is_shown_or_written(spark, run, sample_folder, tmp_path):

@@ -20,7 +20,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
     documents = clocked(read_table(spark, folder, "index_documents"))
     periods = defaultdict(list)
     for station, s_no, second in rows_of(documents.select(*READING_IDENTITY).dropna()):
-        for period in ("hour", second - second % HOUR), ("day", second - second % DAY), ("all", None):
+        starts = {"hour": second - second % HOUR, "day": second - second % DAY, "all": None}
+        for period in starts.items():
             periods[period].append((station, s_no, second))
     result = approx_active_stations(spark, folder).withColumn("at", F.unix_seconds("period_start"))
     found = {(row.grain, row.at): row for row in result.collect()}

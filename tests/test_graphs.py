@@ -37,7 +37,8 @@ def stations():
     sites = [(pick.uniform(9, 11), (pick.uniform(179, 181) + 180) % 360 - 180) for _ in range(120)]
     sites += [(pick.uniform(89, 90), pick.uniform(-180, 180)) for _ in range(60)]
     sites += [(pick.gauss(10, 0.002), pick.gauss(179.5, 0.002)) for _ in range(120)]
-    return [(n, pick.choice(["sensor", "sensor", "feed"]), 1, *site) for n, site in enumerate(sites)]
+    kinds = ["sensor", "sensor", "feed"]
+    return [(n, pick.choice(kinds), 1, *site) for n, site in enumerate(sites)]
 
 
 def test_components_of_a_long_path_and_of_a_random_graph(spark, any_paths):

@@ -60,7 +60,8 @@ def test_a_batch_is_split_and_counted(spark, paths):
     broken = record(9, 9, 'back\\slash "and"\nnewline', key=None)
     ingest = central(spark, paths)
     batch = topic(spark, [*RECORDS, RECORDS[0], broken, broken, record(10, 9, None)])
-    assert ingest.process(batch, "a") == BatchReport(invalid=3, duplicates=1, kept=4, dead_letters=0)
+    report = ingest.process(batch, "a")
+    assert report == BatchReport(invalid=3, duplicates=1, kept=4, dead_letters=0)
     assert ingest.process(batch, "a") is None
     rejects = ingest.quarantine.read().orderBy("log_offset").collect()
     assert [(row.msg_key, *json.loads(row.msg_value).values()) for row in rejects] == [

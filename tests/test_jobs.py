@@ -59,6 +59,18 @@ def test_compacting_in_place_leaves_one_file_of_distinct_readings(spark, tmp_pat
     assert read_archive(spark, str(tmp_path)).count() == 2
 
 
+def test_compacting_recent_appends_leaves_older_files_alone(spark, tmp_path):
+    archive, compacted = Archive(spark, str(tmp_path)), set()
+    for day in (1, 2):
+        for _ in range(2):
+            archive.append(readings(spark, [reading(s_no=day)]))
+        archive_jobs.compact(archive, recent_only=True)
+        assert compacted < set(archive.read().inputFiles())
+        compacted = set(archive.read().inputFiles())
+    assert rows_of(archive.read(), "s_no") == [(1,), (2,)]
+    assert (len(compacted), len(archive.retired_paths())) == (2, 4)
+
+
 def test_republished_files_are_in_replay_order(read, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     archive_jobs.republish(read("archive_readings"), str(tmp_path))

@@ -28,7 +28,12 @@ from windrow.models.devices import (
     device_tracks,
     shared_id_device_split,
 )
-from windrow.models.forecasts import forecast_losses, forecast_rain, message_loss_model, rain_nowcast
+from windrow.models.forecasts import (
+    forecast_losses,
+    forecast_rain,
+    message_loss_model,
+    rain_nowcast,
+)
 from windrow.models.peer_groups import cluster_sensors, station_weather_clusters
 from windrow.models.training import TRAINING_END
 from windrow.operators.clustering import nearest_centre
@@ -120,7 +125,8 @@ def test_calibration_equals_the_direct_solution(spark, folder):
 
 
 def scatter(points, labels):
-    return sum(((points[labels == k] - points[labels == k].mean(0)) ** 2).sum() for k in set(labels))
+    groups = (points[labels == label] for label in set(labels))
+    return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -189,7 +195,9 @@ def test_loss_model_ranks_and_is_calibrated_on_held_out_readings(spark, sample_f
 def test_forecasts_do_not_look_ahead(spark, sample_folder, forecast):
     archive = read_table(spark, sample_folder, "archive_readings")
     until_noon = archive.where(F.col("status_timestamp") < TRAINING_END + 43_200)
-    early, full = ({row[:-2]: row[-1] for row in rows_of(forecast(a))} for a in (until_noon, archive))
+    early, full = (
+        {row[:-2]: row[-1] for row in rows_of(forecast(known))} for known in (until_noon, archive)
+    )
     assert 0 < len(early) < len(full)
     assert early == pytest.approx({example: full[example] for example in early})
 
@@ -230,8 +238,13 @@ def test_devices_account_for_every_reading(spark, folder):
     assert shared_id_device_split(spark, folder).where("dropped < 0").count() == 0
 
 
-def test_only_two_ids_are_shared_in_the_sample(spark, sample_folder):
+def test_the_devices_of_the_sample_are_its_distant_counters(spark, sample_folder):
     """Id 1 is the factory default, and 0 collects the messages of any sender with a null id."""
-    shared = shared_id_device_split(spark, sample_folder).where("device_count > 1").collect()
-    assert {device.station_id for device in shared} == {0, 1}
-    assert all(3 < device.drop_rate_pct < 20 for device in shared if device.station_id == 1)
+    shared = shared_id_device_split(spark, sample_folder).where("device_count > 1")
+    assert rows_of(shared.select("station_id").distinct()) == [(0,), (1,)]
+    rows = by_sql(sample_folder, "clocked_readings").query("station_id == 1 and s_no >= 1")
+    numbers = np.unique(rows.s_no)
+    counters = np.split(numbers, np.flatnonzero(np.diff(numbers) > 1_000) + 1)
+    assert rows_of(shared.where("station_id = 1"), "least_s_no", "attempts", "received") == [
+        (counter[0], counter[-1] - counter[0] + 1, len(counter)) for counter in counters
+    ]

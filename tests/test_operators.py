@@ -81,9 +81,8 @@ def test_asof_join_finds_the_latest_fact(spark, any_paths, tolerance):
         [(pick.choice("aaaabc"), pick.randrange(100), tag) for tag in range(size)]
         for size in (400, 90)
     )
-    ddl = "key string, at bigint, tag bigint"
-    at = F.col("at")
-    joined = asof_join(frame(spark, rows, ddl), frame(spark, facts, ddl), ["key"], at, at, tolerance)
+    sides = (frame(spark, side, "key string, at bigint, tag bigint") for side in (rows, facts))
+    joined = asof_join(*sides, ["key"], F.col("at"), F.col("at"), tolerance)
 
     def latest(key, time):
         oldest = -1 if tolerance is None else time - tolerance

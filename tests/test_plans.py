@@ -34,7 +34,7 @@ def test_station_and_time_filters_reach_the_scan(spark, sample_folder, plan):
 
 def test_scans_read_only_the_columns_they_need(spark, sample_folder, plan):
     assert "msg_value" not in plan(partition_audit(spark, sample_folder))
-    assert "struct<station_id:bigint,s_no:bigint>" in plan(drop_rate_by_station(spark, sample_folder))
+    assert "<station_id:bigint,s_no:bigint>" in plan(drop_rate_by_station(spark, sample_folder))
 
 
 def test_messages_are_parsed_once_and_in_the_jvm(spark, sample_folder, plan):
@@ -48,7 +48,8 @@ def test_alerts_need_no_shuffle(spark, sample_folder, plan):
 
 
 def test_daily_rankings_are_cut_before_their_shuffle(spark, sample_folder, plan):
-    assert re.search("WindowGroupLimit.*Partial", plan(rainiest_stations_daily(spark, sample_folder)))
+    text = plan(rainiest_stations_daily(spark, sample_folder))
+    assert re.search("WindowGroupLimit.*Partial", text)
 
 
 def test_a_table_is_broadcast_only_while_it_is_small(spark, large_data_paths, configure, plan):
@@ -62,7 +63,8 @@ def test_a_table_is_broadcast_only_while_it_is_small(spark, large_data_paths, co
 def test_a_station_is_read_from_its_own_archive_folders(spark, tmp_path, plan):
     archive = Archive(spark, str(tmp_path))
     archive.append(readings(spark, [reading()]))
-    assert re.search(r"PartitionFilters: \[[^]]*station_group#\d+ = ", plan(archive.read_station(1)))
+    text = plan(archive.read_station(1))
+    assert re.search(r"PartitionFilters: \[[^]]*station_group#\d+ = ", text)
 
 
 def test_a_key_lookup_reaches_the_scan_of_the_state_table(spark, sample_folder, tmp_path, plan):

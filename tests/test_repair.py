@@ -59,7 +59,7 @@ def test_nothing_is_guessed(spark):
         message(s_no=2**64),
         INTACT.replace('"station_id":12,', ""),
     ]
-    assert {row.outcome for row in repaired(spark, texts, key="null").collect()} == {"unrecoverable"}
+    assert set(rows_of(repaired(spark, texts, key="null"), "outcome")) == {("unrecoverable",)}
     row = repaired(spark, [INTACT.replace("91", "NaN")]).first()
     assert (row.outcome, row.humidity, row.temperature) == ("partial", None, -23)
 

@@ -66,11 +66,11 @@ def test_folding_keeps_totals_and_removes_only_own_commits(spark, tmp_path):
 
     open_table().upsert(spark.range(1, 2), "earlier-run")
     table = open_table()
-    for batch in [*range(7), 6]:
+    for batch in [*range(13), 12]:
         table.upsert(spark.range(1, 2), f"batch-{batch}")
-    assert ids(table) == [8]
+    assert ids(table) == [14]
     assert table.find("earlier-run") and not table.find("batch-0")
-    assert len(table.visible_commits()) <= 2
+    assert len(table.visible_commits()) <= 4
 
 
 def test_kept_numbers_open_only_recent_batches_and_expire(spark, tmp_path):

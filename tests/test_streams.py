@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import START, arrow_table, at, frame, land, message, record, rows_of
+from tests.builders import START, arrow_table, at, frame, land, message, record
 from tests.comparison import assert_matches
 from windrow import schemas
 from windrow.definitions import definition
@@ -19,6 +19,7 @@ from windrow.streaming.activity import SenderActivity, message_rates, on_air_ses
 from windrow.streaming.alerts import RainOnsets, run_alerts
 from windrow.streaming.confirmation import RainConfirmation
 from windrow.streaming.dashboards import BatteryMix, HourlyDropRates
+from windrow.streaming.feeds import FEED_MESSAGE, FeedAdapter
 from windrow.streaming.runner import StreamRunner
 from windrow.streaming.writers import MERGED_READING, archive_stream, merge_streams, upsert_stream
 
@@ -86,6 +87,16 @@ def test_alerts_resume_without_loss_or_repeats(spark, landing, capsys):
     ]
 
 
+def test_feed_numbers_continue_across_restarts(spark, landing, awkward_rows, awkward_folder):
+    polls = sorted(awkward_rows["feed_responses"], key=lambda poll: (poll[2], poll[0]))
+    for piece in (polls[:200], polls[200:]):
+        adapter = FeedAdapter(spark, f"{landing.home}/counters", f"{landing.home}/topic")
+        adapter.run(landing.add("feed_responses", piece), landing.runner)
+        assert adapter.outcomes.total() == len(piece) > adapter.outcomes["published"]
+    published = spark.read.schema(FEED_MESSAGE).parquet(f"{landing.home}/topic")
+    assert_matches(published, definition("feed_adapter_publish"), awkward_folder)
+
+
 def test_onsets_keep_their_state_across_restarts(spark, landing, awkward_rows, awkward_folder):
     for piece in in_arrival_order(awkward_rows["status_messages"]):
         onsets = RainOnsets(spark, landing.home)
@@ -107,7 +118,7 @@ def test_activity_counts_each_record_once(spark, landing, stations, awkward_rows
     ("panel_type", "name"),
     [(HourlyDropRates, "stream_hourly_drop_rate"), (BatteryMix, "stream_battery_mix")],
 )
-def test_panels_count_late_documents(spark, landing, awkward_rows, awkward_folder, panel_type, name):
+def test_panels_count_late_rows(spark, landing, awkward_rows, awkward_folder, panel_type, name):
     for piece in in_any_order(awkward_rows["index_documents"]):
         panel = panel_type(spark, landing.home)
         panel.run(landing.add("index_documents", piece), landing.runner)

@@ -21,7 +21,7 @@ def queries() -> dict[str, Query]:
         name: function
         for module in _modules(streaming, jobs, plans, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and _is_query(function)
+        if function.__module__ == module.__name__ and _is_query(function)
     }
 
 
@@ -34,4 +34,5 @@ def _modules(*packages: ModuleType) -> Iterator[ModuleType]:
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
     takes_tables = list(signature.parameters)[:2] == ["spark", "folder"]
-    return takes_tables and signature.return_annotation is DataFrame
+    is_public = not function.__name__.startswith("_")
+    return is_public and takes_tables and signature.return_annotation is DataFrame

@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 
 from windrow import catalog, schemas
 from windrow.functions.weather import RAIN_HUMIDITY
-from windrow.jobs import archive, dead_letters, feeds, index, repair, state
+from windrow.jobs import archive, dead_letters, index, repair, state
 from windrow.session import build_session
 from windrow.sources.archives import read_archive
+from windrow.sources.tables import stream_files
 from windrow.sources.topics import publish, stream_topic
 from windrow.stores.archive import Archive
 from windrow.stores.csv_export import export_pairs
@@ -25,11 +26,13 @@ from windrow.stores.rejects import DeadLetters, Quarantine
 from windrow.stores.state import StateTable
 from windrow.stores.table import Table
 from windrow.streaming.alerts import run_alerts
+from windrow.streaming.feeds import POLL_INTERVAL_S, FeedAdapter
 from windrow.streaming.ingest import FLUSH_INTERVAL_S, StorePaths, central
 from windrow.streaming.runner import StreamRunner
 
 _ALERT_INTERVAL_S = 0.5
 _TOPIC = "a folder of Parquet records, or kafka://HOST:PORT/TOPIC"
+_PROGRESS = "folder for saved progress"
 _STORES = [field.name for field in fields(StorePaths)]
 
 
@@ -63,8 +66,10 @@ def _alerts(spark: SparkSession, options: Namespace) -> None:
 
 def _publish_feeds(spark: SparkSession, options: Namespace) -> None:
     """Publish landed weather-service responses as standard messages."""
-    responses = spark.read.schema(schemas.FEED_RESPONSE).parquet(options.source)
-    print(json.dumps(feeds.publish_polls(responses, options.sink), sort_keys=True))
+    responses = stream_files(spark, options.source, schemas.FEED_RESPONSE, options.batch_limit)
+    adapter = FeedAdapter(spark, f"{options.checkpoint}/counters", options.sink)
+    adapter.run(responses, _runner(options, options.checkpoint))
+    print(json.dumps(adapter.outcomes, sort_keys=True))
 
 
 def _index_backfill(spark: SparkSession, options: Namespace) -> None:
@@ -80,8 +85,11 @@ def _archive_catch_up(spark: SparkSession, options: Namespace) -> None:
 
 
 def _archive_compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the archive into few files, without repeated readings."""
-    archive.compact(Archive(spark, options.archive))
+    """Rewrite the archive into few files without repeats, and print the retired folders."""
+    table = Archive(spark, options.archive)
+    archive.compact(table, recent_only=options.recent_only)
+    for path in table.retired_paths():
+        print(path)
 
 
 def _archive_republish(spark: SparkSession, options: Namespace) -> None:
@@ -174,17 +182,20 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--bulk", help="also write bulk files for a search cluster here")
     ingest.add_argument("--index-name", default=INDEX_NAME, help="the index that bulk files name")
 
-    alerts = add(_alerts, source=_TOPIC, sink=_TOPIC, checkpoint="folder for saved progress")
+    alerts = add(_alerts, source=_TOPIC, sink=_TOPIC, checkpoint=_PROGRESS)
     _add_stream_options(alerts, _ALERT_INTERVAL_S)
     alerts.add_argument("--threshold", type=int, default=RAIN_HUMIDITY, help="percent humidity")
     alerts.add_argument("--echo", action="store_true", help="also print each alert")
 
+    feeds = add(_publish_feeds, source="folder of landed polls", sink=_TOPIC, checkpoint=_PROGRESS)
+    _add_stream_options(feeds, POLL_INTERVAL_S)
+
     any_archive, own_archive = "any folder of flat Parquet readings", "the ingest's archive"
-    add(_publish_feeds, source="folder of landed responses", sink=_TOPIC)
     backfill = add(_index_backfill, archive=any_archive, indexes="folder that holds the indexes")
     backfill.add_argument("--index-name", default=INDEX_NAME, help="the index to replace")
     add(_archive_catch_up, archive=own_archive, records="folder of Parquet records")
-    add(_archive_compact, archive=own_archive)
+    compaction = add(_archive_compact, archive=own_archive)
+    compaction.add_argument("--recent-only", action="store_true", help="skip compacted files")
     add(_archive_republish, archive=any_archive, sink=_TOPIC)
     add(
         _replay_dead_letters,

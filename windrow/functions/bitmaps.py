@@ -37,6 +37,11 @@ def cardinality(word_bits: Column | str) -> Column:
     return F.sum(F.bit_count(word_bits))
 
 
+def count_from(word_bits: Column, number: Column | str) -> Column:
+    """How many numbers of a word are at least the given one, which belongs to that word."""
+    return F.bit_count(word_bits.bitwiseAND(_shifted("shiftleft", -1, _place(number))))
+
+
 def numbers(index: Column, word_bits: Column) -> Column:
     """The numbers in a word, as an ascending array."""
     places = F.filter(

@@ -43,36 +43,26 @@ def has_standard_layout(text: Column) -> Column:
 
 
 @cache
-def reading_of_message(column_name: str = "msg_value") -> Column:
-    """A struct of the seven reading fields of a message, and the ``reason`` if it is invalid.
-
-    A message is valid if it starts with a strict JSON object that has the keys ``station_id``
-    and ``s_no`` and none of whose numbers overflows its field. The last of repeated keys wins.
-    Numbers and numeric strings are truncated toward zero, true is 1, and any other or absent
-    value is 0. Invalid messages get their fields too; one that overflows is null.
-
-    Nearly all messages have the standard layout and are simply cut at their punctuation, which
-    is far cheaper than the JSON parser that handles the others.
-    """
-    text = F.col(column_name)
-    return F.when(has_standard_layout(text), _cut_reading(text)).otherwise(_parse_reading(text))
-
-
-def _cut_reading(text: Column) -> Column:
-    cut = F.substring_index
+def standard_fields(column_name: str) -> dict[str, Column]:
+    """The seven reading fields of a message in the standard layout, cut at its punctuation."""
+    text, cut = F.col(column_name), F.substring_index
     pieces = {
         "station_id": cut(cut(text, ",", 1), ":", -1),
         "s_no": cut(cut(text, ",", 2), ":", -1),
         "battery_status": cut(cut(text, '"', 8), '"', -1),
-        "status_timestamp": cut(cut(text, ":", -5), ",", 1),
+        "status_timestamp": cut(cut(text, ",", 4), ":", -1),
         "humidity": cut(cut(text, ":", -3), ",", 1),
         "temperature": cut(cut(text, ":", -2), ",", 1),
         "wind_speed": cut(cut(text, ":", -1), "}", 1),
     }
-    return F.struct(
-        *(pieces[name].cast(NUMBER_TYPES.get(name, "string")).alias(name) for name in pieces),
-        F.lit(None).cast("string").alias("reason"),
-    )
+    return {name: piece.cast(NUMBER_TYPES.get(name, "string")) for name, piece in pieces.items()}
+
+
+@cache
+def irregular_reading(column_name: str) -> Column:
+    """A struct of the seven fields and the ``reason`` of any other message; null if standard."""
+    text = F.col(column_name)
+    return F.when(has_standard_layout(text), None).otherwise(_parse_reading(text))
 
 
 def _parse_reading(text: Column) -> Column:
@@ -87,11 +77,11 @@ def _parse_reading(text: Column) -> Column:
 
     return let(
         strict_json.leading_object(text),
-        lambda root: let(numbers_of(root), lambda numbers: _judge(text, root, numbers)),
+        lambda root: let(numbers_of(root), lambda numbers: _validate(text, root, numbers)),
     )
 
 
-def _judge(text: Column, root: Column, numbers: Column) -> Column:
+def _validate(text: Column, root: Column, numbers: Column) -> Column:
     fields = {
         name: numbers[place].try_cast(kind)
         for place, (name, kind) in enumerate(NUMBER_TYPES.items())

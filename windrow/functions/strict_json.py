@@ -146,7 +146,10 @@ def coerce_longs(*values: Column) -> Column:
 
     Values count as in :func:`coerce_double`, but integers keep every digit.
     """
-    return F.transform(F.transform(F.array(*values), _decimal_text), truncate_decimal)
+    return F.transform(
+        F.array(*values),
+        lambda value: F.coalesce(as_integer(value), let(_decimal_text(value), truncate_decimal)),
+    )
 
 
 def truncate_decimal(decimal: Column) -> Column:

@@ -25,14 +25,18 @@ def catch_up(archive: Archive, records: DataFrame) -> DataFrame:
     return archive.read([archive.append(missing)])
 
 
-def compact(archive: Archive, source: DataFrame | None = None) -> None:
+def compact(archive: Archive, source: DataFrame | None = None, recent_only: bool = False) -> None:
     """Replace the archive's files by few, with every distinct reading once.
 
-    The readings are the archive's own, unless an older archive is given as ``source``. The new
-    files are counted before they are published, and the ingest may keep appending meanwhile.
+    The readings of an older archive can be merged in as ``source``. With ``recent_only``, just
+    what was appended since the last compaction is rewritten. The new files are counted before they
+    are published, and the ingest may keep appending meanwhile.
     """
-    commits = archive.visible_commits()
-    readings = distinct_readings(archive.read(commits) if source is None else source)
+    commits = archive.recent_appends() if recent_only else archive.visible_commits()
+    readings = archive.read(commits)
+    if source is not None:
+        readings = readings.unionByName(source, allowMissingColumns=True)
+    readings = distinct_readings(readings)
     archive.replace(
         readings,
         verify=lambda written: expect_equal("readings", readings.count(), written.count()),

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.envelopes import legacy_dead_letter_message
-from windrow.functions.messages import reading_of_message
 from windrow.jobs.archive import archive_copy
-from windrow.operators.parsing import only_invalid, only_valid, with_fields
+from windrow.operators.parsing import only_invalid, only_valid, parse_messages
 from windrow.operators.skew import lookup_join
 from windrow.schemas import ARRIVAL_ORDER, ENVELOPE_RECORD, READING_IDENTITY
 from windrow.sources.tables import read_table
@@ -23,7 +22,7 @@ def replay(letters: DataFrame, archive: Archive, quarantine: Table) -> DataFrame
     outcome is unreadable, already_archived, repeat (of an earlier letter) or replayed. The
     quarantine is replaced by the unreadable letters, so a second replay changes nothing.
     """
-    parsed = materialize(with_fields(letters, reading_of_message("original_value")))
+    parsed = materialize(parse_messages(letters, "original_value"))
     readable, unreadable = only_valid(parsed), only_invalid(parsed)
     archived = archive.holdings(readable).withColumn("is_archived", F.lit(True))
     readings = (
@@ -36,10 +35,10 @@ def replay(letters: DataFrame, archive: Archive, quarantine: Table) -> DataFrame
         .when(F.col("record_id") > F.col("first_record"), "repeat")
         .otherwise("replayed")
     )
-    judged = lookup_join(readable, readings, READING_IDENTITY).withColumn("outcome", outcome)
-    archive.append(judged.where(F.col("outcome") == "replayed"))
+    decided = lookup_join(readable, readings, READING_IDENTITY).withColumn("outcome", outcome)
+    archive.append(decided.where(F.col("outcome") == "replayed"))
     quarantine.replace(unreadable)
-    return judged.select("record_id", *READING_IDENTITY, "outcome").unionByName(
+    return decided.select("record_id", *READING_IDENTITY, "outcome").unionByName(
         unreadable.select("record_id", F.lit("unreadable").alias("outcome")),
         allowMissingColumns=True,
     )

@@ -35,6 +35,7 @@ _SPELLINGS = {
 _QUOTE = r"""\\*+["']"""
 _NUMBER = rf"(?:{_QUOTE})?([+-]?\d++(?:\.\d++)?(?:e[+-]?\d++)?)(?:{_QUOTE}|\s*+[,}}])"
 _TEXT = rf"""{_QUOTE}([^"'\\]*+){_QUOTE}"""
+_STATION_KEY = r"^\s*+(?:station-)?(\d++)\s*+$"
 
 # How each kind of damage shows in the text.
 _SYMPTOMS = {
@@ -71,7 +72,7 @@ def repair_messages(rejected: DataFrame) -> DataFrame:
     station id is taken from ``original_key``, which senders set to it.
     """
     text = F.col("original_value")
-    key_id = F.regexp_extract("original_key", r"^\s*+(?:station-)?(\d++)\s*+$", 1).try_cast("bigint")
+    key_id = F.regexp_extract("original_key", _STATION_KEY, 1).try_cast("bigint")
     uses_key = ~text.rlike(_key("station_id")) & F.col("s_no").isNotNull() & key_id.isNotNull()
     renamed = [F.col(name).isNotNull() & ~text.contains(name) for name in READING_FIELDS]
     symptoms = {name: text.rlike(pattern) for name, pattern in _SYMPTOMS.items()}

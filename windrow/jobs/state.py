@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from windrow import schemas
 from windrow.filesystem import Folder
-from windrow.functions.messages import reading_of_message
-from windrow.operators.parsing import with_fields
+from windrow.operators.parsing import parse_messages
 from windrow.operators.ranking import last_per_key
 from windrow.operators.readings import clocked
 from windrow.sources.tables import read_table, table_path
@@ -91,8 +90,7 @@ def state_rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the state table from the archive, and return each station's latest reading."""
     state = StateTable(spark, new_folder(spark, "rebuilt-state"))
     rebuild(state, read_table(spark, folder, "archive_readings"))
-    readings = with_fields(state.read(), reading_of_message("entry_value"))
-    return readings.select(*schemas.READING_FIELDS)
+    return parse_messages(state.read(), "entry_value").select(*schemas.READING_FIELDS)
 
 
 def state_compaction(spark: SparkSession, folder: str) -> DataFrame:

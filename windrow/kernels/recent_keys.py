@@ -1,20 +1,27 @@
 """Replay a stretch of one topic partition against a memory of the last kept numbers."""
 
+import numpy as np
 import pandas as pd
 
 
-def replay_stretch(records: pd.DataFrame, memory: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """The kept records, preceded by the memory that the stretch started with.
+def replay_stretch(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
+    """Deduplicate a stretch's own rows, after the earlier ones have filled the memory.
 
-    ``is_new`` marks the former and ``is_remembered`` whatever is in memory at the end.
+    Of the kept rows, ``at_start`` marks those in memory when the stretch's own rows began, and
+    ``at_end`` those in memory when they ended.
     """
-    rows = pd.concat([memory.assign(is_new=False), records.assign(is_new=True)])
     rows = rows.sort_values("log_offset")
-    kept: list[int] = []
-    kept_as: dict[tuple[int, int], int] = {}
-    for row, number in enumerate(zip(rows["station_id"].tolist(), rows["s_no"].tolist())):
-        if number not in kept_as or len(kept) - kept_as[number] > capacity:
-            kept_as[number] = len(kept)
-            kept.append(row)
-    result = rows.iloc[kept].reset_index(drop=True)
-    return result.assign(is_remembered=result.index >= len(kept) - capacity)
+    numbers = rows.groupby(["station_id", "s_no"], sort=False).ngroup().to_numpy()
+    repeated = np.flatnonzero(np.bincount(numbers)[numbers] > 1)
+    skipped: list[int] = []
+    kept_as: dict[int, int] = {}
+    for row, number in zip(repeated.tolist(), numbers[repeated].tolist()):
+        kept_so_far = row - len(skipped)
+        if number in kept_as and kept_so_far - kept_as[number] <= capacity:
+            skipped.append(row)
+        else:
+            kept_as[number] = kept_so_far
+    kept = rows.drop(rows.index[skipped])
+    place, start = np.arange(len(kept)), np.count_nonzero(~kept["is_own"])
+    kept = kept.assign(at_start=place < start, at_end=place >= len(kept) - capacity)
+    return kept[place >= start - capacity]

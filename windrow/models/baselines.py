@@ -12,7 +12,7 @@ from windrow.operators.readings import distinct_readings
 from windrow.operators.skew import lookup_join
 from windrow.schemas import MEASURES
 from windrow.sources.tables import read_table
-from windrow.workspace import materialize
+from windrow.workspace import materialize, scratch_tables
 
 _SERIES = ["station_id", "measure"]
 _SPREAD = "kept bigint, mean_value double, std_value double, low bigint, high bigint"
@@ -72,20 +72,21 @@ def _clip_in_passes(bins: DataFrame) -> DataFrame:
     low, high = F.col("spread.low"), F.col("spread.high")
     is_settled = (F.col("least") >= low) & (F.col("greatest") <= high)
     settled = []
-    while True:
-        series = materialize(
-            bins.groupBy(*_SERIES, "all").agg(
-                spread(*moments).alias("spread"),
-                F.min(value).alias("least"),
-                F.max(value).alias("greatest"),
+    with scratch_tables(bins.sparkSession) as save:
+        while True:
+            series = materialize(
+                bins.groupBy(*_SERIES, "all").agg(
+                    spread(*moments).alias("spread"),
+                    F.min(value).alias("least"),
+                    F.max(value).alias("greatest"),
+                )
             )
-        )
-        settled.append(series.where(is_settled).select(*_SERIES, "all", "spread"))
-        unsettled = series.where(~is_settled).select(*_SERIES, "spread")
-        if unsettled.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        inliers = lookup_join(bins, unsettled, _SERIES).where(value.between(low, high))
-        bins = materialize(inliers.drop("spread"))
+            settled.append(series.where(is_settled).select(*_SERIES, "all", "spread"))
+            unsettled = series.where(~is_settled).select(*_SERIES, "spread")
+            if unsettled.isEmpty():
+                return reduce(DataFrame.unionByName, settled)
+            inliers = lookup_join(bins, unsettled, _SERIES).where(value.between(low, high))
+            bins = save(inliers.drop("spread"))
 
 
 def station_baselines(spark: SparkSession, folder: str) -> DataFrame:

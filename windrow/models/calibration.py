@@ -22,12 +22,6 @@ def neighbour_differences(
     A sensor's minute means travel as one map per hour, so a link is joined once per hour and
     never per reading.
     """
-    sensors = located(stations, "sensor")
-    links = (
-        within_radius(sensors, sensors, radius_km)
-        .select(F.col("station_id").alias("node"), F.col("other_id").alias("other"))
-        .where(F.col("node") < F.col("other"))
-    )
     hours = materialize(
         distinct_readings(clocked(archive).where(in_sensor_range("temperature")))
         .groupBy("station_id", floor_div("status_timestamp", MINUTE).alias("minute"))
@@ -35,6 +29,12 @@ def neighbour_differences(
         .groupBy("station_id", floor_div("minute", HOUR // MINUTE).alias("hour"))
         .agg(F.map_from_entries(F.collect_list(F.struct("minute", "mean"))).alias("means"))
     )
+    sensors = located(stations, "sensor").join(hours, "station_id", "left_semi")
+    links = (
+        within_radius(sensors, sensors, radius_km)
+        .select(F.col("station_id").alias("node"), F.col("other_id").alias("other"))
+        .where(F.col("node") < F.col("other"))
+    )
     gaps = F.map_zip_with("means", "other_means", lambda _, own, others: own - others)
     total = F.aggregate("gaps", F.lit(0.0), lambda so_far, gap: so_far + gap)
     return (

@@ -69,9 +69,8 @@ def label_losses(archive: DataFrame) -> DataFrame:
         )
 
     roles = F.array(role(False, hour), role(True, hour), role(True, hour_of_wait))
-    wait = (
-        Window.partitionBy(*MESSAGE_NUMBER, "hour").orderBy(second).rangeBetween(0, SUCCESSOR_WAIT_S)
-    )
+    in_time_order = Window.partitionBy(*MESSAGE_NUMBER, "hour").orderBy(second)
+    wait = in_time_order.rangeBetween(0, SUCCESSOR_WAIT_S)
     return (
         numbered(clocked(archive))
         .groupBy(*READING_IDENTITY)

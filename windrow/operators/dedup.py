@@ -5,6 +5,8 @@ kept messages are remembered, so whether one is kept depends on the whole chain
 before it. The chain is worked out on arrival instants alone; message texts are never gathered.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +16,47 @@ from windrow.operators.asof import asof_join
 from windrow.operators.ranking import first_per_key
 from windrow.operators.skew import lookup_join
 from windrow.schemas import MESSAGE_NUMBER, RECORD_ID
-from windrow.workspace import materialize
+from windrow.workspace import materialize, scratch_tables
 
 HORIZON_S = 20 * MINUTE
 
 _INSTANT = [*MESSAGE_NUMBER, "_at"]
 
 
-def drop_recent_duplicates(messages: DataFrame, horizon_s: int = HORIZON_S) -> DataFrame:
-    """In arrival order, keep a message unless its number was kept at most a horizon earlier.
+class Sifted(NamedTuple):
+    """Messages whose number is ``unique``, the ``contested`` rest, and its ``winners``."""
+
+    unique: DataFrame
+    contested: DataFrame
+    winners: DataFrame
+
+
+def sift(messages: DataFrame, horizon_s: int = HORIZON_S) -> Sifted:
+    """In arrival order, a message wins unless its number won at most a horizon earlier.
 
-    Extra copies of a record are dropped too. The messages are scanned three times, so they
-    should be materialized.
+    Of the copies of a record at most one wins. Most numbers occur once, and their messages are
+    set aside by a count. That scans the messages more than once, so they should be materialized.
     """
-    timed = messages.withColumn("_at", F.unix_micros("arrived_at"))
-    blocked = _blocked_instants(timed.select(*_INSTANT), horizon_s * MICROS_PER_SECOND)
-    candidates = first_per_key(timed, _INSTANT, RECORD_ID)
-    return candidates.join(blocked, _INSTANT, "left_anti").select(*messages.columns)
+    rivals = F.col("_rivals")
+    counts = messages.groupBy(*MESSAGE_NUMBER).agg(F.count("*").alias("_rivals"))
+    marked = lookup_join(messages, counts.where(rivals > 1), MESSAGE_NUMBER, "left")
+    contested = materialize(marked.where(rivals > 1).withColumn("_at", F.unix_micros("arrived_at")))
+
+    horizon_us = horizon_s * MICROS_PER_SECOND
+    is_flooded = rivals > settings.GROUP_MAX_VALUES.of(messages)
+    blocked = _blocked_by_folding(contested.where(~is_flooded), horizon_us)
+    flood = contested.where(is_flooded).select(*_INSTANT)
+    if flood.count() > 0:
+        blocked = blocked.unionByName(_blocked_by_doubling(flood, horizon_us))
+    winners = first_per_key(contested, _INSTANT, RECORD_ID).join(blocked, _INSTANT, "left_anti")
+    parts = (marked.where(rivals.isNull()), contested, winners)
+    return Sifted(*(part.select(*messages.columns) for part in parts))
+
+
+def drop_recent_duplicates(messages: DataFrame, horizon_s: int = HORIZON_S) -> DataFrame:
+    """The messages that :func:`sift` keeps."""
+    unique, _, winners = sift(messages, horizon_s)
+    return unique.union(winners)
 
 
 def drop_remembered(messages: DataFrame, kept: DataFrame, horizon_s: int = HORIZON_S) -> DataFrame:
@@ -51,22 +77,6 @@ def drop_remembered(messages: DataFrame, kept: DataFrame, horizon_s: int = HORIZ
     )
 
 
-def _blocked_instants(instants: DataFrame, horizon_us: int) -> DataFrame:
-    crowded = materialize(
-        instants.groupBy(*MESSAGE_NUMBER)
-        .count()
-        .where(F.col("count") > settings.GROUP_MAX_VALUES.of(instants))
-        .select(*MESSAGE_NUMBER)
-    )
-    if crowded.isEmpty():
-        return _blocked_by_folding(instants, horizon_us)
-    ordinary = lookup_join(instants, crowded, MESSAGE_NUMBER, "left_anti")
-    flood = lookup_join(instants, crowded, MESSAGE_NUMBER, "left_semi")
-    return _blocked_by_folding(ordinary, horizon_us).unionByName(
-        _blocked_by_doubling(flood, horizon_us)
-    )
-
-
 def _blocked_by_folding(instants: DataFrame, horizon_us: int) -> DataFrame:
     """Walk through the instants of each number, which are known to fit in an array."""
     arrivals = F.col("arrivals")
@@ -94,18 +104,32 @@ def _blocked_by_doubling(instants: DataFrame, horizon_us: int) -> DataFrame:
     """
     at = F.col("_at")
     instants = materialize(instants.distinct())
-    jumps = materialize(
+    jumps = (
         asof_join(instants, instants, MESSAGE_NUMBER, -(at + horizon_us + 1), -at)
         .select(*_INSTANT, F.col("match._at").alias("_to"))
         .dropna()
     )
     kept = materialize(instants.groupBy(*MESSAGE_NUMBER).agg(F.min(at).alias("_at")))
-    while True:
-        leaving = jumps.join(kept, _INSTANT, "left_semi")
-        reached = materialize(leaving.select(*MESSAGE_NUMBER, F.col("_to").alias("_at")))
-        if reached.isEmpty():
-            return instants.join(kept, _INSTANT, "left_anti")
-        kept = kept.unionByName(reached)
-        first_legs, second_legs = (jumps.withColumnRenamed(end, "_via") for end in ("_to", "_at"))
-        both_legs = lookup_join(first_legs, second_legs, [*MESSAGE_NUMBER, "_via"])
-        jumps = materialize(both_legs.drop("_via"))
+    with scratch_tables(instants.sparkSession) as save:
+        while True:
+            jumps = save(jumps)
+            leaving = jumps.join(kept, _INSTANT, "left_semi")
+            reached = materialize(leaving.select(*MESSAGE_NUMBER, F.col("_to").alias("_at")))
+            if reached.isEmpty():
+                return instants.join(kept, _INSTANT, "left_anti")
+            kept = kept.unionByName(reached)
+            jumps = _doubled(jumps, kept)
+
+
+def _doubled(jumps: DataFrame, kept: DataFrame) -> DataFrame:
+    """Jumps of twice the length, from the instants that can still be on the path.
+
+    Paths merge and never split, so ever fewer instants are the target of a jump.
+    """
+    targets = jumps.select(*MESSAGE_NUMBER, F.col("_to").alias("_at")).distinct()
+    first_legs = jumps.join(targets.union(kept), _INSTANT, "left_semi")
+    return (
+        first_legs.withColumnRenamed("_to", "_via")
+        .join(jumps.withColumnRenamed("_at", "_via"), [*MESSAGE_NUMBER, "_via"])
+        .drop("_via")
+    )

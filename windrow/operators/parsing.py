@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.messages import reading_of_message
+from windrow.functions.messages import irregular_reading, standard_fields
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
@@ -15,9 +15,25 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumn("_fields", fields).select(*rows.columns, F.inline(F.array("_fields")))
 
 
-def parse_messages(records: DataFrame) -> DataFrame:
-    """Add the seven reading fields of ``msg_value``, and a ``reason`` that is null if valid."""
-    return with_fields(records, reading_of_message())
+def parse_messages(records: DataFrame, text: str = "msg_value") -> DataFrame:
+    """Add the seven reading fields of a message column, and a ``reason`` that is null if valid.
+
+    A message is valid if it starts with a strict JSON object that has the keys ``station_id``
+    and ``s_no`` and none of whose numbers overflows its field. The last of repeated keys wins.
+    Numbers and numeric strings are truncated toward zero, true is 1, and any other or absent
+    value is 0. Invalid messages get their fields too; one that overflows is null.
+
+    Only the few irregular messages go through the JSON parser. From the others, just the fields
+    that a query goes on to use are cut out.
+    """
+    parsed = F.col("_irregular")
+    fields = (
+        F.when(parsed.isNull(), cut).otherwise(parsed[name]).alias(name)
+        for name, cut in standard_fields(text).items()
+    )
+    return with_fields(records, F.struct(irregular_reading(text).alias("_irregular"))).select(
+        *records.columns, *fields, parsed["reason"].alias("reason")
+    )
 
 
 def only_valid(parsed: DataFrame) -> DataFrame:

@@ -4,70 +4,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow import settings
+from windrow.functions import bitmaps
 from windrow.functions.epoch import floor_div
 from windrow.kernels.recent_keys import replay_stretch
 from windrow.operators.sequenced import Sequenced
+from windrow.operators.skew import lookup_join
 from windrow.schemas import MESSAGE_NUMBER, RECORD_ID
 from windrow.workspace import materialize
 
 CAPACITY = 10_000
 
+# A stretch first guesses its memory from this many times the capacity in preceding records.
+_RUN_UP = 4
+
 _STRETCH = ["partition_id", "stretch"]
 _COLUMNS = [*_STRETCH, "log_offset", *MESSAGE_NUMBER]
-_REPLAYED = ", ".join([*(f"{name} bigint" for name in _COLUMNS), "is_new boolean"])
+_REPLAYED = (
+    "partition_id bigint, stretch bigint, log_offset bigint, station_id bigint, s_no bigint, "
+    "is_own boolean, at_start boolean, at_end boolean"
+)
 
 
 def drop_recent_keys(messages: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Keep a record unless its number is among the partition's last ``capacity`` kept ones.
 
     The rule is sequential, but its past fades fast. Partitions are cut into stretches of bounded
-    length that are all replayed at once, at first from an empty memory. Each hands its final
-    memory to the next, and a stretch is replayed again whenever what it is handed changes. When
-    nothing changes, the result is exactly that of one consumer per partition. That usually takes
-    two passes, and every pass settles at least one more stretch.
+    length that are all replayed at once, each guessing its initial memory from a run-up. Every
+    guess is then compared with the memory that the stretch before really ended with, and wrong
+    ones are replayed from that. When all agree, the result is exactly that of one consumer per
+    partition. Usually they agree at once, and each pass settles at least one more stretch.
     """
-    records = _cut_into_stretches(messages)
-    stretches = records.select(*_STRETCH).distinct()
-    pending, handed = records, records.limit(0)
-    kept = records.limit(0)
+    length = settings.GROUP_MAX_VALUES.of(messages)
+    records = _cut_into_stretches(messages, length)
+    run_up = records.where(F.col("position") % length >= length - _RUN_UP * capacity)
+    replayed = materialize(_replay(records, _handed_on(run_up), capacity))
     while True:
-        replayed = _replay(pending, handed, capacity)
-        kept = kept.unionByName(replayed.where("is_new").select(*_COLUMNS))
-        offered = (
-            replayed.where("is_remembered")
-            .withColumn("stretch", F.col("stretch") + 1)
-            .join(stretches, _STRETCH, "left_semi")
-            .select(*_COLUMNS)
-        )
-        superseded = handed.join(offered, _STRETCH, "left_semi")
-        changes = offered.unionByName(superseded).groupBy(*_COLUMNS).count().where("count = 1")
-        stale = materialize(changes.select(*_STRETCH).distinct())
-        if stale.isEmpty():
-            return kept.select(*RECORD_ID, *MESSAGE_NUMBER)
-        handed = materialize(handed.join(offered, _STRETCH, "left_anti").unionByName(offered))
-        kept = materialize(kept.join(stale, _STRETCH, "left_anti"))
-        pending = records.join(stale, _STRETCH, "left_semi")
-
-
-def _cut_into_stretches(messages: DataFrame) -> DataFrame:
-    records = materialize(messages.select(*RECORD_ID, *MESSAGE_NUMBER).distinct())
-    stretch = floor_div(F.col("position") - 1, settings.GROUP_MAX_VALUES.of(records))
-    return materialize(
-        Sequenced.of(records, ["partition_id"], ["log_offset"])
-        .with_running_sum(position=F.lit(1))
+        handed = _handed_on(replayed.where("at_end"))
+        wrong = materialize(_wrong_guesses(replayed.where("at_start"), handed))
+        if wrong.isEmpty():
+            return replayed.where("is_own").select(*RECORD_ID, *MESSAGE_NUMBER)
+        own = lookup_join(records, wrong, _STRETCH, "left_semi")
+        earlier = lookup_join(handed, wrong, _STRETCH, "left_semi")
+        right = lookup_join(replayed, wrong, _STRETCH, "left_anti")
+        replayed = materialize(right.unionByName(_replay(own, earlier, capacity)))
+
+
+def _cut_into_stretches(messages: DataFrame, length: int) -> DataFrame:
+    """Number each partition's distinct records from 0, counting them by bitmap words."""
+    records = materialize(
+        messages.select(*RECORD_ID, *MESSAGE_NUMBER)
+        .distinct()
+        .withColumn("word", bitmaps.word("log_offset"))
+    )
+    words = records.groupBy("partition_id", "word").agg(bitmaps.bits("log_offset").alias("bits"))
+    counted = (
+        Sequenced.of(materialize(words), ["partition_id"], ["word"])
+        .with_running_sum(through_word=F.bit_count("bits"))
         .rows()
-        .withColumn("stretch", stretch)
-        .select(*_COLUMNS)
+    )
+    onward = bitmaps.count_from(F.col("bits"), "log_offset")
+    return (
+        lookup_join(records, counted, ["partition_id", "word"])
+        .withColumn("position", F.col("through_word") - onward)
+        .withColumn("stretch", floor_div("position", length))
+    )
+
+
+def _handed_on(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("stretch", F.col("stretch") + 1).select(*_COLUMNS)
+
+
+def _replay(own: DataFrame, earlier: DataFrame, capacity: int) -> DataFrame:
+    return (
+        own.select(*_COLUMNS, F.lit(True).alias("is_own"))
+        .union(earlier.select(*_COLUMNS, F.lit(False)))
+        .groupBy(*_STRETCH)
+        .applyInPandas(lambda rows: replay_stretch(rows, capacity), _REPLAYED)
     )
 
 
-def _replay(records: DataFrame, handed: DataFrame, capacity: int) -> DataFrame:
-    memories = handed.join(records.select(*_STRETCH).distinct(), _STRETCH, "left_semi")
-    return materialize(
-        records.groupBy(*_STRETCH)
-        .cogroup(memories.toDF(*memories.columns).groupBy(*_STRETCH))
-        .applyInPandas(
-            lambda stretch, memory: replay_stretch(stretch, memory, capacity),
-            f"{_REPLAYED}, is_remembered boolean",
-        )
+def _wrong_guesses(guessed: DataFrame, handed: DataFrame) -> DataFrame:
+    """The stretches with a record in only one of the two memories. Past the end, none guessed."""
+    return (
+        guessed.select(*_COLUMNS, F.lit(True).alias("is_guess"))
+        .union(handed.select(*_COLUMNS, F.lit(False)))
+        .groupBy(*_STRETCH, "log_offset")
+        .agg(F.count("*").alias("memories"), F.max("is_guess").alias("is_guess"))
+        .groupBy(*_STRETCH)
+        .agg((F.max("is_guess") & (F.min("memories") == 1)).alias("is_wrong"))
+        .where("is_wrong")
+        .select(*_STRETCH)
     )

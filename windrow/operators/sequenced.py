@@ -51,7 +51,7 @@ class Sequenced:
         model = (rows if spread_like is None else spread_like).select(*keys, *order)
         hot = find_hot_keys(model, keys)
         if hot is not None:
-            rows = rows.withColumn(_SLICE, _slice_number(model, hot))
+            rows = _with_slice(rows, model, hot)
         return cls(rows, tuple(keys), tuple(order), hot)
 
     def rows(self) -> DataFrame:
@@ -103,13 +103,13 @@ class Sequenced:
         combine: Callable[[Column, Column], Column],
     ) -> Self:
         """Apply ``windowed`` within slices and across slice summaries, and combine the two."""
-        group = list(self._keys) if self._hot is None else [*self._keys, _SLICE]
+        group = list(self._keys) if self._hot is None else [_SLICE, *self._keys]
         within = Window.partitionBy(*group).orderBy(*self._order)
         rows = self._rows.withColumns({n: windowed(v, within) for n, v in values.items()})
         if self._hot is None:
             return replace(self, _rows=rows)
 
-        # One row per hot key and cut: at most (_SLICES_PER_TASK + 1) * MAX_SPREAD or so.
+        # A row per hot key and per cut, both bounded by the number of tasks and not by the data.
         across = Window.partitionBy(*self._keys or [F.lit(0)]).orderBy(_SLICE)
         carried = (
             self._rows.where(self._hot.matches)
@@ -135,10 +135,11 @@ def _add(first: Column, second: Column) -> Column:
     return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
 
 
-def _slice_number(model: DataFrame, hot: HotKeys) -> Column:
-    """An expression that rises along the order of a hot key, and is 0 for other keys.
+def _with_slice(rows: DataFrame, model: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add a slice number that rises along the order of a hot key, and is 0 for other keys.
 
-    As in a range partitioning, the cuts are quantiles of a bounded number of probe rows.
+    As in a range partitioning, the cuts are quantiles of a bounded number of probe rows. The
+    binary search among them is unrolled into projections, which keeps it in generated code.
     """
     position = F.struct(*model.columns)
     wanted = hot.tasks * _SLICES_PER_TASK * _PROBES_PER_SLICE
@@ -149,8 +150,9 @@ def _slice_number(model: DataFrame, hot: HotKeys) -> Column:
     encoded, count = probes.agg(F.to_json(quantiles), F.size(quantiles)).first()
     cuts = F.sort_array(F.from_json(F.lit(encoded), ArrayType(model.schema)))
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    steps = [1 << power for power in range(count.bit_length(), -1, -1)]
-    return F.when(hot.matches, F.aggregate(F.lit(steps), F.lit(0), bisect)).otherwise(0)
+    rows = rows.withColumn(_SLICE, F.when(hot.matches, 0))
+    for power in reversed(range(count.bit_length())):
+        further = F.col(_SLICE) + (1 << power)
+        is_passed = F.get(cuts, further - 1) <= position
+        rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
+    return rows.fillna(0, _SLICE)

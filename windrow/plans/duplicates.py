@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from windrow.functions.weather import is_rain, raises_alert
 from windrow.operators.asof import asof_join
-from windrow.operators.dedup import drop_recent_duplicates
+from windrow.operators.dedup import drop_recent_duplicates, sift
 from windrow.operators.parsing import only_valid, parse_messages, valid_messages
 from windrow.operators.ranking import first_per_key
 from windrow.operators.recent_keys import drop_recent_keys
 from windrow.operators.sequenced import Sequenced
+from windrow.operators.skew import lookup_join
 from windrow.schemas import ARRIVAL_ORDER, MESSAGE_NUMBER, READING_IDENTITY, RECORD_ID
 from windrow.sources.tables import read_table
 from windrow.workspace import materialize
@@ -21,13 +22,10 @@ def first_arrivals(records: DataFrame) -> DataFrame:
     """The first valid message of every station and number, and how many it stands for."""
     messages = valid_messages(records).select(*READING_IDENTITY, *ARRIVAL_ORDER, "msg_value")
     readings = first_per_key(messages, READING_IDENTITY, ARRIVAL_ORDER, F.count("*").alias("rows"))
-    return first_per_key(
-        readings,
-        MESSAGE_NUMBER,
-        ARRIVAL_ORDER,
-        F.sum("rows").alias("copies"),
-        F.count("*").alias("distinct_timestamps"),
-    ).select(*MESSAGE_NUMBER, *RECORD_ID, "arrived_at", "msg_value", "copies", "distinct_timestamps")
+    totals = (F.sum("rows").alias("copies"), F.count("*").alias("distinct_timestamps"))
+    return first_per_key(readings, MESSAGE_NUMBER, ARRIVAL_ORDER, *totals).select(
+        *MESSAGE_NUMBER, *RECORD_ID, "arrived_at", "msg_value", "copies", "distinct_timestamps"
+    )
 
 
 def count_duplicates(records: DataFrame) -> DataFrame:
@@ -37,24 +35,27 @@ def count_duplicates(records: DataFrame) -> DataFrame:
     of the kept message that blocks it. Otherwise it collided: a real reading lost to a reused
     sequence number.
     """
-    messages = materialize(
-        valid_messages(records)
-        .groupBy(*READING_IDENTITY, *ARRIVAL_ORDER)
-        .agg(F.count("*").alias("copies"))
-    )
-    kept = drop_recent_duplicates(messages).drop("copies")
+    messages = materialize(valid_messages(records).select(*READING_IDENTITY, *ARRIVAL_ORDER))
+    unique, contested, winners = sift(messages)
     arrival = F.unix_micros("arrived_at")
-    is_kept = F.struct(*RECORD_ID) == F.struct(*(F.col(f"match.{name}") for name in RECORD_ID))
-    same_reading = F.col("status_timestamp") == F.col("match.status_timestamp")
+    is_winner = F.struct(*RECORD_ID) == F.struct(*(F.col(f"match.{name}") for name in RECORD_ID))
+    outcome = (
+        F.when(is_winner, "kept")
+        .when(F.col("status_timestamp") == F.col("match.status_timestamp"), "resent")
+        .otherwise("collided")
+    )
+    distinct_records = contested.groupBy(*messages.columns).count()
     return (
-        asof_join(messages, kept, MESSAGE_NUMBER, arrival, arrival)
+        asof_join(distinct_records, winners, MESSAGE_NUMBER, arrival, arrival)
+        .select("station_id", "count", outcome.alias("outcome"))
+        .union(unique.select("station_id", F.lit(1), F.lit("kept")))
         .groupBy("station_id")
         .agg(
-            F.sum("copies").alias("valid_rows"),
-            F.count_if(is_kept).alias("kept"),
-            F.sum(F.col("copies") - 1).alias("redelivered"),
-            F.count_if(~is_kept & same_reading).alias("resent"),
-            F.count_if(~same_reading).alias("collided"),
+            F.sum("count").alias("valid_rows"),
+            F.count_if(F.col("outcome") == "kept").alias("kept"),
+            F.sum(F.col("count") - 1).alias("redelivered"),
+            F.count_if(F.col("outcome") == "resent").alias("resent"),
+            F.count_if(F.col("outcome") == "collided").alias("collided"),
         )
     )
 
@@ -62,32 +63,31 @@ def count_duplicates(records: DataFrame) -> DataFrame:
 def progress_counters(records: DataFrame, every: int = PROGRESS_EVERY) -> DataFrame:
     """The stations known and the duplicates skipped at every so many kept messages."""
     messages = materialize(valid_messages(records).select(*MESSAGE_NUMBER, *ARRIVAL_ORDER))
-    # A station's first valid message is always kept, since nothing can block it.
-    debuts = first_per_key(messages, ["station_id"], ARRIVAL_ORDER)
-    seen, kept, debut = (
-        rows.select(*ARRIVAL_ORDER, F.lit(event).alias("event"))
-        for event, rows in enumerate([messages, drop_recent_duplicates(messages), debuts])
+    unique, contested, winners = sift(messages)
+    record = ["station_id", *ARRIVAL_ORDER]
+
+    def tally(rows: DataFrame, kept: int, skipped: int) -> DataFrame:
+        return rows.select(*record, F.lit(kept).alias("kept"), F.lit(skipped).alias("skipped"))
+
+    # Every contested row counts as skipped, and a winner then moves one of them over to kept.
+    tallies = (
+        tally(contested, 0, 1)
+        .union(tally(winners, 1, -1))
+        .groupBy(*record)
+        .agg(F.sum("kept").alias("kept"), F.sum("skipped").alias("skipped"))
+        .union(tally(unique, 1, 0))
     )
-    counts = [F.count_if(F.col("event") == event) for event in range(3)]
-    per_record = (
-        seen.union(kept)
-        .union(debut)
-        .groupBy(*ARRIVAL_ORDER)
-        .agg(*counts)
-        .toDF(*ARRIVAL_ORDER, "rows", "kept", "debuts")
-    )
-    skipped = F.col("rows") - F.col("kept")
+    # A station's first valid message is always kept, since nothing can block it.
+    debuts = first_per_key(messages.select(*record), ["station_id"], ARRIVAL_ORDER)
+    tallies = lookup_join(tallies, debuts.withColumn("debut", F.lit(1)), record, "left")
+    kept, skipped = F.col("kept"), F.col("skipped")
     return (
-        Sequenced.of(materialize(per_record), [], ARRIVAL_ORDER)
-        .with_running_sum(processed=F.col("kept"), state_keys=F.col("debuts"), skips=skipped)
+        Sequenced.of(materialize(tallies.drop("station_id")), [], ARRIVAL_ORDER)
+        .with_running_sum(processed=kept, state_keys=F.col("debut"), skips=skipped)
         .rows()
-        .where((F.col("kept") == 1) & (F.col("processed") % every == 0))
-        .select(
-            "processed",
-            "arrived_at",
-            "state_keys",
-            (F.col("skips") - skipped).alias("duplicates_skipped"),
-        )
+        .where((kept == 1) & (F.col("processed") % every == 0))
+        .withColumn("duplicates_skipped", F.col("skips") - skipped)
+        .select("processed", "arrived_at", "state_keys", "duplicates_skipped")
     )
 
 

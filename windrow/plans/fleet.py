@@ -149,8 +149,8 @@ def acceptance_checks(archive: DataFrame, stations: DataFrame) -> DataFrame:
         )
         .join(station_ids(stations, "sensor"), "station_id", "left_semi")
     )
-    span = F.col("span")
-    checks = [_check(name, F.col(name), F.col("readings"), pct) for name, (_, pct) in counted.items()]
+    readings, span = F.col("readings"), F.col("span")
+    checks = [_check(name, F.col(name), readings, pct) for name, (_, pct) in counted.items()]
     checks.append(_check("drop", span - F.col("numbers"), span, EXPECTED_DROP_PCT))
     return sensors.select("station_id", "readings", F.inline(F.array(*checks))).select(
         "station_id", "check_name", "readings", "observed_pct", "expected_pct", "passed"

@@ -5,7 +5,8 @@ WITH tails AS (
 marked AS (
     SELECT *,
         CASE WHEN contains(tail, '","attempts":') THEN regexp_replace(
-            replace(regexp_extract(tail, '(?s)^(.*)","attempts":', 1), '\"', '"'), '[0-9]+', '#', 'g'
+            replace(regexp_extract(tail, '(?s)^(.*)","attempts":', 1), '\"', '"'),
+            '[0-9]+', '#', 'g'
         ) ELSE 'unreadable' END AS error_class,
         epoch_us(arrived_at) - lag(epoch_us(arrived_at))
             OVER (PARTITION BY error_class ORDER BY arrived_at) AS pause_us

@@ -20,6 +20,6 @@ class Limit:
 # A key is never split across tasks unless it has more rows than this.
 HOT_KEY_MIN_ROWS = Limit("spark.windrow.hotKey.minRows", 10_000)
 # The most values that one group may bring together in the memory of a task.
-GROUP_MAX_VALUES = Limit("spark.windrow.group.maxValues", 100_000)
+GROUP_MAX_VALUES = Limit("spark.windrow.group.maxValues", 500_000)
 # The largest measured size of a table that is broadcast.
 BROADCAST_MAX_BYTES = Limit("spark.windrow.broadcast.maxBytes", 32 << 20)

@@ -39,7 +39,7 @@ class KeptNumbers(Table):
         expiry = first_second - self._retention_s
         while self._written and _latest_second(self._written[0]) < expiry:
             self.folder.child(self._written.pop(0).name).remove()
-        self._written.append(self._publish(kept, 0, f"{label}{_UNTIL}{last_second}"))
+        self._written.append(self._publish(kept, [], f"{label}{_UNTIL}{last_second}"))
 
 
 def _latest_second(commit: Commit) -> int:

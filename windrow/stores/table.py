@@ -1,9 +1,9 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
 Spark writes each change into a staging folder, which becomes visible by a single rename to
-``commit=NUMBER-COVERS-LABEL``. An append covers nothing. A replacement covers, and so hides, all
-commits up to the one it was computed from. The label names the write, so that a batch which is
-replayed after a crash is recognised and not written again.
+``commit=NUMBER-FROM-UNTIL-LABEL``. A replacement hides the commits that it was computed from,
+those numbered from FROM to before UNTIL; an append hides none. The label names the write, so that
+a batch which is replayed after a crash is recognised and not written again.
 
 This needs a file system with atomic folder renames and one appending writer per table. A
 replacement may run beside that writer.
@@ -11,6 +11,7 @@ replacement may run beside that writer.
 
 import uuid
 from collections.abc import Callable
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -30,19 +31,27 @@ class Commit(NamedTuple):
     """One published write."""
 
     number: int
-    covers: int
+    hides: range
     label: str
 
     @classmethod
     def from_name(cls, name: str) -> "Commit":
         """The commit that a folder name stands for."""
-        number, covers, label = name.removeprefix(_PREFIX).split("-", 2)
-        return cls(int(number), int(covers), label)
+        number, start, stop, label = name.removeprefix(_PREFIX).split("-", 3)
+        return cls(int(number), range(int(start), int(stop)), label)
 
     @property
     def name(self) -> str:
         """The name of the commit's folder."""
-        return f"{_PREFIX}{self.number:09d}-{self.covers:09d}-{self.label}"
+        return f"{_PREFIX}{self.number:09d}-{self.hides.start}-{self.hides.stop}-{self.label}"
+
+
+def _span(commits: list[Commit]) -> range:
+    """The numbers of consecutive commits and of all that they hide, so none comes back to light."""
+    if not commits:
+        return range(0)
+    first = min(commit.hides.start if commit.hides else commit.number for commit in commits)
+    return range(first, commits[-1].number + 1)
 
 
 def expect_equal(what: str, expected: object, found: object) -> None:
@@ -61,14 +70,23 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All published writes, oldest first, hidden ones included."""
-        names = self.folder.names()
-        return sorted(Commit.from_name(name) for name in names if name.startswith(_PREFIX))
+        names = sorted(self.folder.names())
+        return [Commit.from_name(name) for name in names if name.startswith(_PREFIX)]
 
     def visible_commits(self) -> list[Commit]:
         """The commits that make up the table now."""
         commits = self.commits()
-        covered = max((commit.covers for commit in commits), default=0)
-        return [commit for commit in commits if commit.number > covered]
+        hidden = {number for commit in commits for number in commit.hides}
+        return [commit for commit in commits if commit.number not in hidden]
+
+    def recent_appends(self) -> list[Commit]:
+        """The commits since the last replacement."""
+        return list(takewhile(lambda commit: not commit.hides, reversed(self.commits())))[::-1]
+
+    def retired_paths(self) -> list[str]:
+        """The hidden folders. Once no reader needs them, they may be removed."""
+        commits, visible = self.commits(), set(self.visible_commits())
+        return [self._path(commit) for commit in commits if commit not in visible]
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -81,12 +99,11 @@ class Table:
     def read(self, commits: list[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, by default the visible ones. Later writes do not show."""
         commits = self.visible_commits() if commits is None else commits
-        paths = [f"{self.folder.path}/{commit.name}" for commit in commits]
-        return self._load(self.folder.path, paths)
+        return self._load(self.folder.path, [self._path(commit) for commit in commits])
 
     def append(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Add rows, unless a write with this label was published before."""
-        return self.find(label) or self._publish(rows, 0, label)
+        return self.find(label) or self._publish(rows, [], label)
 
     def replace(
         self,
@@ -96,16 +113,19 @@ class Table:
     ) -> Commit:
         """Swap the content for new rows, once ``verify`` has accepted them as read back.
 
-        If the rows were computed from this table, ``based_on`` names the commits that were read,
-        and whatever is appended meanwhile stays. The replaced files are hidden, not removed.
+        If the rows were computed from this table, ``based_on`` names the consecutive commits that
+        were read, and all others stay. The replaced files are hidden, not removed.
         """
         replaced = self.commits() if based_on is None else based_on
-        return self._publish(rows, _last_number(replaced), None, verify)
+        return self._publish(rows, replaced, None, verify)
+
+    def _path(self, commit: Commit) -> str:
+        return f"{self.folder.path}/{commit.name}"
 
     def _publish(
         self,
         rows: DataFrame,
-        covers: int,
+        replaced: list[Commit],
         label: str | None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> Commit:
@@ -118,7 +138,8 @@ class Table:
         except Exception:
             staging.remove()
             raise
-        commit = Commit(_last_number(self.commits()) + 1, covers, label or token)
+        number = max((commit.number for commit in self.commits()), default=0) + 1
+        commit = Commit(number, _span(replaced), label or token)
         staging.move_to(self.folder.child(commit.name))
         return commit
 
@@ -139,9 +160,10 @@ class MergingTable(Table):
     """A table that is updated by upserts.
 
     An upsert only appends its changes; ``merge`` resolves them on reading, so it must give the
-    same result however its input was merged before. Every ``fold_after`` upserts the merged rows
-    replace the pile. Commits that this very object wrote are removed one fold after they were
-    hidden, which leaves running readers time to finish.
+    same result however its input was merged before. Every ``fold_after`` upserts are folded into
+    one commit, and every ``fold_after`` of those into one again, so old rows are rarely rewritten.
+    Commits that this very object wrote are removed one fold after they were hidden, which leaves
+    running readers time to finish.
     """
 
     def __init__(
@@ -155,7 +177,7 @@ class MergingTable(Table):
         super().__init__(spark, path, schema)
         self._merge = merge
         self._fold_after = fold_after
-        self._written: list[Commit] = []
+        self._written: set[Commit] = set()
 
     def read(self, commits: list[Commit] | None = None) -> DataFrame:
         """The merged rows of the given commits, by default the visible ones."""
@@ -165,17 +187,20 @@ class MergingTable(Table):
         """Merge changes into the table, unless a write with this label was published before."""
         if self.find(label):
             return
-        changes, pile = self._conform(changes), self.visible_commits()
-        if len(pile) < self._fold_after:
-            self._written.append(self._publish(self._merge(changes), 0, label))
-            return
-        folded = self._merge(super().read(pile).unionByName(changes))
-        newest = self._publish(folded, _last_number(pile), label)
-        for commit in self._written:
-            if commit not in pile:
-                self.folder.child(commit.name).remove()
-        self._written = [*(commit for commit in self._written if commit in pile), newest]
-
-
-def _last_number(commits: list[Commit]) -> int:
-    return max((commit.number for commit in commits), default=0)
+        changes, pile = self._conform(changes), self._due_for_folding()
+        rows = super().read(pile).unionByName(changes) if pile else changes
+        self._written.add(self._publish(self._merge(rows), pile, label))
+        if pile:
+            self._remove_own_hidden_commits(spared=pile)
+
+    def _due_for_folding(self) -> list[Commit]:
+        recent = self.recent_appends()
+        if len(recent) < self._fold_after:
+            return []
+        visible = self.visible_commits()
+        return visible if len(visible) >= 2 * self._fold_after else recent
+
+    def _remove_own_hidden_commits(self, spared: list[Commit]) -> None:
+        for commit in self._written - {*self.visible_commits(), *spared}:
+            self.folder.child(commit.name).remove()
+            self._written.remove(commit)

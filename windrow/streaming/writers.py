@@ -59,11 +59,13 @@ def merge_streams(
         .dropna()
     )
     feeds = station_ids(stations, "feed").withColumn("is_feed", F.lit(True))
-    converted = F.when(F.col("is_feed"), F.col("temperature")).otherwise(celsius("temperature"))
+    in_celsius = F.coalesce(
+        "temperature_c", F.when(F.col("is_feed"), F.col("temperature")), celsius("temperature")
+    )
 
     def append(batch: DataFrame, label: str) -> None:
         rows = lookup_join(batch, feeds, ["station_id"], "left")
-        merged.append(rows.withColumn("temperature_c", F.coalesce("temperature_c", converted)), label)
+        merged.append(rows.withColumn("temperature_c", in_celsius), label)
 
     both = from_topic.unionByName(from_feeds, allowMissingColumns=True)
     runner.run(merge=runner.each_batch(both, append))
@@ -81,7 +83,7 @@ def archive_writer(
 
 
 def latest_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the topic into the state recovered from the log, and show what happened to each key."""
+    """Upsert the topic into the state recovered from the log, and show each key's outcome."""
     home = new_folder(spark, "state-upsert")
     state = StateTable(spark, f"{home}/state")
     state.upsert(writes_of_log(read_table(spark, folder, "state_entries")))

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windrow.filesystem import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -33,3 +37,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them on shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that keeps rows as a table on shared storage until the block ends.
+
+    This is for loops that join a result with itself. A checkpoint inherits Spark's size estimate,
+    which such a loop squares in every pass until planning takes longer than the work. A written
+    table has its true size.
+    """
+    folder = Folder(spark, new_folder(spark, "passes"))
+
+    def save(rows: DataFrame) -> DataFrame:
+        path = folder.child(uuid.uuid4().hex).path
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield save
+    finally:
+        folder.remove()
