@@ -9,6 +9,8 @@ from windrow import schemas
 from windrow.cli import main
 from windrow.stores.csv_export import read_export
 from windrow.stores.rejects import DeadLetters
+from windrow.streaming.alerts import RainOnsets
+from windrow.streaming.dashboards import HourlyDropRates
 
 
 @pytest.fixture
@@ -33,7 +35,7 @@ def test_from_feeds_and_repairs_to_exports(spark, run, tmp_path):
 
     outcomes = run("publish-feeds", "--once", source=landed, sink=source, checkpoint=home)
     assert json.loads(outcomes) == {"published": 1, "http_error": 1}
-    run("ingest", "--once", source=source, home=home, state=state, bulk=tmp_path / "bulk")
+    run("ingest", "--once", source=source, home=home, state=state)
     assert sorted(run("state-keys", state=state).split()) == ["1", "99"]
     run("state-get", state=state, key=2, status=1)
 
@@ -64,6 +66,21 @@ def test_from_feeds_and_repairs_to_exports(spark, run, tmp_path):
     assert json.loads(alert)["humidity"] == 90
 
 
+def test_bulk_files_name_the_chosen_index(run, tmp_path):
+    land(tmp_path / "topic", arrow_table([record(0, 0, message())], schemas.TOPIC_RECORD))
+    run("index-live", "--once", source=tmp_path / "topic", home=tmp_path, index_name="trial")
+    text = "".join(path.read_text() for path in (tmp_path / "bulk").rglob("part-*"))
+    assert text.splitlines() == ['{"index":{"_index":"trial"}}', message()]
+
+
+def test_monitors_follow_topics_and_documents(spark, run, sample_folder, tmp_path):
+    for name, table in [("rain-onsets", "status_messages"), ("drop-rates", "index_documents")]:
+        source = f"{sample_folder}/{table}.parquet"
+        run("monitor", name, "--once", source=source, home=tmp_path / name)
+    assert RainOnsets(spark, f"{tmp_path}/rain-onsets/tables").changes.read().count() > 0
+    assert HourlyDropRates(spark, f"{tmp_path}/drop-rates/tables").read().count() > 0
+
+
 def test_a_query_is_shown_or_written(spark, run, sample_folder, tmp_path):
     assert "Other" in run("query", "drop_rate_table", tables=sample_folder)
     run("query", "drop_rate_table", tables=sample_folder, output=tmp_path / "result")

@@ -1,12 +1,11 @@
 """Ingest, store and analyse weather-station telemetry on Spark."""
 
-import argparse
 import inspect
 import json
 import logging
 import signal
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -21,19 +20,23 @@ from windrow.sources.tables import stream_files
 from windrow.sources.topics import publish, stream_topic
 from windrow.stores.archive import Archive
 from windrow.stores.csv_export import export_pairs
-from windrow.stores.index import FLAT_DOCUMENT, INDEX_NAME, BulkFiles
+from windrow.stores.index import FLAT_DOCUMENT, INDEX_NAME
 from windrow.stores.rejects import DeadLetters, Quarantine
 from windrow.stores.state import StateTable
 from windrow.stores.table import Table
-from windrow.streaming.alerts import run_alerts
+from windrow.streaming.activity import SenderActivity
+from windrow.streaming.alerts import RainOnsets, run_alerts
+from windrow.streaming.dashboards import BatteryMix, HourlyDropRates
 from windrow.streaming.feeds import POLL_INTERVAL_S, FeedAdapter
-from windrow.streaming.ingest import FLUSH_INTERVAL_S, StorePaths, central
+from windrow.streaming.ingest import FLUSH_INTERVAL_S, StorePaths, bulk_indexer, central
 from windrow.streaming.runner import StreamRunner
 
 _ALERT_INTERVAL_S = 0.5
 _TOPIC = "a folder of Parquet records, or kafka://HOST:PORT/TOPIC"
 _PROGRESS = "folder for saved progress"
 _STORES = [field.name for field in fields(StorePaths)]
+_TOPIC_MONITORS = {"rain-onsets": RainOnsets, "sender-activity": SenderActivity}
+_INDEX_MONITORS = {"drop-rates": HourlyDropRates, "battery-mix": BatteryMix}
 
 
 class CommandError(Exception):
@@ -52,9 +55,25 @@ def _runner(options: Namespace, checkpoint: str) -> StreamRunner:
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Validate and deduplicate a topic into the state table, the archive and the index."""
     paths = StorePaths.under(options.home, **{name: getattr(options, name) for name in _STORES})
-    bulk = [BulkFiles(spark, options.bulk, options.index_name)] if options.bulk else []
     records = stream_topic(spark, options.source, options.batch_limit)
-    central(spark, paths, *bulk).run(records, _runner(options, f"{options.home}/progress"))
+    central(spark, paths).run(records, _runner(options, f"{options.home}/progress"))
+
+
+def _index_live(spark: SparkSession, options: Namespace) -> None:
+    """Write a topic's accepted messages as bulk files for a search cluster."""
+    records = stream_topic(spark, options.source, options.batch_limit)
+    indexer = bulk_indexer(spark, options.home, options.index_name)
+    indexer.run(records, _runner(options, f"{options.home}/progress"))
+
+
+def _monitor(spark: SparkSession, options: Namespace) -> None:
+    """Keep a live table up to date from a topic or from landing index documents."""
+    if options.name in _TOPIC_MONITORS:
+        stream = stream_topic(spark, options.source, options.batch_limit)
+    else:
+        stream = stream_files(spark, options.source, schemas.INDEX_DOCUMENT, options.batch_limit)
+    monitor = (_TOPIC_MONITORS | _INDEX_MONITORS)[options.name](spark, f"{options.home}/tables")
+    monitor.run(stream, _runner(options, f"{options.home}/progress"))
 
 
 def _alerts(spark: SparkSession, options: Namespace) -> None:
@@ -179,8 +198,14 @@ def _parser() -> ArgumentParser:
     _add_stream_options(ingest, FLUSH_INTERVAL_S)
     for store in _STORES:
         ingest.add_argument(f"--{store.replace('_', '-')}", help=f"instead of HOME/{store}")
-    ingest.add_argument("--bulk", help="also write bulk files for a search cluster here")
-    ingest.add_argument("--index-name", default=INDEX_NAME, help="the index that bulk files name")
+
+    live = add(_index_live, source=_TOPIC, home="folder for saved progress and for the bulk files")
+    _add_stream_options(live, FLUSH_INTERVAL_S)
+    live.add_argument("--index-name", default=INDEX_NAME, help="the index that the files name")
+
+    monitor = add(_monitor, source="what to follow", home="folder for saved progress and tables")
+    _add_stream_options(monitor, FLUSH_INTERVAL_S)
+    monitor.add_argument("name", choices=_TOPIC_MONITORS | _INDEX_MONITORS)
 
     alerts = add(_alerts, source=_TOPIC, sink=_TOPIC, checkpoint=_PROGRESS)
     _add_stream_options(alerts, _ALERT_INTERVAL_S)
@@ -217,7 +242,7 @@ def _parser() -> ArgumentParser:
     query = add(_query, tables="folder with the standard tables as NAME.parquet")
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")
     query.add_argument("--output", help="write the result here as Parquet, instead of showing it")
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(
         f"  {name:28}{inspect.getdoc(function)}" for name, function in catalog.queries().items()
     )

@@ -9,6 +9,7 @@ from windrow.functions import strict_json
 from windrow.functions.columns import let
 from windrow.schemas import MEASURES, READING_FIELDS, READING_IDENTITY
 
+# The reasons for which a message is rejected, as consumers of the quarantine know them.
 PARSE_ERROR = "JSON parse error"
 MISSING_FIELDS = "Missing required fields: station_id or s_no"
 OUT_OF_RANGE = "Value out of range"
@@ -55,7 +56,7 @@ def standard_fields(column_name: str) -> dict[str, Column]:
         "temperature": cut(cut(text, ":", -2), ",", 1),
         "wind_speed": cut(cut(text, ":", -1), "}", 1),
     }
-    return {name: piece.cast(NUMBER_TYPES.get(name, "string")) for name, piece in pieces.items()}
+    return {name: pieces[name].try_cast(NUMBER_TYPES.get(name, "string")) for name in pieces}
 
 
 @cache

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.columns import column, percent
 
+# Humidity above this percentage counts as rain.
 RAIN_HUMIDITY = 70
 
 # What a sensor can report: percent, degrees Fahrenheit and km/h.

@@ -15,7 +15,9 @@ from windrow.workspace import materialize
 SUCCESSOR_WAIT_S = MINUTE
 
 # A reading's weight in the minute's closing humidity falls by e every so many seconds of age.
-_CLOSING_DECAY_S = 6
+_CLOSING_DECAY_S = 2.5
+# Distances from the rain threshold count less and less beyond this many points.
+_HUMIDITY_SCALE = 30
 # A station's loss rate is shrunk toward the fleet's as if by this many examples.
 _PRIOR_EXAMPLES = 50
 
@@ -23,8 +25,8 @@ _PRIOR_EXAMPLES = 50
 def forecast_rain(archive: DataFrame, training_end: int = TRAINING_END) -> DataFrame:
     """For each station's minutes from ``training_end`` on, the chance that the next one is wet.
 
-    The model sees how far the minute's mean and closing humidity are from the rain threshold,
-    on a fine and on a coarse scale.
+    The model sees how far three humidities are from the rain threshold: the mean of the minute
+    before, the minute's own mean, and its closing value.
     """
     age = MINUTE - F.pmod("status_timestamp", F.lit(MINUTE))
     weight = F.when(in_sensor_range("humidity"), F.exp(-age / _CLOSING_DECAY_S))
@@ -35,15 +37,14 @@ def forecast_rain(archive: DataFrame, training_end: int = TRAINING_END) -> DataF
         .agg(F.avg("humidity").alias("mean"), F.coalesce(closing, F.avg("humidity")).alias("last"))
     )
     minute = F.col("minute")
-    outcomes = minutes.select(
-        "station_id", (minute - MINUTE).alias("minute"), is_rain("mean").alias("rain_next")
+    key = ["station_id", "minute"]
+    outcomes = minutes.select("station_id", minute - MINUTE, is_rain("mean"))
+    earlier = minutes.select("station_id", minute + MINUTE, "mean")
+    examples = minutes.join(outcomes.toDF(*key, "rain_next"), key).join(
+        earlier.toDF(*key, "before"), key, "left"
     )
-    examples = minutes.join(outcomes, ["station_id", "minute"])
-    features = [
-        F.tanh((F.col(name) - RAIN_HUMIDITY) / scale) * 2
-        for name in ("mean", "last")
-        for scale in (4, 20)
-    ]
+    humidities = (F.coalesce("before", "mean"), F.col("mean"), F.col("last"))
+    features = [5 * F.tanh((humidity - RAIN_HUMIDITY) / _HUMIDITY_SCALE) for humidity in humidities]
     training = examples.where(minute + 2 * MINUTE <= training_end)
     return examples.where(minute >= training_end).select(
         "station_id",

@@ -65,10 +65,13 @@ def drop_remembered(messages: DataFrame, kept: DataFrame, horizon_s: int = HORIZ
     The horizon reaches both ways: when partitions are read unevenly, the later of two
     duplicates may already be stored by the time the earlier one is seen.
     """
-    remembered = kept.groupBy(*MESSAGE_NUMBER).agg(
-        F.collect_set(F.unix_micros("arrived_at")).alias("_kept_at")
-    )
     arrival = F.unix_micros("arrived_at")
+    # A number is kept at most once per horizon, so these sets stay small even in a flood.
+    remembered = (
+        kept.join(messages.select(*MESSAGE_NUMBER).distinct(), list(MESSAGE_NUMBER), "left_semi")
+        .groupBy(*MESSAGE_NUMBER)
+        .agg(F.collect_set(arrival).alias("_kept_at"))
+    )
     is_near = F.exists("_kept_at", lambda at: F.abs(arrival - at) <= horizon_s * MICROS_PER_SECOND)
     return (
         lookup_join(messages, remembered, MESSAGE_NUMBER, "left")

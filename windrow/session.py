@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Long-running streams checkpoint in every batch; Spark removes the files once unreachable.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch of the ingest runs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

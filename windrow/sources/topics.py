@@ -41,7 +41,10 @@ def stream_topic(spark: SparkSession, address: str, batch_limit: int | None = No
     options = kafka_options(address, "subscribe")
     if options is None:
         return stream_files(spark, address, schemas.TOPIC_RECORD, batch_limit)
-    reader = spark.readStream.format("kafka").options(**options, startingOffsets="earliest")
+    # With minPartitions, the offsets of a busy topic partition are divided among several tasks.
+    reader = spark.readStream.format("kafka").options(
+        **options, startingOffsets="earliest", minPartitions=spark.sparkContext.defaultParallelism
+    )
     if batch_limit is not None:
         reader = reader.option("maxOffsetsPerTrigger", batch_limit)
     return records_from_kafka(reader.load())

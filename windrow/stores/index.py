@@ -9,6 +9,7 @@ from windrow.functions.epoch import instant
 from windrow.schemas import MEASURES, READING
 from windrow.stores.table import Table
 
+# The index that the dashboards read.
 INDEX_NAME = "weather-status"
 DOCUMENTS_PER_BULK = 50_000
 

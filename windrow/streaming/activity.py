@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions import bitmaps
-from windrow.functions.epoch import MINUTE, floor_div, period_start
+from windrow.functions.epoch import HOUR, MINUTE, floor_div, period_start
 from windrow.functions.messages import station_key
 from windrow.operators.sessions import number_sessions
 from windrow.operators.skew import lookup_join
@@ -12,11 +12,12 @@ from windrow.schemas import ARRIVAL_ORDER
 from windrow.sources.tables import read_table, stream_table
 from windrow.stores.table import MergingTable
 from windrow.streaming.runner import StreamRunner
-from windrow.workspace import new_folder
+from windrow.workspace import materialize, new_folder
 
 SESSION_GAP_S = MINUTE
 
-_OFFSET_WORD = ["partition_id", "word"]
+# The hour of arrival is part of the key, so that a batch reads only the bitmaps of its own time.
+_OFFSET_WORD = ["hour", "partition_id", "word"]
 
 
 def _totals() -> list[Column]:
@@ -45,7 +46,7 @@ class SenderActivity:
         self._seen = MergingTable(
             spark,
             f"{home}/seen",
-            "partition_id bigint, word bigint, seen bigint",
+            "hour bigint, partition_id bigint, word bigint, seen bigint",
             lambda rows: rows.groupBy(*_OFFSET_WORD).agg(F.bit_or("seen").alias("seen")),
         )
 
@@ -55,21 +56,28 @@ class SenderActivity:
         runner.run(activity=runner.each_batch(headers, self._process))
 
     def _process(self, records: DataFrame, label: str) -> None:
-        records = records.withColumn("word", bitmaps.word("log_offset"))
+        arrival = F.unix_seconds("arrived_at")
+        records = records.withColumns(
+            {"hour": floor_div(arrival, HOUR), "word": bitmaps.word("log_offset")}
+        )
         offsets = records.groupBy(*_OFFSET_WORD).agg(bitmaps.bits("log_offset").alias("seen"))
-        minute = period_start(F.unix_seconds("arrived_at"), MINUTE).alias("minute_start")
+        minute = period_start(arrival, MINUTE).alias("minute_start")
         words = records.groupBy("msg_key", minute, *_OFFSET_WORD).agg(
             F.min("arrived_at").alias("first_at"),
             F.max("arrived_at").alias("last_at"),
             bitmaps.bits("log_offset").alias("bits"),
         )
         if self._seen.exists():
-            seen = self._seen.read().join(offsets, _OFFSET_WORD, "left_semi")
-            unseen = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0))))
-            words = lookup_join(words, seen, _OFFSET_WORD, "left").withColumn("bits", unseen)
+            words = self._without_seen(materialize(words))
         self.minutes.upsert(words.withColumn("messages", F.bit_count("bits")), label)
         self._seen.upsert(offsets, label)
 
+    def _without_seen(self, words: DataFrame) -> DataFrame:
+        hours = words.agg(F.min("hour"), F.max("hour")).first()
+        seen = self._seen.read().where(F.col("hour").between(*hours))
+        unseen = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0))))
+        return lookup_join(words, seen, _OFFSET_WORD, "left").withColumn("bits", unseen)
+
 
 def message_rates(minutes: DataFrame, stations: DataFrame) -> DataFrame:
     """Each sender's rate per minute, also as a percentage of its configured rate."""

@@ -15,6 +15,7 @@ from windrow.stores.table import MergingTable, Table
 from windrow.streaming.runner import StreamRunner
 from windrow.workspace import materialize, new_folder
 
+# The wording of an alert, filled with the station id and the humidity.
 ALERT_TEXT = "Rain detected at station %d (humidity: %d%%)"
 
 _ALERT_FIELDS = ("station_id", "s_no", "humidity", "alert_timestamp", "message")

@@ -13,7 +13,7 @@ from windrow.operators.skew import lookup_join
 from windrow.operators.spatial import located, nearest_feed
 from windrow.schemas import ARRIVAL_ORDER, RECORD_ID
 from windrow.sources.tables import read_table, stream_table
-from windrow.stores.table import MergingTable, Table
+from windrow.stores.table import MergingTable
 from windrow.streaming.runner import StreamRunner
 from windrow.workspace import materialize, new_folder
 
@@ -38,7 +38,7 @@ class RainConfirmation:
     def __init__(self, stations: DataFrame, home: str):
         spark = stations.sparkSession
         self._feeds = nearest_feed(located(stations), stations).select("station_id", "feed_id")
-        self._polls = Table(spark, f"{home}/polls", _POLL)
+        self._polls = MergingTable(spark, f"{home}/polls", _POLL, lambda polls: polls)
         self.confirmations = MergingTable(
             spark,
             f"{home}/confirmations",
@@ -72,7 +72,7 @@ class RainConfirmation:
         fresh = batch.where(polled.isNull()).select(*_DETECTION)
         detections = lookup_join(fresh, self._feeds, ["station_id"], "left")
         if first_poll is not None:
-            self._polls.append(batch.where(polled.isNotNull()), label)
+            self._polls.upsert(batch.where(polled.isNotNull()), label)
             affected = self.confirmations.read().where(
                 _during("arrived_at", first_poll, last_poll + POLL_VALIDITY_US)
             )

@@ -15,7 +15,7 @@ from windrow.schemas import READING_FIELDS, RECORD_ID
 from windrow.sources.tables import stream_table
 from windrow.sources.topics import topic_writer
 from windrow.stores.archive import Archive
-from windrow.stores.index import BulkFiles, LiveIndex, bulk_lines
+from windrow.stores.index import INDEX_NAME, BulkFiles, LiveIndex, bulk_lines
 from windrow.stores.kept_numbers import KeptNumbers
 from windrow.stores.rejects import DeadLetters, Quarantine, invalid_envelopes
 from windrow.stores.state import StateTable
@@ -116,7 +116,7 @@ class StorePaths:
         return cls(**{name: elsewhere.get(name) or f"{home}/{name}" for name in names})
 
 
-def central(spark: SparkSession, paths: StorePaths, *more_stores: Store) -> Ingest:
+def central(spark: SparkSession, paths: StorePaths) -> Ingest:
     """The ingest that feeds the latest-state table, the archive and the search index."""
     stores = [
         StateTable(spark, paths.state),
@@ -124,13 +124,23 @@ def central(spark: SparkSession, paths: StorePaths, *more_stores: Store) -> Inge
         LiveIndex(spark, paths.index),
     ]
     return Ingest(
-        [*stores, *more_stores],
+        stores,
         KeptNumbers(spark, paths.memory),
         Quarantine(spark, paths.quarantine),
         DeadLetters(spark, paths.dead_letters),
     )
 
 
+def bulk_indexer(spark: SparkSession, home: str, index_name: str = INDEX_NAME) -> Ingest:
+    """The ingest that writes bulk files to ``home``/bulk, and a table of what they hold.
+
+    It has no dead letters: a bulk that fails is written again, never set aside.
+    """
+    paths = StorePaths.under(home)
+    stores = [BulkFiles(spark, f"{home}/bulk", index_name), LiveIndex(spark, paths.index)]
+    return Ingest(stores, KeptNumbers(spark, paths.memory))
+
+
 def _ingest_topic(spark: SparkSession, folder: str, ingest: Ingest, home: str) -> None:
     ingest.run(stream_table(spark, folder, "status_messages"), StreamRunner(f"{home}/progress"))
 
@@ -163,11 +173,8 @@ def dead_letter_channel(spark: SparkSession, folder: str) -> DataFrame:
 def live_index_bulk(spark: SparkSession, folder: str) -> DataFrame:
     """Write the topic's accepted messages as bulk files, and return each record's two lines."""
     home = new_folder(spark, "bulk")
-    paths = StorePaths.under(home)
-    index = LiveIndex(spark, paths.index)
-    ingest = Ingest([BulkFiles(spark, f"{home}/bulk"), index], KeptNumbers(spark, paths.memory))
-    _ingest_topic(spark, folder, ingest, home)
-    return index.read().select(*RECORD_ID, *bulk_lines())
+    _ingest_topic(spark, folder, bulk_indexer(spark, home), home)
+    return LiveIndex(spark, StorePaths.under(home).index).read().select(*RECORD_ID, *bulk_lines())
 
 
 def invalid_message_channel(spark: SparkSession, folder: str) -> DataFrame:
