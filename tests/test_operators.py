@@ -60,6 +60,15 @@ def test_a_hot_key_is_spread_over_the_tasks(events, large_data_paths, configure)
     assert max(task[1] for task in tasks) < 0.3 * events.count()
 
 
+def test_a_key_can_be_cut_for_a_large_cluster(spark, large_data_paths, configure):
+    rows = spark.range(20_000).withColumn("key", F.col("id") % 2)
+    configure("spark.sql.shuffle.partitions", 1_000)
+    sequenced = Sequenced.of(rows, ["key"], ["id"])
+    configure("spark.sql.shuffle.partitions", 8)
+    numbered = sequenced.with_running_sum(place=F.lit(1)).rows()
+    assert numbered.where("place = id DIV 2 + 1").count() == 20_000
+
+
 def test_only_keys_above_a_fair_share_are_hot(events, large_data_paths):
     hot = find_hot_keys(events, ["key"])
     assert rows_of(events.where(hot.matches).select("key").distinct()) == [(None,), ("hot",)]

@@ -98,7 +98,9 @@ def store_summary(summary: DataFrame, path: str) -> DataFrame:
 def weather_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the archive's minute, hour and day summaries."""
     summaries = downsample(read_table(spark, folder, "archive_readings"))
-    return store_summary(summaries, new_folder(spark, "rollup"))
+    # In this order, a chart's filter on grain and time skips most of each file.
+    ordered = summaries.sortWithinPartitions("grain", "period_start")
+    return store_summary(ordered, new_folder(spark, "rollup"))
 
 
 def approx_active_stations(spark: SparkSession, folder: str) -> DataFrame:

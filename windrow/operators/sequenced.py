@@ -8,13 +8,13 @@ cuts fall affects only the balance, never the result. Without hot keys this is a
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from windrow.operators.skew import HotKeys, find_hot_keys
+from windrow.workspace import materialize
 
 _SLICE = "_slice"
 _SLICES_PER_TASK = 4
@@ -23,6 +23,18 @@ _PROBES_PER_SLICE = 16
 _Windowed = Callable[[Column, WindowSpec], Column]
 
 
+class _Scan(NamedTuple):
+    """A window calculation that can be split.
+
+    ``windowed`` runs over the rows of each slice, and again over the slices, each reduced to one
+    value by ``summarize``. ``combine`` then merges a row's result with that of its slice.
+    """
+
+    windowed: _Windowed
+    summarize: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
 @dataclass(frozen=True)
 class Sequenced:
     """Rows in ascending order within each key. Chained calculations share one shuffle.
@@ -30,6 +42,7 @@ class Sequenced:
     The order columns must identify a row within its key.
     """
 
+    _input: DataFrame
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
@@ -52,32 +65,28 @@ class Sequenced:
         hot = find_hot_keys(model, keys)
         if hot is not None:
             rows = _with_slice(rows, model, hot)
-        return cls(rows, tuple(keys), tuple(order), hot)
+        return cls(rows, rows, tuple(keys), tuple(order), hot)
 
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
         return self._rows.drop(_SLICE)
 
     def with_previous(self, *columns: str) -> Self:
-        """Add ``previous``: a struct of these columns from the row before, null for the first."""
+        """Add ``previous``: these input columns of the row before; null for the first."""
         return self._with_neighbour("previous", columns, F.lag, F.max_by)
 
     def with_following(self, *columns: str) -> Self:
-        """Add ``following``: a struct of these columns from the row after, null for the last."""
+        """Add ``following``: these input columns of the row after; null for the last."""
         return self._with_neighbour("following", columns, F.lead, F.min_by)
 
     def with_max_before(self, **values: Column) -> Self:
         """Add each value's maximum over the key's earlier rows; null for the first row."""
-        return self._scan(
-            values, lambda value, window: F.max(value).over(_before(window)), F.max, F.greatest
-        )
+        return self._scan(values, _Scan(_over_earlier(F.max), F.max, F.greatest), self._rows)
 
     def with_running_sum(self, **values: Column) -> Self:
         """Add each integer value's sum over the key's rows up to and including this one."""
         added = {f"_before_{name}": value for name, value in values.items()}
-        earlier = self._scan(
-            added, lambda value, window: F.sum(value).over(_before(window)), F.sum, _add
-        )
+        earlier = self._scan(added, _Scan(_over_earlier(F.sum), F.sum, _add), self._rows)
         sums = {name: _add(F.col(f"_before_{name}"), value) for name, value in values.items()}
         return replace(earlier, _rows=earlier._rows.withColumns(sums).drop(*added))
 
@@ -88,21 +97,16 @@ class Sequenced:
     def _with_neighbour(
         self, name: str, columns: Sequence[str], step: Callable, outermost: Callable
     ) -> Self:
-        return self._scan(
-            {name: F.struct(*columns)},
-            lambda value, window: step(value).over(window),
-            lambda value: outermost(value, F.struct(*self._order)),
-            F.coalesce,
+        scan = _Scan(
+            windowed=lambda value, window: step(value).over(window),
+            summarize=lambda value: outermost(value, F.struct(*self._order)),
+            combine=F.coalesce,
         )
+        return self._scan({name: F.struct(*columns)}, scan, self._input)
 
-    def _scan(
-        self,
-        values: dict[str, Column],
-        windowed: _Windowed,
-        summarize: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> Self:
-        """Apply ``windowed`` within slices and across slice summaries, and combine the two."""
+    def _scan(self, values: dict[str, Column], scan: _Scan, summarized: DataFrame) -> Self:
+        """Add a column per value. ``summarized`` is the cheapest frame that has the values."""
+        windowed, summarize, combine = scan
         group = list(self._keys) if self._hot is None else [_SLICE, *self._keys]
         within = Window.partitionBy(*group).orderBy(*self._order)
         rows = self._rows.withColumns({n: windowed(v, within) for n, v in values.items()})
@@ -112,7 +116,7 @@ class Sequenced:
         # A row per hot key and per cut, both bounded by the number of tasks and not by the data.
         across = Window.partitionBy(*self._keys or [F.lit(0)]).orderBy(_SLICE)
         carried = (
-            self._rows.where(self._hot.matches)
+            summarized.where(self._hot.matches)
             .groupBy(*group)
             .agg(*(summarize(value).alias(name) for name, value in values.items()))
             .select(
@@ -127,8 +131,10 @@ class Sequenced:
         return replace(self, _rows=joined.withColumns(combined).drop("_group", "_carry"))
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _over_earlier(aggregate: Callable[[Column], Column]) -> _Windowed:
+    return lambda value, window: aggregate(value).over(
+        window.rowsBetween(Window.unboundedPreceding, -1)
+    )
 
 
 def _add(first: Column, second: Column) -> Column:
@@ -138,21 +144,23 @@ def _add(first: Column, second: Column) -> Column:
 def _with_slice(rows: DataFrame, model: DataFrame, hot: HotKeys) -> DataFrame:
     """Add a slice number that rises along the order of a hot key, and is 0 for other keys.
 
-    As in a range partitioning, the cuts are quantiles of a bounded number of probe rows. The
+    As in a range partitioning, the cuts are quantiles of a bounded number of probe rows. They
+    reach the tasks as a scalar subquery, since thousands of literals would bloat the plan. The
     binary search among them is unrolled into projections, which keeps it in generated code.
     """
-    position = F.struct(*model.columns)
-    wanted = hot.tasks * _SLICES_PER_TASK * _PROBES_PER_SLICE
-    probes = model.where(hot.matches).sample(min(1.0, wanted / hot.rows), seed=0)
+    position, slices = F.struct(*model.columns), hot.tasks * _SLICES_PER_TASK
+    share = min(1.0, slices * _PROBES_PER_SLICE / hot.rows)
+    probes = model.where(hot.matches).sample(share, seed=0)
     quantiles = F.filter(
         F.sort_array(F.collect_list(position)), lambda _, at: (at + 1) % _PROBES_PER_SLICE == 0
     )
-    encoded, count = probes.agg(F.to_json(quantiles), F.size(quantiles)).first()
-    cuts = F.sort_array(F.from_json(F.lit(encoded), ArrayType(model.schema)))
+    cuts = materialize(probes.agg(quantiles.alias("cuts"))).scalar()
 
-    rows = rows.withColumn(_SLICE, F.when(hot.matches, 0))
-    for power in reversed(range(count.bit_length())):
-        further = F.col(_SLICE) + (1 << power)
+    searched, passed = rows.withColumn("_passed", F.when(hot.matches, 0)), F.col("_passed")
+    for power in reversed(range(slices.bit_length() + 1)):
+        further = passed + (1 << power)
         is_passed = F.get(cuts, further - 1) <= position
-        rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
-    return rows.fillna(0, _SLICE)
+        searched = searched.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
+    # The optimizer inlines projections when it traces a join key to its source, which here would
+    # triple the expression at every step. It does not look through a generator.
+    return searched.select(*rows.columns, F.explode(F.array(F.nvl(passed, F.lit(0)))).alias(_SLICE))
