@@ -6,8 +6,8 @@ WITH marked AS (
     WINDOW sequence AS (PARTITION BY station_id ORDER BY status_timestamp, s_no)
 ),
 runs AS (
-    SELECT *, count(*) FILTER (starts)
-        OVER (PARTITION BY station_id ORDER BY status_timestamp, s_no) AS run_no
+    SELECT *, sum(starts::INT)
+        OVER (PARTITION BY station_id ORDER BY status_timestamp, s_no)::BIGINT AS run_no
     FROM marked
 )
 SELECT
