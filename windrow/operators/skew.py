@@ -1,14 +1,15 @@
 """Find the keys that are too large for one task, and join without funnelling them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from windrow import settings
-from windrow.workspace import materialize
+from windrow.workspace import Keep, materialize, observed
 
 # No key is spread over more tasks, and so no more keys than this can be hot.
 MAX_SPREAD = 4_096
@@ -49,31 +50,53 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(key_hash.isin(list(hot)), sum(hot.values()), fair_share)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per key, stored and measured once for any number of joins."""
+
+    table: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame, keep: Keep = materialize) -> Self:
+        """Keep a table on shared storage, and measure it in the same pass."""
+        size = _value_bytes(F.struct(*table.columns), table.schema)
+        table, measured = observed(table, keep, n_bytes=F.sum(size))
+        return cls(table, measured["n_bytes"] or 0)
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.n_bytes == 0
+
+    def select(self, *columns: Column | str) -> Self:
+        """The same lookup with fewer or renamed columns."""
+        return replace(self, table=self.table.select(*columns))
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join rows, whose keys may be skewed, to the table.
+
+        A small table is broadcast. Otherwise the rows of hot keys are salted and their table rows
+        replicated to match. ``how`` is inner, left, left_semi or left_anti.
+        """
+        keys, table = list(keys), self.table
+        if self.n_bytes <= settings.BROADCAST_MAX_BYTES.of(rows):
+            return rows.join(F.broadcast(table), keys, how)
+        hot = find_hot_keys(rows, keys)
+        if hot is None:
+            return rows.join(table, keys, how)
+        salts = F.when(hot.matches, 2 * hot.tasks).otherwise(1)
+        scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        salted = rows.withColumn("_salt", F.pmod(scatter, salts).cast("int"))
+        replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, whose keys may be skewed, to a table with few rows per key.
-
-    The table is measured and broadcast if it is small. Otherwise the rows of hot keys are salted
-    and their table rows replicated to match. ``how`` is inner, left, left_semi or left_anti.
-    """
-    keys = list(keys)
-    table = materialize(table)
-    if _measured_bytes(table) <= settings.BROADCAST_MAX_BYTES.of(table):
-        return rows.join(F.broadcast(table), keys, how)
-    hot = find_hot_keys(rows, keys)
-    if hot is None:
-        return rows.join(table, keys, how)
-    salts = F.when(hot.matches, 2 * hot.tasks).otherwise(1)
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = rows.withColumn("_salt", F.pmod(scatter, salts).cast("int"))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    size = _value_bytes(F.struct(*table.columns), table.schema)
-    return table.agg(F.sum(size)).first()[0] or 0
+    """Join rows to a ``Lookup`` that is needed only once."""
+    return Lookup.of(table).join(rows, keys, how)
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
@@ -86,6 +109,6 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
         return F.coalesce(items, slot)
     if isinstance(kind, StructType):
         return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return slot + F.coalesce(F.octet_length(value), F.lit(0))
     return slot

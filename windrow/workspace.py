@@ -5,12 +5,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from windrow.filesystem import Folder
 
 _SETTING = "spark.checkpoint.dir"
 
+# A function that computes rows once and returns them as read from shared storage.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor can reach.
@@ -39,8 +42,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute rows once into a Parquet table, by default a new one on shared storage.
+
+    Unlike a checkpoint it has its true size, and later scans read only the columns that they use.
+    """
+    path = path or new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def observed(rows: DataFrame, keep: Keep, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Keep rows, and compute some aggregates of them in the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return keep(rows.observe(observation, *named)), observation.get
+
+
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function that keeps rows as a table on shared storage until the block ends.
 
     This is for loops that join a result with itself. A checkpoint inherits Spark's size estimate,
@@ -48,13 +68,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     table has its true size.
     """
     folder = Folder(spark, new_folder(spark, "passes"))
-
-    def save(rows: DataFrame) -> DataFrame:
-        path = folder.child(uuid.uuid4().hex).path
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
     try:
-        yield save
+        yield lambda rows: store(rows, folder.child(uuid.uuid4().hex).path)
     finally:
         folder.remove()
