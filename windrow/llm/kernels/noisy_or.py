@@ -13,12 +13,15 @@ from windrow.llm.kernels.text import (
     byte_set,
     hash_all,
     mix,
+    spread,
     text_blocks,
 )
 
 _N_WEIGHTS = 1 << 23
 _PREFIX_BYTES = (4, 5, 6, 7, 8)
 _ENDS_SENTENCE = byte_set(b".!?\n")
+# A longer run of words counts as several sentences, or faint evidence would add up without bound.
+_MAX_SENTENCE_WORDS = 48
 _INITIAL_BIAS = -7.0
 
 
@@ -38,6 +41,8 @@ class Bags(NamedTuple):
         breaks = np.searchsorted(words.starts, np.flatnonzero(_ENDS_SENTENCE.take(block.data)))
         is_first = np.zeros(len(words.codes) + 1, bool)
         is_first[breaks] = is_first[words.bounds] = True
+        lengths = np.diff(np.flatnonzero(is_first))
+        is_first[:-1] = spread(np.zeros_like(lengths), lengths) % _MAX_SENTENCE_WORDS == 0
         firsts = np.flatnonzero(is_first)
         heads = np.array(words.distinct, "S8").view("<u8")
         prefixes = (mix(mix(heads << np.uint64(64 - 8 * n)) + np.uint64(n)) for n in _PREFIX_BYTES)
