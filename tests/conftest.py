@@ -23,6 +23,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "3g",
             # Lets streams reuse the generated code of earlier tests.
             "spark.sql.artifact.isolation.enabled": "false",
+            # Without checksum files, the many small writes of the tests take half as long.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -1,6 +1,7 @@
 """The commands, chained as an operator would chain them."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -39,20 +40,20 @@ def test_from_feeds_and_repairs_to_exports(spark, run, tmp_path):
     assert sorted(run("state-keys", state=state).split()) == ["1", "99"]
     run("state-get", state=state, key=2, status=1)
 
-    run("repair", quarantine=home / "quarantine", sink=source)
-    run("ingest", "--once", source=source, home=home, state=state)
+    assert json.loads(run("repair", home=home, state=state)) == {"repaired": 1}
     assert run("state-get", state=state, key=2) == message(2)
     assert json.loads(run("archive-catch-up", archive=archive, records=source)) == {"added": 0}
 
-    unstored = topic(spark, [record(5, 5, message(3))])
-    failed = unstored.selectExpr("*", "'disk full' AS error_text", "3 AS attempts")
-    DeadLetters(spark, str(home / "dead_letters")).store(failed, "outage")
-    letters = {"dead_letters": home / "dead_letters", "unreadable": tmp_path / "unreadable"}
-    assert json.loads(run("replay-dead-letters", archive=archive, **letters)) == {"replayed": 1}
+    envelope = f'{{"original_key":"3","original_value":{message(3)},"error":"disk full"}}'
+    land(tmp_path / "letters", arrow_table([(1, at(5), "3", envelope)], schemas.ENVELOPE_RECORD))
+    letters = {"letters": tmp_path / "letters", "unreadable": tmp_path / "unreadable"}
+    assert json.loads(run("import-dead-letters", archive=archive, **letters)) == {"replayed": 1}
 
     assert len(run("archive-compact", archive=archive).splitlines()) == 4
     report = run("index-backfill", archive=archive, indexes=tmp_path, index_name="flat")
     assert json.loads(report) == {"rows_read": 4, "refused": 0, "documents": 4}
+    assert Path(run("index-export", archive=archive, output=tmp_path / "bulk"), "_mapping.json").exists()
+    assert len(run("archive-expire", archive=archive, cutoff="2030-01-01").splitlines()) == 4
     run("state-recover", state=state, log=tmp_path / "no-log")
     assert json.loads(run("state-size", state=state)) == {"status": "ok", "keys": 0}
     run("state-rebuild", state=state, archive=archive)
@@ -81,6 +82,29 @@ def test_monitors_follow_topics_and_documents(spark, run, sample_folder, tmp_pat
     assert HourlyDropRates(spark, f"{tmp_path}/drop-rates/tables").read().count() > 0
 
 
+def test_the_drop_rate_monitor_follows_the_index_of_the_ingest(spark, run, tmp_path):
+    source, home = tmp_path / "topic", tmp_path / "home"
+    texts = [message(7, s_no) for s_no in (1, 2, 2, 10, None)] + [message(8), "no JSON"]
+    land(source, arrow_table([record(n, n, text) for n, text in enumerate(texts)], schemas.TOPIC_RECORD))
+    totals = run("ingest", "--once", source=source, home=home, invalid_topic=tmp_path / "invalid")
+    assert list(json.loads(totals).values()) == [7, 1, 5, 1, 2]
+    assert spark.read.parquet(str(tmp_path / "invalid")).count() == 1
+
+    def monitored():
+        run("monitor", "drop-rates", "--once", source=home / "index", home=tmp_path / "panel")
+        rates = HourlyDropRates(spark, f"{tmp_path}/panel/tables").read()
+        return rows_of(rates, "station_id", "attempts", "received", "drop_rate_pct")
+
+    assert monitored() == [(7, 10, 3, 70.0), (8, 1, 1, 0.0)]
+    failed = topic(spark, [record(9, 9, message(7, 3))]).selectExpr(
+        "*", "'disk full' AS error_text", "3 AS attempts", "array('index') AS stores"
+    )
+    DeadLetters(spark, str(home / "dead_letters")).store(failed, "outage")
+    run("replay-dead-letters", home=home)
+    assert len(run("fold", "index", table=home / "index").splitlines()) == 2
+    assert monitored() == [(7, 10, 4, 60.0), (8, 1, 1, 0.0)]
+
+
 def test_a_query_is_shown_or_written(spark, run, sample_folder, tmp_path):
     assert "Other" in run("query", "drop_rate_table", tables=sample_folder)
     run("query", "drop_rate_table", tables=sample_folder, output=tmp_path / "result")

@@ -6,43 +6,51 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import arrow_table, land, message, record, rows_of, topic
+from tests.builders import arrow_table, at, land, message, record, rows_of, topic
 from tests.comparison import assert_matches
-from windrow import schemas
+from windrow import schemas, settings
 from windrow.definitions import definition
-from windrow.sources.topics import stream_topic
+from windrow.plans.dashboards import station_documents
+from windrow.sources.topics import read_topic, stream_topic
 from windrow.stores.archive import Archive
 from windrow.stores.index import BulkFiles, LiveIndex
-from windrow.stores.kept_numbers import KeptNumbers
-from windrow.streaming.delivery import CheckedStore
-from windrow.streaming.ingest import BatchReport, StorePaths, central
-from windrow.streaming.restart import store_totals
+from windrow.stores.table import VerificationError
+from windrow.stores.totals import Totals
+from windrow.streaming.delivery import ConstrainedStore, Courier
+from windrow.streaming.ingest import StorePaths, bulk_indexer, central, receipted_lines
+from windrow.streaming.redelivery import Redelivery
+from windrow.streaming.restart import CrashingMemory, PlannedCrash, store_totals
 from windrow.streaming.runner import StreamRunner
 
 RECORDS = [record(n, n, message(s_no=n), key=None if n == 2 else "1") for n in range(1, 5)]
 
 
 class FlakyStore:
-    """Fails a number of times before it lets writes through."""
+    """Is down for a number of writes of messages, and lets later ones through."""
 
     def __init__(self, target, failures):
         self.target, self.failures, self.calls = target, failures, 0
 
     def store(self, messages, label):
-        self.calls += 1
+        self.calls += not messages.isEmpty()
         if self.calls <= self.failures:
             raise OSError(f'cannot open "C:\\bulk", try {self.calls}\nsecond line')
-        return self.target.store(messages, label)
+        self.target.store(messages, label)
 
 
-class CrashingMemory(KeptNumbers):
-    """Dies when all stores have the batch, but before it is marked as done."""
+class ChokingStore:
+    """Raises, without saying why, on any write that holds certain messages."""
 
-    def remember(self, *_):
-        raise SystemError("crash")
+    def __init__(self, target, poison):
+        self.target, self.poison, self.calls = target, poison, 0
+
+    def store(self, messages, label):
+        self.calls += 1
+        if not messages.where(self.poison).isEmpty():
+            raise ValueError("write failed")
+        self.target.store(messages, label)
 
 
 @pytest.fixture
@@ -55,32 +63,52 @@ def index(spark, paths):
     return LiveIndex(spark, paths.index)
 
 
-def test_a_batch_is_split_and_counted(spark, paths):
+@pytest.fixture
+def run(spark, tmp_path):
+    """Land a file per part, and read the files one at a time."""
+
+    def landed(ingest, *parts, flush=True):
+        for part in parts:
+            land(tmp_path / "topic", arrow_table(part, schemas.TOPIC_RECORD))
+            time.sleep(0.01)
+        records = stream_topic(spark, str(tmp_path / "topic"), batch_limit=1)
+        ingest.run(records, StreamRunner(str(tmp_path / "progress")), flush)
+
+    return landed
+
+
+def doomed(ingest):
+    return replace(ingest, memory=CrashingMemory(ingest.memory.spark, ingest.memory.folder.path))
+
+
+def test_a_batch_is_split_and_counted(spark, paths, index):
     # A corrupted message, made up for the test.
     broken = record(9, 9, 'back\\slash "and"\nnewline', key=None)
     ingest = central(spark, paths)
-    batch = topic(spark, [*RECORDS, RECORDS[0], broken, broken, record(10, 9, None)])
-    report = ingest.process(batch, "a")
-    assert report == BatchReport(invalid=3, duplicates=1, kept=4, dead_letters=0)
-    assert ingest.process(batch, "a") is None
+    for _ in range(2):
+        ingest.process(topic(spark, [*RECORDS, RECORDS[0], broken, broken, record(10, 9, None)]), "a")
+    assert ingest.totals.current() == Totals(8, invalid=3, processed=4, duplicates_skipped=1, state_keys=1)
     rejects = ingest.quarantine.read().orderBy("log_offset").collect()
     assert [(row.msg_key, *json.loads(row.msg_value).values()) for row in rejects] == [
         (key, key or "null", value, "JSON parse error", rejects[0].routed_ms)
         for key, value in [(None, broken[4]), (None, broken[4]), ("1", None)]
     ]
+    viewed = station_documents(index.read(), 1, at(0), at(1))
+    assert rows_of(viewed, "s_no", "battery_status", "humidity") == [(n, "high", 50) for n in (1, 2, 3, 4)]
 
 
 def test_a_write_that_succeeds_on_the_last_attempt_leaves_no_dead_letter(spark, paths, index):
-    ingest = replace(central(spark, paths), stores=[FlakyStore(index, failures=2)])
-    assert ingest.process(topic(spark, RECORDS), "a").dead_letters == 0
+    ingest = central(spark, paths).with_stores({"index": FlakyStore(index, failures=2)})
+    ingest.process(topic(spark, RECORDS), "a")
     assert (index.read().count(), ingest.dead_letters.read().count()) == (4, 0)
 
 
-def test_stores_that_stay_down_give_one_dead_letter_per_message(spark, paths, index):
-    down = [FlakyStore(None, failures=99) for _ in range(2)]
-    ingest = replace(central(spark, paths), stores=[*down, index])
-    ingest.process(topic(spark, RECORDS), "a")
-    assert ([store.calls for store in down], index.read().count()) == ([3, 3], 4)
+def test_an_outage_gives_one_letter_per_message_and_a_replay_fills_the_gap(spark, paths, tmp_path):
+    letter_topic = str(tmp_path / "letters")
+    ingest = central(spark, paths, dead_letter_topic=letter_topic)
+    down = {name: FlakyStore(None, failures=99) for name in ("index", "state")}
+    ingest.with_stores({**ingest.courier.stores, **down}).process(topic(spark, RECORDS), "a")
+    assert [store.calls for store in down.values()] == [3, 3]
     letters = ingest.dead_letters.read().orderBy("log_offset").collect()
     assert [json.loads(letter.msg_value) for letter in letters] == [
         {
@@ -88,23 +116,56 @@ def test_stores_that_stay_down_give_one_dead_letter_per_message(spark, paths, in
             "original_value": value,
             "error": 'OSError: cannot open "C:\\bulk", try 3',
             "attempts": 3,
+            "stores": ["index", "state"],
+            "origin": {"partition_id": 0, "log_offset": n, "arrived_us": arrival.timestamp() * 1e6},
             "timestamp": letters[0].routed_ms,
         }
-        for *_, key, value in RECORDS
+        for _, n, arrival, key, value in RECORDS
     ]
-
-
-def test_a_refused_message_does_not_take_its_batch_along(spark, paths, index):
-    picky = FlakyStore(CheckedStore(index, F.col("s_no") != 2, "no twos"), failures=1)
-    ingest = replace(central(spark, paths), stores=[picky])
+    keyed = ("msg_key", "msg_value")
+    assert rows_of(read_topic(spark, letter_topic), *keyed) == rows_of(ingest.dead_letters.read(), *keyed)
+
+    ingest.process(topic(spark, [record(5, 5, message(s_no=5))]), "b")
+    for progress in ("first", "forgotten"):
+        replay = Redelivery(ingest.courier, ingest.dead_letters, str(tmp_path / "ledger"))
+        replay.run(stream_topic(spark, letter_topic), StreamRunner(str(tmp_path / progress)))
+    assert rows_of(store_totals(spark, paths)) == [(1, 5, 5, message(s_no=5))]
+
+
+def test_one_bad_message_in_a_hundred_is_isolated_also_across_a_crash(spark, paths, index):
+    batch = topic(spark, [record(n, n, message(s_no=n)) for n in range(100)]).coalesce(1)
+    with pytest.raises(PlannedCrash):
+        choking = {"index": ChokingStore(index, "s_no = 37")}
+        doomed(central(spark, paths)).with_stores(choking).process(batch, "a")
+    recovered = central(spark, paths).with_stores({"index": index})
+    recovered.process(batch, "a")
+    assert rows_of(index.read(), "s_no") == [(n,) for n in range(100) if n != 37]
+    letters = rows_of(recovered.dead_letters.read(), "log_offset", "attempts", "error_text")
+    assert letters == [(37, 3, "ValueError: write failed")]
+
+
+def test_a_store_that_takes_only_empty_writes_is_given_up_early(spark, tmp_path):
+    full = ChokingStore(FlakyStore(None, 0), "true")
+    full.target.store = lambda *_: None
+    batch = topic(spark, [record(n, n, None) for n in range(300)])
+    assert Courier({"full": full}, str(tmp_path), pause_s=0).deliver(batch, "a").count() == 300
+    assert full.calls < 60
+
+
+def test_named_culprits_are_tried_three_times_and_the_rest_is_stored(spark, paths, index):
+    counted = FlakyStore(ConstrainedStore(index, F.col("s_no") != 2, "no twos"), failures=0)
+    ingest = central(spark, paths).with_stores({"index": counted})
     ingest.process(topic(spark, RECORDS), "a")
-    assert rows_of(index.read(), "s_no") == [(1,), (3,), (4,)]
-    assert rows_of(ingest.dead_letters.read(), "log_offset", "error_text") == [(2, "no twos")]
+    assert (rows_of(index.read(), "s_no"), counted.calls) == ([(1,), (3,), (4,)], 3 + 1)
+    letters = rows_of(ingest.dead_letters.read(), "log_offset", "error_text")
+    assert letters == [(2, "Refusal: no twos")]
 
 
-def test_a_failed_bulk_is_written_again_with_its_lines_in_pairs(spark, paths, tmp_path):
+def test_a_failed_bulk_is_written_again_with_its_lines_in_pairs(spark, tmp_path):
     bulk = BulkFiles(spark, str(tmp_path / "bulk"), documents_per_file=1)
-    ingest = replace(central(spark, paths), stores=[FlakyStore(bulk, 3)], dead_letters=None)
+    ingest = bulk_indexer(spark, str(tmp_path))
+    receipts = ingest.courier.stores["receipts"]
+    ingest = ingest.with_stores({"bulk": FlakyStore(bulk, 3), "receipts": receipts})
     batch = topic(spark, [*RECORDS, record(5, 5, '{"station_id":1,\r\n"s_no":5}')])
     with pytest.raises(OSError, match="could not be stored"):
         ingest.process(batch, "a")
@@ -113,37 +174,50 @@ def test_a_failed_bulk_is_written_again_with_its_lines_in_pairs(spark, paths, tm
     documents = [row[4] for row in RECORDS] + ['{"station_id":1,  "s_no":5}']
     action = '{"index":{"_index":"weather-status"}}'
     assert sorted(filter(None, files)) == sorted([action, document] for document in documents)
-    assert bulk.read().count() == 10
+    expected = [(0, n, action, document) for n, document in enumerate(documents, 1)]
+    assert rows_of(receipted_lines(bulk, receipts)) == expected
+    bulk.store(topic(spark, RECORDS[:1]), "doubled")
+    with pytest.raises(VerificationError):
+        receipted_lines(bulk, receipts)
 
 
-def test_batches_and_a_crash_do_not_change_the_stores(
-    spark, paths, tmp_path, awkward_rows, awkward_folder
+def test_uneven_partitions_slices_and_a_crash_do_not_change_the_stores(
+    spark, paths, run, configure, tmp_path, awkward_rows, awkward_folder
 ):
+    configure(settings.SLICE_MAX_ROWS.key, 1_000)
     rows = sorted(awkward_rows["status_messages"], key=lambda row: (row[2], *row[:2]))
-    source, runner = tmp_path / "topic", StreamRunner(str(tmp_path / "progress"))
-
-    def run(ingest, part):
-        land(source, arrow_table(part, schemas.TOPIC_RECORD))
-        ingest.run(stream_topic(spark, str(source)), runner)
+    partitions = sorted({row[0] for row in rows}, reverse=True)
+    logs = [[row for row in rows if row[0] == partition] for partition in partitions]
+    cuts = [len(log) * 3 // (4 + 2 * pace) for pace, log in enumerate(logs)]
 
     def archive_files():
         return {path: path.read_bytes() for path in (tmp_path / "archive").rglob("*.parquet")}
 
-    run(central(spark, paths), rows[:500])
-    crashing = replace(central(spark, paths), memory=CrashingMemory(spark, paths.memory))
-    with pytest.raises(StreamingQueryException, match="crash"):
-        run(crashing, rows[500:900])
+    with pytest.raises(Exception, match="PlannedCrash"):
+        first = doomed(central(spark, paths, n_partitions=len(logs)))
+        run(first, *(log[:cut] for log, cut in zip(logs, cuts)))
     before = archive_files()
-    run(central(spark, paths), rows[900:] + rows[:50])
+    run(ingest := central(spark, paths), *(log[cut:] for log, cut in zip(logs, cuts)))
 
-    assert before.items() <= archive_files().items()
+    assert before and before.items() <= archive_files().items()
     assert_matches(store_totals(spark, paths), definition("central_ingest_restart"), awkward_folder)
+    assert_matches(ingest.totals.by_minute(), definition("ingest_running_totals"), awkward_folder)
+    run(central(spark, paths), rows[:50])
     archived = Archive(spark, paths.archive).read().drop("station_group")
     assert_matches(archived, definition("central_ingest"), awkward_folder)
 
 
-def test_stopping_a_continuous_run_flushes_what_has_landed(spark, paths, index, tmp_path):
-    source, ingest = tmp_path / "topic", central(spark, paths)
+def test_a_partition_that_lags_three_days_stores_no_duplicate(spark, paths, index, run):
+    ingest = central(spark, paths).with_stores({"index": index})
+    middle, again = (record(n, second, message(), partition=1) for n, second in [(7, 900), (8, 1_900)])
+    run(ingest, [middle], [record(0, 0, message()), record(1, 1_800, message())])
+    run(ingest, [record(2, 3 * 86_400, message(s_no=2))])
+    run(central(spark, paths), [again])
+    assert rows_of(index.read(), "log_offset") == [(0,), (1,), (2,)]
+
+
+def test_a_continuous_run_passes_idle_partitions_and_flushes_on_stop(spark, paths, index, tmp_path):
+    source, ingest = tmp_path / "topic", central(spark, paths, n_partitions=2)
     runner = StreamRunner(str(tmp_path / "progress"), interval_s=3_600)
     land(source, arrow_table(RECORDS[:2], schemas.TOPIC_RECORD))
     with ThreadPoolExecutor() as pool:

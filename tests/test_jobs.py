@@ -1,10 +1,12 @@
 """What the maintenance jobs write, and that running them again does no harm."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import arrow_table, land, reading, readings, rows_of
+from tests.builders import START, arrow_table, at, land, reading, readings, rows_of
 from windrow import schemas
 from windrow.jobs import archive as archive_jobs
 from windrow.jobs import dead_letters, index
@@ -71,6 +73,31 @@ def test_compacting_recent_appends_leaves_older_files_alone(spark, tmp_path):
     assert (len(compacted), len(archive.retired_paths())) == (2, 4)
 
 
+def test_expiry_rewrites_only_partitions_that_lose_rows(spark, tmp_path):
+    archive, day = Archive(spark, str(tmp_path), station_groups=1), 86_400
+    expiring = [reading(1, 1, START - 3 * day), reading(1, 2, START - 1), reading(2, 1, START - 9)]
+    staying = [reading(1, 0, 0), reading(1, 3, START), *[reading(2, 2, START - 5)] * 2]
+    archive.append(readings(spark, expiring + staying))
+    before = set(archive.read().inputFiles())
+    assert rows_of(archive_jobs.expire(archive, at(0))) == [(1, 2), (2, 1)]
+    assert rows_of(archive_jobs.expire(archive, at(0))) == []
+    assert (len(before & set(archive.read().inputFiles())), len(archive.retired_paths())) == (2, 2)
+    archive.append(readings(spark, late := [reading(3, 1, START - 2)]))
+    assert rows_of(archive.read(), *schemas.READING_FIELDS) == staying + late
+    archive_jobs.compact(archive)
+    assert rows_of(archive.read(), *schemas.READING_FIELDS) == sorted({*staying, *late})
+
+
+def test_an_export_replaces_the_last_and_carries_its_mapping(spark, tmp_path):
+    for _ in range(2):
+        files = index.export_bulk(readings(spark, [reading()] * 2_500).coalesce(1), str(tmp_path), "x")
+    assert rows_of(files.read().groupBy("bulk_file").count(), "count") == [(500,), (1_000,), (1_000,)]
+    export = tmp_path / files.newest().name
+    action, document, *_, end = next(export.glob("part-*")).read_text().split("\n")
+    mapping = json.loads((export / "_mapping.json").read_text())["mappings"]["properties"]
+    assert (action, list(json.loads(document)), end) == ('{"index":{"_index":"x"}}', [*mapping], "")
+
+
 def test_republished_files_are_in_replay_order(read, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     archive_jobs.republish(read("archive_readings"), str(tmp_path))

@@ -4,12 +4,13 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.builders import START, frame, message, reading, rows_of
+from tests.builders import START, frame, message, reading, record, rows_of, topic
 from tests.consumers import kept_by_time
-from windrow.jobs.repair import keyed_messages, malformed_message_repair, repair_messages
+from windrow.jobs.repair import feed_back, malformed_message_repair, repair_messages
 from windrow.operators.parsing import parse_messages
-from windrow.schemas import READING_FIELDS
+from windrow.schemas import READING_FIELDS, READING_IDENTITY
 from windrow.sources.tables import read_table
+from windrow.streaming.ingest import StorePaths, central
 
 VALUES = {"station": 12, "s_no": 345, "sent": START + 678, "humidity": 91, "temperature": -23}
 INTACT = message(**VALUES)
@@ -47,8 +48,22 @@ def test_no_cut_yields_a_wrong_value(spark):
     for row in repairs.collect():
         assert all(row[name] in (None, value) for name, value in TRUTH.items()), row
         assert (row.outcome == "unrecoverable") == (len(row.original_value) < identity_ends)
-    assert keyed_messages(repairs, include_partial=False).count() == 1
-    assert rows_of(parse_messages(keyed_messages(repairs)).select("reason").distinct()) == [(None,)]
+    assert repairs.where("outcome = 'repaired'").count() == 1
+    rewritten = parse_messages(repairs.select("repaired_value").dropna(), "repaired_value")
+    assert rows_of(rewritten.select("reason").distinct()) == [(None,)]
+
+
+def test_feeding_back_invents_nothing_displaces_nothing_and_can_be_repeated(spark, tmp_path):
+    paths, newer = StorePaths.under(str(tmp_path)), message(12, 3_601)
+    without_wind = message(12, 2).partition('"wind_speed"')[0]
+    texts = [INTACT[:-1], without_wind, newer, f"[{newer}]", f"[{INTACT}]"]
+    ingest = central(spark, paths)
+    ingest.process(topic(spark, [record(n, 3_600 * n, text) for n, text in enumerate(texts)]), "a")
+    for _ in range(2):
+        feed_back(repair_messages(ingest.quarantine.read()), paths)
+        archived = rows_of(ingest.courier.stores["archive"].read(), *READING_FIELDS)
+        assert archived == [reading(**VALUES), reading(12, 3_601)]
+    assert ingest.courier.stores["state"].get("12") == newer
 
 
 def test_nothing_is_guessed(spark):
@@ -70,5 +85,7 @@ def test_most_of_the_quarantine_is_recovered_and_deduplicated(spark, sample_fold
     assert report.count() == envelopes.count()
     recovered = report.where(F.col("outcome") != "unrecoverable").join(envelopes, "record_id")
     assert recovered.count() > 0.6 * report.count()
-    offered = rows_of(recovered, "arrived_at", F.lit(0), "record_id", "station_id", "s_no")
+    complete = recovered.where("outcome = 'repaired'")
+    rows = rows_of(complete, "arrived_at", F.lit(0), "record_id", *READING_IDENTITY)
+    offered = {row[3:]: row[:5] for row in reversed(rows)}.values()
     assert rows_of(report.where("is_ingested"), F.lit(0), "record_id") == kept_by_time(offered)

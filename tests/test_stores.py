@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import START, at, frame, reading, readings, rows_of
 from windrow import schemas
+from windrow.filesystem import Folder
 from windrow.jobs.state import COMPACTED_ENTRY, compact_log, read_log, recover
+from windrow.sources.topics import publish, read_topic
 from windrow.stores.archive import Archive
 from windrow.stores.csv_export import export_pairs, read_export
 from windrow.stores.kept_numbers import KeptNumbers
 from windrow.stores.state import StateTable, writes_of_log
-from windrow.stores.table import MergingTable, Table, VerificationError, expect_equal
+from windrow.stores.table import Commit, MergingTable, Table, VerificationError, expect_equal
 
 
 @pytest.fixture
@@ -73,14 +75,39 @@ def test_folding_keeps_totals_and_removes_only_own_commits(spark, tmp_path):
     assert len(table.visible_commits()) <= 4
 
 
-def test_kept_numbers_open_only_recent_batches_and_expire(spark, tmp_path):
-    memory = KeptNumbers(spark, str(tmp_path), retention_s=150)
-    for second in (0, 100, 200):
+def test_kept_numbers_open_only_the_batches_in_reach(spark, tmp_path):
+    memory = KeptNumbers(spark, str(tmp_path))
+    for batch, second in enumerate([100, 900_000, 0, 200]):
         kept = frame(spark, [(1, second, at(second))], memory.schema.toDDL())
-        memory.remember(kept, f"batch-{second}", START + second, START + second)
-    assert rows_of(memory.since(START + 101), "s_no") == [(200,)]
-    assert memory.since(START + 201) is None
-    assert [memory.has_batch(f"batch-{n}") for n in (0, 10, 100)] == [False, False, True]
+        memory.remember(kept.coalesce(1), f"batch-{batch}")
+
+    def between(*seconds):
+        return memory.between(*((START + second) * 1_000_000 for second in seconds))
+
+    assert rows_of(between(50, 250), "s_no") == [(100,), (200,)]
+    assert len(between(50, 250).inputFiles()) == 2
+    assert rows_of(between(201, 900_000), "s_no") == [(900_000,)]
+    assert between(900_001, 999_999) is None
+
+
+def test_a_batch_lists_one_page_after_thousands_of_others(spark, tmp_path, monkeypatch):
+    for number in range(1, 5_001):
+        (tmp_path / Commit(number, range(0), f"stream-{number}").name).mkdir(parents=True)
+    listed, names = set(), Folder.names
+    monkeypatch.setattr(Folder, "names", lambda self: listed.add(self.path) or names(self))
+    table = Table(spark, str(tmp_path), "id bigint")
+    for _ in range(2):
+        assert table.append(spark.range(2), "stream-5001").number == 5_001
+    assert len(listed) == 1
+    table.fold()
+    listed.clear()
+    assert (ids(table), len(table.visible_commits()), len(listed)) == ([0, 1], 1, 1)
+
+
+def test_quick_publications_get_distinct_record_ids(spark, tmp_path):
+    for _ in range(4):
+        publish(frame(spark, [("1", "a"), ("1", "a")], schemas.KEYED_MESSAGE), str(tmp_path))
+    assert read_topic(spark, str(tmp_path)).select(*schemas.RECORD_ID).distinct().count() == 8
 
 
 def test_archive_layout(spark, tmp_path):

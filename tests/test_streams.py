@@ -6,22 +6,22 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import START, arrow_table, at, frame, land, message, record
+from tests.builders import START, arrow_table, at, frame, land, message, record, rows_of
 from tests.comparison import assert_matches
 from windrow import schemas
 from windrow.definitions import definition
 from windrow.sources.tables import read_table, stream_table
-from windrow.sources.topics import kafka_options, records_from_kafka
+from windrow.sources.topics import kafka_options, records_from_kafka, stream_topic
 from windrow.stores.archive import Archive, inventory
 from windrow.stores.state import StateTable
-from windrow.stores.table import Table
 from windrow.streaming.activity import SenderActivity, message_rates, on_air_sessions
 from windrow.streaming.alerts import RainOnsets, run_alerts
 from windrow.streaming.confirmation import RainConfirmation
 from windrow.streaming.dashboards import BatteryMix, HourlyDropRates
 from windrow.streaming.feeds import FEED_MESSAGE, FeedAdapter
 from windrow.streaming.runner import StreamRunner
-from windrow.streaming.writers import MERGED_READING, archive_stream, merge_streams, upsert_stream
+from windrow.streaming.silence import SilenceAlerts
+from windrow.streaming.writers import archive_stream, merge_streams, upsert_stream
 
 
 class ReplayingRunner(StreamRunner):
@@ -104,6 +104,30 @@ def test_onsets_keep_their_state_across_restarts(spark, landing, awkward_rows, a
     assert_matches(onsets.changes.read(), definition("stream_rain_onsets"), awkward_folder)
 
 
+def test_onsets_follow_arrivals_when_the_later_partition_is_read_first(spark, landing, tmp_path):
+    landing.add("status_messages", [record(0, 9, message(sent=START + 9, humidity=9), partition=1)])
+    landing.add("status_messages", [record(0, 0, message(humidity=90))])
+    onsets = RainOnsets(spark, landing.home)
+    onsets.run(stream_topic(spark, str(tmp_path / "status_messages.parquet"), 1), landing.runner)
+    assert rows_of(onsets.changes.read(), "change_kind") == [("start",), ("stop",)]
+
+
+def test_silence_is_reported_before_it_ends_and_across_restarts(spark, landing):
+    configured = [(1, "sensor", 1, None, None), (2, "feed", 30, None, None)]
+    pieces = [
+        ([(0, "1"), (10, "1"), (20, None)], []),
+        ([(21, "9")], [(1, 10, None)]),
+        ([(30, " 1"), (300, "1"), (301, "1")], [(1, 10, 300), (2, 0, None)]),
+    ]
+    times = [F.unix_seconds(name) - START for name in ("quiet_since", "resumed_at")]
+    for arrivals, expected in pieces:
+        rows = [record(second, second, None, key) for second, key in arrivals]
+        stations = frame(spark, configured, schemas.STATION)
+        alerts = SilenceAlerts(stations, f"{landing.home}/sink", landing.home)
+        alerts.run(landing.add("status_messages", rows), landing.runner)
+        assert rows_of(alerts.read(), "station_id", *times) == expected
+
+
 def test_activity_counts_each_record_once(spark, landing, stations, awkward_rows, awkward_folder):
     for piece in in_any_order(awkward_rows["status_messages"]):
         activity = SenderActivity(spark, landing.home)
@@ -145,12 +169,11 @@ def test_late_polls_revise_confirmations(landing, stations, awkward_rows, awkwar
 
 
 def test_producers_merge_piece_by_piece(spark, landing, stations, awkward_rows, awkward_folder):
-    merged = Table(spark, landing.home, MERGED_READING)
     pieces = (in_any_order(awkward_rows[name]) for name in ("status_messages", "feed_responses"))
     for records, responses in zip(*pieces):
         streams = landing.add("status_messages", records), landing.add("feed_responses", responses)
-        merge_streams(*streams, stations, merged, landing.runner)
-    assert_matches(merged.read(), definition("merge_producers"), awkward_folder)
+        merge_streams(*streams, stations, landing.home, landing.runner)
+    assert_matches(spark.read.parquet(landing.home), definition("merge_producers"), awkward_folder)
 
 
 def test_a_restarted_archive_writer_appends(spark, landing, awkward_rows, awkward_folder):

@@ -8,6 +8,7 @@ import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,7 @@ from windrow.sources.tables import stream_files
 from windrow.sources.topics import publish, stream_topic
 from windrow.stores.archive import Archive
 from windrow.stores.csv_export import export_pairs
-from windrow.stores.index import FLAT_DOCUMENT, INDEX_NAME
+from windrow.stores.index import FLAT_DOCUMENT, INDEX_NAME, LiveIndex
 from windrow.stores.rejects import DeadLetters, Quarantine
 from windrow.stores.state import StateTable
 from windrow.stores.table import Table
@@ -29,7 +30,9 @@ from windrow.streaming.alerts import RainOnsets, run_alerts
 from windrow.streaming.dashboards import BatteryMix, HourlyDropRates
 from windrow.streaming.feeds import POLL_INTERVAL_S, FeedAdapter
 from windrow.streaming.ingest import FLUSH_INTERVAL_S, StorePaths, bulk_indexer, central
+from windrow.streaming.redelivery import Redelivery
 from windrow.streaming.runner import StreamRunner
+from windrow.streaming.silence import QUIET_INTERVALS, SilenceAlerts
 
 _ALERT_INTERVAL_S = 0.5
 _TOPIC = "a folder of Parquet records, or kafka://HOST:PORT/TOPIC"
@@ -37,6 +40,7 @@ _PROGRESS = "folder for saved progress"
 _STORES = [field.name for field in fields(StorePaths)]
 _TOPIC_MONITORS = {"rain-onsets": RainOnsets, "sender-activity": SenderActivity}
 _INDEX_MONITORS = {"drop-rates": HourlyDropRates, "battery-mix": BatteryMix}
+_FOLDABLE = {"index": LiveIndex, "quarantine": Quarantine, "dead-letters": DeadLetters}
 
 
 class CommandError(Exception):
@@ -52,11 +56,37 @@ def _runner(options: Namespace, checkpoint: str) -> StreamRunner:
     return runner
 
 
+def _store_paths(options: Namespace) -> StorePaths:
+    return StorePaths.under(options.home, **{name: getattr(options, name) for name in _STORES})
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _print_retired(table: Table) -> None:
+    for path in table.retired_paths():
+        print(path)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Validate and deduplicate a topic into the state table, the archive and the index."""
-    paths = StorePaths.under(options.home, **{name: getattr(options, name) for name in _STORES})
+    topics = (options.invalid_topic, options.dead_letter_topic)
+    ingest = central(spark, _store_paths(options), *topics, options.partitions)
     records = stream_topic(spark, options.source, options.batch_limit)
-    central(spark, paths).run(records, _runner(options, f"{options.home}/progress"))
+    ingest.run(records, _runner(options, f"{options.home}/progress"), flush=not options.no_flush)
+    print(json.dumps(ingest.totals.current()._asdict()))
+
+
+def _replay_dead_letters(spark: SparkSession, options: Namespace) -> None:
+    """Write the ingest's dead letters to the stores that missed them."""
+    paths, topic = _store_paths(options), options.dead_letter_topic
+    ingest = central(spark, paths, dead_letter_topic=topic)
+    if topic or ingest.dead_letters.exists():
+        runner = StreamRunner(f"{options.home}/progress/from-{'topic' if topic else 'table'}")
+        replay = Redelivery(ingest.courier, ingest.dead_letters, f"{paths.work}/replayed")
+        replay.run(stream_topic(spark, topic or paths.dead_letters), runner)
 
 
 def _index_live(spark: SparkSession, options: Namespace) -> None:
@@ -83,6 +113,14 @@ def _alerts(spark: SparkSession, options: Namespace) -> None:
     run_alerts(records, options.sink, runner, options.threshold, options.echo)
 
 
+def _silence_alerts(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table of the spells in which a configured station was too quiet."""
+    stations = spark.read.schema(schemas.STATION).parquet(options.stations)
+    alerts = SilenceAlerts(stations, options.sink, f"{options.checkpoint}/work", options.multiple)
+    records = stream_topic(spark, options.source, options.batch_limit)
+    alerts.run(records, _runner(options, options.checkpoint))
+
+
 def _publish_feeds(spark: SparkSession, options: Namespace) -> None:
     """Publish landed weather-service responses as standard messages."""
     responses = stream_files(spark, options.source, schemas.FEED_RESPONSE, options.batch_limit)
@@ -97,6 +135,20 @@ def _index_backfill(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps(index.backfill(table, read_archive(spark, options.archive))._asdict()))
 
 
+def _index_export(spark: SparkSession, options: Namespace) -> None:
+    """Export an archive as bulk files with their field mapping, and print where they are."""
+    readings = read_archive(spark, options.archive)
+    files = index.export_bulk(readings, options.output, options.index_name)
+    print(files.folder.child(files.newest().name).path)
+
+
+def _fold(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small commits of one of the ingest's tables, and print the retired folders."""
+    table = _FOLDABLE[options.kind](spark, options.table)
+    table.fold()
+    _print_retired(table)
+
+
 def _archive_catch_up(spark: SparkSession, options: Namespace) -> None:
     """Add the readings of recorded topic files that the archive lacks."""
     records = spark.read.schema(schemas.TOPIC_RECORD).parquet(options.records)
@@ -107,8 +159,14 @@ def _archive_compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the archive into few files without repeats, and print the retired folders."""
     table = Archive(spark, options.archive)
     archive.compact(table, recent_only=options.recent_only)
-    for path in table.retired_paths():
-        print(path)
+    _print_retired(table)
+
+
+def _archive_expire(spark: SparkSession, options: Namespace) -> None:
+    """Expire old readings, except each station's newest, and print the retired folders."""
+    table = Archive(spark, options.archive)
+    archive.expire(table, options.cutoff)
+    _print_retired(table)
 
 
 def _archive_republish(spark: SparkSession, options: Namespace) -> None:
@@ -116,21 +174,25 @@ def _archive_republish(spark: SparkSession, options: Namespace) -> None:
     archive.republish(read_archive(spark, options.archive), options.sink)
 
 
-def _replay_dead_letters(spark: SparkSession, options: Namespace) -> None:
-    """Add the readings that only the dead letters hold to the archive."""
-    channel = DeadLetters(spark, options.dead_letters)
+def _import_dead_letters(spark: SparkSession, options: Namespace) -> None:
+    """Add to the archive the readings that only an older system's dead letters hold."""
+    envelopes = spark.read.schema(schemas.ENVELOPE_RECORD).parquet(options.letters)
     outcomes = dead_letters.replay(
-        dead_letters.open_letters(channel),
+        dead_letters.open_legacy_letters(envelopes),
         Archive(spark, options.archive),
-        Table(spark, options.unreadable, channel.schema),
+        Table(spark, options.unreadable, schemas.ENVELOPE_RECORD),
     )
     print(json.dumps(dict(outcomes.groupBy("outcome").count().collect()), sort_keys=True))
 
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
-    """Repair quarantined messages and publish them for the ingest."""
-    repairs = repair.repair_messages(Quarantine(spark, options.quarantine).read())
-    publish(repair.keyed_messages(repairs, not options.complete_only), options.sink)
+    """Ingest the quarantined messages that can be repaired in full and are not yet archived."""
+    paths = _store_paths(options)
+    repairs = repair.repair_messages(Quarantine(spark, paths.quarantine).read())
+    repair.feed_back(repairs, paths)
+    if options.partial:
+        repairs.where("outcome = 'partial'").write.parquet(options.partial)
+    print(json.dumps(dict(repairs.groupBy("outcome").count().collect()), sort_keys=True))
 
 
 def _state_get(spark: SparkSession, options: Namespace) -> None:
@@ -196,8 +258,17 @@ def _parser() -> ArgumentParser:
 
     ingest = add(_ingest, source=_TOPIC, home="folder for saved progress and for the stores")
     _add_stream_options(ingest, FLUSH_INTERVAL_S)
-    for store in _STORES:
-        ingest.add_argument(f"--{store.replace('_', '-')}", help=f"instead of HOME/{store}")
+    ingest.add_argument("--invalid-topic", help=f"also publish invalid messages to {_TOPIC}")
+    ingest.add_argument("--partitions", type=int, help="of the source; lets a backlog flow through")
+    ingest.add_argument("--no-flush", action="store_true", help="on stop, wait for slow partitions")
+    replay = add(_replay_dead_letters, home="the ingest's home folder")
+    repairs = add(_repair, home="the ingest's home folder")
+    repairs.add_argument("--partial", help="write the partial repairs here, as Parquet")
+    for command in (ingest, replay):
+        command.add_argument("--dead-letter-topic", help=_TOPIC)
+    for command in (ingest, replay, repairs):
+        for store in _STORES:
+            command.add_argument(f"--{store.replace('_', '-')}", help=f"instead of HOME/{store}")
 
     live = add(_index_live, source=_TOPIC, home="folder for saved progress and for the bulk files")
     _add_stream_options(live, FLUSH_INTERVAL_S)
@@ -212,24 +283,37 @@ def _parser() -> ArgumentParser:
     alerts.add_argument("--threshold", type=int, default=RAIN_HUMIDITY, help="percent humidity")
     alerts.add_argument("--echo", action="store_true", help="also print each alert")
 
+    silence = add(
+        _silence_alerts,
+        source=_TOPIC,
+        stations="the configured stations, as Parquet",
+        sink="table for the alerts",
+        checkpoint=_PROGRESS,
+    )
+    _add_stream_options(silence, FLUSH_INTERVAL_S)
+    silence.add_argument("--multiple", type=int, default=QUIET_INTERVALS, help="of the interval")
+
     feeds = add(_publish_feeds, source="folder of landed polls", sink=_TOPIC, checkpoint=_PROGRESS)
     _add_stream_options(feeds, POLL_INTERVAL_S)
 
     any_archive, own_archive = "any folder of flat Parquet readings", "the ingest's archive"
     backfill = add(_index_backfill, archive=any_archive, indexes="folder that holds the indexes")
     backfill.add_argument("--index-name", default=INDEX_NAME, help="the index to replace")
+    export = add(_index_export, archive=any_archive, output="folder for the export")
+    export.add_argument("--index-name", default=INDEX_NAME, help="the index that the files name")
+    add(_fold, table="the table's folder").add_argument("kind", choices=_FOLDABLE)
+    expiry = add(_archive_expire, archive=own_archive)
+    expiry.add_argument("--cutoff", type=_instant, required=True, help="ISO date or time, in UTC")
     add(_archive_catch_up, archive=own_archive, records="folder of Parquet records")
     compaction = add(_archive_compact, archive=own_archive)
     compaction.add_argument("--recent-only", action="store_true", help="skip compacted files")
     add(_archive_republish, archive=any_archive, sink=_TOPIC)
     add(
-        _replay_dead_letters,
-        dead_letters="the ingest's dead letters",
+        _import_dead_letters,
+        letters="folder of Parquet envelopes",
         archive=own_archive,
         unreadable="table for letters that hold no valid message",
     )
-    repairs = add(_repair, quarantine="the ingest's quarantine", sink=_TOPIC)
-    repairs.add_argument("--complete-only", action="store_true", help="skip partial repairs")
 
     table = "the latest-state table"
     add(_state_get, state=table, key="a station id")

@@ -1,5 +1,9 @@
 """Folder operations on whatever file system Spark is configured to reach."""
 
+from contextlib import closing
+from functools import cached_property
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +13,18 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _handle(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._handle.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+    def _java(self, name: str) -> JavaClass:
+        # By its full name a class takes one call to the JVM, and not one for each package.
+        return getattr(self._spark._jvm, name)
 
     def child(self, name: str) -> "Folder":
         """The path of an entry of this folder."""
@@ -29,9 +43,9 @@ class Folder:
         if not self.exists():
             return []
         # Joined in the JVM, because a call per entry would be slow for long listings.
-        jvm = self._spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._handle))
-        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        statuses = self._files.listStatus(self._handle)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def has_file(self, suffix: str) -> bool:
@@ -42,6 +56,19 @@ class Folder:
                 return True
         return False
 
+    def make(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._files.mkdirs(self._handle)
+
+    def claim(self) -> bool:
+        """Create an empty file at this path. False if there is one already."""
+        return self._files.createNewFile(self._handle)
+
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file at this path, where none may exist."""
+        with closing(self._files.create(self._handle, False)) as file:
+            file.write(text.encode())
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder. The target must not exist."""
         if target.exists() or not self._files.rename(self._handle, target._handle):

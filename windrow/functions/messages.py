@@ -66,6 +66,31 @@ def irregular_reading(column_name: str) -> Column:
     return F.when(has_standard_layout(text), None).otherwise(_parse_reading(text))
 
 
+@cache
+def unsent_fields(column_name: str) -> Column:
+    """A struct that tells for each reading field whether a valid message lacks a value for it.
+
+    That is so if it is absent or JSON null, or a battery status that is no string. For messages
+    in the standard layout the struct is null.
+    """
+
+    def flags(root: Column, weather: Column) -> Column:
+        values = {
+            name: strict_json.member(weather if name in MEASURES else root, name)
+            for name in READING_FIELDS
+        }
+        unsent = {name: value.isNull() for name, value in values.items()}
+        unsent["battery_status"] = strict_json.type_of(values["battery_status"]) != "string"
+        return F.struct(*(flag.alias(name) for name, flag in unsent.items()))
+
+    def of_root(root: Column) -> Column:
+        weather = strict_json.as_object(strict_json.member(root, "weather"))
+        return let(weather, lambda weather: flags(root, weather))
+
+    text = F.col(column_name)
+    return F.when(~has_standard_layout(text), let(strict_json.leading_object(text), of_root))
+
+
 def _parse_reading(text: Column) -> Column:
     def numbers_of(root: Column) -> Column:
         return let(

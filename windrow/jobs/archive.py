@@ -1,16 +1,20 @@
-"""Archive maintenance: catch up from the topic, compact and republish."""
+"""Archive maintenance: catch up from the topic, compact, expire and republish."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.functions.epoch import is_clocked
 from windrow.functions.messages import message_of_reading, station_key
 from windrow.operators.parsing import valid_messages
 from windrow.operators.ranking import first_per_key
 from windrow.operators.readings import distinct_readings
+from windrow.operators.skew import Lookup, lookup_join
 from windrow.schemas import ARRIVAL_ORDER, KEYED_MESSAGE, READING_FIELDS, READING_IDENTITY
 from windrow.sources.tables import read_table
 from windrow.sources.topics import publish
-from windrow.stores.archive import Archive, inventory, reading_date
+from windrow.stores.archive import PARTITIONS, Archive, inventory, reading_date
 from windrow.stores.table import expect_equal
 from windrow.workspace import materialize, new_folder
 
@@ -44,6 +48,26 @@ def compact(archive: Archive, source: DataFrame | None = None, recent_only: bool
     )
 
 
+def expire(archive: Archive, cutoff: datetime) -> DataFrame:
+    """Take out the readings before the cutoff, and return ``rows_expired`` per station.
+
+    A station's newest readings stay, so that its state can be rebuilt, and so do readings whose
+    clock tells no age. Only partitions that lose rows are rewritten, and all become visible at
+    once, so the job can be stopped and run again. ``Archive.retired_paths`` lists the old folders.
+    """
+    commits, second = archive.visible_commits(), F.col("status_timestamp")
+    readings = archive.read(commits)
+    newest = readings.where(is_clocked(second)).groupBy("station_id").agg(F.max(second))
+    old = readings.where(F.col("reading_date") <= cutoff.astimezone(UTC).date())
+    old = lookup_join(old, newest.toDF("station_id", "newest"), ["station_id"], "left")
+    expires = is_clocked(second) & (second < F.least("newest", F.lit(cutoff.timestamp())))
+    losses = materialize(old.where(expires).groupBy("station_id", *PARTITIONS).count())
+    touched = Lookup.of(losses.select(*PARTITIONS).distinct())
+    staying = touched.join(old.where(~expires), PARTITIONS, "left_semi")
+    archive.replace_partitions(staying, touched.table, commits)
+    return losses.groupBy("station_id").agg(F.sum("count").alias("rows_expired"))
+
+
 def republish(readings: DataFrame, topic: str) -> None:
     """Publish each distinct reading as a standard message under its station's key.
 
@@ -88,6 +112,26 @@ def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archive_retention(
+    spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 3, 30, tzinfo=UTC)
+) -> DataFrame:
+    """Expire the old readings of a copy of the archive, and report what each station has left."""
+    archive = archive_copy(spark, folder)
+    expired = expire(archive, cutoff)
+    dated = F.when(is_clocked("status_timestamp"), F.col("status_timestamp"))
+    left = (
+        archive.read()
+        .groupBy("station_id")
+        .agg(
+            F.count("*").alias("rows_after"),
+            F.count_if(dated.isNull()).alias("undated_rows"),
+            F.min(dated).alias("first_timestamp"),
+            F.max(dated).alias("last_timestamp"),
+        )
+    )
+    return expired.join(left, "station_id", "right").fillna(0, "rows_expired")
+
+
 def archive_republish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the archive as keyed messages, and return them."""
     topic = new_folder(spark, "republished")

@@ -1,4 +1,7 @@
-"""Replay dead letters into the archive, without doubling those that were stored after all."""
+"""Bring older dead letters into the archive, without doubling those that were stored after all.
+
+Those letters do not say which store missed them. For Windrow's own, see ``streaming.redelivery``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,10 +10,9 @@ from windrow.functions.envelopes import legacy_dead_letter_message
 from windrow.jobs.archive import archive_copy
 from windrow.operators.parsing import only_invalid, only_valid, parse_messages
 from windrow.operators.skew import lookup_join
-from windrow.schemas import ARRIVAL_ORDER, ENVELOPE_RECORD, READING_IDENTITY
+from windrow.schemas import ENVELOPE_RECORD, READING_IDENTITY
 from windrow.sources.tables import read_table
 from windrow.stores.archive import Archive
-from windrow.stores.rejects import DeadLetters
 from windrow.stores.table import Table
 from windrow.workspace import materialize, new_folder
 
@@ -44,11 +46,6 @@ def replay(letters: DataFrame, archive: Archive, quarantine: Table) -> DataFrame
     )
 
 
-def open_letters(channel: DeadLetters) -> DataFrame:
-    """The dead letters of a Windrow ingest, identified by their place in the topic."""
-    return channel.read().withColumn("record_id", F.struct(*ARRIVAL_ORDER))
-
-
 def open_legacy_letters(envelopes: DataFrame) -> DataFrame:
     """Add the ``original_value`` of dead letters that an older producer wrote."""
     return envelopes.withColumn("original_value", legacy_dead_letter_message(F.col("envelope")))

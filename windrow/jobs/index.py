@@ -11,11 +11,18 @@ from windrow.operators.ranking import first_per_key
 from windrow.schemas import READING_FIELDS, READING_IDENTITY
 from windrow.sources.archives import read_archive
 from windrow.sources.tables import read_table, table_path
-from windrow.stores.index import FLAT_DOCUMENT, INDEX_NAME, flatten_documents, with_time_field
+from windrow.stores.index import (
+    FLAT_DOCUMENT,
+    INDEX_NAME,
+    BulkFiles,
+    flatten_documents,
+    with_time_field,
+)
 from windrow.stores.table import Table, expect_equal
 from windrow.workspace import new_folder
 
 KEYED_DOCUMENT = f"doc_key string, {FLAT_DOCUMENT}, copies bigint"
+DOCUMENTS_PER_EXPORT_FILE = 1_000
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +76,19 @@ def migrate(documents: DataFrame, index: Table, quarantine: Table) -> None:
     index.replace(keyed, verify=accounts_for_all)
 
 
+def export_bulk(readings: DataFrame, path: str, index_name: str = INDEX_NAME) -> BulkFiles:
+    """Replace the export at a path by bulk files of all readings and their field mapping."""
+    files = BulkFiles(readings.sparkSession, path, index_name, DOCUMENTS_PER_EXPORT_FILE)
+    files.export(readings)
+    return files
+
+
+def archive_bulk_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the whole archive for a search cluster, and return the lines of the files."""
+    readings = read_archive(spark, table_path(folder, "archive_readings"))
+    return export_bulk(readings, new_folder(spark, "bulk-export")).read()
+
+
 def index_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Reload a search index from the whole archive, and return its documents."""
     index = Table(spark, f"{new_folder(spark, 'indexes')}/{INDEX_NAME}", FLAT_DOCUMENT)

@@ -5,6 +5,9 @@ That sees through wrappers, prefixes, loose quoting and cut-off tails alike. It
 value counts only if its end is visible, and a field that is lost stays out of the new message.
 """
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +16,16 @@ from windrow.functions.envelopes import unwrap_legacy_invalid
 from windrow.functions.messages import NUMBER_TYPES, message_of_reading, station_key
 from windrow.functions.strict_json import truncate_decimal
 from windrow.operators.parsing import with_fields
-from windrow.schemas import READING_FIELDS, READING_IDENTITY
+from windrow.operators.ranking import first_per_key
+from windrow.schemas import ARRIVAL_ORDER, PARSED_RECORD, READING_FIELDS, READING_IDENTITY
 from windrow.sources.tables import read_table
+from windrow.stores.archive import Archive
 from windrow.stores.index import LiveIndex
 from windrow.streaming.ingest import StorePaths, central
+from windrow.streaming.ordering import ArrivalQueue
 from windrow.workspace import materialize, new_folder
 
-# Repaired messages enter the ingest on a partition that no topic has.
+# Older envelopes do not say where a message stood, so it gets a partition that no topic has.
 REPAIR_PARTITION = -1
 
 # The names that senders have used for each field, as patterns; case is ignored.
@@ -92,39 +98,36 @@ def repair_messages(rejected: DataFrame) -> DataFrame:
     )
 
 
-def keyed_messages(repairs: DataFrame, include_partial: bool = True, *carried: Column) -> DataFrame:
-    """The repaired messages under their station's key, with any columns that are carried along.
+def feed_back(repairs: DataFrame, paths: StorePaths) -> None:
+    """Ingest the complete repairs that the archive lacks, as the records that they once were.
 
-    The ingest archives an absent measure as 0, in a partial repair as in any message.
+    Partial repairs stay out, because the ingest would archive a lost measure as 0. A repair keeps
+    its record id and its arrival, which a broker would replace, so it never displaces a newer
+    value in the state table.
     """
-    outcomes = ["repaired", "partial"] if include_partial else ["repaired"]
-    return repairs.where(F.col("outcome").isin(outcomes)).select(
-        station_key().alias("msg_key"), F.col("repaired_value").alias("msg_value"), *carried
-    )
-
-
-def as_topic_records(repairs: DataFrame, include_partial: bool = True) -> DataFrame:
-    """The repaired messages as records that arrived when they were rejected."""
-    return keyed_messages(
-        repairs,
-        include_partial,
-        F.lit(REPAIR_PARTITION).cast("bigint").alias("partition_id"),
-        F.col("record_id").alias("log_offset"),
-        F.col("arrived_at"),
+    spark, complete = repairs.sparkSession, repairs.where(F.col("outcome") == "repaired")
+    offered = materialize(first_per_key(complete, READING_IDENTITY, ARRIVAL_ORDER))
+    archived = Archive(spark, paths.archive).holdings(offered)
+    records = offered.join(archived, list(READING_IDENTITY), "left_anti").select(
+        *ARRIVAL_ORDER, station_key().alias("msg_key"), F.col("repaired_value").alias("msg_value")
     )
+    queue = ArrivalQueue(spark, f"{paths.work}/repairs", PARSED_RECORD)
+    replace(central(spark, paths), queue=queue).process(records, f"repair_{uuid.uuid4().hex}")
 
 
 def open_legacy_envelopes(envelopes: DataFrame) -> DataFrame:
     """Add the original key and value of invalid messages that an older producer wrapped."""
-    return with_fields(envelopes, unwrap_legacy_invalid(F.col("envelope"))).drop("envelope")
+    place = {"partition_id": F.lit(REPAIR_PARTITION).cast("bigint"), "log_offset": F.col("record_id")}
+    opened = with_fields(envelopes, unwrap_legacy_invalid(F.col("envelope")))
+    return opened.drop("envelope").withColumns(place)
 
 
 def malformed_message_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Repair and ingest the quarantined messages, and report on each of them."""
+    """Repair the quarantined messages, ingest the complete ones, and report on each."""
     rejected = open_legacy_envelopes(read_table(spark, folder, "invalid_envelopes"))
     repairs = materialize(repair_messages(rejected))
     paths = StorePaths.under(new_folder(spark, "repair"))
-    central(spark, paths).process(as_topic_records(repairs), "repair")
+    feed_back(repairs, paths)
     indexed = LiveIndex(spark, paths.index).read().select("log_offset")
     return repairs.join(indexed, F.col("record_id") == F.col("log_offset"), "left").select(
         "record_id",

@@ -16,7 +16,7 @@ from windrow.operators.asof import asof_join
 from windrow.operators.ranking import first_per_key
 from windrow.operators.skew import lookup_join
 from windrow.schemas import MESSAGE_NUMBER, RECORD_ID
-from windrow.workspace import materialize, scratch_tables
+from windrow.workspace import materialize, observed, scratch_tables
 
 HORIZON_S = 20 * MINUTE
 
@@ -40,13 +40,14 @@ def sift(messages: DataFrame, horizon_s: int = HORIZON_S) -> Sifted:
     rivals = F.col("_rivals")
     counts = messages.groupBy(*MESSAGE_NUMBER).agg(F.count("*").alias("_rivals"))
     marked = lookup_join(messages, counts.where(rivals > 1), MESSAGE_NUMBER, "left")
-    contested = materialize(marked.where(rivals > 1).withColumn("_at", F.unix_micros("arrived_at")))
+    is_flooded = rivals > settings.GROUP_MAX_VALUES.of(messages)
+    contested = marked.where(rivals > 1).withColumn("_at", F.unix_micros("arrived_at"))
+    contested, counted = observed(contested, materialize, flooded=F.count_if(is_flooded))
 
     horizon_us = horizon_s * MICROS_PER_SECOND
-    is_flooded = rivals > settings.GROUP_MAX_VALUES.of(messages)
     blocked = _blocked_by_folding(contested.where(~is_flooded), horizon_us)
-    flood = contested.where(is_flooded).select(*_INSTANT)
-    if flood.count() > 0:
+    if counted["flooded"]:
+        flood = contested.where(is_flooded).select(*_INSTANT)
         blocked = blocked.unionByName(_blocked_by_doubling(flood, horizon_us))
     winners = first_per_key(contested, _INSTANT, RECORD_ID).join(blocked, _INSTANT, "left_anti")
     parts = (marked.where(rivals.isNull()), contested, winners)
@@ -59,11 +60,13 @@ def drop_recent_duplicates(messages: DataFrame, horizon_s: int = HORIZON_S) -> D
     return unique.union(winners)
 
 
-def drop_remembered(messages: DataFrame, kept: DataFrame, horizon_s: int = HORIZON_S) -> DataFrame:
-    """Drop messages that arrived within a horizon of one that an earlier batch kept.
+def split_remembered(
+    messages: DataFrame, kept: DataFrame, horizon_s: int = HORIZON_S
+) -> tuple[DataFrame, DataFrame]:
+    """The new messages, and those that arrived within a horizon of one that was kept before.
 
-    The horizon reaches both ways: when partitions are read unevenly, the later of two
-    duplicates may already be stored by the time the earlier one is seen.
+    The horizon reaches both ways: if a record lands very late, its later duplicate may already be
+    stored.
     """
     arrival = F.unix_micros("arrived_at")
     # A number is kept at most once per horizon, so these sets stay small even in a flood.
@@ -73,11 +76,9 @@ def drop_remembered(messages: DataFrame, kept: DataFrame, horizon_s: int = HORIZ
         .agg(F.collect_set(arrival).alias("_kept_at"))
     )
     is_near = F.exists("_kept_at", lambda at: F.abs(arrival - at) <= horizon_s * MICROS_PER_SECOND)
-    return (
-        lookup_join(messages, remembered, MESSAGE_NUMBER, "left")
-        .where(F.col("_kept_at").isNull() | ~is_near)
-        .select(*messages.columns)
-    )
+    marked = lookup_join(messages, remembered, MESSAGE_NUMBER, "left")
+    new, known = marked.where(~is_near.eqNullSafe(True)), marked.where(is_near)
+    return new.select(*messages.columns), known.select(*messages.columns)
 
 
 def _blocked_by_folding(instants: DataFrame, horizon_us: int) -> DataFrame:
@@ -131,8 +132,9 @@ def _doubled(jumps: DataFrame, kept: DataFrame) -> DataFrame:
     """
     targets = jumps.select(*MESSAGE_NUMBER, F.col("_to").alias("_at")).distinct()
     first_legs = jumps.join(targets.union(kept), _INSTANT, "left_semi")
-    return (
-        first_legs.withColumnRenamed("_to", "_via")
-        .join(jumps.withColumnRenamed("_at", "_via"), [*MESSAGE_NUMBER, "_via"])
-        .drop("_via")
-    )
+    # All instants just before a pause jump to the same target, so that key is hot.
+    return lookup_join(
+        first_legs.withColumnRenamed("_to", "_via"),
+        jumps.withColumnRenamed("_at", "_via"),
+        [*MESSAGE_NUMBER, "_via"],
+    ).drop("_via")

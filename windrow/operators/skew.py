@@ -13,6 +13,8 @@ from windrow.workspace import Keep, materialize, observed
 
 # No key is spread over more tasks, and so no more keys than this can be hot.
 MAX_SPREAD = 4_096
+# The rows of one side that a block join keeps together.
+_BLOCK_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ class Lookup:
         keys, table = list(keys), self.table
         if self.n_bytes <= settings.BROADCAST_MAX_BYTES.of(rows):
             return rows.join(F.broadcast(table), keys, how)
-        hot = find_hot_keys(rows, keys)
+        hot = None if rows.isStreaming else find_hot_keys(rows, keys)
         if hot is None:
             return rows.join(table, keys, how)
         salts = F.when(hot.matches, 2 * hot.tasks).otherwise(1)
@@ -99,6 +101,40 @@ def lookup_join(
     return Lookup.of(table).join(rows, keys, how)
 
 
+def block_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str = "inner"
+) -> DataFrame:
+    """Join on keys that may have many rows on both sides, and on a further condition.
+
+    Such a join is small by its input and large by its pairs, so Spark would give it few tasks.
+    Here each key's rows are cut into blocks, and every pair of blocks is dealt out by itself.
+    ``how`` is inner or left_semi; the latter repeats a row for each block in which it has a match.
+    Apart from the keys, the sides may share no column name.
+    """
+    keys, tile = list(keys), [*keys, "_left_block", "_right_block"]
+    sides = left.select(*keys, F.lit("left").alias("side")).union(right.select(*keys, F.lit("right")))
+    n_blocks = (
+        F.ceil(F.count_if(F.col("side") == side) / _BLOCK_ROWS).alias(f"_n_{side}")
+        for side in ("left", "right")
+    )
+    sizes = Lookup.of(sides.groupBy(*keys).agg(*n_blocks).where("_n_left > 0 AND _n_right > 0"))
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            sizes.join(rows, keys)
+            .withColumn(f"_{own}_block", F.pmod(F.xxhash64(*rows.columns), f"_n_{own}"))
+            .withColumn(f"_{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"_n_{other}") - 1)))
+            .select(*rows.columns, F.struct(*tile).alias(f"_{own}_tile"))
+            .repartition(n_tasks, f"_{own}_tile")
+        )
+
+    in_tile = F.col("_left_tile") == F.col("_right_tile")
+    others = dealt(right, "right", "left").drop(*keys).hint("merge")
+    joined = dealt(left, "left", "right").join(others, in_tile & condition, how)
+    return joined.drop("_left_tile", "_right_tile")
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     """About the size of a value in Spark's row format."""
     slot = F.lit(8)

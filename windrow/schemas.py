@@ -16,6 +16,7 @@ READING = (
 TOPIC_RECORD = (
     "partition_id bigint, log_offset bigint, arrived_at timestamp, msg_key string, msg_value string"
 )
+PARSED_RECORD = f"{TOPIC_RECORD}, {READING}, reason string"
 KEYED_MESSAGE = "msg_key string, msg_value string"
 ENVELOPE_RECORD = "record_id bigint, arrived_at timestamp, msg_key string, envelope string"
 FEED_RESPONSE = (

@@ -23,3 +23,5 @@ HOT_KEY_MIN_ROWS = Limit("spark.windrow.hotKey.minRows", 10_000)
 GROUP_MAX_VALUES = Limit("spark.windrow.group.maxValues", 500_000)
 # The largest measured size of a table that is broadcast.
 BROADCAST_MAX_BYTES = Limit("spark.windrow.broadcast.maxBytes", 32 << 20)
+# About the most rows of a stream that are decided and stored as one unit.
+SLICE_MAX_ROWS = Limit("spark.windrow.slice.maxRows", 50_000_000)

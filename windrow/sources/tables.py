@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow import schemas
 from windrow.filesystem import Folder
+from windrow.stores.table import APPENDS, Table
+
+# A backlog is read in batches of this size, unless a number of files is asked for.
+BATCH_BYTES = 1 << 30
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,11 +28,15 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_files(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet file, or the files that land in a folder, as a stream in landing order."""
+    """A Parquet file, the files that land in a folder, or a table's appends, in landing order."""
     reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns, so a file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
+    elif Table(spark, path, schema).was_begun():
+        reader, path = reader.option("recursiveFileLookup", True), f"{path}/{APPENDS}"
     return reader.parquet(path)

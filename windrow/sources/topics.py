@@ -12,6 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from windrow import schemas
 from windrow.sources.tables import stream_files
+from windrow.stores.table import Log
+
+# A backlog in Kafka is read in batches of so many records, unless another number is asked for.
+BATCH_OFFSETS = 10_000_000
+# A task numbers its rows with so many bits.
+_ROW_BITS = 33
 
 
 def kafka_options(address: str, topic_option: str) -> dict[str, str] | None:
@@ -45,11 +51,18 @@ def stream_topic(spark: SparkSession, address: str, batch_limit: int | None = No
     reader = spark.readStream.format("kafka").options(
         **options, startingOffsets="earliest", minPartitions=spark.sparkContext.defaultParallelism
     )
-    if batch_limit is not None:
-        reader = reader.option("maxOffsetsPerTrigger", batch_limit)
+    reader = reader.option("maxOffsetsPerTrigger", batch_limit or BATCH_OFFSETS)
     return records_from_kafka(reader.load())
 
 
+def read_topic(spark: SparkSession, address: str) -> DataFrame:
+    """All records that a topic holds now."""
+    options = kafka_options(address, "subscribe")
+    if options is None:
+        return spark.read.schema(schemas.TOPIC_RECORD).parquet(address)
+    return records_from_kafka(spark.read.format("kafka").options(**options).load())
+
+
 def _for_kafka(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
@@ -69,20 +82,24 @@ def publish(messages: DataFrame, address: str) -> None:
     """Append a batch with ``msg_key`` and ``msg_value`` to a topic."""
     options = kafka_options(address, "topic")
     if options is None:
-        _as_records(messages).write.mode("append").parquet(address)
+        _as_records(messages, address).write.mode("append").parquet(address)
     else:
         _for_kafka(messages).write.format("kafka").options(**options).save()
 
 
-def _as_records(messages: DataFrame) -> DataFrame:
-    """Give messages the place and time that a broker would, unless they already have them."""
+def _as_records(messages: DataFrame, path: str) -> DataFrame:
+    """Give messages the place and time that a broker would, unless they already have them.
+
+    Each publication first takes the next block of offsets from a log in the topic's folder.
+    """
     if "log_offset" in messages.columns:
         return messages
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**31 - 1)
+    block = Log(messages.sparkSession, f"{path}/_offsets").mark("taken").number
+    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
     return messages.withColumns(
         {
             "partition_id": F.spark_partition_id().cast("bigint"),
-            "log_offset": F.shiftleft(F.unix_seconds(F.current_timestamp()), 31) + row_in_task,
+            "log_offset": row_in_task + (block << _ROW_BITS),
             "arrived_at": F.current_timestamp(),
         }
     )

@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.filesystem import Folder
 from windrow.functions.epoch import date_of_seconds
 from windrow.operators.skew import lookup_join
 from windrow.schemas import READING, READING_IDENTITY
-from windrow.stores.table import Table
+from windrow.stores.table import Commit, Table
 
 STATION_GROUPS = 8
 ROWS_PER_FILE = 20_000_000
 
-_PARTITIONS = ("reading_date", "station_group")
+PARTITIONS = ("reading_date", "station_group")
 
 
 def reading_date() -> Column:
@@ -74,6 +75,54 @@ class Archive(Table):
         wanted = readings.select(*READING_IDENTITY).distinct()
         return lookup_join(archived, wanted, READING_IDENTITY, "left_semi").distinct()
 
+    def replace_partitions(
+        self, rows: DataFrame, partitions: DataFrame, based_on: list[Commit]
+    ) -> None:
+        """Swap what the given commits hold in some dated partitions for rows of those, at once.
+
+        The new commit has a folder for each of the partitions, even if no row is left for it. That
+        folder hides its namesakes in the earlier commits; all other files stay as they are.
+        """
+        # There are fewer than 48,000 dates, each with a fixed number of groups.
+        chosen = partitions.select(*PARTITIONS).distinct().collect()
+
+        def add_empty_partitions(commit: Folder) -> None:
+            for values in chosen:
+                commit.child("/".join(map("{}={}".format, PARTITIONS, values))).make()
+
+        if chosen:
+            until = based_on[-1].number + 1
+            self._publish(rows, range(until, until), None, complete=add_empty_partitions)
+
+    def retired_paths(self) -> list[str]:
+        """The hidden commits and partitions. Once no reader needs them, they may be removed."""
+        folders = self._partition_folders(self.visible_commits()).values()
+        hidden = [path for own in folders for path, is_hidden in own.items() if is_hidden]
+        return super().retired_paths() + hidden
+
+    def _paths(self, commits: list[Commit]) -> list[str]:
+        folders = self._partition_folders(commits)
+        shown = [path for own in folders.values() for path, hidden in own.items() if not hidden]
+        return super()._paths([commit for commit in commits if commit not in folders]) + shown
+
+    def _partition_folders(self, commits: list[Commit]) -> dict[Commit, dict[str, bool]]:
+        """For commits that precede a swap of partitions: whether each of their folders is hidden."""
+
+        def partitions(commit: Commit) -> set[str]:
+            own = self.folder.child(commit.name)
+            dates = (name for name in own.names() if "=" in name)
+            return {f"{date}/{group}" for date in dates for group in own.child(date).names()}
+
+        swaps = [(c.hides.stop, partitions(c)) for c in commits if c.hides.stop and not c.hides]
+        return {
+            commit: {
+                f"{self._path(commit)}/{name}": any(name in swapped for swapped in later)
+                for name in partitions(commit)
+            }
+            for commit in commits
+            if (later := [swapped for until, swapped in swaps if commit.number < until])
+        }
+
     def _group(self, station_id: Column) -> Column:
         return F.pmod(F.xxhash64(station_id), F.lit(self._station_groups)).cast("int")
 
@@ -82,9 +131,9 @@ class Archive(Table):
         # Rebalancing gathers small partitions into one task and splits hot ones over many.
         return (
             self._conform(rows.withColumns(folders))
-            .hint("rebalance", *_PARTITIONS)
-            .sortWithinPartitions(*_PARTITIONS, "station_id", "status_timestamp")
+            .hint("rebalance", *PARTITIONS)
+            .sortWithinPartitions(*PARTITIONS, "station_id", "status_timestamp")
             .write.format("parquet")
-            .partitionBy(*_PARTITIONS)
+            .partitionBy(*PARTITIONS)
             .options(compression="snappy", maxRecordsPerFile=self._rows_per_file)
         )

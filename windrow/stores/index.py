@@ -5,9 +5,12 @@ import json
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.functions.columns import let
 from windrow.functions.epoch import instant
-from windrow.schemas import MEASURES, READING
-from windrow.stores.table import Table
+from windrow.functions.messages import unsent_fields
+from windrow.operators.parsing import with_fields
+from windrow.schemas import INDEX_DOCUMENT, MEASURES, READING, READING_FIELDS, RECORD_ID
+from windrow.stores.table import Commit, Table, expect_equal
 
 # The index that the dashboards read.
 INDEX_NAME = "weather-status"
@@ -15,6 +18,19 @@ DOCUMENTS_PER_BULK = 50_000
 
 FLAT_DOCUMENT = f"{READING}, timestamp_dt timestamp"
 
+# The types of a flat document's fields in a search cluster.
+FIELD_MAPPING = {
+    "station_id": {"type": "long"},
+    "s_no": {"type": "long"},
+    "battery_status": {"type": "keyword"},
+    "status_timestamp": {"type": "long"},
+    "humidity": {"type": "integer"},
+    "temperature": {"type": "integer"},
+    "wind_speed": {"type": "integer"},
+    "timestamp_dt": {"type": "date", "format": "epoch_second"},
+}
+MAPPING_FILE = "_mapping.json"
+
 
 def flatten_documents(documents: DataFrame) -> DataFrame:
     """Give nested and flat documents one shape; a nested measure wins over a flat one."""
@@ -27,32 +43,39 @@ def with_time_field(readings: DataFrame) -> DataFrame:
     return readings.withColumn("timestamp_dt", instant("status_timestamp"))
 
 
-def bulk_lines(index_name: str = INDEX_NAME) -> list[Column]:
-    """The ``action_line`` and ``document_line`` that index ``msg_value`` as it was sent."""
-    action = json.dumps({"index": {"_index": index_name}}, separators=(",", ":"))
-    return [
-        F.lit(action).alias("action_line"),
-        F.regexp_replace("msg_value", r"[\r\n]", " ").alias("document_line"),
-    ]
+def line_digest(document_line: Column) -> Column:
+    """What a receipt keeps of a document."""
+    return F.unhex(F.md5(document_line))
+
+
+def _line_as_sent() -> Column:
+    return F.regexp_replace("msg_value", r"[\r\n]", " ")
 
 
 class LiveIndex(Table):
-    """Accepted messages as they were sent, identified by their topic record."""
+    """Accepted messages as flat index documents, with their topic record and their text.
+
+    Dashboards, time-range views and monitors read it like any table of index documents. What a
+    sender left out or sent as null is null here, so it enters no bucket and no extreme.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            "partition_id bigint, log_offset bigint, station_id bigint, s_no bigint, "
-            "timestamp_dt timestamp, msg_value string"
-        )
+        schema = f"{INDEX_DOCUMENT}, partition_id bigint, log_offset bigint, msg_value string"
         super().__init__(spark, path, schema)
 
     def store(self, messages: DataFrame, label: str) -> None:
         """Index a batch of accepted messages."""
-        self.append(with_time_field(messages), label)
+        fields = {
+            name: F.when(F.col("_unsent")[name], None).otherwise(F.col(name))
+            for name in READING_FIELDS
+        }
+        fields |= {"doc_id": F.xxhash64(*RECORD_ID), "timestamp_dt": fields["status_timestamp"]}
+        marked = with_fields(messages, F.struct(unsent_fields("msg_value").alias("_unsent")))
+        self.append(marked.withColumns(fields).withColumn("weather", F.lit(None)), label)
 
 
 class BulkFiles(Table):
-    """Newline-delimited files for a search cluster's bulk interface; it reads back as lines."""
+    """Newline-delimited files for a search cluster's bulk interface. They read back as pairs."""
 
     def __init__(
         self,
@@ -61,17 +84,49 @@ class BulkFiles(Table):
         index_name: str = INDEX_NAME,
         documents_per_file: int = DOCUMENTS_PER_BULK,
     ):
-        super().__init__(spark, path, "value string")
-        self._index_name = index_name
+        super().__init__(spark, path, "bulk_file string, action_line string, document_line string")
+        self._action = json.dumps({"index": {"_index": index_name}}, separators=(",", ":"))
         self._documents_per_file = documents_per_file
 
     def store(self, messages: DataFrame, label: str) -> None:
-        """Write a batch. Both lines of a message are one row, so no file boundary parts them."""
-        pair = F.concat_ws("\n", *bulk_lines(self._index_name))
-        self.append(messages.select(pair.alias("value")), label)
+        """Write a batch of accepted messages as they were sent."""
+        self.append(messages.select(_line_as_sent().alias("document_line")), label)
+
+    def export(self, readings: DataFrame) -> Commit:
+        """Replace the files by one flat document per reading, with the field mapping beside them."""
+        document = F.struct(*READING_FIELDS, F.col("status_timestamp").alias("timestamp_dt"))
+        line = F.to_json(document, {"ignoreNullFields": "false"}).alias("document_line")
+        mapping = json.dumps({"mappings": {"properties": FIELD_MAPPING}}, indent=2)
+        return self._publish(
+            readings.select(line),
+            hides=range(1, self.next_number()),
+            label=None,
+            verify=lambda pairs: expect_equal("documents", readings.count(), pairs.count()),
+            complete=lambda folder: folder.child(MAPPING_FILE).write_text(mapping),
+        )
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("text").option("maxRecordsPerFile", self._documents_per_file)
+        # Both lines of a document are one row, so no file boundary parts them.
+        pairs = rows.select(F.concat(F.lit(f"{self._action}\n"), "document_line"))
+        return pairs.write.format("text").option("maxRecordsPerFile", self._documents_per_file)
 
     def _load(self, base: str, paths: list[str]) -> DataFrame:
-        return self.spark.read.text(paths)
+        def paired(lines: Column) -> Column:
+            actions, documents = (F.filter(lines, lambda _, at: at % 2 == side) for side in (0, 1))
+            return F.arrays_zip(actions, documents)
+
+        files = self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+        lines = F.regexp_extract_all("value", F.lit(r"([^\n]*+)\n"))
+        pairs = files.select("_metadata.file_path", F.inline(let(lines, paired)))
+        return pairs.toDF(*self.schema.names)
+
+
+class BulkReceipts(Table):
+    """Which topic record each bulk document came from, since bulk lines carry no id."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "partition_id bigint, log_offset bigint, digest binary")
+
+    def store(self, messages: DataFrame, label: str) -> None:
+        """Note a batch of accepted messages."""
+        self.append(messages.withColumn("digest", line_digest(_line_as_sent())), label)

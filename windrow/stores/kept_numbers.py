@@ -1,46 +1,36 @@
 """The ingest's memory of which sequence numbers it accepted, and when."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.epoch import DAY
-from windrow.stores.table import Commit, Table
-
-RETENTION_S = 2 * DAY
+from windrow.stores.table import Table
 
-_UNTIL = "-until-"
+_FIRST, _LAST, _LATEST_SO_FAR = range(3)
 
 
 class KeptNumbers(Table):
-    """One commit per finished batch, labelled with the batch and its latest arrival.
+    """One commit per finished batch, with the span of its arrivals as facts.
 
-    A new batch opens only the commits that reach into its own horizon, so its cost does not grow
-    with history, and a partition that lags behind still finds what it has to be compared with.
+    Nothing expires, so a partition may lag by any time and still meet what it must be compared
+    with. A batch lists and opens only the commits that reach into its own horizon.
     """
 
-    def __init__(self, spark: SparkSession, path: str, retention_s: int = RETENTION_S):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "station_id bigint, s_no bigint, arrived_at timestamp")
-        self._retention_s = retention_s
-        self._written: list[Commit] = []
-
-    def has_batch(self, label: str) -> bool:
-        """Whether this batch was ingested to the end."""
-        return any(commit.label.startswith(label + _UNTIL) for commit in self.commits())
 
-    def since(self, second: int) -> DataFrame | None:
-        """What was kept from this epoch second on; None if no batch reaches that far."""
-        commits = [commit for commit in self.commits() if _latest_second(commit) >= second]
+    def between(self, first_us: int, last_us: int) -> DataFrame | None:
+        """What arrived in this span of epoch microseconds; None if no batch reaches into it."""
+        recent = takewhile(lambda each: each.facts[_LATEST_SO_FAR] >= first_us, self.newest_first())
+        commits = [c for c in recent if c.facts[_LAST] >= first_us and c.facts[_FIRST] <= last_us]
         if not commits:
             return None
-        return self.read(commits).where(F.col("arrived_at") >= F.timestamp_seconds(F.lit(second)))
-
-    def remember(self, kept: DataFrame, label: str, first_second: int, last_second: int) -> None:
-        """Record a finished batch, and remove the expired commits that this object wrote."""
-        expiry = first_second - self._retention_s
-        while self._written and _latest_second(self._written[0]) < expiry:
-            self.folder.child(self._written.pop(0).name).remove()
-        self._written.append(self._publish(kept, [], f"{label}{_UNTIL}{last_second}"))
-
-
-def _latest_second(commit: Commit) -> int:
-    return int(commit.label.rpartition(_UNTIL)[2])
+        span = (F.timestamp_micros(F.lit(us)) for us in (first_us, last_us))
+        return self.read(commits).where(F.col("arrived_at").between(*span))
+
+    def remember(self, kept: DataFrame, label: str) -> None:
+        """Record a finished batch."""
+        arrival, newest = F.unix_micros("arrived_at"), self.newest()
+        latest = F.greatest(F.max(arrival), F.lit(newest and newest.facts[_LATEST_SO_FAR]))
+        self.append(self._conform(kept), label, [F.min(arrival), F.max(arrival), latest])

@@ -8,8 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.envelopes import envelope, original_key
-from windrow.schemas import ARRIVAL_ORDER, TOPIC_RECORD
-from windrow.stores.table import Table
+from windrow.schemas import ARRIVAL_ORDER, RECORD_ID, TOPIC_RECORD
+from windrow.sources.topics import publish
+from windrow.stores.table import Log, Table
+
+# The part of a dead letter's envelope that a replay needs.
+DEAD_LETTER = (
+    "original_value string, stores array<string>, timestamp bigint, "
+    "origin struct<partition_id: bigint, log_offset: bigint, arrived_us: bigint>"
+)
 
 _REJECT = f"{TOPIC_RECORD}, original_key string, original_value string, routed_ms bigint"
 
@@ -20,9 +27,10 @@ def invalid_envelopes(invalid: DataFrame) -> DataFrame:
 
 
 def dead_letter_envelopes(failed: DataFrame) -> DataFrame:
-    """Wrap records that have an ``error_text`` and a number of ``attempts``."""
-    content = envelope(F.col("error_text").alias("error"), "attempts")
-    return _wrap(failed, ["error_text", "attempts"], content)
+    """Wrap records with an ``error_text``, their ``attempts`` and the ``stores`` that failed."""
+    origin = F.struct(*RECORD_ID, F.unix_micros("arrived_at").alias("arrived_us")).alias("origin")
+    content = envelope(F.col("error_text").alias("error"), "attempts", "stores", origin)
+    return _wrap(failed, ["error_text", "attempts", "stores"], content)
 
 
 def _wrap(records: DataFrame, details: list[str], content: Column) -> DataFrame:
@@ -36,23 +44,39 @@ def _wrap(records: DataFrame, details: list[str], content: Column) -> DataFrame:
     ).withColumn("msg_value", content)
 
 
-class Quarantine(Table):
+class _Channel(Table):
+    """A table of envelopes, which also publishes them to a topic if it has one, at least once."""
+
+    def __init__(self, spark: SparkSession, path: str, details: str, topic: str | None):
+        super().__init__(spark, path, f"{_REJECT}, {details}")
+        self._topic = topic
+        self._published = Log(spark, f"{path}/_published")
+
+    def _route(self, envelopes: DataFrame, label: str) -> None:
+        commit = self.append(envelopes, label, [F.count("*")])
+        if self._topic is not None and any(commit.facts) and not self._published.find(label):
+            publish(self.read([commit]).select("msg_key", "msg_value"), self._topic)
+            self._published.mark(label)
+
+
+class Quarantine(_Channel):
     """Messages that failed validation."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{_REJECT}, reason string")
+    def __init__(self, spark: SparkSession, path: str, topic: str | None = None):
+        super().__init__(spark, path, "reason string", topic)
 
     def store(self, invalid: DataFrame, label: str) -> None:
         """Quarantine the invalid records of a batch."""
-        self.append(invalid_envelopes(invalid), label)
+        self._route(invalid_envelopes(invalid), label)
 
 
-class DeadLetters(Table):
+class DeadLetters(_Channel):
     """Valid messages that a store would not take."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{_REJECT}, error_text string, attempts int")
+    def __init__(self, spark: SparkSession, path: str, topic: str | None = None):
+        details = "error_text string, attempts int, stores array<string>"
+        super().__init__(spark, path, details, topic)
 
     def store(self, failed: DataFrame, label: str) -> None:
         """Set the failed records of a batch aside."""
-        self.append(dead_letter_envelopes(failed), label)
+        self._route(dead_letter_envelopes(failed), label)

@@ -1,26 +1,35 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
 Spark writes each change into a staging folder, which becomes visible by a single rename to
-``commit=NUMBER-FROM-UNTIL-LABEL``. A replacement hides the commits that it was computed from,
-those numbered from FROM to before UNTIL; an append hides none. The label names the write, so that
-a batch which is replayed after a crash is recognised and not written again.
+``page=PAGE/commit=NUMBER-FROM-UNTIL-LABEL``. A replacement hides the commits that it was computed
+from, those numbered from FROM to before UNTIL; an append hides none. The label names the write, so
+that a batch which is replayed after a crash is recognised and not written again. A page holds a
+fixed number of commits and a stream's batch lists only the last, however long the history is.
 
 This needs a file system with atomic folder renames and one appending writer per table. A
 replacement may run beside that writer.
 """
 
+import re
 import uuid
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.filesystem import Folder
 
-_PREFIX = "commit="
+PAGE_COMMITS = 128
+# Below a table's folder, this matches the appends: every row once, however often it was rewritten.
+APPENDS = "page=*/commit=?????????-0-0-*"
+
+_PREFIX, _STAGING = "commit=", "_staging"
+# The label of a stream's batch, or of a part of one: WRITER-BATCH or WRITER-BATCH.PART.
+_BATCH_LABEL = re.compile(r"(.+)-(\d+)(?:\.\w+)?")
 
 
 class VerificationError(RuntimeError):
@@ -28,22 +37,30 @@ class VerificationError(RuntimeError):
 
 
 class Commit(NamedTuple):
-    """One published write."""
+    """One published write. Its ``facts`` are integers that can be known without reading it."""
 
     number: int
     hides: range
     label: str
+    facts: tuple[int, ...] = ()
 
     @classmethod
     def from_name(cls, name: str) -> "Commit":
         """The commit that a folder name stands for."""
-        number, start, stop, label = name.removeprefix(_PREFIX).split("-", 3)
-        return cls(int(number), range(int(start), int(stop)), label)
+        head, *facts = name.removeprefix(_PREFIX).split("~")
+        number, start, stop, label = head.split("-", 3)
+        return cls(int(number), range(int(start), int(stop)), label, tuple(map(int, facts)))
+
+    @property
+    def page(self) -> str:
+        """The name of the folder that holds the commit."""
+        return f"page={self.number // PAGE_COMMITS}"
 
     @property
     def name(self) -> str:
-        """The name of the commit's folder."""
-        return f"{_PREFIX}{self.number:09d}-{self.hides.start}-{self.hides.stop}-{self.label}"
+        """The commit's path below its table."""
+        head = f"{self.page}/{_PREFIX}{self.number:09d}-{self.hides.start}-{self.hides.stop}"
+        return "~".join([f"{head}-{self.label}", *map(str, self.facts)])
 
 
 def _span(commits: list[Commit]) -> range:
@@ -60,50 +77,114 @@ def expect_equal(what: str, expected: object, found: object) -> None:
         raise VerificationError(f"Expected {expected} {what}, found {found}")
 
 
-class Table:
-    """A folder of commits with a declared schema. It is created by its first write."""
+def writer_of(label: str) -> str:
+    """What a label has in common with those of the same stream's other batches."""
+    return batch[1] if (batch := _BATCH_LABEL.fullmatch(label)) else label
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+
+class Log:
+    """The numbered commits of a folder. It is created by its first one."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.folder = Folder(spark, path)
+        self._known_page = 0
+
+    def newest_first(self, skipped: Sequence[range] = ()) -> Iterator[Commit]:
+        """The commits whose numbers are in none of the ranges. Pages are listed as needed."""
+        for page in range(self._last_page(), -1, -1):
+            first, last = max(page * PAGE_COMMITS, 1), (page + 1) * PAGE_COMMITS - 1
+            if any(first in numbers and last in numbers for numbers in skipped):
+                continue
+            for name in sorted(self.folder.child(f"page={page}").names(), reverse=True):
+                commit = Commit.from_name(name) if name.startswith(_PREFIX) else None
+                if commit and not any(commit.number in numbers for numbers in skipped):
+                    yield commit
+
+    def newest(self) -> Commit | None:
+        """The last commit, if there is one."""
+        return next(self.newest_first(), None)
+
+    def exists(self) -> bool:
+        """Whether anything was ever published."""
+        return self.newest() is not None
+
+    def next_number(self) -> int:
+        """The number that the next commit will have."""
+        return newest.number + 1 if (newest := self.newest()) else 1
+
+    def find(self, label: str | None) -> Commit | None:
+        """The commit with this label. The search ends at an earlier batch of the same stream."""
+        if label is None:
+            return None
+        wanted = _BATCH_LABEL.fullmatch(label)
+        for commit in self.newest_first():
+            if commit.label == label:
+                return commit
+            other = wanted and _BATCH_LABEL.fullmatch(commit.label)
+            if other and other[1] == wanted[1] and int(other[2]) < int(wanted[2]):
+                break
+        return None
+
+    def mark(self, label: str, facts: Sequence[int] = ()) -> Commit:
+        """Add a commit that is only a name. Rivals with equal arguments get different numbers."""
+        while True:
+            commit = Commit(self.next_number(), range(0), label, tuple(facts))
+            if self.folder.child(commit.name).claim():
+                return commit
+
+    def _last_page(self) -> int:
+        step = 1
+        while step:
+            if self.folder.child(f"page={self._known_page + step}").exists():
+                self._known_page, step = self._known_page + step, 2 * step
+            else:
+                step //= 2
+        return self._known_page
+
+
+class Table(Log):
+    """Commits of rows with a declared schema."""
 
-    def commits(self) -> list[Commit]:
-        """All published writes, oldest first, hidden ones included."""
-        names = sorted(self.folder.names())
-        return [Commit.from_name(name) for name in names if name.startswith(_PREFIX)]
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        super().__init__(spark, path)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def was_begun(self) -> bool:
+        """Whether the folder is a table's, even if its first write is still running."""
+        return self.folder.child(_STAGING).exists() or self.exists()
 
     def visible_commits(self) -> list[Commit]:
-        """The commits that make up the table now."""
-        commits = self.commits()
-        hidden = {number for commit in commits for number in commit.hides}
-        return [commit for commit in commits if commit.number not in hidden]
+        """The commits that make up the table now, oldest first."""
+        visible, hidden = [], []
+        for commit in self.newest_first(hidden):
+            visible.append(commit)
+            if commit.hides:
+                hidden.append(commit.hides)
+        return visible[::-1]
 
     def recent_appends(self) -> list[Commit]:
         """The commits since the last replacement."""
-        return list(takewhile(lambda commit: not commit.hides, reversed(self.commits())))[::-1]
+        return list(takewhile(lambda commit: not commit.hides.stop, self.newest_first()))[::-1]
 
     def retired_paths(self) -> list[str]:
         """The hidden folders. Once no reader needs them, they may be removed."""
-        commits, visible = self.commits(), set(self.visible_commits())
-        return [self._path(commit) for commit in commits if commit not in visible]
-
-    def exists(self) -> bool:
-        """Whether anything was ever published."""
-        return bool(self.commits())
-
-    def find(self, label: str | None) -> Commit | None:
-        """The write with this label, if it was published."""
-        return next((commit for commit in self.commits() if commit.label == label), None)
+        commits, visible = list(self.newest_first()), set(self.visible_commits())
+        return [self._path(commit) for commit in reversed(commits) if commit not in visible]
 
     def read(self, commits: list[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, by default the visible ones. Later writes do not show."""
         commits = self.visible_commits() if commits is None else commits
-        return self._load(self.folder.path, [self._path(commit) for commit in commits])
+        return self._load(self.folder.path, self._paths(commits))
+
+    def append(
+        self, rows: DataFrame, label: str | None = None, facts: Sequence[Column] = ()
+    ) -> Commit:
+        """Add rows, unless a write with this label was published before.
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Commit:
-        """Add rows, unless a write with this label was published before."""
-        return self.find(label) or self._publish(rows, [], label)
+        ``facts`` are integer aggregates of the rows, taken during the write; null becomes 0.
+        """
+        return self.find(label) or self._publish(rows, range(0), label, facts=facts)
 
     def replace(
         self,
@@ -116,30 +197,48 @@ class Table:
         If the rows were computed from this table, ``based_on`` names the consecutive commits that
         were read, and all others stay. The replaced files are hidden, not removed.
         """
-        replaced = self.commits() if based_on is None else based_on
-        return self._publish(rows, replaced, None, verify)
+        replaced = self.visible_commits() if based_on is None else based_on
+        return self._publish(rows, _span(replaced), None, verify)
+
+    def fold(self) -> None:
+        """Rewrite the appends since the last replacement as one commit of few files."""
+        if len(recent := self.recent_appends()) > 1:
+            self.replace(self.read(recent).hint("rebalance"), based_on=recent)
 
     def _path(self, commit: Commit) -> str:
         return f"{self.folder.path}/{commit.name}"
 
+    def _paths(self, commits: list[Commit]) -> list[str]:
+        """A path per page that is wanted whole, and one for each other commit."""
+        wanted = Counter(page for page, _ in {(commit.page, commit.number) for commit in commits})
+        names = (each.page if wanted[each.page] == PAGE_COMMITS else each.name for each in commits)
+        return [f"{self.folder.path}/{name}" for name in dict.fromkeys(names)]
+
     def _publish(
         self,
         rows: DataFrame,
-        replaced: list[Commit],
+        hides: range,
         label: str | None,
         verify: Callable[[DataFrame], None] | None = None,
+        facts: Sequence[Column] = (),
+        complete: Callable[[Folder], None] | None = None,
     ) -> Commit:
-        token = uuid.uuid4().hex
-        staging = self.folder.child(f"_staging/{token}")
+        token, observation = uuid.uuid4().hex, Observation()
+        staging = self.folder.child(f"{_STAGING}/{token}")
+        if facts:
+            rows = rows.observe(observation, *(fact.alias(f"f{n}") for n, fact in enumerate(facts)))
         try:
             self._writer(rows).save(staging.path)
             if verify is not None:
                 verify(self._load(staging.path, [staging.path]))
+            if complete is not None:
+                complete(staging)
         except Exception:
             staging.remove()
             raise
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        commit = Commit(number, _span(replaced), label or token)
+        found = tuple(observation.get[f"f{n}"] or 0 for n in range(len(facts)))
+        commit = Commit(self.next_number(), hides, label or token, found)
+        self.folder.child(commit.page).make()
         staging.move_to(self.folder.child(commit.name))
         return commit
 
@@ -183,13 +282,15 @@ class MergingTable(Table):
         """The merged rows of the given commits, by default the visible ones."""
         return self._merge(super().read(commits)).select(*self.schema.names)
 
-    def upsert(self, changes: DataFrame, label: str | None = None) -> None:
+    def upsert(
+        self, changes: DataFrame, label: str | None = None, facts: Sequence[Column] = ()
+    ) -> None:
         """Merge changes into the table, unless a write with this label was published before."""
         if self.find(label):
             return
         changes, pile = self._conform(changes), self._due_for_folding()
         rows = super().read(pile).unionByName(changes) if pile else changes
-        self._written.add(self._publish(self._merge(rows), pile, label))
+        self._written.add(self._publish(self._merge(rows), _span(pile), label, facts=facts))
         if pile:
             self._remove_own_hidden_commits(spared=pile)
 

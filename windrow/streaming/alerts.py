@@ -12,6 +12,7 @@ from windrow.schemas import ARRIVAL_ORDER, RECORD_ID
 from windrow.sources.tables import stream_table
 from windrow.sources.topics import topic_writer
 from windrow.stores.table import MergingTable, Table
+from windrow.streaming.ordering import ArrivalQueue, Slice
 from windrow.streaming.runner import StreamRunner
 from windrow.workspace import materialize, new_folder
 
@@ -19,6 +20,7 @@ from windrow.workspace import materialize, new_folder
 ALERT_TEXT = "Rain detected at station %d (humidity: %d%%)"
 
 _ALERT_FIELDS = ("station_id", "s_no", "humidity", "alert_timestamp", "message")
+_ARRIVAL = "arrived_at timestamp, partition_id bigint, log_offset bigint"
 _OBSERVATION = "station_id bigint, status_timestamp bigint, s_no bigint, humidity int"
 
 
@@ -50,17 +52,12 @@ def run_alerts(
     threshold: int = RAIN_HUMIDITY,
     echo: bool = False,
 ) -> None:
-    """Publish the alerts of a stream to a topic and, with ``echo``, print them too."""
+    """Publish the alerts of a stream to a topic and, with ``echo``, print what was published."""
     alerts = rain_alerts(records, threshold)
-    writers = {"alerts": topic_writer(alerts, sink)}
     if echo:
-        writers["echo"] = runner.each_batch(alerts, _print_alerts)
-    runner.run(**writers)
-
-
-def _print_alerts(alerts: DataFrame, _label: str) -> None:
-    for alert in alerts.select("msg_value").toLocalIterator():
-        print(alert.msg_value)
+        lines = F.concat_ws("", F.collect_list(F.concat("msg_value", F.lit("\n"))))
+        alerts = runner.watched(alerts, lines, lambda text: print(text, end=""))
+    runner.run(alerts=topic_writer(alerts, sink))
 
 
 class RainOnsets:
@@ -79,16 +76,19 @@ class RainOnsets:
             _OBSERVATION,
             lambda rows: last_per_key(rows, ["station_id"], ["status_timestamp"]),
         )
+        self._queue = ArrivalQueue(spark, f"{home}/queue", f"{_ARRIVAL}, {_OBSERVATION}")
 
-    def run(self, records: DataFrame, runner: StreamRunner) -> None:
+    def run(self, records: DataFrame, runner: StreamRunner, flush: bool = True) -> None:
         """Follow a stream of topic records."""
-        runner.run(onsets=runner.each_batch(records, self.process))
+        messages = clocked(valid_messages(records)).select(*ARRIVAL_ORDER, *self._state.schema.names)
+        self._queue.follow(messages, runner, self._process, flush)
 
-    def process(self, records: DataFrame, label: str) -> None:
-        """Append the changes of one batch, and then advance the state."""
+    def _process(self, part: Slice) -> None:
+        """Append the changes of one slice, and then advance the state."""
+        label = part.label
         if self._state.find(label):
             return
-        advancing = materialize(self._advancing(clocked(valid_messages(records))))
+        advancing = materialize(self._advancing(part.rows))
         changes = advancing.where(is_rain() != F.col("was_wet"))
         kind = F.when(is_rain(), "start").otherwise("stop")
         self.changes.append(changes.withColumn("change_kind", kind), label)

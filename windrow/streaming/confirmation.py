@@ -9,7 +9,7 @@ from windrow.functions.weather import is_rain
 from windrow.operators.asof import asof_join
 from windrow.operators.parsing import valid_messages, with_fields
 from windrow.operators.ranking import last_per_key
-from windrow.operators.skew import lookup_join
+from windrow.operators.skew import Lookup
 from windrow.operators.spatial import located, nearest_feed
 from windrow.schemas import ARRIVAL_ORDER, RECORD_ID
 from windrow.sources.tables import read_table, stream_table
@@ -37,7 +37,8 @@ class RainConfirmation:
 
     def __init__(self, stations: DataFrame, home: str):
         spark = stations.sparkSession
-        self._feeds = nearest_feed(located(stations), stations).select("station_id", "feed_id")
+        feeds = nearest_feed(located(stations), stations)
+        self._feeds = Lookup.of(feeds.select("station_id", "feed_id"))
         self._polls = MergingTable(spark, f"{home}/polls", _POLL, lambda polls: polls)
         self.confirmations = MergingTable(
             spark,
@@ -70,7 +71,7 @@ class RainConfirmation:
         if first is None:
             return
         fresh = batch.where(polled.isNull()).select(*_DETECTION)
-        detections = lookup_join(fresh, self._feeds, ["station_id"], "left")
+        detections = self._feeds.join(fresh, ["station_id"], "left")
         if first_poll is not None:
             self._polls.upsert(batch.where(polled.isNotNull()), label)
             affected = self.confirmations.read().where(

@@ -1,20 +1,25 @@
-"""Write a batch to several stores, retrying failures and reporting what could not be stored."""
+"""Write a batch to several stores, and isolate the messages that make a write fail."""
 
 import logging
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.operators.ranking import last_per_key
+from windrow.operators.parsing import with_fields
+from windrow.operators.skew import Lookup, lookup_join
 from windrow.schemas import RECORD_ID
+from windrow.stores.table import Commit, Table
 
-ATTEMPTS = 3
+# A store that refuses so many single messages in a row, and takes none between, is down.
+_OUTAGE_AFTER = 8
+_FAILURE = "partition_id bigint, log_offset bigint, error_text string"
 
 log = logging.getLogger(__name__)
 
@@ -22,68 +27,169 @@ log = logging.getLogger(__name__)
 class Store(Protocol):
     """Anything that the ingest can write accepted messages to."""
 
-    def store(self, messages: DataFrame, label: str) -> DataFrame | None:
-        """Write messages at most once per label.
+    def store(self, messages: DataFrame, label: str) -> None:
+        """Write all messages, at most once per label, or raise and write none."""
 
-        Raise if nothing was written. If only some were refused, return those with an
-        ``error_text``.
-        """
+
+class Refusal(Exception):
+    """A failed write that names its ``culprits``, as a search cluster's bulk response does."""
+
+    def __init__(self, reason: str, culprits: DataFrame):
+        super().__init__(reason)
+        self.culprits = culprits
 
 
 @dataclass(frozen=True)
-class CheckedStore:
-    """A store with a constraint: it refuses the messages for which ``accepts`` is not true."""
+class ConstrainedStore:
+    """A store whose write aborts at the first message for which ``accepts`` is not true."""
 
     target: Store
     accepts: Column
-    error_text: str
+    violation: str
+
+    def store(self, messages: DataFrame, label: str) -> None:
+        """Write the messages, checking each in the task that writes it."""
+        # As a plain filter, the check could be moved ahead of the joins that choose the messages.
+        check = F.struct(F.assert_true(self.accepts, self.violation).isNull().alias("_is_checked"))
+        try:
+            self.target.store(with_fields(messages, check).where("_is_checked"), label)
+        except Exception as error:
+            if self.violation not in str(error):
+                raise
+            raise Refusal(self.violation, messages.where(~self.accepts.eqNullSafe(True))) from error
 
-    def store(self, messages: DataFrame, label: str) -> DataFrame:
-        """Write the acceptable messages and return the others."""
-        accepted = messages.where(self.accepts)
-        refused = messages.where(~self.accepts.eqNullSafe(True))
-        refused = refused.withColumn("error_text", F.lit(self.error_text))
-        also_refused = None if accepted.isEmpty() else self.target.store(accepted, label)
-        return refused if also_refused is None else refused.unionByName(also_refused)
 
+def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], object]]) -> list:
+    """Run Spark jobs side by side, so that a slow one does not hold up the others."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [each.result() for each in running]
 
-def deliver(
-    messages: DataFrame, stores: Sequence[Store], label: str, attempts: int = ATTEMPTS
-) -> DataFrame | None:
-    """Write to all stores at once, so that one that is slow or down does not hold up the others.
 
-    Returns None if all went well. Otherwise it returns, once each, the messages that some store
-    refused on every attempt, with ``attempts`` and an ``error_text`` from the last attempt.
+@dataclass(frozen=True)
+class Courier:
+    """Delivers messages to named stores. ``journal`` is a folder for notes on failed writes.
+
+    A write is tried ``attempts`` times in all, with a pause that doubles. If the error names its
+    culprits, the others are written at once and only the culprits are tried again. Otherwise an
+    empty write tells an outage from a bad message, and the latter is found by halving. Each split
+    is noted before its parts are written, so a replayed batch falls into the same parts under the
+    same labels, even if the store has recovered by then.
     """
 
-    @inheritable_thread_target(messages.sparkSession)
-    def write(store: Store) -> DataFrame | None:
-        return _write_with_retries(store, messages, label, attempts)
+    stores: Mapping[str, Store]
+    journal: str
+    attempts: int = 3
+    pause_s: float = 0.25
 
-    with ThreadPoolExecutor() as pool:
-        failures = [failed for failed in pool.map(write, stores) if failed is not None]
-    if not failures:
-        return None
-    failed = last_per_key(reduce(DataFrame.unionByName, failures), RECORD_ID, ["error_text"])
-    return failed.withColumn("attempts", F.lit(attempts))
-
-
-def _write_with_retries(
-    store: Store, messages: DataFrame, label: str, attempts: int
-) -> DataFrame | None:
-    # The label changes only after a write went through. A replay that meets fewer errors than the
-    # first time therefore uses the same labels, and writes nothing twice.
-    pending, part = messages, 0
-    for attempt in range(1, attempts + 1):
-        pending = pending.select(*messages.columns)
-        try:
-            refused = store.store(pending, f"{label}-{part}")
-        except Exception as error:
-            log.warning("Attempt %d of %d failed: %s", attempt, attempts, error)
-            headline = str(error).partition("\n")[0]
-            pending = pending.withColumn("error_text", F.lit(f"{type(error).__name__}: {headline}"))
-            continue
-        if refused is None or refused.isEmpty():
+    def deliver(self, messages: DataFrame, label: str) -> DataFrame | None:
+        """Write each message to all stores, or to those in its ``stores`` if it has that column.
+
+        Returns None if all went well. Otherwise it returns, once each, the messages that were
+        given up, with the ``stores`` that missed them, ``attempts`` and the last ``error_text``.
+        """
+        spark = messages.sparkSession
+
+        def write(name: str) -> list[DataFrame]:
+            own = messages
+            if "stores" in messages.columns:
+                own = messages.where(F.array_contains("stores", name))
+                if own.isEmpty():
+                    return []
+            route = _Route(self, self.stores[name], Table(spark, f"{self.journal}/{name}", _FAILURE))
+            failures = route.write(own, f"{label}.0", self.attempts)
+            return [failed.withColumn("store", F.lit(name)) for failed in failures]
+
+        failures = sum(in_parallel(spark, (partial(write, name) for name in self.stores)), [])
+        if not failures:
             return None
-        pending, part = refused, part + 1
-    return pending
+        stores, error = F.sort_array(F.collect_set("store")), F.max("error_text")
+        failed = reduce(DataFrame.union, failures).groupBy(*RECORD_ID)
+        failed = failed.agg(stores.alias("stores"), error.alias("error_text"))
+        letters = lookup_join(messages.drop("stores"), failed, RECORD_ID)
+        return letters.withColumn("attempts", F.lit(self.attempts))
+
+    def insist(self, messages: DataFrame, label: str) -> None:
+        """Write all messages to all stores, or raise the last error of one that keeps failing."""
+
+        def write(store: Store) -> None:
+            for tries_left in reversed(range(self.attempts)):
+                if (error := _try(store, messages, label)) is None:
+                    return
+                self.pause(tries_left)
+            raise OSError(f"Batch {label} could not be stored: {_headline(error)}") from error
+
+        in_parallel(messages.sparkSession, (partial(write, each) for each in self.stores.values()))
+
+    def pause(self, tries_left: int) -> None:
+        """Wait before the next attempt, if there is one."""
+        if tries_left:
+            time.sleep(self.pause_s * 2 ** (self.attempts - 1 - tries_left))
+
+
+class _Route:
+    """The writes of one batch to one store."""
+
+    def __init__(self, courier: Courier, store: Store, journal: Table):
+        self._courier = courier
+        self._store = store
+        self._journal = journal
+        self._refused_in_a_row = 0
+
+    def write(self, rows: DataFrame, label: str, tries: int) -> list[DataFrame]:
+        """Write what can be written, and return the record ids and errors of the rest."""
+        note = self._journal.find(label) or self._attempt(rows, label, tries)
+        if note is None:
+            return []
+        if not note.facts:
+            side = F.pmod(F.xxhash64(F.lit(label), *RECORD_ID), F.lit(2))
+            halves = (self._write_part(rows.where(side == n), f"{label}{n}", 1) for n in (0, 1))
+            return sum(halves, [])
+
+        (tries_left,), noted = note.facts, self._journal.read([note])
+        culprits = Lookup.of(noted.select(*RECORD_ID))
+        others = culprits.join(rows, RECORD_ID, "left_anti")
+        failures = self._write_part(others, f"{label}a", self._courier.attempts)
+        if not tries_left:
+            return [*failures, noted]
+        self._courier.pause(tries_left)
+        again = culprits.join(rows, RECORD_ID, "left_semi")
+        return failures + self.write(again, f"{label}r", tries_left)
+
+    def _write_part(self, rows: DataFrame, label: str, tries: int) -> list[DataFrame]:
+        return [] if rows.isEmpty() else self.write(rows, label, tries)
+
+    def _attempt(self, rows: DataFrame, label: str, tries: int) -> Commit | None:
+        """None if the rows were written; else a new note on how to go on."""
+        for tries_left in reversed(range(tries)):
+            error = _try(self._store, rows, label)
+            if error is None:
+                self._refused_in_a_row = 0
+                return None
+            if isinstance(error, Refusal) and (n_culprits := error.culprits.count()):
+                if not tries_left or n_culprits < rows.count():
+                    return self._blame(error.culprits, label, error, tries_left)
+            self._courier.pause(tries_left)
+        if rows.select(*RECORD_ID).distinct().count() <= 1:
+            self._refused_in_a_row += 1
+        elif self._refused_in_a_row < _OUTAGE_AFTER:
+            if _try(self._store, rows.limit(0), f"{label}e") is None:
+                return self._journal.mark(label)
+        return self._blame(rows, label, error, 0)
+
+    def _blame(self, rows: DataFrame, label: str, error: Exception, tries_left: int) -> Commit:
+        blamed = rows.select(*RECORD_ID, F.lit(_headline(error)).alias("error_text"))
+        return self._journal.append(blamed, label, [F.lit(tries_left)])
+
+
+def _try(store: Store, rows: DataFrame, label: str) -> Exception | None:
+    try:
+        store.store(rows, label)
+    except Exception as error:
+        log.warning("Write %s failed: %s", label, _headline(error))
+        return error
+    return None
+
+
+def _headline(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}".partition("\n")[0]

@@ -1,113 +1,124 @@
 """The central ingest: validate, deduplicate, and write each accepted message to every store."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
-from typing import NamedTuple
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, replace
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.epoch import LAST_SECOND, is_datable
-from windrow.operators.dedup import HORIZON_S, drop_recent_duplicates, drop_remembered
+from windrow.functions.epoch import LAST_SECOND, MICROS_PER_SECOND, is_datable
+from windrow.operators.dedup import HORIZON_S, sift, split_remembered
 from windrow.operators.parsing import only_invalid, only_valid, parse_messages
-from windrow.schemas import READING_FIELDS, RECORD_ID
+from windrow.operators.ranking import OTHER
+from windrow.operators.skew import Lookup, lookup_join
+from windrow.plans.dashboards import battery_shares, drop_rate_panel
+from windrow.schemas import ARRIVAL_ORDER, MESSAGE_NUMBER, PARSED_RECORD, READING_FIELDS, RECORD_ID
 from windrow.sources.tables import stream_table
 from windrow.sources.topics import topic_writer
 from windrow.stores.archive import Archive
-from windrow.stores.index import INDEX_NAME, BulkFiles, LiveIndex, bulk_lines
+from windrow.stores.index import INDEX_NAME, BulkFiles, BulkReceipts, LiveIndex, line_digest
 from windrow.stores.kept_numbers import KeptNumbers
 from windrow.stores.rejects import DeadLetters, Quarantine, invalid_envelopes
 from windrow.stores.state import StateTable
-from windrow.streaming.delivery import ATTEMPTS, CheckedStore, Store, deliver
+from windrow.stores.table import expect_equal
+from windrow.stores.totals import RunningTotals
+from windrow.streaming.delivery import ConstrainedStore, Courier, Store, in_parallel
+from windrow.streaming.ordering import ROW_ID, ArrivalQueue, Slice
 from windrow.streaming.runner import StreamRunner
-from windrow.workspace import materialize, new_folder
+from windrow.workspace import new_folder
 
 FLUSH_INTERVAL_S = 30
 
 log = logging.getLogger(__name__)
 
 
-class BatchReport(NamedTuple):
-    """What became of the rows of one batch."""
-
-    invalid: int
-    duplicates: int
-    kept: int
-    dead_letters: int
-
-
 @dataclass(frozen=True)
 class Ingest:
-    """Processes batches of topic records. Any batch can be replayed without double writes.
+    """Fills the stores as one consumer would that reads all partitions in arrival order.
 
-    Without ``dead_letters``, a write that keeps failing fails its batch, so that it is written
-    again after a restart and never dropped.
+    Any batch can be replayed without double writes. Without ``dead_letters``, a write that keeps
+    failing stops the ingest, so that it is written again after a restart and never dropped.
     """
 
-    stores: Sequence[Store]
+    courier: Courier
+    queue: ArrivalQueue
     memory: KeptNumbers
-    quarantine: Quarantine | None = None
-    dead_letters: DeadLetters | None = None
+    totals: RunningTotals
+    quarantine: Quarantine
+    dead_letters: DeadLetters | None
     horizon_s: int = HORIZON_S
-    attempts: int = ATTEMPTS
 
-    def run(self, records: DataFrame, runner: StreamRunner) -> None:
-        """Ingest a stream."""
-        runner.run(ingest=runner.each_batch(records, self.process))
+    def with_stores(self, stores: Mapping[str, Store]) -> Self:
+        """The same ingest into other stores."""
+        return replace(self, courier=replace(self.courier, stores=stores))
+
+    def run(self, records: DataFrame, runner: StreamRunner, flush: bool = True) -> None:
+        """Ingest a stream. Without ``flush``, what is ahead of a slow partition waits for a rerun."""
+        self.queue.follow(parse_messages(records), runner, self._ingest, flush)
+        self._report("Stopped")
 
-    def process(self, records: DataFrame, label: str) -> BatchReport | None:
-        """Ingest one batch; None if it was empty or is already done.
+    def process(self, records: DataFrame, label: str) -> None:
+        """Ingest a batch at once, as no earlier record is to come; once per label."""
+        self.queue.put(parse_messages(records), label)
+        self.queue.release(self._ingest)
 
-        The memory is written last. A batch that stops short of that is recomputed from the same
-        memory, keeps the same messages, and is skipped by the stores that already have its label.
+    def _ingest(self, part: Slice) -> None:
+        """The memory is written last.
+
+        A slice that stops short of that is recomputed from the same memory, keeps the same
+        messages, and is skipped by the stores that already have its label.
         """
-        if self.memory.has_batch(label):
-            return None
-        parsed = materialize(parse_messages(records))
-        arrival = F.unix_seconds("arrived_at")
-        rows, invalid, first_second, last_second = parsed.agg(
-            F.count("*"), F.count("reason"), F.min(arrival), F.max(arrival)
-        ).first()
-        if rows == 0:
-            return None
-        if invalid and self.quarantine is not None:
-            self.quarantine.store(only_invalid(parsed), label)
-        kept = self._deduplicate(only_valid(parsed), first_second)
-        dead_letters = self._store(kept, label)
-        self.memory.remember(kept, label, first_second, last_second)
-
-        kept_rows = kept.count()
-        report = BatchReport(invalid, rows - invalid - kept_rows, kept_rows, dead_letters)
-        log.info("Batch %s: %s", label, report)
-        return report
-
-    def _deduplicate(self, messages: DataFrame, first_second: int) -> DataFrame:
-        remembered = self.memory.since(first_second - self.horizon_s)
+        if self.memory.find(part.label):
+            return
+        skipped = self._duplicates(part).select(*ROW_ID, F.lit(True).alias("is_skipped"))
+        judged = lookup_join(part.rows, skipped, ROW_ID, "left").withColumn(
+            "is_kept", F.col("reason").isNull() & F.col("is_skipped").isNull()
+        )
+        kept = judged.where("is_kept")
+        writes = [
+            partial(self._store, kept, part.label),
+            partial(self.quarantine.store, only_invalid(part.rows), part.label),
+            partial(self.totals.count, judged, part.label),
+        ]
+        in_parallel(kept.sparkSession, writes)
+        self.memory.remember(kept, part.label)
+        self._report(f"Stored {part.label}")
+
+    def _duplicates(self, part: Slice) -> DataFrame:
+        """The rows to skip. Only numbers, times and ids are read, never a message's text."""
+        messages = only_valid(part.rows).select(*MESSAGE_NUMBER, *ARRIVAL_ORDER, *ROW_ID)
+        horizon_us, known = self.horizon_s * MICROS_PER_SECOND, messages.limit(0)
+        remembered = self.memory.between(part.first_us - horizon_us, part.last_us + horizon_us)
         if remembered is not None:
-            messages = materialize(drop_remembered(messages, remembered, self.horizon_s))
-        return materialize(drop_recent_duplicates(messages, self.horizon_s))
+            messages, known = split_remembered(messages, remembered, self.horizon_s)
+        _, contested, winners = sift(messages, self.horizon_s)
+        return known.unionByName(contested.join(winners, list(ROW_ID), "left_anti"))
 
-    def _store(self, kept: DataFrame, label: str) -> int:
-        failed = deliver(kept, self.stores, label, self.attempts)
-        if failed is None:
-            return 0
+    def _store(self, kept: DataFrame, label: str) -> None:
         if self.dead_letters is None:
-            raise OSError(f"Batch {label} could not be stored: {failed.first().error_text}")
-        self.dead_letters.store(failed, label)
-        return failed.count()
+            self.courier.insist(kept, label)
+        elif (failed := self.courier.deliver(kept, label)) is not None:
+            self.dead_letters.store(failed, label)
+
+    def _report(self, occasion: str) -> None:
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %s", occasion, self.totals.current())
 
 
 @dataclass(frozen=True)
 class StorePaths:
-    """Where the central ingest keeps each of its tables."""
+    """Where the central ingest keeps each of its tables, and in ``work`` what only it reads."""
 
     state: str
     archive: str
     index: str
     quarantine: str
     dead_letters: str
-    memory: str
+    totals: str
+    work: str
 
     @classmethod
     def under(cls, home: str, **elsewhere: str | None) -> "StorePaths":
@@ -116,65 +127,107 @@ class StorePaths:
         return cls(**{name: elsewhere.get(name) or f"{home}/{name}" for name in names})
 
 
-def central(spark: SparkSession, paths: StorePaths) -> Ingest:
-    """The ingest that feeds the latest-state table, the archive and the search index."""
-    stores = [
-        StateTable(spark, paths.state),
-        Archive(spark, paths.archive),
-        LiveIndex(spark, paths.index),
-    ]
+def central(
+    spark: SparkSession,
+    paths: StorePaths,
+    invalid_topic: str | None = None,
+    dead_letter_topic: str | None = None,
+    n_partitions: int | None = None,
+) -> Ingest:
+    """The ingest that feeds the latest-state table, the archive and the search index.
+
+    Rejects go to their tables, and also to the given topics. With the number of the source's
+    partitions, the stores already fill while a backlog is being read.
+    """
+    stores = {
+        "state": StateTable(spark, paths.state),
+        "archive": Archive(spark, paths.archive),
+        "index": LiveIndex(spark, paths.index),
+    }
     return Ingest(
-        stores,
-        KeptNumbers(spark, paths.memory),
-        Quarantine(spark, paths.quarantine),
-        DeadLetters(spark, paths.dead_letters),
+        Courier(stores, f"{paths.work}/failed_writes"),
+        ArrivalQueue(spark, f"{paths.work}/queue", PARSED_RECORD, n_partitions),
+        KeptNumbers(spark, f"{paths.work}/memory"),
+        RunningTotals(spark, paths.totals),
+        Quarantine(spark, paths.quarantine, invalid_topic),
+        DeadLetters(spark, paths.dead_letters, dead_letter_topic),
     )
 
 
 def bulk_indexer(spark: SparkSession, home: str, index_name: str = INDEX_NAME) -> Ingest:
-    """The ingest that writes bulk files to ``home``/bulk, and a table of what they hold.
+    """The ingest that writes bulk files to ``home``/bulk, and a receipt for each record in them.
 
     It has no dead letters: a bulk that fails is written again, never set aside.
     """
-    paths = StorePaths.under(home)
-    stores = [BulkFiles(spark, f"{home}/bulk", index_name), LiveIndex(spark, paths.index)]
-    return Ingest(stores, KeptNumbers(spark, paths.memory))
+    stores = {
+        "bulk": BulkFiles(spark, f"{home}/bulk", index_name),
+        "receipts": BulkReceipts(spark, f"{home}/receipts"),
+    }
+    return replace(central(spark, StorePaths.under(home)), dead_letters=None).with_stores(stores)
 
 
-def _ingest_topic(spark: SparkSession, folder: str, ingest: Ingest, home: str) -> None:
-    ingest.run(stream_table(spark, folder, "status_messages"), StreamRunner(f"{home}/progress"))
+def needing_dates(store: Store) -> Store:
+    """The store with the constraint that every message can be filed under a date."""
+    violation = f"status_timestamp is outside 0..{LAST_SECOND}"
+    return ConstrainedStore(store, is_datable("status_timestamp"), violation)
+
+
+def ingest_topic_table(ingest: Ingest, folder: str) -> None:
+    """Run a new ingest over the recorded topic in a folder of tables."""
+    spark = ingest.memory.spark
+    runner = StreamRunner(new_folder(spark, "progress"))
+    ingest.run(stream_table(spark, folder, "status_messages"), runner)
 
 
 def central_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the topic into empty stores, and return the archive."""
-    home = new_folder(spark, "central-ingest")
-    paths = StorePaths.under(home)
-    _ingest_topic(spark, folder, central(spark, paths), home)
+    paths = StorePaths.under(new_folder(spark, "central-ingest"))
+    ingest_topic_table(central(spark, paths), folder)
     return Archive(spark, paths.archive).read().select(*READING_FIELDS, "reading_date")
 
 
+def ingest_to_dashboards(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the topic, and compute both dashboard panels from the index that this wrote."""
+    paths = StorePaths.under(new_folder(spark, "ingest-to-dashboards"))
+    ingest = central(spark, paths)
+    ingest_topic_table(ingest, folder)
+    documents = LiveIndex(spark, paths.index).read()
+    expect_equal("documents", ingest.totals.current().processed, documents.count())
+    battery = battery_shares(documents).select(
+        F.lit("battery"), "battery_status", "is_other", "documents", F.lit(None), "share_pct"
+    )
+    drops = drop_rate_panel(documents).select(
+        F.lit("drops"), "bucket", F.col("bucket") == OTHER, "received", "attempts", "drop_rate_pct"
+    )
+    return battery.union(drops).toDF("panel", "bucket", "is_other", "documents", "attempts", "pct")
+
+
 def dead_letter_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the topic into an index that needs a date per document; return the dead letters."""
-    home = new_folder(spark, "dead-letters")
-    paths = StorePaths.under(home)
-    index = CheckedStore(
-        LiveIndex(spark, paths.index),
-        accepts=is_datable("status_timestamp"),
-        error_text=f"status_timestamp is outside 0..{LAST_SECOND}",
-    )
-    letters = DeadLetters(spark, paths.dead_letters)
-    ingest = Ingest([index], KeptNumbers(spark, paths.memory), dead_letters=letters)
-    _ingest_topic(spark, folder, ingest, home)
-    return letters.read().select(
+    paths = StorePaths.under(new_folder(spark, "dead-letters"))
+    index = needing_dates(LiveIndex(spark, paths.index))
+    ingest = central(spark, paths).with_stores({"index": index})
+    ingest_topic_table(ingest, folder)
+    return ingest.dead_letters.read().select(
         *RECORD_ID, "original_key", "original_value", "attempts", "error_text", "routed_ms"
     )
 
 
 def live_index_bulk(spark: SparkSession, folder: str) -> DataFrame:
     """Write the topic's accepted messages as bulk files, and return each record's two lines."""
-    home = new_folder(spark, "bulk")
-    _ingest_topic(spark, folder, bulk_indexer(spark, home), home)
-    return LiveIndex(spark, StorePaths.under(home).index).read().select(*RECORD_ID, *bulk_lines())
+    ingest = bulk_indexer(spark, new_folder(spark, "bulk"))
+    ingest_topic_table(ingest, folder)
+    return receipted_lines(**ingest.courier.stores)
+
+
+def receipted_lines(bulk: BulkFiles, receipts: BulkReceipts) -> DataFrame:
+    """Each record's two lines as the files hold them. Fails unless files and receipts agree."""
+    pairs = bulk.read().groupBy("action_line", "document_line").count()
+    written = Lookup.of(pairs.withColumn("digest", line_digest(F.col("document_line"))))
+    both = written.table.select("digest", "count").union(receipts.read().select("digest", F.lit(-1)))
+    surplus = both.groupBy("digest").agg(F.sum("count").alias("surplus"))
+    expect_equal("lost, altered or doubled documents", 0, surplus.where("surplus != 0").count())
+    return written.join(receipts.read(), ["digest"]).select(*RECORD_ID, *pairs.columns[:2])
 
 
 def invalid_message_channel(spark: SparkSession, folder: str) -> DataFrame:

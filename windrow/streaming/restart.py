@@ -1,62 +1,82 @@
-"""A recovery drill: crash the central ingest, restart it, and compare its three stores."""
+"""Recovery drills: a crash of the central ingest, and stores that fail under it."""
+
+from contextlib import suppress
+from dataclasses import replace
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.filesystem import Folder
+from windrow.functions.epoch import DAY, HOUR
 from windrow.sources.tables import read_table
-from windrow.sources.topics import publish, stream_topic
+from windrow.sources.topics import publish, read_topic, stream_topic
 from windrow.stores.archive import Archive
 from windrow.stores.index import LiveIndex
+from windrow.stores.kept_numbers import KeptNumbers
 from windrow.stores.state import StateTable
-from windrow.streaming.ingest import StorePaths, central
+from windrow.stores.table import expect_equal
+from windrow.streaming.delivery import ConstrainedStore
+from windrow.streaming.ingest import StorePaths, central, ingest_topic_table, needing_dates
+from windrow.streaming.redelivery import Redelivery, open_letters
 from windrow.streaming.runner import StreamRunner
 from windrow.workspace import new_folder
 
-_PLANNED_CRASH = "Planned crash of the recovery drill"
 
+class PlannedCrash(Exception):
+    """The end of an ingest in a drill."""
 
-def store_totals(spark: SparkSession, paths: StorePaths) -> DataFrame:
-    """Per station, its rows in archive and index and its latest value; null where it is absent."""
 
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("station_id").agg(F.count("*").alias(name))
+class CrashingMemory(KeptNumbers):
+    """Ends an ingest when all stores have a slice, but nothing says yet that they do."""
+
+    def remember(self, kept: DataFrame, label: str) -> None:
+        """Crash instead."""
+        raise PlannedCrash(label)
+
 
+def _per_station(rows: DataFrame, name: str) -> DataFrame:
+    # The index keeps a null id, which counts as 0 everywhere else.
+    return rows.fillna(0, "station_id").groupBy("station_id").agg(F.count("*").alias(name))
+
+
+def store_totals(spark: SparkSession, paths: StorePaths) -> DataFrame:
+    """Per station, its rows in archive and index and its latest value; null where it is absent."""
     state = StateTable(spark, paths.state).read()
     latest = state.select(
         F.col("entry_key").try_cast("bigint").alias("station_id"),
         F.col("entry_value").alias("latest_value"),
     )
     return (
-        counted(Archive(spark, paths.archive).read(), "archived")
-        .join(counted(LiveIndex(spark, paths.index).read(), "indexed"), "station_id", "full")
+        _per_station(Archive(spark, paths.archive).read(), "archived")
+        .join(_per_station(LiveIndex(spark, paths.index).read(), "indexed"), "station_id", "full")
         .join(latest, "station_id", "full")
     )
 
 
 def rehearse_restart(records: DataFrame, home: str) -> StorePaths:
-    """Replay recorded traffic into new stores under ``home``, with a crash in the middle.
+    """Replay recorded traffic into new stores under ``home``, unevenly and with a crash.
 
-    The ingest dies after storing the earlier half and before Spark notes that it did. The
-    restarted ingest is therefore given that batch again, and then the later half.
+    At first, half of the partitions deliver a third of the time span and the others two thirds.
+    The ingest dies while storing what it can decide of that. The restarted ingest is given that
+    slice again, and then the rest in several batches, the fast partitions first.
     """
     spark, paths, topic = records.sparkSession, StorePaths.under(home), f"{home}/topic"
-    arrival = F.unix_seconds("arrived_at")
-    halfway = records.agg(F.percentile_approx(arrival, 0.5, 100)).first()[0]
+    arrival, parity = F.unix_seconds("arrived_at"), F.pmod("partition_id", F.lit(2))
+    thirds = (F.percentile_approx(arrival, share, 100) for share in (1 / 3, 2 / 3))
+    slow_end, fast_end, slow = records.agg(*thirds, F.min_by(parity, arrival)).first()
+    is_slow = parity == F.lit(slow)
+    is_early = arrival <= F.when(is_slow, slow_end).otherwise(fast_end)
     runner = StreamRunner(f"{home}/progress")
 
-    def store_and_crash(batch: DataFrame, label: str) -> None:
-        central(spark, paths).process(batch, label)
-        raise InterruptedError(_PLANNED_CRASH)
-
-    publish(records.where(arrival <= halfway), topic)
-    try:
-        runner.run(ingest=runner.each_batch(stream_topic(spark, topic), store_and_crash))
-    except StreamingQueryException as error:
-        if _PLANNED_CRASH not in str(error):
-            raise
-    publish(records.where(arrival > halfway), topic)
-    central(spark, paths).run(stream_topic(spark, topic), runner)
+    publish(records.where(is_early), topic)
+    ingest = central(spark, paths)
+    with suppress(PlannedCrash):
+        doomed = replace(ingest, memory=CrashingMemory(spark, ingest.memory.folder.path))
+        doomed.run(stream_topic(spark, topic), runner, flush=False)
+    for pace in (~is_slow, is_slow):
+        publish(records.where(~is_early & pace), topic)
+    files_per_batch = max(len(Folder(spark, topic).names()) // 3, 1)
+    central(spark, paths).run(stream_topic(spark, topic, files_per_batch), runner)
     return paths
 
 
@@ -64,3 +84,42 @@ def central_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Crash and restart the ingest of the topic, and show that the stores still agree."""
     records = read_table(spark, folder, "status_messages")
     return store_totals(spark, rehearse_restart(records, new_folder(spark, "restart")))
+
+
+def ingest_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals per minute that an ingest kept through uneven partitions and a crash."""
+    records = read_table(spark, folder, "status_messages")
+    paths = rehearse_restart(records, new_folder(spark, "running-totals"))
+    ingest = central(spark, paths)
+    last = ingest.totals.current()
+    expect_equal("archived readings", last.processed, Archive(spark, paths.archive).read().count())
+    expect_equal("state keys", last.state_keys, StateTable(spark, paths.state).read().count())
+    expect_equal("quarantined records", last.invalid, ingest.quarantine.read().count())
+    return ingest.totals.by_minute()
+
+
+def store_failure_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest through refused writes and a nightly index outage, then replay the dead letters."""
+    home = new_folder(spark, "store-failures")
+    paths, letter_topic = StorePaths.under(home), f"{home}/dead-letter-topic"
+    Folder(spark, letter_topic).make()
+    ingest = central(spark, paths, f"{home}/invalid-topic", letter_topic)
+    healthy = ingest.courier.stores
+    is_up = F.pmod(F.unix_seconds("arrived_at"), F.lit(DAY)) >= HOUR
+    ailing = {
+        "archive": needing_dates(healthy["archive"]),
+        "index": ConstrainedStore(healthy["index"], is_up, "The index is down for the night"),
+    }
+    ingest_topic_table(ingest.with_stores({**healthy, **ailing}), folder)
+    before = _per_station(Archive(spark, paths.archive).read(), "archived_before")
+    letters = _per_station(open_letters(read_topic(spark, letter_topic)), "dead_lettered")
+
+    replay = Redelivery(ingest.courier, ingest.dead_letters, f"{paths.work}/replayed")
+    replay.run(stream_topic(spark, letter_topic), StreamRunner(f"{home}/progress"))
+    return (
+        store_totals(spark, paths)
+        .join(letters, "station_id", "left")
+        .join(before, "station_id", "left")
+        .select("station_id", "dead_lettered", "archived_before", "archived", "indexed")
+        .fillna(0)
+    )

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from windrow.functions.feeds import reported_weather
 from windrow.functions.weather import celsius
 from windrow.operators.parsing import valid_messages, with_fields
 from windrow.operators.readings import station_ids
-from windrow.operators.skew import lookup_join
+from windrow.operators.skew import Lookup
 from windrow.sources.tables import read_table, stream_table
 from windrow.stores.archive import Archive, inventory
 from windrow.stores.state import FROM_TOPIC, StateTable, writes_of_log
-from windrow.stores.table import Table
 from windrow.streaming.runner import StreamRunner
 from windrow.workspace import new_folder
 
@@ -37,13 +37,14 @@ def merge_streams(
     records: DataFrame,
     responses: DataFrame,
     stations: DataFrame,
-    merged: Table,
+    path: str,
     runner: StreamRunner,
 ) -> None:
-    """Append station messages and complete feed responses to one table, all in Celsius.
+    """Append station messages and complete feed responses to a Parquet table, all in Celsius.
 
     Messages are in Fahrenheit, unless they come from a station that is configured as a feed.
     """
+    schema = StructType.fromDDL(MERGED_READING)
     from_topic = valid_messages(records).select(
         F.lit("topic").alias("origin"),
         "station_id",
@@ -55,20 +56,16 @@ def merge_streams(
     from_feeds = (
         with_fields(responses, reported_weather())
         .withColumns({"origin": F.lit("feed"), "status_timestamp": F.unix_seconds("polled_at")})
-        .select(*merged.schema.names)
+        .select(*schema.names)
         .dropna()
     )
-    feeds = station_ids(stations, "feed").withColumn("is_feed", F.lit(True))
+    feeds = Lookup.of(station_ids(stations, "feed").withColumn("is_feed", F.lit(True)))
     in_celsius = F.coalesce(
         "temperature_c", F.when(F.col("is_feed"), F.col("temperature")), celsius("temperature")
     )
-
-    def append(batch: DataFrame, label: str) -> None:
-        rows = lookup_join(batch, feeds, ["station_id"], "left")
-        merged.append(rows.withColumn("temperature_c", in_celsius), label)
-
     both = from_topic.unionByName(from_feeds, allowMissingColumns=True)
-    runner.run(merge=runner.each_batch(both, append))
+    merged = feeds.join(both, ["station_id"], "left").withColumn("temperature_c", in_celsius)
+    runner.run(merge=merged.to(schema).writeStream.format("parquet").option("path", path))
 
 
 def archive_writer(
@@ -105,12 +102,11 @@ def latest_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def merge_producers(spark: SparkSession, folder: str) -> DataFrame:
     """Stream topic and feeds into one table with one temperature unit, and return it."""
     home = new_folder(spark, "merged-producers")
-    merged = Table(spark, f"{home}/readings", MERGED_READING)
     merge_streams(
         stream_table(spark, folder, "status_messages"),
         stream_table(spark, folder, "feed_responses"),
         read_table(spark, folder, "stations"),
-        merged,
+        f"{home}/readings",
         StreamRunner(f"{home}/progress"),
     )
-    return merged.read()
+    return spark.read.schema(MERGED_READING).parquet(f"{home}/readings")
