@@ -1,16 +1,9 @@
 """Column expressions that the operators without Python on the executors share."""
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(value: object, kind: str) -> Column:
-    """A nested literal. It crosses to the JVM in one call and is parsed once, when planning."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
 def counting(count: Column) -> Column:
     """The integers from 1 to ``count``; none if that is less than 1."""
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))

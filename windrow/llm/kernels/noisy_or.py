@@ -143,26 +143,27 @@ def _occurrences(
     """
     sentence = _owners(bags.words_per_sentence)
     is_toxic = (labels == 1)[document][sentence]
-    known, compact = np.unique(bags.features, return_inverse=True)
-    compact = compact.reshape(bags.features.shape)
-
-    def per_feature(words: np.ndarray) -> np.ndarray:
-        per_word = np.bincount(words, minlength=compact.shape[1])
-        return sum(np.bincount(row, per_word, len(known)) for row in compact)
-
-    toxic, other = per_feature(bags.words[is_toxic]), per_feature(bags.words[~is_toxic])
-    first, last = np.full(len(known), len(labels), np.int32), np.full(len(known), -1, np.int32)
-    for row in compact:
-        np.minimum.at(first, row[bags.words[is_toxic]], document[sentence[is_toxic]])
-        np.maximum.at(last, row[bags.words[is_toxic]], document[sentence[is_toxic]])
-    is_candidate = (first < last) & (toxic * other.sum() >= 2 * other * toxic.sum())
-    columns = np.cumsum(is_candidate) - 1
-    hits = [(row, np.flatnonzero(is_candidate[row][bags.words])) for row in compact]
-    return (
-        known[is_candidate],
-        np.concatenate([sentence[at] for _, at in hits]).astype(np.intp),
-        np.concatenate([columns[row[bags.words[at]]] for row, at in hits]),
-    )
+    n_distinct, toxic_words = bags.features.shape[1], bags.words[is_toxic]
+    toxic = np.bincount(toxic_words, minlength=n_distinct)
+    other = np.bincount(bags.words[~is_toxic], minlength=n_distinct)
+    excess = toxic * other.sum() - 2 * other * toxic.sum()
+    first, last = np.full(n_distinct, len(labels), np.int32), np.full(n_distinct, -1, np.int32)
+    np.minimum.at(first, toxic_words, document[sentence[is_toxic]])
+    np.maximum.at(last, toxic_words, document[sentence[is_toxic]])
+
+    candidates = np.empty(0, np.int32)
+    for features in bags.features:
+        order = np.argsort(features)
+        known, starts = np.unique(features[order], return_index=True)
+        recurs = np.minimum.reduceat(first[order], starts) < np.maximum.reduceat(last[order], starts)
+        is_telling = np.add.reduceat(excess[order], starts) >= 0
+        candidates = np.union1d(candidates, known[recurs & is_telling])
+    sentences, columns = [], []
+    for features in bags.features:
+        is_hit = np.isin(features, candidates)[bags.words]
+        sentences.append(sentence[is_hit])
+        columns.append(np.searchsorted(candidates, features).astype(np.int32)[bags.words[is_hit]])
+    return candidates, *(np.concatenate(parts, dtype=np.intp) for parts in (sentences, columns))
 
 
 def _locate(block: TextBlock, rows: np.ndarray, places: np.ndarray, chances: np.ndarray) -> pa.Array:

@@ -19,7 +19,7 @@ def train_language_model(
     The ``n_listed`` most frequent tokens keep their own counts in the model, and the others their
     totals. The one epoch has ``n_epoch_parts`` parts, which divide the documents by a hash. In a
     part, every task trains a copy of the network on its documents, and Spark averages the copies,
-    weighted by their tokens. Only the model reaches the driver, and its size is fixed.
+    weighted by their tokens. Only the model is collected, and its size is fixed.
 
     Repeated rows count as often as they occur. Without any tokens, the model is uniform. The
     weights depend slightly on how the corpus is partitioned.

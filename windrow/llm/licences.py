@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.columns import let
+from windrow.functions.columns import constant, let
 from windrow.llm.corpus import texts_of
-from windrow.llm.expressions import constant, counting
+from windrow.llm.expressions import counting
 from windrow.llm.licence_templates import TEMPLATES
 
 # The templates are part of the plan, so their size is limited: to about 8 MB.

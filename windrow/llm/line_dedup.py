@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from windrow import settings
 from windrow.filesystem import Folder
-from windrow.functions.columns import let
+from windrow.functions.columns import constant, let
 from windrow.llm.corpus import identified, text_hash, texts_of, with_findings
-from windrow.llm.expressions import constant, without_places
+from windrow.llm.expressions import without_places
 from windrow.llm.kernels.lines import edit_filter, key_lines, probe_filter
 from windrow.llm.versions import Versions
 from windrow.operators.skew import Lookup, lookup_join

@@ -7,8 +7,8 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.functions.columns import constant
 from windrow.llm.corpus import identified, whole_text
-from windrow.llm.expressions import constant
 from windrow.llm.versions import Versions
 from windrow.operators.sequenced import Sequenced
 

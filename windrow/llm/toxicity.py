@@ -22,7 +22,7 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 20_000,
-    max_bytes: int = 32 << 20,
+    max_bytes: int = 16 << 20,
     penalty: float = 0.25,
     n_steps: int = 150,
 ) -> NoisyOr:
