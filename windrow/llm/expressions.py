@@ -9,17 +9,7 @@ def counting(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
 
 
-def phrase(words: Column, first: Column, width: Column | int) -> Column:
-    """Consecutive words from a place that counts from 1, joined by spaces."""
-    return F.concat_ws(" ", F.slice(words, first, width))
-
-
-def phrases(words: Column, width: Column | int) -> Column:
-    """Every run of ``width`` words, in order. ``words`` must be a column or a bound value."""
-    return F.transform(counting(F.size(words) - width + 1), lambda at: phrase(words, at, width))
-
-
 def without_places(items: Column, places: Column) -> Column:
-    """The items except those at the given places from 1. ``items`` must be bound likewise."""
+    """The items except those at the given places from 1. ``items`` must be cheap to evaluate."""
     others = F.array_except(counting(F.size(items)), places)
     return F.transform(others, lambda place: F.element_at(items, place))

@@ -6,7 +6,7 @@ labelled documents refute that.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from windrow.functions.columns import let
 from windrow.llm.corpus import binary_labels, texts_of
-from windrow.llm.expressions import counting, phrases
+from windrow.llm.expressions import counting
 from windrow.operators.skew import lookup_join
 from windrow.workspace import materialize
 
 _WINDOW_WORDS = 5
+_START_MASK = 2**31 - 1
 _MIN_WORDS, _MAX_REPEAT_PERCENT = 10, 20
 # Each rule's signal and its nominal limit. Calibration scales all limits of a stratum alike.
 NOMINAL_LIMITS = {
@@ -64,8 +65,8 @@ def quality_signals(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     The base rules fail a text with under ten words, or with over a fifth of them in such windows.
     """
     texts = texts_of(documents, F.col(stratum).cast("string").alias("stratum"))
-    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     counts = let(words, lambda words: let(lines, lambda lines: _counts(words, lines)))
     n_words = F.col("n_words")
     repeats_much = 100 * F.col("n_repeat_words") > _MAX_REPEAT_PERCENT * n_words
@@ -158,7 +159,7 @@ def _counts(words: Column, lines: Column) -> Column:
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(phrases(words, _WINDOW_WORDS), _words_in_repeats),
+        "n_repeat_words": _words_in_repeats(words),
         "n_lines": F.size(lines),
         "n_upper_case": F.regexp_count("text", F.lit("[A-Z]")),
         "n_digits": F.regexp_count("text", F.lit("[0-9]")),
@@ -166,15 +167,16 @@ def _counts(words: Column, lines: Column) -> Column:
     return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sort the windows to find the repeated ones, then add up what each covers anew."""
+def _words_in_repeats(words: Column) -> Column:
+    """Find windows that may repeat by their hashes, compare those by their words, and add up."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step).window for step in (-1, 1))
-            return (own.window == before) | (own.window == after)
+    def window_hash(start: Column) -> Column:
+        return F.xxhash64(*(words[start + step] for step in range(-1, _WINDOW_WORDS - 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelled_out(tagged: Column) -> Column:
+        start = tagged.bitwiseAND(_START_MASK).cast("int")
+        text = F.concat_ws(" ", F.slice(words, start, _WINDOW_WORDS))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(
@@ -182,9 +184,28 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    placed = F.transform(windows, lambda own, at: F.struct(own.alias("window"), at.alias("start")))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    def in_repeats(hashes: Column) -> Column:
+        # Plain integers sort fastest, so a window's start replaces the low bits of its hash.
+        tagged = F.transform(hashes, lambda own, at: own.bitwiseAND(~_START_MASK) + at + 1)
+        suspects = _with_twins(tagged, lambda own: own.bitwiseAND(~_START_MASK))
+        repeated = _with_twins(F.transform(suspects, spelled_out), lambda own: own.text)
+        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_repeats, let(F.sort_array(repeated.start), covered)).otherwise(0)
+
+    return let(F.transform(counting(F.size(words) - _WINDOW_WORDS + 1), window_hash), in_repeats)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key, by which they sort, is also that of another."""
+
+    def in_runs(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(own) == before) | (key(own) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), in_runs)
 
 
 def _ratio(part: str, whole: str) -> Column:
