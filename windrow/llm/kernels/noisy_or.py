@@ -75,7 +75,9 @@ class NoisyOr(NamedTuple):
     """Sentence s offends with p(s) = sigmoid(bias + the weights of its words' features).
 
     A document is toxic if any sentence offends: 1 - product of (1 - p(s)). No weight is negative,
-    so that padding an insult with harmless words does not hide it.
+    so that padding an insult with harmless words does not hide it. Training needs the chance
+    sigmoid(bias) of a sentence without evidence to absorb unexplained labels. Scores leave that
+    chance out, so that length alone never makes a text toxic.
     """
 
     bias: float = _INITIAL_BIAS
@@ -124,7 +126,7 @@ class NoisyOr(NamedTuple):
             document = _owners(bags.sentences_per_document)
             evidence = table[bags.features].sum(axis=0)[bags.words]
             logits = self.bias + np.bincount(_owners(bags.words_per_sentence), evidence)
-            hazards = np.logaddexp(0, logits)
+            hazards = np.logaddexp(0, logits) - np.logaddexp(0, self.bias)
             scores = 0.0 - np.expm1(-np.bincount(document, hazards, block.rows.num_rows))
             chances, worst = -np.expm1(-hazards), np.zeros(len(scores))
             np.maximum.at(worst, document, chances)
