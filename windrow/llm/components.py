@@ -23,7 +23,7 @@ def roots_of(links: DataFrame, save: Keep) -> Lookup:
         nodes = ends.groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("degree"))
         progress = Observation()
         children = nodes.dropna().observe(progress, F.count_if(F.col("degree") > 1).alias("open"))
-        least = Lookup.of(children.drop("degree"), save)
+        least = Lookup.of(children.drop("degree"))
         if not progress.get["open"]:
             return least
         shortened = relabel(links, "root", least).repartition("node").sortWithinPartitions("node")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from windrow.llm.components import LINK, relabel, roots_of
 from windrow.llm.corpus import identified, texts_of
 from windrow.llm.kernels.minhash import Similarity
-from windrow.operators.skew import Lookup, lookup_join
+from windrow.operators.skew import Lookup
 from windrow.workspace import Keep, materialize, scratch_tables
 
 _SKETCH = "doc_id bigint, n_shingles bigint, set_digest binary, buckets array<bigint>"
@@ -44,7 +44,7 @@ def near_duplicate_groups(
     with scratch_tables(documents.sparkSession) as save:
         sketches = save(texts.mapInArrow(similarity.sketch, _SKETCH))
         worded = sketches.where("n_shingles > 0")
-        worded = _sharing(worded, "set_digest", "doc_id", save).join(worded, ["set_digest"], "left")
+        worded = _sharing(worded, "set_digest", "doc_id").join(worded, ["set_digest"], "left")
         copies = roots_of(_links_to_least(worded), save)
         originals = worded.where("least IS NULL OR least = doc_id")
         groups = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -58,24 +58,28 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Of rows that share this ``doc_id``, one with the greatest text stays.
     """
-    kept = near_duplicate_groups(documents, similarity).where("kept").groupBy("doc_id").count()
-    packed = identified(documents).select("doc_id", F.struct("*").alias("document"))
-    single, repeated = (
-        lookup_join(packed, kept.where(condition).select("doc_id"), ["doc_id"], "left_semi")
-        for condition in ("count = 1", "count > 1")
+    exceptions = Lookup.of(
+        near_duplicate_groups(documents, similarity)
+        .groupBy("doc_id", "kept")
+        .count()
+        .where("NOT kept OR count > 1")
     )
-    chosen = repeated.groupBy("doc_id").agg(F.max_by("document", F.struct("document.text")))
-    return single.union(chosen).select("document.*")
+    packed = identified(documents).select("doc_id", F.struct("*").alias("document"))
+    kept = exceptions.join(packed, ["doc_id"], "left_anti")
+    if exceptions.table.where("kept").count():
+        repeated = exceptions.join(packed, ["doc_id"]).where("kept").groupBy("doc_id")
+        kept = kept.union(repeated.agg(F.max_by("document", F.struct("document.text"))))
+    return kept.select("document.*")
 
 
-def _sharing(members: DataFrame, key: str, owner: str, save: Keep) -> Lookup:
+def _sharing(members: DataFrame, key: str, owner: str) -> Lookup:
     """The keys that have several owners, with their ``least`` doc_id and their ``n_members``."""
     keys = members.groupBy(key).agg(
         F.min("doc_id").alias("least"),
         F.count("*").alias("n_members"),
         (F.min(owner) < F.max(owner)).alias("is_shared"),
     )
-    return Lookup.of(keys.where("is_shared").drop("is_shared"), save)
+    return Lookup.of(keys.where("is_shared").drop("is_shared"))
 
 
 def _links_to_least(members: DataFrame) -> DataFrame:
@@ -87,61 +91,55 @@ class _Linker:
 
     def __init__(self, similarity: Similarity, block_size: int, save: Keep):
         self._similarity = similarity
-        self._block_size = block_size
         self._save = save
+        places = 1 + F.col("n_shingles") / _SHINGLES_PER_PLACE
+        self._share_of_block = F.least(places / block_size, F.lit(1.0))
 
     def merges(self, sketches: DataFrame, texts: DataFrame) -> list[Lookup]:
         """Tables of roots that, applied in turn, lead from a document to its component."""
         save = self._save
         entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-        entries = save(_sharing(entries, "bucket", "doc_id", save).join(entries, ["bucket"]))
-        groups = entries.groupBy("doc_id").agg(
-            F.min("least").alias("group"), F.max("n_shingles").alias("n_shingles")
+        entries = save(_sharing(entries, "bucket", "doc_id").join(entries, ["bucket"]))
+        candidates = Lookup.of(
+            entries.groupBy("doc_id").agg(
+                F.min("least").alias("group"), F.max("n_shingles").alias("n_shingles")
+            )
         )
-        sizes = Lookup.of(groups.groupBy("group").agg(self._n_blocks().alias("n_blocks")), save)
-        texts = save(Lookup.of(sizes.join(groups, ["group"]), save).join(texts, ["doc_id"]))
-        leads = F.pmod(F.xxhash64("doc_id", "group"), "n_blocks") == 0
-        first = roots_of(self._verify(texts.withColumn("leads", leads)), save)
-
-        texts = relabel(texts.withColumn("component", F.col("doc_id")), "component", first)
-        unsettled = self._unsettled(entries, texts)
-        if unsettled.is_empty:
+        if candidates.is_empty:
+            return []
+        n_blocks = F.ceil(F.sum(self._share_of_block)).alias("n_blocks")
+        sizes = Lookup.of(candidates.table.groupBy("group").agg(n_blocks))
+        texts = save(sizes.join(candidates.join(texts, ["doc_id"]), ["group"]))
+        block = F.pmod(F.xxhash64("doc_id"), "n_blocks")
+        first = roots_of(self._verify(texts, block, n_leading=F.lit(1)), save)
+
+        def with_component(rows: DataFrame) -> DataFrame:
+            return relabel(rows.withColumn("component", F.col("doc_id")), "component", first)
+
+        entries = sizes.join(candidates.join(entries.drop("n_shingles"), ["doc_id"]), ["group"])
+        unsettled = self._unsettled(with_component(entries))
+        if unsettled is None:
             return [first]
-        texts = unsettled.join(texts.drop("group"), ["doc_id"], "left_semi")
+        texts = unsettled.join(texts.drop("group", "n_blocks"), ["doc_id"], "left_semi")
+        texts = with_component(texts)
         prefixes = self._prefixes(texts)
-        contested = _sharing(prefixes, "shingle", "component", save)
+        contested = _sharing(prefixes, "shingle", "component")
         if contested.is_empty:
             return [first]
-        links = self._verify(self._regroup(texts, contested.join(prefixes, ["shingle"])))
+        links = self._verify_rivals(texts, contested.join(prefixes, ["shingle"]))
         links = relabel(relabel(links, "node", first), "root", first).where("node != root")
         ordered = links.select(F.greatest("node", "root"), F.least("node", "root"))
         return [first, roots_of(ordered.toDF("node", "root").distinct(), save)]
 
-    def _unsettled(self, entries: DataFrame, texts: DataFrame) -> Lookup:
-        """The ``doc_id`` of the members of buckets that may still hide a link."""
-        venue = F.when(F.col("n_blocks") == 1, F.col("group")).alias("venue")
-        states = Lookup.of(texts.select("doc_id", "component", venue), self._save)
-        entries = states.join(entries, ["doc_id"])
-        have_met = (F.count("venue") == F.count("*")) & (F.min("venue") == F.max("venue"))
+    def _unsettled(self, entries: DataFrame) -> Lookup | None:
+        """The ``doc_id`` of the members of buckets that may still hide a link, if there are any."""
+        have_met = (F.max("n_blocks") == 1) & (F.min("group") == F.max("group"))
         is_open = (F.min("component") < F.max("component")) & ~have_met
-        buckets = entries.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
-        members = Lookup.of(buckets, self._save).join(entries, ["bucket"], "left_semi")
-        return Lookup.of(members.select("doc_id").distinct(), self._save)
-
-    def _regroup(self, texts: DataFrame, rivals: DataFrame) -> DataFrame:
-        """Group the texts so that every missing link lies within a group and touches a leader.
-
-        A group's largest component does not lead, as its members need no links with each other.
-        """
-        save = self._save
-        rivals = save(rivals.select("doc_id", "component", "least").distinct())
-        members = rivals.select("doc_id", "component", F.col("doc_id").alias("group")).distinct()
-        members = Lookup.of(relabel(members, "group", roots_of(_links_to_least(rivals), save)), save)
-        sizes = members.table.groupBy("group", "component").count()
-        largest = sizes.groupBy("group").agg(F.max_by("component", "count").alias("largest"))
-        texts = members.select("doc_id", "group").join(texts, ["doc_id"])
-        texts = Lookup.of(largest, save).join(texts, ["group"])
-        return texts.withColumn("leads", F.col("component") != F.col("largest"))
+        buckets = entries.groupBy("bucket").agg(is_open.alias("is_open"))
+        buckets = Lookup.of(buckets.where("is_open"))
+        if buckets.is_empty:
+            return None
+        return Lookup.of(buckets.join(entries, ["bucket"], "left_semi").select("doc_id").distinct())
 
     def _prefixes(self, texts: DataFrame) -> DataFrame:
         """The shingles through which a text could be linked to another component.
@@ -154,44 +152,53 @@ class _Linker:
             self._similarity.shingles, "doc_id bigint, component bigint, shingles array<bigint>"
         )
         owner = ("doc_id", "component", "set_hash", "size")
-        members = self._save(
-            sets.withColumns({"set_hash": F.xxhash64("shingles"), "size": F.size("shingles")})
-        ).select(*owner, F.explode("shingles").alias("shingle"))
+        sets = sets.withColumns({"set_hash": F.xxhash64("shingles"), "size": F.size("shingles")})
+        members = sets.select(*owner, F.explode("shingles").alias("shingle"))
         size, shared = F.col("size").cast("bigint"), F.col("shared")
         needed = F.floor((size * self._similarity.percent + 99) / 100)
         prefix = F.slice(shared["shingle"], 1, F.greatest(F.size(shared) - needed + 1, F.lit(0)))
-        return self._save(
-            _sharing(members, "shingle", "component", self._save)
+        return materialize(
+            _sharing(members, "shingle", "component")
             .join(members, ["shingle"])
             .groupBy(*owner)
             .agg(F.sort_array(F.collect_set(F.struct("n_members", "shingle"))).alias("shared"))
             .select("doc_id", "component", F.explode(prefix).alias("shingle"))
         )
 
-    def _n_blocks(self, counted: Column | None = None) -> Column:
-        places = 1 + F.col("n_shingles") / _SHINGLES_PER_PLACE
-        if counted is not None:
-            places = F.when(counted, places).otherwise(0)
-        return F.ceil(F.sum(F.least(places / self._block_size, F.lit(1.0))))
-
-    def _verify(self, texts: DataFrame) -> DataFrame:
-        """Compare each text that ``leads`` with all texts of its ``group``, tile by tile."""
-        leads, n_leading, n_other = F.col("leads"), F.col("n_leading"), F.col("n_other")
-        sizes = texts.groupBy("group").agg(
-            self._n_blocks(leads).alias("n_leading"), self._n_blocks(~leads).alias("n_other")
-        )
-        scatter, own, partner = F.xxhash64("doc_id"), F.col("block"), F.col("partner")
-        block = F.when(leads, F.pmod(scatter, n_leading)).otherwise(
-            n_leading + F.pmod(scatter, n_other)
+    def _verify_rivals(self, texts: DataFrame, prefixes: DataFrame) -> DataFrame:
+        """Compare in full the texts that shared prefixes connect.
+
+        The blocks of a group's largest component do not lead, as it needs no links within itself.
+        """
+        roots = roots_of(_links_to_least(prefixes).distinct(), self._save)
+        members = prefixes.select("doc_id", F.col("doc_id").alias("group")).distinct()
+        texts = Lookup.of(relabel(members, "group", roots)).join(texts, ["doc_id"])
+        size, n_leading, n_other = F.col("size"), F.col("n_leading"), F.col("n_other")
+        sizes = (
+            texts.groupBy("group", "component")
+            .agg(F.sum(self._share_of_block).alias("size"))
+            .groupBy("group")
+            .agg(
+                F.max_by("component", size).alias("largest"),
+                F.ceil(F.sum(size) - F.max(size)).alias("n_leading"),
+                F.ceil(F.max(size)).alias("n_other"),
+            )
         )
+        texts = Lookup.of(sizes).join(texts, ["group"]).withColumn("n_blocks", n_leading + n_other)
+        scatter, leads = F.xxhash64("doc_id"), F.col("component") != F.col("largest")
+        later_block = n_leading + F.pmod(scatter, n_other)
+        block = F.when(leads, F.pmod(scatter, n_leading)).otherwise(later_block)
+        return self._verify(texts, block, n_leading)
+
+    def _verify(self, texts: DataFrame, block: Column, n_leading: Column) -> DataFrame:
+        """Compare each leading block of a ``group`` with each of its ``n_blocks``, tile by tile."""
+        own, partner, n_blocks = F.col("block"), F.col("partner"), F.col("n_blocks")
+        n_partners = F.when(own < n_leading, n_blocks).otherwise(n_leading)
         similarity = self._similarity
-        n_partners = F.when(leads, n_leading + n_other).otherwise(n_leading)
-        return self._save(
-            Lookup.of(sizes.where(n_leading > 0), self._save)
-            .join(texts, ["group"])
-            .withColumn("block", block)
+        return materialize(
+            texts.withColumn("block", block)
             .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-            .where((own != partner) | (n_leading + n_other == 1))
+            .where((own != partner) | (n_blocks == 1))
             .select("doc_id", "text", "group", F.least(own, partner), F.greatest(own, partner))
             .toDF("doc_id", "text", "group", "low", "high")
             .groupBy("group", "low", "high")
