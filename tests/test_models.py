@@ -147,7 +147,7 @@ def test_clusters_are_reproducible_and_all_used(spark, folder):
     assert {row[-1] for row in first} == {0, 1, 2, 3}
 
 
-def test_clustering_more_points_than_the_summary_holds(spark):
+def test_a_tiny_far_cluster_is_found_among_many_points(spark):
     kind = F.when(F.col("id") < 30, 9).otherwise(F.col("id") % 3)
     points = spark.range(30_000).select(
         kind.alias("kind"), (kind + F.rand(1) / 5).alias("x"), (F.rand(2) / 5).alias("y")
@@ -156,6 +156,14 @@ def test_clustering_more_points_than_the_summary_holds(spark):
     assert rows_of(labelled) == [(0, 0), (1, 1), (2, 2), (9, 3)]
 
 
+def test_clusters_converge_on_a_cloud_without_structure(spark):
+    points = spark.range(50_000).select(F.randn(1).alias("x"), F.randn(2).alias("y")).checkpoint()
+    found = points.withColumn("label", nearest_centre(points, ["x", "y"], 4)).toPandas()
+    cloud, means = found[["x", "y"]].to_numpy(), found.groupby("label").mean().to_numpy()
+    relabelled = ((cloud[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    assert scatter(cloud, relabelled) > 0.9999 * scatter(cloud, found.label.to_numpy())
+
+
 def test_rain_labels_follow_the_next_minute(spark, folder):
     rows = by_sql(folder, "clocked_readings")
     wet = rows.groupby(["station_id", rows.status_timestamp // 60 * 60]).humidity.mean() > 70
@@ -219,9 +227,8 @@ def test_interleaved_devices_are_separated(spark, any_paths):
     ]
     rows += [reading(99, 7 + step, START + 30 * step, wind=1) for step in (0, 1, 3, 4)]
     archive = readings(spark, rows + rows[:20])
-    stations = frame(spark, [(99, "feed", 30, None, None)], schemas.STATION)
-    assert rows_of(assign_devices(archive, stations)) == sorted((*row, row[-1]) for row in rows)
-    summary = device_drop_rates(device_tracks(archive, stations))
+    assert rows_of(assign_devices(archive)) == sorted((*row, row[-1]) for row in rows)
+    summary = device_drop_rates(device_tracks(archive))
     columns = ("station_id", "device_no", "device_count", "restarts", "drop_rate_pct")
     assert rows_of(summary, *columns) == [
         (1, 1, 3, 0, 10.0),
@@ -232,6 +239,31 @@ def test_interleaved_devices_are_separated(spark, any_paths):
     ]
 
 
+def test_jitter_drift_and_long_losses_do_not_split_a_device(spark):
+    pick, numbers = random.Random(11), range(1, 1_001)
+    clocks = {
+        (1, 0): lambda n: n + pick.randrange(2),
+        (1, 70_000): lambda n: n + n // 150 + pick.randrange(2),
+        (1, 500_000): lambda n: n - n // 200,
+        (2, 0): lambda n: 30 * n + pick.randrange(-1, 2),
+    }
+    rows = [
+        reading(station, first + n, START + clock(n))
+        for (station, first), clock in clocks.items()
+        for n in numbers
+    ]
+    rows += [reading(3, n + 5_000 * (n > 500), START + n + 5_600 * (n > 500)) for n in numbers]
+    # Two devices that were switched on a second apart: their numbers clash.
+    rows += [reading(4, n, START + n + delay) for delay in (0, 1) for n in numbers]
+    summary = device_drop_rates(device_tracks(readings(spark, rows)))
+    assert rows_of(summary, "station_id", "device_count", "received", "dropped") == [
+        *[(1, 3, 1_000, 0)] * 3,
+        (2, 1, 1_000, 0),
+        (3, 1, 1_000, 5_000),
+        *[(4, 2, 1_000, 0)] * 2,
+    ]
+
+
 def test_devices_account_for_every_reading(spark, folder):
     rows = by_sql(folder, "clocked_readings").query("s_no >= 1")
     assert device_readings(spark, folder).count() == len(rows)

@@ -7,29 +7,28 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.workspace import materialize
+from windrow.workspace import materialize, observed
 
 # Models learn from readings before this epoch second, and are applied from it on.
 TRAINING_END = int(datetime(2025, 3, 31, tzinfo=UTC).timestamp())
+# The loss is smooth and strictly convex, so a solver that needs this many iterations is broken.
+_FAILURE_ITERATIONS = 1_000
 
 
 def fit_probability(examples: DataFrame, features: list[Column], label: str) -> Column:
     """Fit a logistic regression, and return its predicted probability as an expression.
 
-    Features should be of order 1. Examples whose features agree to one decimal become one
-    weighted row, so the solver's iterations do not read the examples again. The result is plain
+    The fit uses all examples as they are, and fails if it does not converge. The result is plain
     arithmetic, which keeps scoring inside generated code.
     """
-    cells = materialize(
-        examples.groupBy(
-            F.array(*(F.round(feature.cast("double"), 1) for feature in features)).alias("cell"),
-            F.col(label).cast("double").alias("label"),
-        ).count()
-    )
-    per_label = dict(cells.groupBy("label").sum("count").collect())
-    if len(per_label) < 2:
-        return F.lit((per_label.get(1.0, 0) + 1) / (sum(per_label.values()) + 2))
-    solver = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4, maxIter=50)
-    model = solver.fit(cells.withColumn("features", array_to_vector("cell")))
+    values = F.array(*(feature.cast("double") for feature in features))
+    rows = examples.select(values.alias("values"), F.col(label).cast("double").alias("label"))
+    rows, counts = observed(rows, materialize, all=F.count("*"), true=F.count_if(rows.label == 1))
+    if counts["true"] in (0, counts["all"]):
+        return F.lit((counts["true"] + 1) / (counts["all"] + 2))
+    solver = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=_FAILURE_ITERATIONS)
+    model = solver.fit(rows.withColumn("features", array_to_vector("values")))
+    if model.summary.totalIterations >= _FAILURE_ITERATIONS:
+        raise ArithmeticError(f"The fit of {label} has not converged")
     terms = (float(w) * feature.cast("double") for w, feature in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
