@@ -7,7 +7,7 @@ import pytest
 from tests.builders import at, frame, rows_of
 from tests.consumers import kept_by_count, kept_by_time
 from windrow import settings
-from windrow.operators.dedup import drop_recent_duplicates, drop_remembered
+from windrow.operators.dedup import drop_recent_duplicates, split_remembered
 from windrow.operators.parsing import valid_messages
 from windrow.operators.recent_keys import CAPACITY, drop_recent_keys
 from windrow.plans.duplicates import dedup_recent_keys
@@ -40,8 +40,8 @@ def test_flooded_and_ordinary_numbers_follow_the_same_rule(spark, any_paths):
 
 def test_earlier_batches_block_within_the_horizon_on_both_sides(spark, any_paths):
     messages = one_number(spark, [-1_201, -1_200, 0, 1_200, 1_201])
-    found = drop_remembered(messages, one_number(spark, [0]))
-    assert rows_of(found, "log_offset") == [(0,), (4,)]
+    new, known = split_remembered(messages, one_number(spark, [0]))
+    assert (rows_of(new, "log_offset"), known.count()) == ([(0,), (4,)], 3)
 
 
 @pytest.mark.parametrize(
@@ -62,6 +62,15 @@ def test_stretches_agree_with_one_consumer(spark, configure, numbers):
     assert rows_of(found) == kept_by_count(rows, 10)
 
 
+def test_a_settled_stretch_is_written_once(spark, configure):
+    configure(settings.GROUP_MAX_VALUES.key, 50)
+    numbers = [*range(10), *[9] * 140, *range(100, 300)]
+    rows = [(0, offset, 1, number) for offset, number in enumerate(numbers)]
+    files = drop_recent_keys(frame(spark, rows, NUMBERED), capacity=10).inputFiles()
+    rewritten = spark.read.parquet(*(file for file in files if "pass_no=0" not in file))
+    assert rows_of(rewritten.select("stretch").distinct()) == [(1,), (2,), (3,)]
+
+
 def test_recent_keys_of_the_topic(spark, folder, configure):
     configure(settings.GROUP_MAX_VALUES.key, 2_000)
     messages = valid_messages(read_table(spark, folder, "status_messages"))

@@ -69,6 +69,27 @@ def test_the_grid_misses_no_neighbour(spark, stations, any_paths):
     assert rows_of(found, "station_id", "other_id") == expected
 
 
+def town(spark, n_sites, latitude, longitude):
+    site = F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
+    return spark.range(n_sites).select(F.col("id").alias("station_id"), site.alias("site"))
+
+
+def test_the_pairs_of_one_crowded_place_are_spread_over_all_tasks(spark):
+    sites = town(spark, 3_000, 48 + F.col("id") / 1e6, F.lit(11.0))
+    pairs = within_radius(sites, sites, 20).groupBy(F.spark_partition_id()).count()
+    shares = [count / 9_000_000 for _, count in pairs.collect()]
+    assert sum(shares) == pytest.approx(1) and max(shares) < 1.3 / 8
+
+
+@pytest.mark.parametrize(("gap_km", "n_areas"), [(19.99, 1), (20.01, 2)])
+def test_crowded_streets_whose_boxes_decide_nothing(spark, gap_km, n_areas):
+    along, side = F.floor(F.col("id") / 2) * 4e-5, F.col("id") % 2
+    across = side * math.degrees(gap_km / 6371) / math.sqrt(2)
+    sites = town(spark, 2_000, 0.01 + along + across, 0.01 + along - across)
+    found = with_area(sites.withColumn("turn", F.lit(0)), ["turn"], 20)
+    assert found.select("area").distinct().count() == n_areas
+
+
 def test_the_widening_search_finds_the_nearest_feed(spark, stations):
     table = frame(spark, stations, schemas.STATION)
     feeds = [station for station in stations if station[1] == "feed"]

@@ -26,11 +26,28 @@ def distance_km(first: Column, second: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(share, F.lit(1.0))))
 
 
-def cell(site: Column, edge_km: float) -> Column:
-    """The id of the cube with the given edge that holds a site."""
+def position_km(site: Column) -> list[Column]:
+    """The three coordinates of a site in space."""
     latitude, longitude = F.radians(site["latitude"]), F.radians(site["longitude"])
     axes = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    x, y, z = (F.floor(axis * (EARTH_RADIUS_KM / edge_km)) for axis in axes)
+    return [axis * EARTH_RADIUS_KM for axis in axes]
+
+
+def bounding_box(site: Column) -> Column:
+    """Aggregate sites into the least and the greatest of each of their coordinates in space."""
+    return F.array(*(F.array(F.min(axis), F.max(axis)) for axis in position_km(site)))
+
+
+def box_distances_km(site: Column, box: Column) -> tuple[Column, Column]:
+    """The straight distances from a site to the nearest and the farthest point of a box."""
+    gaps = [(box[n][0] - axis, axis - box[n][1]) for n, axis in enumerate(position_km(site))]
+    nearest = sum(F.greatest(*gap, F.lit(0.0)) ** 2 for gap in gaps)
+    return F.sqrt(nearest), F.sqrt(sum(F.least(*gap) ** 2 for gap in gaps))
+
+
+def cell(site: Column, edge_km: float) -> Column:
+    """The id of the cube with the given edge that holds a site."""
+    x, y, z = (F.floor(axis / edge_km) for axis in position_km(site))
     return (x * _CELLS_PER_AXIS + y) * _CELLS_PER_AXIS + z
 
 

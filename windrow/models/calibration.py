@@ -7,6 +7,7 @@ from windrow.functions.epoch import HOUR, MINUTE, floor_div
 from windrow.functions.weather import in_sensor_range
 from windrow.operators.graphs import solve_ridge_laplacian
 from windrow.operators.readings import clocked, distinct_readings
+from windrow.operators.skew import Lookup
 from windrow.operators.spatial import NEIGHBOUR_RADIUS_KM, located, within_radius
 from windrow.sources.tables import read_table
 from windrow.workspace import materialize
@@ -22,24 +23,25 @@ def neighbour_differences(
     A sensor's minute means travel as one map per hour, so a link is joined once per hour and
     never per reading.
     """
-    hours = materialize(
+    hours = Lookup.of(
         distinct_readings(clocked(archive).where(in_sensor_range("temperature")))
         .groupBy("station_id", floor_div("status_timestamp", MINUTE).alias("minute"))
         .agg(F.avg("temperature").alias("mean"))
         .groupBy("station_id", floor_div("minute", HOUR // MINUTE).alias("hour"))
         .agg(F.map_from_entries(F.collect_list(F.struct("minute", "mean"))).alias("means"))
     )
-    sensors = located(stations, "sensor").join(hours, "station_id", "left_semi")
+    sensors = materialize(located(stations, "sensor").join(hours.table, "station_id", "left_semi"))
     links = (
         within_radius(sensors, sensors, radius_km)
         .select(F.col("station_id").alias("node"), F.col("other_id").alias("other"))
         .where(F.col("node") < F.col("other"))
     )
-    gaps = F.map_zip_with("means", "other_means", lambda _, own, others: own - others)
+    gaps = F.map_zip_with("means", "other_means", lambda _, first, second: first - second)
     total = F.aggregate("gaps", F.lit(0.0), lambda so_far, gap: so_far + gap)
+    own = hours.select(F.col("station_id").alias("node"), "hour", "means")
+    others = hours.select(F.expr("station_id AS other"), "hour", F.expr("means AS other_means"))
     return (
-        links.join(hours.toDF("node", "hour", "means"), "node")
-        .join(hours.toDF("other", "hour", "other_means"), ["other", "hour"])
+        others.join(own.join(links, ["node"]), ["other", "hour"])
         .withColumn("gaps", F.array_compact(F.map_values(gaps)))
         .groupBy("node", "other")
         .agg(F.try_divide(F.sum(total), F.sum(F.size("gaps"))).alias("difference"))

@@ -1,5 +1,7 @@
 """Deduplicate each topic partition with a memory that is bounded by count, not by time."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from windrow.functions import bitmaps
 from windrow.functions.epoch import floor_div
 from windrow.kernels.recent_keys import replay_stretch
 from windrow.operators.sequenced import Sequenced
-from windrow.operators.skew import lookup_join
+from windrow.operators.skew import Lookup, lookup_join
 from windrow.schemas import MESSAGE_NUMBER, RECORD_ID
-from windrow.workspace import materialize
+from windrow.workspace import materialize, new_folder, store
 
 CAPACITY = 10_000
 
@@ -32,21 +34,29 @@ def drop_recent_keys(messages: DataFrame, capacity: int = CAPACITY) -> DataFrame
     length that are all replayed at once, each guessing its initial memory from a run-up. Every
     guess is then compared with the memory that the stretch before really ended with, and wrong
     ones are replayed from that. When all agree, the result is exactly that of one consumer per
-    partition. Usually they agree at once, and each pass settles at least one more stretch.
+    partition. Usually they agree at once, and each pass settles at least one more stretch. A
+    pass writes only the stretches that it replays, so a settled one is never written again.
     """
     length = settings.GROUP_MAX_VALUES.of(messages)
     records = _cut_into_stretches(messages, length)
     run_up = records.where(F.col("position") % length >= length - _RUN_UP * capacity)
-    replayed = materialize(_replay(records, _handed_on(run_up), capacity))
-    while True:
+    spark, path = messages.sparkSession, new_folder(messages.sparkSession, "stretches")
+    own, earlier, superseded = records, _handed_on(run_up), None
+    for pass_no in itertools.count():
+        replayed = store(_replay(own, earlier, capacity), f"{path}/pass_no={pass_no}")
+        current = spark.read.schema(f"{_REPLAYED}, pass_no int").parquet(path)
+        if superseded is not None:
+            current = superseded.join(current, _STRETCH, "left")
+            current = current.where(F.col("pass_no") == F.coalesce("last_pass", F.lit(0)))
+        # Only what follows a stretch of this pass can have become wrong.
         handed = _handed_on(replayed.where("at_end"))
-        wrong = materialize(_wrong_guesses(replayed.where("at_start"), handed))
-        if wrong.isEmpty():
-            return replayed.where("is_own").select(*RECORD_ID, *MESSAGE_NUMBER)
-        own = lookup_join(records, wrong, _STRETCH, "left_semi")
-        earlier = lookup_join(handed, wrong, _STRETCH, "left_semi")
-        right = lookup_join(replayed, wrong, _STRETCH, "left_anti")
-        replayed = materialize(right.unionByName(_replay(own, earlier, capacity)))
+        wrong = Lookup.of(_wrong_guesses(current.where("at_start"), handed))
+        if wrong.is_empty:
+            return current.where("is_own").select(*RECORD_ID, *MESSAGE_NUMBER)
+        own, earlier = (wrong.join(rows, _STRETCH, "left_semi") for rows in (records, handed))
+        passes = wrong.table.withColumn("last_pass", F.lit(pass_no + 1))
+        passes = passes if superseded is None else passes.union(superseded.table)
+        superseded = Lookup.of(passes.groupBy(*_STRETCH).agg(F.max("last_pass").alias("last_pass")))
 
 
 def _cut_into_stretches(messages: DataFrame, length: int) -> DataFrame:
@@ -84,14 +94,15 @@ def _replay(own: DataFrame, earlier: DataFrame, capacity: int) -> DataFrame:
 
 
 def _wrong_guesses(guessed: DataFrame, handed: DataFrame) -> DataFrame:
-    """The stretches with a record in only one of the two memories. Past the end, none guessed."""
+    """The stretches that have both kinds of memory, and a record in only one of the two."""
+    has_both = F.max("is_guessed") & F.max("is_handed")
     return (
         guessed.select(*_COLUMNS, F.lit(True).alias("is_guess"))
         .union(handed.select(*_COLUMNS, F.lit(False)))
         .groupBy(*_STRETCH, "log_offset")
-        .agg(F.count("*").alias("memories"), F.max("is_guess").alias("is_guess"))
+        .agg(F.max("is_guess").alias("is_guessed"), (~F.min("is_guess")).alias("is_handed"))
         .groupBy(*_STRETCH)
-        .agg((F.max("is_guess") & (F.min("memories") == 1)).alias("is_wrong"))
+        .agg((has_both & F.max(F.col("is_guessed") != F.col("is_handed"))).alias("is_wrong"))
         .where("is_wrong")
         .select(*_STRETCH)
     )

@@ -111,28 +111,31 @@ def block_join(
     ``how`` is inner or left_semi; the latter repeats a row for each block in which it has a match.
     Apart from the keys, the sides may share no column name.
     """
-    keys, tile = list(keys), [*keys, "_left_block", "_right_block"]
-    sides = left.select(*keys, F.lit("left").alias("side")).union(right.select(*keys, F.lit("right")))
-    n_blocks = (
-        F.ceil(F.count_if(F.col("side") == side) / _BLOCK_ROWS).alias(f"_n_{side}")
-        for side in ("left", "right")
+    tile = [*keys, "_left_block", "_right_block"]
+    sides = left.select(*keys, F.lit(True).alias("is_left"))
+    sides = sides.union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if("is_left") / _BLOCK_ROWS).alias("_n_left"),
+        F.ceil(F.count_if(~F.col("is_left")) / _BLOCK_ROWS).alias("_n_right"),
     )
-    sizes = Lookup.of(sides.groupBy(*keys).agg(*n_blocks).where("_n_left > 0 AND _n_right > 0"))
+    n_blocks = Lookup.of(counts.where("_n_left > 0 AND _n_right > 0"))
     n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        partners = F.sequence(F.lit(0), F.col(f"_n_{other}") - 1)
         return (
-            sizes.join(rows, keys)
+            n_blocks.join(rows, keys)
             .withColumn(f"_{own}_block", F.pmod(F.xxhash64(*rows.columns), f"_n_{own}"))
-            .withColumn(f"_{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"_n_{other}") - 1)))
-            .select(*rows.columns, F.struct(*tile).alias(f"_{own}_tile"))
-            .repartition(n_tasks, f"_{own}_tile")
+            .withColumn(f"_{other}_block", F.explode(partners))
+            .drop("_n_left", "_n_right")
+            .repartition(n_tasks, *tile)
         )
 
-    in_tile = F.col("_left_tile") == F.col("_right_tile")
-    others = dealt(right, "right", "left").drop(*keys).hint("merge")
-    joined = dealt(left, "left", "right").join(others, in_tile & condition, how)
-    return joined.drop("_left_tile", "_right_tile")
+    renamed = {name: f"_other_{name}" for name in tile}
+    others = dealt(right, "right", "left").withColumnsRenamed(renamed).hint("merge")
+    in_tile = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    joined = dealt(left, "left", "right").join(others, [*in_tile, condition], how)
+    return joined.drop("_left_block", "_right_block", *renamed.values())
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from windrow.functions import geo
 from windrow.operators.graphs import component_roots
 from windrow.operators.ranking import first_per_key
-from windrow.operators.skew import lookup_join
+from windrow.operators.skew import block_join, lookup_join
 from windrow.workspace import materialize
 
 FEED_RADIUS_KM = 50.0
@@ -46,11 +46,8 @@ def within_radius(sites: DataFrame, others: DataFrame, radius_km: float) -> Data
     home = geo.cell(F.col("site"), radius_km)
     reach = _explode_cells(others, "cell", home, geo.cell_offsets(radius_km, radius_km))
     reach = reach.withColumnsRenamed({"station_id": "other_id", "site": "other_site"})
-    return (
-        lookup_join(sites.withColumn("cell", home), reach, ["cell"])
-        .select("station_id", "other_id", _distance().alias("distance_km"))
-        .where(F.col("distance_km") <= radius_km)
-    )
+    pairs = block_join(sites.withColumn("cell", home), reach, ["cell"], _distance() <= radius_km)
+    return pairs.select("station_id", "other_id", _distance().alias("distance_km"))
 
 
 def nearest_feed(
@@ -81,28 +78,34 @@ def with_area(points: DataFrame, scope: Sequence[str], radius_km: float) -> Data
     """Add ``area``, equal for points of a scope that are connected by hops within the radius.
 
     Cells are so small that all points in one are connected. The graph is therefore built
-    between cells, whose number is bounded by the surface of the Earth, and semi-joins ask only
-    whether two cells touch: no pair of points is ever produced.
+    between cells, whose number is bounded by the surface of the Earth. Whether a site touches a
+    cell is mostly decided by the box around that cell's sites. Only pairs of cells that no box
+    connects are compared site by site, block against block, and no pair of points is produced.
     """
-    edge_km = geo.clique_edge_km(radius_km)
-    points = materialize(points.withColumn("cell", geo.cell(F.col("site"), edge_km)))
-
-    def touching(probes: DataFrame, targets: DataFrame, shared: Sequence[str]) -> DataFrame:
-        names = [*shared, "cell", "site"]
-        targets = targets.select(*(F.col(name).alias(f"other_{name}") for name in names))
-        same = [F.col(name) == F.col(f"other_{name}") for name in shared]
-        near = [F.col("next_cell") == F.col("other_cell"), _distance() <= radius_km]
-        return probes.join(targets, [*same, *near], "left_semi")
+    edge_km, site = geo.clique_edge_km(radius_km), F.col("site")
+    points = materialize(points.withColumn("cell", geo.cell(site, edge_km)))
+    occupied, target = points.select(*scope, "cell", "site").distinct(), [*scope, "other"]
+    targets = occupied.toDF(*target, "other_site")
+    box = geo.bounding_box(F.col("other_site")).alias("box")
+    # A straight line is shorter than an arc, and the diagonal of a cell is within the radius.
+    nearest, farthest = geo.box_distances_km(site, F.col("box"))
+    may_touch, must_touch = nearest <= radius_km, farthest <= edge_km * math.sqrt(3)
 
-    sites = points.select("cell", "site").distinct()
     onward = [offset for offset in geo.cell_offsets(edge_km, radius_km) if offset > 0]
-    in_reach = touching(_explode_cells(sites, "next_cell", F.col("cell"), onward), sites, [])
-    occupied = points.select(*scope, "cell", "site").distinct()
-    probes = lookup_join(occupied, in_reach, ["cell", "site"])
-    edges = touching(probes, occupied, scope).select(
-        *scope, F.col("cell").alias("node"), F.col("next_cell").alias("other")
+    reach = _explode_cells(points.select("cell", "site").distinct(), "other", F.col("cell"), onward)
+    reach = lookup_join(reach, targets.groupBy("other").agg(box), ["other"]).where(may_touch)
+    probes = lookup_join(occupied, reach.drop("box"), ["cell", "site"])
+    probes = materialize(
+        lookup_join(probes, targets.groupBy(*target).agg(box), target)
+        .where(may_touch)
+        .select(*scope, F.col("cell").alias("node"), "other", "site", must_touch.alias("is_sure"))
     )
-    roots = component_roots(materialize(edges.distinct()), scope).withColumnRenamed("node", "cell")
+    edge = [*scope, "node", "other"]
+    sure = probes.where("is_sure").select(*edge).distinct()
+    doubtful = lookup_join(probes, sure, edge, "left_anti")
+    confirmed = block_join(doubtful, targets, target, _distance() <= radius_km, "left_semi")
+    edges = materialize(sure.union(confirmed.select(*edge).distinct()))
+    roots = component_roots(edges, scope).withColumnRenamed("node", "cell")
     return (
         lookup_join(points, roots, [*scope, "cell"], "left")
         .withColumn("area", F.coalesce("root", "cell"))
