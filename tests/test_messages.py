@@ -58,6 +58,7 @@ def by_hand(text):
 def test_numbers_are_coerced_leniently(spark):
     expected = {
         "80": 80,
+        "70.99999999999999999999": 70,
         '"80"': 80,
         '" +80.9 "': 80,
         "70.9": 70,
@@ -87,6 +88,9 @@ def test_long_ids_keep_every_digit(spark):
     rows = parse(spark, [message(largest, str(-largest - 1)), message(largest + 1)])
     assert (rows[0].station_id, rows[0].s_no, rows[0].reason) == (largest, -largest - 1, None)
     assert rows[1].reason == OUT_OF_RANGE
+    decoy, number = '"a:1.00000000000000000001,"', "9007199254740993.0"
+    (row,) = parse(spark, [f'{{"station_id":{number},"battery_status":{decoy},"s_no": {number} }}'])
+    assert (row.station_id, row.s_no, row.battery_status) == (2**53 + 1, 2**53 + 1, decoy[1:-1])
 
 
 def test_texts_without_an_object_get_the_right_reason(spark):

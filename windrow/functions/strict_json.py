@@ -22,6 +22,12 @@ _SCALAR = (
     rf"|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?:{_SPACE}|\z)"
 )
 _DECIMAL = rf"^{_TAG}? *+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?) *+\z"
+# A member whose value is a fraction with more digits than a double holds, and all text before it.
+_LONG_FRACTION = rf"(?=[-\d.]{{17}})-?(?:0|[1-9]\d*+)\.\d++(?={_SPACE}*+[,}}])"
+_UP_TO_LONG_FRACTION = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!{_SPACE}*+{_LONG_FRACTION}))*+:{_SPACE}*+)'
+    rf"({_LONG_FRACTION})"
+)
 # How the parser renders a number that is too large for a double.
 _BEYOND_DOUBLE = '^"?-?Infinity'
 
@@ -37,7 +43,9 @@ def is_blank(text: Column) -> Column:
 
 def leading_object(text: Column) -> Column:
     """The object that the text starts with, or null. Whatever follows it is ignored."""
-    return F.from_json(_tag_strings(text), _OBJECT, _STRICT)
+    # In quotes but without a tag, a long fraction stays a number and keeps its digits.
+    exact = F.regexp_replace(_tag_strings(text), _UP_TO_LONG_FRACTION, '$1"$2"')
+    return F.from_json(exact, _OBJECT, _STRICT)
 
 
 def whole_object(text: Column) -> Column:
@@ -144,7 +152,7 @@ def coerce_double(value: Column) -> Column:
 def coerce_longs(*values: Column) -> Column:
     """An array of the values as integers, truncated toward zero; null beyond 64 bits.
 
-    Values count as in :func:`coerce_double`, but integers keep every digit.
+    Values count as in :func:`coerce_double`, but without an exponent they keep every digit.
     """
     return F.transform(
         F.array(*values),
