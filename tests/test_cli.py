@@ -52,7 +52,8 @@ def test_from_feeds_and_repairs_to_exports(spark, run, tmp_path):
     assert len(run("archive-compact", archive=archive).splitlines()) == 4
     report = run("index-backfill", archive=archive, indexes=tmp_path, index_name="flat")
     assert json.loads(report) == {"rows_read": 4, "refused": 0, "documents": 4}
-    assert Path(run("index-export", archive=archive, output=tmp_path / "bulk"), "_mapping.json").exists()
+    export = run("index-export", archive=archive, output=tmp_path / "bulk")
+    assert Path(export, "_mapping.json").exists()
     assert len(run("archive-expire", archive=archive, cutoff="2030-01-01").splitlines()) == 4
     run("state-recover", state=state, log=tmp_path / "no-log")
     assert json.loads(run("state-size", state=state)) == {"status": "ok", "keys": 0}
@@ -85,7 +86,8 @@ def test_monitors_follow_topics_and_documents(spark, run, sample_folder, tmp_pat
 def test_the_drop_rate_monitor_follows_the_index_of_the_ingest(spark, run, tmp_path):
     source, home = tmp_path / "topic", tmp_path / "home"
     texts = [message(7, s_no) for s_no in (1, 2, 2, 10, None)] + [message(8), "no JSON"]
-    land(source, arrow_table([record(n, n, text) for n, text in enumerate(texts)], schemas.TOPIC_RECORD))
+    records = [record(n, n, text) for n, text in enumerate(texts)]
+    land(source, arrow_table(records, schemas.TOPIC_RECORD))
     totals = run("ingest", "--once", source=source, home=home, invalid_topic=tmp_path / "invalid")
     assert list(json.loads(totals).values()) == [7, 1, 5, 1, 2]
     assert spark.read.parquet(str(tmp_path / "invalid")).count() == 1

@@ -86,15 +86,18 @@ def test_a_batch_is_split_and_counted(spark, paths, index):
     broken = record(9, 9, 'back\\slash "and"\nnewline', key=None)
     ingest = central(spark, paths)
     for _ in range(2):
-        ingest.process(topic(spark, [*RECORDS, RECORDS[0], broken, broken, record(10, 9, None)]), "a")
-    assert ingest.totals.current() == Totals(8, invalid=3, processed=4, duplicates_skipped=1, state_keys=1)
+        batch = topic(spark, [*RECORDS, RECORDS[0], broken, broken, record(10, 9, None)])
+        ingest.process(batch, "a")
+    expected = Totals(consumed=8, invalid=3, processed=4, duplicates_skipped=1, state_keys=1)
+    assert ingest.totals.current() == expected
     rejects = ingest.quarantine.read().orderBy("log_offset").collect()
     assert [(row.msg_key, *json.loads(row.msg_value).values()) for row in rejects] == [
         (key, key or "null", value, "JSON parse error", rejects[0].routed_ms)
         for key, value in [(None, broken[4]), (None, broken[4]), ("1", None)]
     ]
     viewed = station_documents(index.read(), 1, at(0), at(1))
-    assert rows_of(viewed, "s_no", "battery_status", "humidity") == [(n, "high", 50) for n in (1, 2, 3, 4)]
+    expected = [(s_no, "high", 50) for s_no in (1, 2, 3, 4)]
+    assert rows_of(viewed, "s_no", "battery_status", "humidity") == expected
 
 
 def test_a_write_that_succeeds_on_the_last_attempt_leaves_no_dead_letter(spark, paths, index):
@@ -123,7 +126,8 @@ def test_an_outage_gives_one_letter_per_message_and_a_replay_fills_the_gap(spark
         for _, n, arrival, key, value in RECORDS
     ]
     keyed = ("msg_key", "msg_value")
-    assert rows_of(read_topic(spark, letter_topic), *keyed) == rows_of(ingest.dead_letters.read(), *keyed)
+    published = read_topic(spark, letter_topic)
+    assert rows_of(published, *keyed) == rows_of(ingest.dead_letters.read(), *keyed)
 
     ingest.process(topic(spark, [record(5, 5, message(s_no=5))]), "b")
     for progress in ("first", "forgotten"):
@@ -209,7 +213,7 @@ def test_uneven_partitions_slices_and_a_crash_do_not_change_the_stores(
 
 def test_a_partition_that_lags_three_days_stores_no_duplicate(spark, paths, index, run):
     ingest = central(spark, paths).with_stores({"index": index})
-    middle, again = (record(n, second, message(), partition=1) for n, second in [(7, 900), (8, 1_900)])
+    middle, again = record(7, 900, message(), partition=1), record(8, 1_900, message(), partition=1)
     run(ingest, [middle], [record(0, 0, message()), record(1, 1_800, message())])
     run(ingest, [record(2, 3 * 86_400, message(s_no=2))])
     run(central(spark, paths), [again])

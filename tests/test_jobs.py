@@ -90,8 +90,10 @@ def test_expiry_rewrites_only_partitions_that_lose_rows(spark, tmp_path):
 
 def test_an_export_replaces_the_last_and_carries_its_mapping(spark, tmp_path):
     for _ in range(2):
-        files = index.export_bulk(readings(spark, [reading()] * 2_500).coalesce(1), str(tmp_path), "x")
-    assert rows_of(files.read().groupBy("bulk_file").count(), "count") == [(500,), (1_000,), (1_000,)]
+        archive = readings(spark, [reading()] * 2_500).coalesce(1)
+        files = index.export_bulk(archive, str(tmp_path), "x")
+    sizes = files.read().groupBy("bulk_file").count()
+    assert rows_of(sizes, "count") == [(500,), (1_000,), (1_000,)]
     export = tmp_path / files.newest().name
     action, document, *_, end = next(export.glob("part-*")).read_text().split("\n")
     mapping = json.loads((export / "_mapping.json").read_text())["mappings"]["properties"]

@@ -117,7 +117,8 @@ def feed_back(repairs: DataFrame, paths: StorePaths) -> None:
 
 def open_legacy_envelopes(envelopes: DataFrame) -> DataFrame:
     """Add the original key and value of invalid messages that an older producer wrapped."""
-    place = {"partition_id": F.lit(REPAIR_PARTITION).cast("bigint"), "log_offset": F.col("record_id")}
+    partition = F.lit(REPAIR_PARTITION).cast("bigint")
+    place = {"partition_id": partition, "log_offset": F.col("record_id")}
     opened = with_fields(envelopes, unwrap_legacy_invalid(F.col("envelope")))
     return opened.drop("envelope").withColumns(place)
 

@@ -106,7 +106,7 @@ class Archive(Table):
         return super()._paths([commit for commit in commits if commit not in folders]) + shown
 
     def _partition_folders(self, commits: list[Commit]) -> dict[Commit, dict[str, bool]]:
-        """For commits that precede a swap of partitions: whether each of their folders is hidden."""
+        """For commits that precede a swap of partitions: which of their folders are hidden."""
 
         def partitions(commit: Commit) -> set[str]:
             own = self.folder.child(commit.name)

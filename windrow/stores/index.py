@@ -93,7 +93,7 @@ class BulkFiles(Table):
         self.append(messages.select(_line_as_sent().alias("document_line")), label)
 
     def export(self, readings: DataFrame) -> Commit:
-        """Replace the files by one flat document per reading, with the field mapping beside them."""
+        """Replace the files by a flat document per reading, with the field mapping beside them."""
         document = F.struct(*READING_FIELDS, F.col("status_timestamp").alias("timestamp_dt"))
         line = F.to_json(document, {"ignoreNullFields": "false"}).alias("document_line")
         mapping = json.dumps({"mappings": {"properties": FIELD_MAPPING}}, indent=2)

@@ -27,7 +27,8 @@ _COUNTS = Totals._fields[:-1]
 def _merge(rows: DataFrame) -> DataFrame:
     minute = F.when(F.col("station_id").isNull(), F.col("minute_start"))
     sums = (F.sum(name).alias(name) for name in _COUNTS)
-    return rows.groupBy("station_id", minute).agg(F.min("minute_start").alias("minute_start"), *sums)
+    first = F.min("minute_start").alias("minute_start")
+    return rows.groupBy("station_id", minute).agg(first, *sums)
 
 
 class RunningTotals(MergingTable):
@@ -38,7 +39,8 @@ class RunningTotals(MergingTable):
 
     def __init__(self, spark: SparkSession, path: str):
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-        super().__init__(spark, path, f"minute_start timestamp, station_id bigint, {counts}", _merge)
+        schema = f"minute_start timestamp, station_id bigint, {counts}"
+        super().__init__(spark, path, schema, _merge)
 
     def count(self, judged: DataFrame, label: str) -> None:
         """Add a batch of parsed records that are marked by ``is_kept``."""

@@ -80,7 +80,8 @@ class RainOnsets:
 
     def run(self, records: DataFrame, runner: StreamRunner, flush: bool = True) -> None:
         """Follow a stream of topic records."""
-        messages = clocked(valid_messages(records)).select(*ARRIVAL_ORDER, *self._state.schema.names)
+        names = self._state.schema.names
+        messages = clocked(valid_messages(records)).select(*ARRIVAL_ORDER, *names)
         self._queue.follow(messages, runner, self._process, flush)
 
     def _process(self, part: Slice) -> None:

@@ -96,7 +96,8 @@ class Courier:
                 own = messages.where(F.array_contains("stores", name))
                 if own.isEmpty():
                     return []
-            route = _Route(self, self.stores[name], Table(spark, f"{self.journal}/{name}", _FAILURE))
+            journal = Table(spark, f"{self.journal}/{name}", _FAILURE)
+            route = _Route(self, self.stores[name], journal)
             failures = route.write(own, f"{label}.0", self.attempts)
             return [failed.withColumn("store", F.lit(name)) for failed in failures]
 

@@ -56,7 +56,7 @@ class Ingest:
         return replace(self, courier=replace(self.courier, stores=stores))
 
     def run(self, records: DataFrame, runner: StreamRunner, flush: bool = True) -> None:
-        """Ingest a stream. Without ``flush``, what is ahead of a slow partition waits for a rerun."""
+        """Ingest a stream. Without ``flush``, rows ahead of a slow partition wait for a rerun."""
         self.queue.follow(parse_messages(records), runner, self._ingest, flush)
         self._report("Stopped")
 
@@ -224,7 +224,8 @@ def receipted_lines(bulk: BulkFiles, receipts: BulkReceipts) -> DataFrame:
     """Each record's two lines as the files hold them. Fails unless files and receipts agree."""
     pairs = bulk.read().groupBy("action_line", "document_line").count()
     written = Lookup.of(pairs.withColumn("digest", line_digest(F.col("document_line"))))
-    both = written.table.select("digest", "count").union(receipts.read().select("digest", F.lit(-1)))
+    owed = receipts.read().select("digest", F.lit(-1))
+    both = written.table.select("digest", "count").union(owed)
     surplus = both.groupBy("digest").agg(F.sum("count").alias("surplus"))
     expect_equal("lost, altered or doubled documents", 0, surplus.where("surplus != 0").count())
     return written.join(receipts.read(), ["digest"]).select(*RECORD_ID, *pairs.columns[:2])

@@ -73,7 +73,7 @@ class ArrivalQueue:
     def follow(
         self, rows: DataFrame, runner: StreamRunner, handle: SliceHandler, flush: bool = True
     ) -> None:
-        """Pass a stream through the queue. Without ``flush``, a later run takes what still waits."""
+        """Pass a stream through the queue. Without ``flush``, a rerun takes what still waits."""
 
         def receive(batch: DataFrame, label: str) -> None:
             self.put(batch, label)

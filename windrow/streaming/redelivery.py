@@ -24,7 +24,8 @@ def open_letters(records: DataFrame) -> DataFrame:
 
     A letter that was published twice counts once. Other records of the topic are passed over.
     """
-    letters = with_fields(records.select("msg_key", "msg_value"), F.from_json("msg_value", DEAD_LETTER))
+    envelope = F.from_json("msg_value", DEAD_LETTER)
+    letters = with_fields(records.select("msg_key", "msg_value"), envelope)
     originals = letters.where(F.col("origin").isNotNull()).select(
         *(F.col("origin")[name].alias(name) for name in RECORD_ID),
         F.timestamp_micros("origin.arrived_us").alias("arrived_at"),
