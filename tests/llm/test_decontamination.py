@@ -37,10 +37,12 @@ def test_hits_equal_a_plain_search(spark, any_paths):
     pick = random.Random(11)
 
     def jumble(n_words):
-        return "".join(pick.choice("aAbéÉ7") + pick.choice([" ", "_", "'\n"]) for _ in range(n_words))
+        separators = pick.choices([" ", "_", "'\n"], k=n_words)
+        return "".join(pick.choice("aAbéÉ7") + separator for separator in separators)
 
     items = [(n, jumble(n)) for n in (0, 2, 3, 5, 9)]
-    items += [items[3], (None, "one"), (20, None), (21, prose("long", 60_000)[-60:]), (9, jumble(6))]
+    items += [items[3], (9, jumble(6)), (None, "one"), (20, None)]
+    items.append((21, prose("long", 60_000)[-60:]))
     rows = [*with_odd_rows([jumble(n % 40) for n in range(200)]), (3, jumble(30))]
     found = find_contamination(corpus(spark, rows), frame(spark, items, ITEM), width=4)
     expected = sorted((doc_id, *searched(text, items, 4)) for doc_id, text in rows)
@@ -52,7 +54,8 @@ def test_spans_or_documents_are_removed_and_the_rest_is_untouched(spark):
     rows = [(1, " Quiz: HOW many legs, has a dog? Name  it"), (2, "how many legs"), (3, None)]
     documents = corpus(spark, rows)
     assert rows_of(find_contamination(documents, benchmark, 4), "spans")[-1] == ([(2, 6), (8, 9)],)
-    cut, dropped = (way(documents, benchmark, 4) for way in (cut_contaminated_spans, drop_contaminated))
+    cut = cut_contaminated_spans(documents, benchmark, 4)
+    dropped = drop_contaminated(documents, benchmark, 4)
     assert rows_of(cut, "doc_id", "text") == [(1, " Quiz: dog? "), *rows[1:]]
     assert (dropped.dtypes, rows_of(dropped, "doc_id", "text")) == (documents.dtypes, rows[1:])
 
@@ -66,5 +69,6 @@ def test_a_hash_collision_is_no_hit(spark, monkeypatch):
 
 def test_empty_tables(spark):
     nothing, item = frame(spark, [], ITEM), frame(spark, [(1, "a")], ITEM)
-    assert rows_of(find_contamination(corpus(spark, [(1, "a")]), nothing), *COLUMNS) == [(1, 1, 0, [])]
+    unhit = find_contamination(corpus(spark, [(1, "a")]), nothing)
+    assert rows_of(unhit, *COLUMNS) == [(1, 1, 0, [])]
     assert find_contamination(empty_corpus(spark), item).collect() == []

@@ -29,7 +29,8 @@ def network(spark):
 @pytest.fixture
 def random_network():
     flat, _ = SMALL.layers()
-    return WindowNetwork(SMALL, None, np.random.default_rng(9).normal(0, 0.4, len(flat)).astype("f4"))
+    flat[:] = np.random.default_rng(9).normal(0, 0.4, len(flat))
+    return WindowNetwork(SMALL, None, flat)
 
 
 def scores_of(spark, network, texts):

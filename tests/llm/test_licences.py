@@ -26,7 +26,8 @@ def test_pruning_by_size_loses_no_match(spark):
         return (name, pytest.approx(-lead)) if -lead >= 0.8 else (None, None)
 
     templates = [(f"licence-{n}", phrase()) for n in range(12)]
-    rows = [(n, f"{pick.choice(templates)[1]} {phrase()[: n % 9]}{' x' * (n % 3)}") for n in range(400)]
+    tails = (phrase()[: n % 9] + " x" * (n % 3) for n in range(400))
+    rows = [(n, f"{pick.choice(templates)[1]} {tail}") for n, tail in enumerate(tails)]
     found = rows_of(scan_licences(corpus(spark, rows), templates), "doc_id", "licence", "dice")
     assert found == [(doc_id, *best(text)) for doc_id, text in rows]
     assert 20 < sum(row[1] is not None for row in found) < 380

@@ -27,13 +27,14 @@ def least_reachable(nodes, links):
 def by_all_pairs(rows, width):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1))
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     pairs = combinations(sets, 2)
     links = [(a, b) for (a, x), (b, y) in pairs if x and y and 5 * len(x & y) >= 4 * len(x | y)]
     least = least_reachable(dict(sets), links)
-    return sorted((doc_id, len(own), least[doc_id], least[doc_id] == doc_id) for doc_id, own in sets)
+    return sorted((node, len(own), least[node], least[node] == node) for node, own in sets)
 
 
 def edited(text, seed, n_edits):

@@ -55,7 +55,11 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts(tmp_path):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9), min_size=1), st.integers(1, 99), st.data())
+@given(
+    st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9), min_size=1),
+    st.integers(1, 99),
+    st.data(),
+)
 def test_any_range_of_a_coded_sequence_is_recovered(values, repeats, data):
     values = sorted(values * repeats)
     coded = EliasFano.from_bytes(EliasFano.of(np.array(values, np.uint64)).to_bytes())

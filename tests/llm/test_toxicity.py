@@ -40,12 +40,14 @@ def test_unlabelled_documents_are_judged_and_their_offences_located(spark, model
     for row in score_toxicity(corpus(spark, ROWS[400:]), model).collect():
         text, offence = document(row.doc_id)
         assert (row.score >= 0.5) == bool(offence)
-        assert [text[found.start : found.end] for found in row.sentences] == [offence][: bool(offence)]
+        located = [text[found.start : found.end] for found in row.sentences]
+        assert located == ([offence] if offence else [])
 
 
 def test_sentences_combine_by_noisy_or(spark, model):
     texts = ["ba zorx", "ko di", "ba zorx. ko di", None, "", " ... "]
-    scores = rows_of(score_toxicity(corpus(spark, list(enumerate(texts))), model), "doc_id", "score")
+    documents = corpus(spark, list(enumerate(texts)))
+    scores = rows_of(score_toxicity(documents, model), "doc_id", "score")
     first, second, both, *wordless = (score for _, score in scores)
     assert 1 - both == pytest.approx((1 - first) * (1 - second))
     assert wordless == [0, 0, 0]

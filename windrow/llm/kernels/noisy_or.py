@@ -157,7 +157,8 @@ def _occurrences(
     for features in bags.features:
         order = np.argsort(features)
         known, starts = np.unique(features[order], return_index=True)
-        recurs = np.minimum.reduceat(first[order], starts) < np.maximum.reduceat(last[order], starts)
+        earliest = np.minimum.reduceat(first[order], starts)
+        recurs = earliest < np.maximum.reduceat(last[order], starts)
         is_telling = np.add.reduceat(excess[order], starts) >= 0
         candidates = np.union1d(candidates, known[recurs & is_telling])
     sentences, columns = [], []
@@ -168,7 +169,9 @@ def _occurrences(
     return candidates, *(np.concatenate(parts, dtype=np.intp) for parts in (sentences, columns))
 
 
-def _locate(block: TextBlock, rows: np.ndarray, places: np.ndarray, chances: np.ndarray) -> pa.Array:
+def _locate(
+    block: TextBlock, rows: np.ndarray, places: np.ndarray, chances: np.ndarray
+) -> pa.Array:
     """Per row, a list of sentences with their places in code points."""
     continuations = np.flatnonzero(block.data >> 6 == 2)
 

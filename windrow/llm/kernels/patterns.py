@@ -70,7 +70,8 @@ def non_negative_least_squares(patterns: np.ndarray, demand: np.ndarray) -> np.n
         while (unbounded := inverse @ demand[patterns[active]].sum(axis=1)).min() < 0:
             blocked = np.flatnonzero(unbounded < 0)
             steps = repeats[blocked] / (repeats[blocked] - unbounded[blocked])
-            repeats, leaving = repeats + steps.min() * (unbounded - repeats), blocked[steps.argmin()]
+            repeats = repeats + steps.min() * (unbounded - repeats)
+            leaving = blocked[steps.argmin()]
             inverse -= np.outer(inverse[leaving], inverse[leaving] / inverse[leaving, leaving])
             inverse = np.delete(np.delete(inverse, leaving, 0), leaving, 1)
             active, repeats = np.delete(active, leaving), np.delete(repeats, leaving)

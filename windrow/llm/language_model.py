@@ -1,5 +1,6 @@
 """Score documents by masked pseudo-likelihood under a model of the corpus itself."""
 
+import itertools
 from functools import partial
 
 import numpy as np
@@ -16,9 +17,11 @@ def train_language_model(
 ) -> WindowNetwork:
     """Count all tokens of the corpus, then train a bidirectional window network on all of them.
 
-    The ``n_listed`` most frequent tokens keep their own counts in the model, and the others their
-    totals. The one epoch has ``n_epoch_parts`` parts, which divide the documents by a hash. In a
-    part, every task trains a copy of the network on its documents, and Spark averages the copies,
+    Up to ``n_listed`` of the most frequent tokens keep their own counts in the model, and the
+    others their totals; tokens that tie are treated alike.
+
+    The one epoch has ``n_epoch_parts`` parts, which divide the documents by a hash. In a part,
+    every task trains a copy of the network on its documents, and Spark averages the copies,
     weighted by their tokens. Only the model is collected, and its size is fixed.
 
     Repeated rows count as often as they occur. Without any tokens, the model is uniform. The
@@ -52,7 +55,8 @@ def score_likelihood(documents: DataFrame, network: WindowNetwork) -> DataFrame:
     scored = texts_of(documents).mapInArrow(
         network.score, "doc_id bigint, n_tokens bigint, log_likelihood double"
     )
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+    return scored.withColumn("pseudo_perplexity", perplexity)
 
 
 def _lexicon(texts: DataFrame, n_units: int, n_listed: int) -> Lexicon:
@@ -61,6 +65,11 @@ def _lexicon(texts: DataFrame, n_units: int, n_listed: int) -> Lexicon:
     )
     with scratch_tables(texts.sparkSession) as save:
         counts = save(counted.groupBy("token", "ending").agg(F.sum("n").alias("n")))
-        listed = counts.orderBy(F.desc("n"), "token").limit(n_listed)
-        totals = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("n_distinct"))
-        return Lexicon.of(listed.toArrow(), totals.toArrow(), n_units)
+        histogram = counts.groupBy("n").count().orderBy(F.desc("n")).take(n_listed + 1)
+        ranks = itertools.accumulate(n_tokens for _, n_tokens in histogram)
+        too_rare = next((n for (n, _), rank in zip(histogram, ranks) if rank > n_listed), 0)
+        listed = counts.where(F.col("n") > too_rare).toArrow()
+        sums = (F.sum("n").alias("n"), F.count("*").alias("n_distinct"))
+        totals = counts.groupBy("ending").agg(*sums)
+        by_count = listed.sort_by([("n", "descending"), ("token", "ascending")])
+        return Lexicon.of(by_count, totals.toArrow(), n_units)

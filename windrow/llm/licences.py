@@ -108,7 +108,8 @@ def _passages(line_bigrams: Column, line_known: Column) -> Column:
 
     n_lines = F.size(line_known)
     numbers = counting(n_lines)
-    singles = F.transform(F.filter(numbers, lambda n: line_known[n - 1] > 0), lambda n: passage(n, n))
+    telling = F.filter(numbers, lambda n: line_known[n - 1] > 0)
+    singles = F.transform(telling, lambda n: passage(n, n))
     prose = F.filter(numbers, lambda n: 2 * line_known[n - 1] < F.size(line_bigrams[n - 1]))
     runs = F.filter(let(prose, between), lambda run: run.first_line < run.last_line)
     whole = F.when(F.size(prose) > 0, passage(F.lit(1), n_lines))

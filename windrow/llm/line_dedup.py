@@ -57,7 +57,7 @@ class LineIndex:
         self._versions = Versions(spark, own.path)
 
     def insert(self, documents: DataFrame) -> None:
-        """Count the lines of documents. A ``doc_id`` counts once per key, however often it comes."""
+        """Count the lines of documents. A ``doc_id`` counts once per key, even if it recurs."""
         added = self._lines(documents).select(*_KEY, "doc_id").distinct()
         if self._versions.latest():
             known = self._references(_ids_of(documents))
