@@ -8,50 +8,60 @@ from pyspark.sql import functions as F
 from windrow.functions.columns import let
 from windrow.llm.corpus import text_hash, texts_of, whole_text, with_findings
 from windrow.llm.expressions import counting, without_places
-from windrow.operators.skew import Lookup
+from windrow.operators.skew import Lookup, lookup_join
 
-# Everything in ASCII but letters and digits separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Everything in ASCII but letters and digits separates words. Java's patterns look up single
+# characters in a table, but test ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
+_TEXT = ["doc_id", "text_hash"]
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """Add ``n_words``, ``n_hit``, the ``item_ids`` that occur, and the ``spans`` of hit words.
+    """Per row: ``doc_id``, ``n_words``, ``n_hit``, the ``item_ids`` that occur, and ``spans``.
 
     A window is ``width`` consecutive words of a benchmark item, or all words of a shorter item,
     with A-Z in lower case. The hashes of all windows are broadcast, if they are within the limit
-    for that, and joined otherwise. Every window of every document is looked up, and each hit is
-    verified word by word. A word inside an occurrence is hit. A span is a longest run of hit
-    words, from ``first`` to ``last``, counted from 1.
+    for that, and joined otherwise. Every window of every document is looked up, and the documents
+    with a hit are then verified word by word. A word inside an occurrence is hit. A span is a
+    longest run of hit words, from ``first`` to ``last``, counted from 1.
 
     Null and empty texts have no words, neither in documents nor in items. Repeated rows of the
     benchmark count once, and an item without ``item_id`` causes hits but is not listed. Repeated
     documents each get their row. An empty benchmark hits nothing.
     """
-    occurrences = _verified(F.col("suspects"))
-    outcome = let(occurrences, lambda found: let(_spans(found), lambda spans: _report(found, spans)))
-    return with_findings(documents, _suspects(documents, benchmark, width), outcome)
+    n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint").alias("n_words")
+    counted = texts_of(documents, text_hash(), n_words).drop("text")
+    spans = F.coalesce("spans", F.array())
+    n_hit = F.aggregate(spans, F.lit(0), lambda total, span: total + span.last - span.first + 1)
+    return lookup_join(counted, _findings(documents, benchmark, width), _TEXT, "left").select(
+        "doc_id",
+        "n_words",
+        n_hit.cast("bigint").alias("n_hit"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        spans.alias("spans"),
+    )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """The documents, unchanged, in which ``find_contamination`` finds no hit."""
-    packed = documents.select("doc_id", "text", F.struct("*").alias("own"))
-    outcome = F.struct((F.size(_verified(F.col("suspects"))) == 0).alias("is_clean"))
-    judged = with_findings(packed, _suspects(documents, benchmark, width), outcome)
-    return judged.where("is_clean").select("own.*")
+    packed = texts_of(documents, text_hash(), F.struct("*").alias("own"))
+    contaminated = _findings(documents, benchmark, width).select(*_TEXT)
+    return lookup_join(packed, contaminated, _TEXT, "left_anti").select("own.*")
 
 
-def cut_contaminated_spans(documents: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+def cut_contaminated_spans(
+    documents: DataFrame, benchmark: DataFrame, width: int = 10
+) -> DataFrame:
     """All documents, each without its hit words and the separators that follow those."""
     # The first piece is what precedes the first word, so word n is piece n + 1.
     pattern = f"^[{_SEPARATORS}]+|{_WORD}[{_SEPARATORS}]*"
     pieces = F.regexp_extract_all(F.concat(F.lit(" "), "text"), F.lit(pattern), 0)
-    spans = _spans(_verified(F.col("suspects")))
-    hit = F.flatten(F.transform(spans, lambda span: F.sequence(span.first + 1, span.last + 1)))
+    hit = F.flatten(F.transform("spans", lambda span: F.sequence(span.first + 1, span.last + 1)))
     rest = F.substr(F.array_join(let(pieces, lambda own: without_places(own, hit)), ""), F.lit(2))
-    text = F.when(F.col("suspects").isNull(), F.col("document.text")).otherwise(rest)
-    suspects = _suspects(documents, benchmark, width)
-    return with_findings(documents, suspects, F.struct(text.alias("text")))
+    text = F.when(F.col("spans").isNull(), F.col("document.text")).otherwise(rest)
+    findings = _findings(documents, benchmark, width).drop("item_ids")
+    return with_findings(documents, findings, F.struct(text.alias("text")))
 
 
 def _words(text: Column) -> Column:
@@ -78,39 +88,37 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _suspects(documents: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    """For the documents that have any: the places whose hash is that of a window."""
+def _findings(documents: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+    """The ``spans`` and ``item_ids`` of the texts that have any."""
     windows = Lookup.of(_windows(benchmark, width))
     widths = windows.table.agg(F.collect_set(F.size("words"))).first()[0]
-    hashes, start, length = F.col("hashes"), F.col("start"), F.col("length")
-    places = (
-        texts_of(documents, text_hash())
-        .select("doc_id", "text_hash", F.explode(F.array(_hashes(_words(F.col("text"))))))
-        .withColumnRenamed("col", "hashes")
-        .withColumn("length", F.explode(F.lit(widths).cast("array<int>")))
-        .withColumn("start", F.explode(counting(F.size(hashes) - length + 1)))
-        .withColumn("window_hash", F.xxhash64(F.slice(hashes, start, length)))
-        .select("doc_id", "text_hash", "start", "window_hash")
-    )
-    return (
-        windows.join(places, ["window_hash"])
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("start", "words", "item_ids")).alias("suspects"))
-    )
+    texts, words = texts_of(documents, text_hash()), _words(F.col("text"))
 
+    hashed = _slide(texts, _hashes(words), widths).select(*_TEXT, F.xxhash64("window"))
+    hits = windows.join(hashed.toDF(*_TEXT, "window_hash"), ["window_hash"], "left_semi")
+    suspects = lookup_join(texts, hits.select(*_TEXT).distinct(), _TEXT, "left_semi")
 
-def _verified(suspects: Column) -> Column:
-    """The suspects whose words really stand at their place in the text."""
+    spelled = _slide(suspects, words, widths).withColumnRenamed("window", "words")
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
+    spans = _spans(F.collect_set(F.struct("start", "length")))
+    verified = windows.join(spelled, ["words"]).groupBy(*_TEXT)
+    return verified.agg(spans.alias("spans"), item_ids.alias("item_ids"))
 
-    def confirmed(words: Column) -> Column:
-        return F.filter(suspects, lambda s: F.slice(words, s.start, F.size(s.words)) == s.words)
 
-    return F.when(suspects.isNull(), F.array()).otherwise(let(_words(F.col("text")), confirmed))
+def _slide(texts: DataFrame, tokens: Column, widths: list[int]) -> DataFrame:
+    """Every ``window`` of tokens that has one of the widths, with its ``start`` and ``length``."""
+    start, length = F.col("start"), F.col("length")
+    return (
+        texts.select(*_TEXT, F.explode(F.array(tokens)).alias("tokens"))
+        .withColumn("length", F.explode(F.lit(widths).cast("array<int>")))
+        .withColumn("start", F.explode(counting(F.size("tokens") - length + 1)))
+        .select(*_TEXT, start, length, F.slice("tokens", start, length).alias("window"))
+    )
 
 
 def _spans(occurrences: Column) -> Column:
     def covered(found: Column) -> Column:
-        return F.sequence(found.start, found.start + F.size(found.words) - 1)
+        return F.sequence(found.start, found.start + found["length"] - 1)
 
     def runs(hit: Column) -> Column:
         firsts = F.filter(hit, lambda place, at: ~F.get(hit, at - 1).eqNullSafe(place - 1))
@@ -118,14 +126,3 @@ def _spans(occurrences: Column) -> Column:
         return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
 
     return let(F.sort_array(F.array_distinct(F.flatten(F.transform(occurrences, covered)))), runs)
-
-
-def _report(occurrences: Column, spans: Column) -> Column:
-    n_hit = F.aggregate(spans, F.lit(0), lambda total, span: total + span.last - span.first + 1)
-    item_ids = F.sort_array(F.array_distinct(F.flatten(F.array_distinct(occurrences.item_ids))))
-    return F.struct(
-        F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words"),
-        n_hit.cast("bigint").alias("n_hit"),
-        item_ids.alias("item_ids"),
-        spans.alias("spans"),
-    )

@@ -34,7 +34,7 @@ def word_encoding(tokenizer_folder: str | None = None) -> Encoding:
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies by four-word shingles, and whether it is the one kept."""
+    """Each document's group of near copies by four-word shingles, and whether it is kept."""
     return near_duplicate_groups(_documents(spark, folder), Similarity(shingle_words=4))
 
 
@@ -124,8 +124,8 @@ def likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands in the benchmark, and in which items."""
-    documents = _documents(spark, folder).select("doc_id", "text")
-    found = find_contamination(documents, read_corpus_table(spark, folder, "benchmark"))
+    benchmark = read_corpus_table(spark, folder, "benchmark")
+    found = find_contamination(_documents(spark, folder), benchmark)
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return found.select(
         "doc_id",
