@@ -129,12 +129,12 @@ def malformed_message_repair(spark: SparkSession, folder: str) -> DataFrame:
     repairs = materialize(repair_messages(rejected))
     paths = StorePaths.under(new_folder(spark, "repair"))
     feed_back(repairs, paths)
-    indexed = LiveIndex(spark, paths.index).read().select("log_offset")
-    return repairs.join(indexed, F.col("record_id") == F.col("log_offset"), "left").select(
+    indexed = LiveIndex(spark, paths.index).read().select("log_offset", "doc_id")
+    return repairs.join(indexed, "log_offset", "left").select(
         "record_id",
         "outcome",
         "damage",
         *READING_FIELDS,
         "repaired_value",
-        F.col("log_offset").isNotNull().alias("is_ingested"),
+        F.col("doc_id").isNotNull().alias("is_ingested"),
     )
