@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.builders import frame, rows_of
@@ -66,6 +67,13 @@ def test_estimates_are_unbiased_and_vary_less_than_those_of_plain_minhash():
     assert estimates.var() < 0.65 * (0.5 * 0.5 / 64)
 
 
+def test_a_tile_links_neither_blank_texts_nor_a_row_with_itself():
+    rows = [(1, ""), (2, " "), (2, "a b"), (2, "a b"), (3, "A  b"), (4, "a b c")]
+    tile = pa.table(dict(zip(("doc_id", "text"), zip(*rows))))
+    assert Similarity().link(tile).to_pylist() == [{"node": 3, "root": 2}]
+    assert Similarity().link(tile[:2]).num_rows == 0
+
+
 def test_union_find_on_a_long_path_a_hub_and_a_random_graph(spark):
     pick = random.Random(1)
     path = pick.sample(range(60), 60)

@@ -115,16 +115,19 @@ class Similarity(NamedTuple):
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Links that span the near copies in a tile. The sets are of words, not of hashes."""
+        texts = tile["text"].cast(pa.large_binary())
+        rows = set(zip(tile["doc_id"].to_pylist(), texts.to_pylist()))
         numbers: dict[tuple[bytes, ...], int] = {}
-        sets = []
-        for text in tile["text"].cast(pa.large_binary()).to_pylist():
+        members, sizes = [], []
+        for _, text in rows:
             words = text.lower().split()
-            shingles = zip(*(words[place:] for place in range(min(self.shingle_words, len(words)))))
-            sets.append([numbers.setdefault(shingle, len(numbers)) for shingle in set(shingles)])
-        sizes = np.array([len(each) for each in sets])
-        shared = _intersection_sizes(np.concatenate(sets), sizes)
-        is_near = 100 * shared >= self.percent * (sizes[:, None] + sizes - shared)
-        ids = tile["doc_id"].to_numpy()
+            width = min(self.shingle_words, len(words))
+            shingles = set(zip(*(words[place:] for place in range(width))))
+            members += [numbers.setdefault(shingle, len(numbers)) for shingle in shingles]
+            sizes.append(len(shingles))
+        ids, sizes = np.array([doc_id for doc_id, _ in rows]), np.array(sizes)
+        shared = _intersection_sizes(np.array(members, np.intp), sizes)
+        is_near = (shared > 0) & (100 * shared >= self.percent * (sizes[:, None] + sizes - shared))
         first, second = np.nonzero(np.triu(is_near, 1))
         return pa.Table.from_batches([spanning_links(ids[first], ids[second])])
 
