@@ -13,6 +13,8 @@ from windrow.workspace import Keep, materialize, observed
 
 # No key is spread over more tasks, and so no more keys than this can be hot.
 MAX_SPREAD = 4_096
+# A small table may lie in thousands of partitions. One task reads about so much of it.
+_BYTES_PER_READ = 1 << 20
 # The rows of one side that a block join keeps together.
 _BLOCK_ROWS = 128
 
@@ -64,7 +66,8 @@ class Lookup:
         """Keep a table on shared storage, and measure it in the same pass."""
         size = _value_bytes(F.struct(*table.columns), table.schema)
         table, measured = observed(table, keep, n_bytes=F.sum(size))
-        return cls(table, measured["n_bytes"] or 0)
+        n_bytes = measured["n_bytes"] or 0
+        return cls(table.coalesce(2 + n_bytes // _BYTES_PER_READ), n_bytes)
 
     @property
     def is_empty(self) -> bool:
