@@ -157,13 +157,13 @@ class _Linker:
         size, shared = F.col("size").cast("bigint"), F.col("shared")
         needed = F.floor((size * self._similarity.percent + 99) / 100)
         prefix = F.slice(shared["shingle"], 1, F.greatest(F.size(shared) - needed + 1, F.lit(0)))
-        return materialize(
+        return Lookup.of(
             _sharing(members, "shingle", "component")
             .join(members, ["shingle"])
             .groupBy(*owner)
             .agg(F.sort_array(F.collect_set(F.struct("n_members", "shingle"))).alias("shared"))
             .select("doc_id", "component", F.explode(prefix).alias("shingle"))
-        )
+        ).table
 
     def _verify_rivals(self, texts: DataFrame, prefixes: DataFrame) -> DataFrame:
         """Compare in full the texts that shared prefixes connect.
@@ -195,7 +195,7 @@ class _Linker:
         own, partner, n_blocks = F.col("block"), F.col("partner"), F.col("n_blocks")
         n_partners = F.when(own < n_leading, n_blocks).otherwise(n_leading)
         similarity = self._similarity
-        return materialize(
+        return Lookup.of(
             texts.withColumn("block", block)
             .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
             .where((own != partner) | (n_blocks == 1))
@@ -203,4 +203,4 @@ class _Linker:
             .toDF("doc_id", "text", "group", "low", "high")
             .groupBy("group", "low", "high")
             .applyInArrow(lambda tile: similarity.link(tile), LINK)
-        )
+        ).table
