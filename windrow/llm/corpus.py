@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from windrow.operators.skew import lookup_join
 from windrow.sources.tables import table_path
 
+# Texts cross to Python in batches of this size, unless the session names another. Each batch is
+# held several times outside the JVM's heap, which is too much at Spark's default of 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``documents``, ``labels`` or ``benchmark`` from a folder of tables, with all its columns."""
@@ -24,6 +28,9 @@ def identified(documents: DataFrame) -> DataFrame:
 
 def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
     """``doc_id`` and ``text``, neither of them null, followed by the given columns."""
+    settings = documents.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     return identified(documents).select(
         F.col("doc_id").cast("bigint"), whole_text().alias("text"), *more
     )

@@ -103,3 +103,5 @@ def text_blocks(
         for first, end in zip(cuts, cuts[1:]):
             own = bounds[first : end + 1]
             yield TextBlock(batch.slice(first, end - first), data[own[0] : own[-1]], own - own[0])
+    # The worker lives on to serve other operators, which should not inherit this one's buffers.
+    pa.default_memory_pool().release_unused()
