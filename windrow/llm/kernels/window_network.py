@@ -123,7 +123,8 @@ class Shape(NamedTuple):
             (self.branching + 1, self.branching, 1),
         ]
         bounds = list(itertools.accumulate(map(math.prod, shapes), initial=0))
-        flat = np.zeros(bounds[-1], np.float32) if flat is None else flat
+        # An unpickled array has a private copy of its dtype, which makes np.add.at 40 times slower.
+        flat = np.zeros(bounds[-1], np.float32) if flat is None else flat.view(np.float32)
         parts = (flat[start:end] for start, end in itertools.pairwise(bounds))
         return flat, [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
