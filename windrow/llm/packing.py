@@ -1,16 +1,18 @@
 """Pack documents into training sequences by length patterns fitted with least squares."""
 
+import math
 from collections import Counter
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.functions.columns import constant
 from windrow.llm.corpus import texts_of
 from windrow.llm.kernels.patterns import Layout, plan_layouts
 from windrow.llm.kernels.tokens import Encoding, cut_pieces
-from windrow.operators.sequenced import Sequenced
+from windrow.operators.skew import MAX_SPREAD
 from windrow.workspace import store
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -49,7 +51,7 @@ def pack(pieces: DataFrame, capacity: int, n_classes: int = 512) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     runs = spark.createDataFrame(_runs(plan_layouts(histogram, capacity, n_classes)))
 
-    ranked = Sequenced.of(own, ["length"], ["order"]).with_running_sum(rank=F.lit(1)).rows()
+    ranked = _ranked(own, [histogram.get(length, 0) for length in range(capacity + 1)])
     is_in_run = (F.col("length") == F.col("run_length")) & F.col("rank").between(
         F.col("first_rank"), F.col("last_rank")
     )
@@ -60,6 +62,23 @@ def pack(pieces: DataFrame, capacity: int, n_classes: int = 512) -> DataFrame:
     )
 
 
+def _ranked(pieces: DataFrame, per_length: list[int]) -> DataFrame:
+    """Add each piece's ``rank``, from 1, among those of its length.
+
+    A length with more than a task's share of the pieces is dealt into several lanes, which are
+    numbered apart. So there is at most one lane per length and one more per task.
+    """
+    n_tasks = min(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SPREAD)
+    fair_share = max(sum(per_length) / n_tasks, 1)
+    n_lanes = constant([math.ceil(count / fair_share) for count in per_length], "array<int>")
+    dealt = pieces.withColumn("lane", F.pmod("order", n_lanes[F.col("length")]))
+    lane = ["length", "lane"]
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
+    lanes = dealt.groupBy(lane).count().select(*lane, (so_far - F.col("count")).alias("n_before"))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy("order"))
+    return dealt.join(F.broadcast(lanes), lane).withColumn("rank", F.col("n_before") + place)
+
+
 def _runs(layouts: list[Layout]) -> pa.Table:
     """For each run of each layout, the ranks of the pieces that fill it."""
     runs, ranks, sequence = [], Counter(), 0
