@@ -1,13 +1,14 @@
 """Both kinds of deduplication against a single consumer that reads one record at a time."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from tests.builders import at, frame, rows_of
 from tests.consumers import kept_by_count, kept_by_time
 from windrow import settings
-from windrow.operators.dedup import drop_recent_duplicates, split_remembered
+from windrow.operators.dedup import count_kept, drop_recent_duplicates, split_remembered
 from windrow.operators.parsing import valid_messages
 from windrow.operators.recent_keys import CAPACITY, drop_recent_keys
 from windrow.plans.duplicates import dedup_recent_keys
@@ -24,6 +25,7 @@ def one_number(spark, arrivals):
 def test_the_horizon_is_inclusive_and_skipped_messages_do_not_extend_it(spark):
     messages = one_number(spark, [0, 0, 900, 1_200, 1_200.000001, 2_400.000001, 2_400.000002])
     assert rows_of(drop_recent_duplicates(messages), "log_offset") == [(0,), (4,), (6,)]
+    assert rows_of(count_kept(messages)) == [(1, 1, 3)]
 
 
 def test_flooded_and_ordinary_numbers_follow_the_same_rule(spark, any_paths):
@@ -36,6 +38,9 @@ def test_flooded_and_ordinary_numbers_follow_the_same_rule(spark, any_paths):
     rows += [rows[0]] * 500
     found = drop_recent_duplicates(frame(spark, rows, TIMED))
     assert rows_of(found, "partition_id", "log_offset") == kept_by_time(rows)
+    kept = Counter(rows[offset][3:] for _, offset in kept_by_time(rows))
+    counted = count_kept(frame(spark, rows, TIMED))
+    assert rows_of(counted) == sorted((*number, n_kept) for number, n_kept in kept.items())
 
 
 def test_earlier_batches_block_within_the_horizon_on_both_sides(spark, any_paths):

@@ -7,14 +7,14 @@ before it. The chain is worked out on arrival instants alone; message texts are
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow import settings
 from windrow.functions.epoch import MICROS_PER_SECOND, MINUTE
 from windrow.operators.asof import asof_join
 from windrow.operators.ranking import first_per_key
-from windrow.operators.skew import lookup_join
+from windrow.operators.skew import Lookup, lookup_join
 from windrow.schemas import MESSAGE_NUMBER, RECORD_ID
 from windrow.workspace import materialize, observed, scratch_tables
 
@@ -60,6 +60,28 @@ def drop_recent_duplicates(messages: DataFrame, horizon_s: int = HORIZON_S) -> D
     return unique.union(winners)
 
 
+def count_kept(messages: DataFrame, horizon_s: int = HORIZON_S) -> DataFrame:
+    """Per number, as ``n_kept``: how many of its messages :func:`sift` keeps.
+
+    No decision has to find its way back to a message, so each number is folded just once.
+    """
+    horizon_us = horizon_s * MICROS_PER_SECOND
+    arrival = F.unix_micros("arrived_at").alias("_at")
+    instants = materialize(messages.select(*MESSAGE_NUMBER, arrival))
+    counts = instants.groupBy(*MESSAGE_NUMBER).count()
+    flooded = Lookup.of(counts.where(F.col("count") > settings.GROUP_MAX_VALUES.of(messages)))
+
+    def folded(ordinary: DataFrame) -> DataFrame:
+        n_kept = F.size(_kept_arrivals(horizon_us)).cast("bigint")
+        return _arrivals(ordinary).select(*MESSAGE_NUMBER, n_kept.alias("n_kept"))
+
+    if flooded.is_empty:
+        return folded(instants)
+    flood = flooded.join(instants, MESSAGE_NUMBER, "left_semi")
+    kept = flood.subtract(_blocked_by_doubling(flood, horizon_us)).groupBy(*MESSAGE_NUMBER).count()
+    return folded(flooded.join(instants, MESSAGE_NUMBER, "left_anti")).union(kept)
+
+
 def split_remembered(
     messages: DataFrame, kept: DataFrame, horizon_s: int = HORIZON_S
 ) -> tuple[DataFrame, DataFrame]:
@@ -81,22 +103,27 @@ def split_remembered(
     return new.select(*messages.columns), known.select(*messages.columns)
 
 
-def _blocked_by_folding(instants: DataFrame, horizon_us: int) -> DataFrame:
-    """Walk through the instants of each number, which are known to fit in an array."""
+def _arrivals(instants: DataFrame) -> DataFrame:
+    """The distinct instants of each number in order, which must be known to fit in an array."""
+    arrivals = F.sort_array(F.collect_set("_at"))
+    return instants.groupBy(*MESSAGE_NUMBER).agg(arrivals.alias("arrivals"))
+
+
+def _kept_arrivals(horizon_us: int) -> Column:
     arrivals = F.col("arrivals")
-    kept = F.aggregate(
+    return F.aggregate(
         arrivals,
         F.array(arrivals[0]),
         lambda so_far, at: F.when(
             at - F.element_at(so_far, -1) > horizon_us, F.array_append(so_far, at)
         ).otherwise(so_far),
     )
-    return (
-        instants.groupBy(*MESSAGE_NUMBER)
-        .agg(F.sort_array(F.collect_set("_at")).alias("arrivals"))
-        .where(F.size(arrivals) > 1)
-        .select(*MESSAGE_NUMBER, F.explode(F.array_except(arrivals, kept)).alias("_at"))
-    )
+
+
+def _blocked_by_folding(instants: DataFrame, horizon_us: int) -> DataFrame:
+    """Walk through the instants of each number."""
+    blocked = F.explode(F.array_except("arrivals", _kept_arrivals(horizon_us))).alias("_at")
+    return _arrivals(instants).where(F.size("arrivals") > 1).select(*MESSAGE_NUMBER, blocked)
 
 
 def _blocked_by_doubling(instants: DataFrame, horizon_us: int) -> DataFrame:

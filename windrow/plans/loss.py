@@ -1,19 +1,17 @@
 """Message loss, as told by the sequence numbers that never arrived."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions import bitmaps, strict_json
 from windrow.functions.columns import let, percent
 from windrow.functions.weather import attempts, drop_rate
-from windrow.operators.dedup import sift
+from windrow.operators.dedup import count_kept
 from windrow.operators.parsing import valid_messages, with_fields
 from windrow.operators.readings import clocked, number_words, numbered, station_sequence
 from windrow.operators.sequenced import Sequenced
 from windrow.operators.skew import lookup_join
-from windrow.schemas import ARRIVAL_ORDER, MESSAGE_NUMBER
+from windrow.schemas import MESSAGE_NUMBER
 from windrow.sources.tables import read_table
 from windrow.workspace import materialize
 
@@ -24,13 +22,8 @@ def _counted_drop_rate() -> list[Column]:
 
 def accepted_drop_rates(records: DataFrame) -> DataFrame:
     """Each station's drop rate over the topic records that the ingest would accept."""
-    messages = materialize(valid_messages(records).select(*MESSAGE_NUMBER, *ARRIVAL_ORDER))
-    _, contested, winners = sift(messages)
-    # Skipping changes no station's range of numbers, so only the few contested rows need a join.
-    signed = ((messages, 1), (contested, -1), (winners, 1))
-    rows = reduce(DataFrame.union, (part.withColumn("kept", F.lit(n)) for part, n in signed))
-    attempted = attempts(F.min("s_no"), F.max("s_no"))
-    return rows.groupBy("station_id").agg(*drop_rate(attempted, F.sum("kept")))
+    rates = drop_rate(attempts(F.min("s_no"), F.max("s_no")), F.sum("n_kept"))
+    return count_kept(valid_messages(records)).groupBy("station_id").agg(*rates)
 
 
 def station_drop_rates(readings: DataFrame) -> DataFrame:
