@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.columns import percent
-from windrow.functions.epoch import HOUR, period_start
+from windrow.functions.epoch import HOUR, MINUTE, period_start
 from windrow.functions.weather import attempts, drop_rate
 from windrow.operators.readings import clocked, numbered
 from windrow.operators.skew import lookup_join
 from windrow.sources.tables import stream_table
 from windrow.stores.table import MergingTable
 from windrow.streaming.runner import StreamRunner
-from windrow.workspace import materialize, new_folder
+from windrow.workspace import new_folder
 
 
 class HourlyDropRates:
@@ -56,15 +56,19 @@ class HourlyDropRates:
 
 
 class BatteryMix:
-    """The fleet's battery statuses in five-minute windows that slide by the minute."""
+    """The fleet's battery statuses in five-minute windows that slide by the minute.
+
+    A batch adds to one counter per minute and status, and the windows are summed on reading. So
+    the executors hold no state, however long a window stays open to late documents.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._counts = MergingTable(
+        self._minutes = MergingTable(
             spark,
             path,
-            "window_start timestamp, battery_status string, documents bigint",
-            lambda rows: rows.groupBy("window_start", "battery_status").agg(
-                F.max("documents").alias("documents")
+            "minute_start timestamp, battery_status string, documents bigint",
+            lambda rows: rows.groupBy("minute_start", "battery_status").agg(
+                F.sum("documents").alias("documents")
             ),
         )
 
@@ -73,30 +77,36 @@ class BatteryMix:
     ) -> None:
         """Follow a stream of index documents.
 
-        The state is one counter per minute and status, whatever the size of the fleet. By default
-        it is kept, so that any late document counts; ``max_lateness`` sets a watermark instead.
+        By default any late document counts. With ``max_lateness``, such as "1 hour", a minute is
+        closed once an earlier batch has counted one that is later by more than that.
         """
-        timed = (
+
+        def count(batch: DataFrame, label: str) -> None:
+            if max_lateness is not None:
+                newest = self._minutes.read().agg(F.max("minute_start")).scalar()
+                is_closed = F.col("minute_start") < newest - F.lit(max_lateness).cast("interval")
+                batch = batch.where(~is_closed.eqNullSafe(True))
+            self._minutes.upsert(batch, label)
+
+        changes = (
             clocked(documents)
             .where(F.col("battery_status").isNotNull())
-            .select("battery_status", F.timestamp_seconds("status_timestamp").alias("sent_at"))
-        )
-        if max_lateness is not None:
-            timed = timed.withWatermark("sent_at", max_lateness)
-        counts = (
-            timed.groupBy(F.window("sent_at", "5 minutes", "1 minute"), "battery_status")
-            .agg(F.count("*").alias("documents"))
-            .withColumn("window_start", F.col("window.start"))
+            .select(
+                period_start("status_timestamp", MINUTE).alias("minute_start"),
+                "battery_status",
+                F.lit(1).alias("documents"),
+            )
         )
-        runner.run(battery_mix=runner.each_batch(counts, self._process).outputMode("update"))
-
-    def _process(self, counts: DataFrame, label: str) -> None:
-        # Spark saves its state only if the batch is computed, even when the upsert is a repeat.
-        self._counts.upsert(materialize(counts), label)
+        runner.run(battery_mix=runner.each_batch(changes, count))
 
     def read(self) -> DataFrame:
         """Counts and shares as of the last finished batch."""
-        counts = self._counts.read()
+        counts = (
+            self._minutes.read()
+            .groupBy(F.window("minute_start", "5 minutes", "1 minute"), "battery_status")
+            .agg(F.sum("documents").alias("documents"))
+            .select(F.col("window.start").alias("window_start"), "battery_status", "documents")
+        )
         totals = counts.groupBy("window_start").agg(F.sum("documents").alias("total"))
         return lookup_join(counts, totals, ["window_start"]).select(
             *counts.columns, percent("documents", "total").alias("share_pct")
