@@ -38,6 +38,25 @@ def scores_of(spark, network, texts):
     return [score for _, score in rows_of(scored, "doc_id", "log_likelihood")]
 
 
+@pytest.mark.parametrize("sharpness", [1, 20])
+def test_probabilities_equal_the_plain_formula(random_network, sharpness):
+    def log_softmax(head, hidden):
+        logits = heads[head] @ hidden + biases[head, :, 0]
+        return logits - np.logaddexp.reduce(logits)
+
+    def plain(context, unit):
+        hidden = np.tanh(embeddings[context].ravel().astype(float) @ mixing)
+        member, group = divmod(unit, SMALL.branching)
+        return log_softmax(-1, hidden)[group] + log_softmax(group, hidden)[member]
+
+    _, (embeddings, mixing, heads, biases) = SMALL.layers(random_network.parameters)
+    heads *= sharpness
+    drawn = np.random.default_rng(3).integers(SMALL.n_units, size=(3_000, 5))
+    contexts, units = drawn[:, 1:], drawn[:, 0]
+    found = random_network.log_probabilities(contexts, units)
+    assert found == pytest.approx(list(map(plain, contexts, units)), abs=1e-5 * sharpness)
+
+
 def test_probabilities_sum_to_one(random_network):
     contexts = np.tile([3, 64, 9, 20], (SMALL.n_units, 1))
     found = random_network.log_probabilities(contexts, np.arange(SMALL.n_units))

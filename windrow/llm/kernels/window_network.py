@@ -20,8 +20,12 @@ from windrow.llm.kernels.text import (
 
 # A token is a run of letters and digits, or a run of other visible characters.
 _KINDS = np.where(IS_BLANK, 0, np.where(IS_LETTER, 1, 2)).astype(np.uint8)
-_TOKENS_PER_STEP, _TOKENS_PER_PASS = 4_096, 8_192
+_TOKENS_PER_STEP = 4_096
 _LEARNING_RATE = 0.05
+_VALUES_IN_CACHE = 1 << 15
+_NEGLIGIBLE_LOGIT = -32
+# Rows that start a power of two apart would evict each other from the processor's cache.
+_ROW_PADDING = 16
 
 
 def _endings(block: TextBlock, tokens: Words, n_endings: int) -> np.ndarray:
@@ -129,6 +133,34 @@ class Shape(NamedTuple):
         return flat, [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
 
+def _exponentiate(values: np.ndarray) -> None:
+    """Replace values of at most 0 by their exponentials, with an absolute error under 2e-6.
+
+    This is the 16th power of the (2, 2) Padé approximant of exp(x / 16). Unlike ``np.exp``, plain
+    arithmetic uses vector instructions on every processor.
+    """
+    for first in range(0, len(values), _VALUES_IN_CACHE):
+        part = values[first : first + _VALUES_IN_CACHE]
+        if part.min() < _NEGLIGIBLE_LOGIT:
+            part.clip(_NEGLIGIBLE_LOGIT, out=part)
+        divisor = part * (1 / 192)
+        divisor -= 0.5
+        divisor *= part
+        divisor += 16
+        part /= divisor
+        part += 1
+        for _ in range(4):
+            part *= part
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add a row of values to each listed row. Two floats at a time pass as one complex number."""
+    kind = np.float32 if table.shape[1] % 2 else np.complex64
+    cells = table.view(kind)
+    places = np.arange(cells.size).reshape(cells.shape).take(rows, axis=0)
+    np.add.at(cells.reshape(-1), places.ravel(), values.ravel().view(kind))
+
+
 class WindowNetwork(NamedTuple):
     """Embeddings of the neighbours, a tanh layer, and a softmax in two levels.
 
@@ -162,7 +194,7 @@ class WindowNetwork(NamedTuple):
             for first in range(0, len(units), _TOKENS_PER_STEP):
                 some = order[first : first + _TOKENS_PER_STEP]
                 gradient, slopes = self.shape.layers()
-                network.log_probabilities(contexts[some], units[some], slopes)
+                network.log_probabilities(contexts.take(some, axis=0), units[some], slopes)
                 energy += gradient * gradient
                 network.parameters[:] -= _LEARNING_RATE * gradient / np.sqrt(energy)
             n_tokens += len(units)
@@ -175,8 +207,8 @@ class WindowNetwork(NamedTuple):
         for block in text_blocks(batches):
             units, scores, rows = self.lexicon.read(block)
             contexts = self._contexts(units, rows)
-            for first in range(0, len(units), _TOKENS_PER_PASS):
-                some = slice(first, first + _TOKENS_PER_PASS)
+            for first in range(0, len(units), _TOKENS_PER_STEP):
+                some = slice(first, first + _TOKENS_PER_STEP)
                 scores[some] += self.log_probabilities(contexts[some], units[some])
             n_rows = block.rows.num_rows
             yield pa.record_batch(
@@ -199,38 +231,51 @@ class WindowNetwork(NamedTuple):
         served = [slice(*pair) for pair in zip([0, *ends], ends)]
         contexts = contexts.take(order, axis=0)
         inputs = embeddings.take(contexts, axis=0).reshape(len(units), -1)
-        hidden = np.tanh(inputs @ mixing)
+        # Tokens are columns. A last row of ones lets the heads' products add their biases too.
+        width = len(units) + _ROW_PADDING
+        hidden = np.empty((self.shape.hidden + 1, width), np.float32)[:, : len(units)]
+        activations, hidden[-1] = np.matmul(mixing.T, inputs.T, out=hidden[:-1]), 1
+        np.tanh(activations, out=activations)
+        weights = np.concatenate([heads, biases], axis=2)
 
-        logits = np.empty((2, self.shape.branching, len(units)), np.float32)
+        padded = np.empty((2, self.shape.branching, width), np.float32)
+        padded[..., len(units) :] = 0
+        logits, cells = padded[..., : len(units)], padded.reshape(-1)
         outputs = [*((logits[1, :, own], own) for own in served), (logits[0], slice(None))]
-        for head, bias, (output, own) in zip(heads, biases, outputs):
-            np.add(head @ hidden[own].T, bias, out=output)
+        for head, (output, own) in zip(weights, outputs):
+            np.matmul(head, hidden[:, own], out=output)
         logits -= logits.max(axis=1, keepdims=True)
-        truth = ([[0], [1]], np.stack([groups, members]), np.arange(len(units)))
-        chosen = logits[truth]
-        totals = np.exp(logits, out=logits).sum(axis=1)
+        true_rows = np.stack([groups, self.shape.branching + members])
+        truth = true_rows * width + np.arange(len(units))
+        chosen = cells.take(truth)
+        _exponentiate(cells)
+        totals = logits.sum(axis=1)
         found = np.empty(len(units))
         found[order] = (chosen - np.log(totals)).sum(axis=0)
         if slopes is None:
             return found
 
-        logits /= totals[:, None]
-        logits[truth] -= 1
+        logits *= 1 / totals[:, None]
+        cells[truth] -= 1
         of_embeddings, of_mixing, of_heads, of_biases = slopes
-        of_hidden = np.zeros_like(hidden)
-        for at, (errors, own) in enumerate(outputs):
-            of_heads[at], of_biases[at, :, 0] = errors @ hidden[own], errors.sum(axis=1)
-            of_hidden[own] += errors.T @ heads[at]
-        of_hidden *= 1 - hidden * hidden
-        of_mixing[:] = inputs.T @ of_hidden
-        cells = np.arange(embeddings.size).reshape(embeddings.shape).take(contexts, axis=0)
-        np.add.at(of_embeddings.reshape(-1), cells.ravel(), (of_hidden @ mixing.T).ravel())
+        of_weights, of_hidden = np.empty_like(weights), np.empty_like(activations)
+        for of_head, (errors, own) in zip(of_weights, outputs):
+            np.matmul(errors, hidden[:, own].T, out=of_head)
+        of_heads[:], of_biases[:] = of_weights[..., :-1], of_weights[..., -1:]
+        for head, (errors, own) in zip(heads[:-1], outputs):
+            np.matmul(head.T, errors, out=of_hidden[:, own])
+        of_hidden += heads[-1].T @ logits[0]
+        activations *= activations
+        of_hidden *= np.subtract(1, activations, out=activations)
+        of_mixing[:] = (of_hidden @ inputs).T
+        _add_to_rows(of_embeddings, contexts, np.matmul(of_hidden.T, mixing.T, out=inputs))
         return found
 
     def _contexts(self, units: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The units around each token. They never include the token, nor another text."""
         reach = self.shape.reach
         places = np.arange(len(units)) + reach * (rows + 1)
-        padded = np.full(places.max(initial=0) + reach + 1, self.shape.n_units)
+        padded = np.full(places.max(initial=0) + reach + 1, self.shape.n_units, np.int32)
         padded[places] = units
-        return padded[places[:, None] + np.delete(np.arange(-reach, reach + 1), reach)]
+        steps = (step for step in range(-reach, reach + 1) if step)
+        return np.stack([padded.take(places + step) for step in steps], axis=1)
