@@ -20,7 +20,7 @@ from windrow.llm.kernels.text import (
 
 # A token is a run of letters and digits, or a run of other visible characters.
 _KINDS = np.where(IS_BLANK, 0, np.where(IS_LETTER, 1, 2)).astype(np.uint8)
-_TOKENS_PER_STEP = 4_096
+_TOKENS_PER_STEP, _TOKENS_PER_PASS = 4_096, 16_384
 _LEARNING_RATE = 0.05
 _VALUES_IN_CACHE = 1 << 15
 _NEGLIGIBLE_LOGIT = -32
@@ -31,7 +31,7 @@ _ROW_PADDING = 16
 def _endings(block: TextBlock, tokens: Words, n_endings: int) -> np.ndarray:
     """For each distinct token, a class of its last two bytes, whatever their case."""
     example = np.empty(len(tokens.distinct), np.intp)
-    example[tokens.codes] = np.arange(len(tokens.codes))
+    example[tokens.codes.astype(np.intp)] = np.arange(len(tokens.codes))
     last = tokens.ends[example] - 1
     before = np.maximum(last - 1, tokens.starts[example])
     endings = block.data[before].astype(np.uint64) << 8 | block.data[last] | 0x2020
@@ -97,12 +97,15 @@ class Lexicon(NamedTuple):
         log_shares = self.unlisted_log_shares[units]
         if len(self.tokens):
             hashes = hash_all(tokens.distinct).view(np.int64)
-            places = np.searchsorted(self.tokens, hashes).clip(max=len(self.tokens) - 1)
+            # Searched in rising order, each hash finds its part of the list in the cache.
+            rising, places = np.argsort(hashes), np.empty(len(hashes), np.intp)
+            places[rising] = np.searchsorted(self.tokens[:-1], hashes.take(rising))
             is_listed = self.tokens[places] == hashes
             units = np.where(is_listed, self.units[places], units)
             log_shares = np.where(is_listed, self.log_shares[places], log_shares)
         rows = np.repeat(np.arange(block.rows.num_rows), np.diff(tokens.bounds))
-        return units[tokens.codes], log_shares[tokens.codes], rows
+        codes = tokens.codes.astype(np.intp)
+        return units.astype(np.int32).take(codes), log_shares.take(codes), rows
 
 
 class Shape(NamedTuple):
@@ -207,8 +210,8 @@ class WindowNetwork(NamedTuple):
         for block in text_blocks(batches):
             units, scores, rows = self.lexicon.read(block)
             contexts = self._contexts(units, rows)
-            for first in range(0, len(units), _TOKENS_PER_STEP):
-                some = slice(first, first + _TOKENS_PER_STEP)
+            for first in range(0, len(units), _TOKENS_PER_PASS):
+                some = slice(first, first + _TOKENS_PER_PASS)
                 scores[some] += self.log_probabilities(contexts[some], units[some])
             n_rows = block.rows.num_rows
             yield pa.record_batch(
@@ -225,8 +228,10 @@ class WindowNetwork(NamedTuple):
         """Of each unit in its context. The gradient of their negative sum goes into ``slopes``."""
         _, (embeddings, mixing, heads, biases) = self.shape.layers(self.parameters)
         # In the order of their groups, the tokens that a head serves are one slice.
-        order = np.argsort((units % self.shape.branching).astype(np.uint16), kind="stable")
-        members, groups = np.divmod(units[order], self.shape.branching)
+        members = units // self.shape.branching
+        groups = units - members * self.shape.branching
+        order = np.argsort(groups.astype(np.min_scalar_type(self.shape.branching)), kind="stable")
+        members, groups = members.take(order), groups.take(order)
         ends = np.cumsum(np.bincount(groups, minlength=self.shape.branching)).tolist()
         served = [slice(*pair) for pair in zip([0, *ends], ends)]
         contexts = contexts.take(order, axis=0)
@@ -251,12 +256,12 @@ class WindowNetwork(NamedTuple):
         _exponentiate(cells)
         totals = logits.sum(axis=1)
         found = np.empty(len(units))
-        found[order] = (chosen - np.log(totals)).sum(axis=0)
+        found[order] = chosen[0] + chosen[1] - np.log(totals[0] * totals[1])
         if slopes is None:
             return found
 
         logits *= 1 / totals[:, None]
-        cells[truth] -= 1
+        cells.put(truth, cells.take(truth) - 1)
         of_embeddings, of_mixing, of_heads, of_biases = slopes
         of_weights, of_hidden = np.empty_like(weights), np.empty_like(activations)
         for of_head, (errors, own) in zip(of_weights, outputs):
