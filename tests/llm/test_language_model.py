@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.builders import rows_of
-from tests.llm.corpora import corpus, empty_corpus, with_odd_rows
+from tests.llm.corpora import corpus, empty_corpus, prose, with_odd_rows
 from windrow.llm.kernels.window_network import Shape, WindowNetwork
 from windrow.llm.language_model import score_likelihood, train_language_model
 
@@ -102,6 +102,23 @@ def test_odd_rows_are_all_scored(spark, network):
     assert found[1] == pytest.approx(found[2])
 
 
+def test_an_unlisted_token_scores_by_its_own_count(spark):
+    frequent = " ".join(f"w{n}" for n in range(40))
+    rows = [*((n, frequent) for n in range(10)), (10, "walking " * 6 + "singing " * 2)]
+    model = train_language_model(corpus(spark, rows), SMALL, n_listed=40)
+    texts = [f"w1 {word} w2 {word}" for word in ("walking", "singing", "xqzng")]
+    six_times, twice, unseen = scores_of(spark, model, texts)
+    assert six_times - twice == pytest.approx(2 * math.log(3), abs=1e-4)
+    assert twice - unseen == pytest.approx(2 * math.log(2), abs=1e-4)
+
+
+def test_the_length_of_the_list_changes_no_score(spark, large_data_paths):
+    documents = corpus(spark, with_odd_rows([prose(n, 300) for n in range(20)]))
+    models = (train_language_model(documents, SMALL, n_listed) for n_listed in (0, 1 << 20))
+    joined, listed = (rows_of(score_likelihood(documents, model)) for model in models)
+    assert joined == [pytest.approx(row) for row in listed]
+
+
 def test_a_model_of_nothing_is_uniform(spark):
     uniform = train_language_model(empty_corpus(spark), SMALL)
     assert score_likelihood(empty_corpus(spark), uniform).collect() == []

@@ -13,6 +13,7 @@ from windrow.llm.kernels.text import (
     IS_LETTER,
     TextBlock,
     Words,
+    bounds_of,
     hash_all,
     mix,
     text_blocks,
@@ -51,17 +52,38 @@ def count_tokens(n_endings: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         )
 
 
+class Reading(NamedTuple):
+    """The unit, row and code of each token of a block. The other arrays are indexed by code."""
+
+    units: np.ndarray
+    rows: np.ndarray
+    codes: np.ndarray
+    hashes: np.ndarray
+    log_shares: np.ndarray
+    is_listed: np.ndarray
+
+    def unlisted(self, n_rows: int) -> pa.Array:
+        """For each row, its distinct tokens that are not listed, and how often it has them."""
+        places, n_codes = np.flatnonzero(~self.is_listed.take(self.codes)), len(self.hashes)
+        pairs = self.rows.take(places) * n_codes + self.codes.take(places)
+        pairs, repeats = np.unique(pairs, return_counts=True)
+        rows, codes = np.divmod(pairs, n_codes)
+        items = pa.StructArray.from_arrays([self.hashes.take(codes), repeats], ["token", "repeats"])
+        bounds = bounds_of(np.bincount(rows, minlength=n_rows))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), items)
+
+
 class Lexicon(NamedTuple):
     """The unit by which the network knows each token, and the token's share of that unit.
 
     The most frequent tokens are units of their own, and the others are grouped by their ending.
-    Tokens that are not listed divide evenly what the listed ones leave of their unit.
+    A token that is not listed gets the share of one occurrence, to be multiplied by its count.
     """
 
     tokens: np.ndarray
     units: np.ndarray
     log_shares: np.ndarray
-    unlisted_log_shares: np.ndarray
+    single_log_shares: np.ndarray
     unit_counts: np.ndarray
 
     @classmethod
@@ -72,12 +94,8 @@ class Lexicon(NamedTuple):
         """
         n_endings = n_units // 2
         tokens, ending, counts = (listed[name].to_numpy() for name in ("token", "ending", "n"))
-        everything, kinds = (
-            np.bincount(endings["ending"].to_numpy(), endings[name].to_numpy(), n_endings)
-            for name in ("n", "n_distinct")
-        )
+        everything = np.bincount(endings["ending"].to_numpy(), endings["n"].to_numpy(), n_endings)
         unlisted = 1 + everything - np.bincount(ending, counts, n_endings)
-        n_unlisted = 1 + kinds - np.bincount(ending, minlength=n_endings)
         own_unit = n_endings + np.arange(len(tokens))
         units = np.where(own_unit < n_units, own_unit, ending)
         totals = np.bincount(units, counts, n_units) + np.pad(unlisted, (0, n_units - n_endings))
@@ -86,17 +104,18 @@ class Lexicon(NamedTuple):
             tokens[order],
             units[order],
             np.log(counts / totals[units])[order],
-            np.log(unlisted / n_unlisted / totals[:n_endings]),
+            -np.log(totals[:n_endings]),
             totals.clip(1),
         )
 
-    def read(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token of a block: its unit, the logarithm of its share, and its row."""
+    def read(self, block: TextBlock) -> Reading:
+        """Cut a block into tokens and look them up."""
         tokens = block.words(_KINDS)
-        units = _endings(block, tokens, len(self.unlisted_log_shares))
-        log_shares = self.unlisted_log_shares[units]
+        units = _endings(block, tokens, len(self.single_log_shares))
+        log_shares = self.single_log_shares[units]
+        hashes = hash_all(tokens.distinct).view(np.int64)
+        is_listed = np.zeros(len(hashes), bool)
         if len(self.tokens):
-            hashes = hash_all(tokens.distinct).view(np.int64)
             # Searched in rising order, each hash finds its part of the list in the cache.
             rising, places = np.argsort(hashes), np.empty(len(hashes), np.intp)
             places[rising] = np.searchsorted(self.tokens[:-1], hashes.take(rising))
@@ -105,7 +124,8 @@ class Lexicon(NamedTuple):
             log_shares = np.where(is_listed, self.log_shares[places], log_shares)
         rows = np.repeat(np.arange(block.rows.num_rows), np.diff(tokens.bounds))
         codes = tokens.codes.astype(np.intp)
-        return units.astype(np.int32).take(codes), log_shares.take(codes), rows
+        units = units.astype(np.int32).take(codes)
+        return Reading(units, rows, codes, hashes, log_shares, is_listed)
 
 
 class Shape(NamedTuple):
@@ -192,7 +212,7 @@ class WindowNetwork(NamedTuple):
         energy, n_tokens = np.ones_like(self.parameters), 0
         random = np.random.default_rng(0)
         for block in text_blocks(batches):
-            units, _, rows = self.lexicon.read(block)
+            units, rows, *_ = self.lexicon.read(block)
             contexts, order = self._contexts(units, rows), random.permutation(len(units))
             for first in range(0, len(units), _TOKENS_PER_STEP):
                 some = order[first : first + _TOKENS_PER_STEP]
@@ -206,9 +226,14 @@ class WindowNetwork(NamedTuple):
             yield pa.record_batch({"n_tokens": [n_tokens], "change": [change]})
 
     def score(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text: its tokens, and the sum of their log-probabilities with each masked in turn."""
+        """Per text: its tokens, and the sum of their log-probabilities with each masked in turn.
+
+        The sum takes the ``unlisted`` tokens as seen once; the caller adds their log-counts.
+        """
         for block in text_blocks(batches):
-            units, scores, rows = self.lexicon.read(block)
+            reading = self.lexicon.read(block)
+            units, rows = reading.units, reading.rows
+            scores = reading.log_shares.take(reading.codes)
             contexts = self._contexts(units, rows)
             for first in range(0, len(units), _TOKENS_PER_PASS):
                 some = slice(first, first + _TOKENS_PER_PASS)
@@ -219,6 +244,7 @@ class WindowNetwork(NamedTuple):
                     "doc_id": block.rows["doc_id"],
                     "n_tokens": np.bincount(rows, minlength=n_rows),
                     "log_likelihood": np.bincount(rows, scores, n_rows).astype(float),
+                    "unlisted": reading.unlisted(n_rows),
                 }
             )
 

@@ -2,6 +2,7 @@
 
 import itertools
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,26 +10,43 @@ from pyspark.sql import functions as F
 
 from windrow.llm.corpus import texts_of
 from windrow.llm.kernels.window_network import Lexicon, Shape, WindowNetwork, count_tokens
-from windrow.workspace import scratch_tables
+from windrow.workspace import store
+
+_SCORED = (
+    "doc_id bigint, n_tokens bigint, log_likelihood double, "
+    "unlisted array<struct<token: bigint, repeats: bigint>>"
+)
+
+
+class LanguageModel(NamedTuple):
+    """A network, and a table on shared storage with the count ``n`` of every ``token``."""
+
+    network: WindowNetwork
+    counts: DataFrame
 
 
 def train_language_model(
     documents: DataFrame, shape: Shape = Shape(), n_listed: int = 1 << 17, n_epoch_parts: int = 4
-) -> WindowNetwork:
+) -> LanguageModel:
     """Count all tokens of the corpus, then train a bidirectional window network on all of them.
 
-    Up to ``n_listed`` of the most frequent tokens keep their own counts in the model, and the
-    others their totals; tokens that tie are treated alike.
+    Every token keeps its exact count. Up to ``n_listed`` of the most frequent, but at least those
+    that are units of their own, travel with the network, and the others are joined when scoring.
+    So ``n_listed`` changes no score.
 
     The one epoch has ``n_epoch_parts`` parts, which divide the documents by a hash. In a part,
     every task trains a copy of the network on its documents, and Spark averages the copies,
-    weighted by their tokens. Only the model is collected, and its size is fixed.
+    weighted by their tokens. Only the network and its list are collected.
 
     Repeated rows count as often as they occur. Without any tokens, the model is uniform. The
     weights depend slightly on how the corpus is partitioned.
     """
     texts = texts_of(documents)
-    network = WindowNetwork.initial(shape, _lexicon(texts, shape.n_units, n_listed))
+    counted = texts.mapInArrow(
+        partial(count_tokens, shape.n_units // 2), "token bigint, ending int, n bigint"
+    )
+    counts = store(counted.groupBy("token", "ending").agg(F.sum("n").alias("n")))
+    network = WindowNetwork.initial(shape, _lexicon(counts, shape.n_units, n_listed))
     for part in range(n_epoch_parts):
         own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_epoch_parts)) == part)
         mean = (
@@ -41,35 +59,44 @@ def train_language_model(
         parameters = network.parameters.copy()
         parameters[mean["place"].to_numpy()] += mean["change"].to_numpy().astype(np.float32)
         network = network._replace(parameters=parameters)
-    return network
+    return LanguageModel(network, counts)
 
 
-def score_likelihood(documents: DataFrame, network: WindowNetwork) -> DataFrame:
+def score_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     ``log_likelihood`` sums, over every token, the natural logarithm of its probability given its
     neighbours on both sides. A higher perplexity means a text less like the corpus. A null, empty
     or blank text has no tokens, likelihood 0 and a null perplexity. Repeated rows are each scored,
-    and equal texts tie up to rounding.
+    and equal texts tie up to rounding. A token that the model never saw counts as seen once.
     """
-    scored = texts_of(documents).mapInArrow(
-        network.score, "doc_id bigint, n_tokens bigint, log_likelihood double"
+    scored = texts_of(documents).mapInArrow(model.network.score, _SCORED)
+    # Stored, so that the network runs once and both sides of the join see the same row ids.
+    scored = store(scored.withColumn("row_id", F.monotonically_increasing_id()))
+    # Unlisted tokens are rarer than all listed ones, so none is a hot key. A count of 1 adds 0.
+    log_counts = (
+        scored.select("row_id", F.inline("unlisted"))
+        .join(model.counts.where("n > 1"), "token")
+        .groupBy("row_id")
+        .agg(F.sum(F.col("repeats") * F.log("n")).alias("log_counts"))
     )
+    likelihood = F.col("log_likelihood") + F.coalesce("log_counts", F.lit(0.0))
     perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    return scored.withColumn("pseudo_perplexity", perplexity)
+    return (
+        scored.join(log_counts, "row_id", "left")
+        .select("doc_id", "n_tokens", likelihood.alias("log_likelihood"))
+        .withColumn("pseudo_perplexity", perplexity)
+    )
 
 
-def _lexicon(texts: DataFrame, n_units: int, n_listed: int) -> Lexicon:
-    counted = texts.mapInArrow(
-        partial(count_tokens, n_units // 2), "token bigint, ending int, n bigint"
-    )
-    with scratch_tables(texts.sparkSession) as save:
-        counts = save(counted.groupBy("token", "ending").agg(F.sum("n").alias("n")))
-        histogram = counts.groupBy("n").count().orderBy(F.desc("n")).take(n_listed + 1)
-        ranks = itertools.accumulate(n_tokens for _, n_tokens in histogram)
-        too_rare = next((n for (n, _), rank in zip(histogram, ranks) if rank > n_listed), 0)
-        listed = counts.where(F.col("n") > too_rare).toArrow()
-        sums = (F.sum("n").alias("n"), F.count("*").alias("n_distinct"))
-        totals = counts.groupBy("ending").agg(*sums)
-        by_count = listed.sort_by([("n", "descending"), ("token", "ascending")])
-        return Lexicon.of(by_count, totals.toArrow(), n_units)
+def _lexicon(counts: DataFrame, n_units: int, n_listed: int) -> Lexicon:
+    histogram = counts.groupBy("n").count().orderBy(F.desc("n")).take(n_listed + 1)
+    ranks = itertools.accumulate(n_tokens for _, n_tokens in histogram)
+    too_rare = next((n for (n, _), rank in zip(histogram, ranks) if rank > n_listed), 0)
+    listed = counts.where(F.col("n") > too_rare).toArrow()
+    n_own_units = n_units - n_units // 2
+    if too_rare and listed.num_rows < n_own_units:
+        listed = counts.orderBy(F.desc("n"), "token").limit(n_own_units).toArrow()
+    totals = counts.groupBy("ending").agg(F.sum("n").alias("n"))
+    by_count = listed.sort_by([("n", "descending"), ("token", "ascending")])
+    return Lexicon.of(by_count, totals.toArrow(), n_units)
