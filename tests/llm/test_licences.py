@@ -20,19 +20,48 @@ def test_pruning_by_size_loses_no_match(spark):
     def bigrams(text):
         return set(zip(text.split(), text.split()[1:]))
 
-    def best(text):
-        own, sets = bigrams(text), [(name, bigrams(wording)) for name, wording in templates]
-        lead, _, name = min((-2 * len(own & s) / (len(own) + len(s)), -len(s), n) for n, s in sets)
+    def whole(text, _):
+        return [text]
+
+    def windows(text, wording):
+        words, width = text.split(), len(wording.split())
+        return [text, *(" ".join(words[n : n + width]) for n in range(len(words) - width + 1))]
+
+    def best(text, parts):
+        sets = [(n, bigrams(w), bigrams(part)) for n, w in templates for part in parts(text, w)]
+        lead, _, name = min((-2 * len(o & s) / (len(o) + len(s)), -len(s), n) for n, s, o in sets)
         return (name, pytest.approx(-lead)) if -lead >= 0.8 else (None, None)
 
     templates = [(f"licence-{n}", phrase()) for n in range(12)]
     tails = (phrase()[: n % 9] + " x" * (n % 3) for n in range(400))
     rows = [(n, f"{pick.choice(templates)[1]} {tail}") for n, tail in enumerate(tails)]
     found = rows_of(scan_licences(corpus(spark, rows), templates), "doc_id", "licence", "dice")
-    assert found == [(doc_id, *best(text)) for doc_id, text in rows]
+    assert found == [(doc_id, *best(text, windows)) for doc_id, text in rows]
+    assert 20 < sum(best(text, whole)[0] is not None for _, text in rows) < 380
+
+    rows = [(n, f"{phrase()} x {phrase()[:5]}") for n in range(400)]
+    found = rows_of(scan_licences(corpus(spark, rows), templates), "doc_id", "licence", "dice")
+    assert found == [(doc_id, *best(text, windows)) for doc_id, text in rows]
     assert 20 < sum(row[1] is not None for row in found) < 380
 
 
+def test_licences_that_share_a_line_or_a_run_are_each_found_once(spark):
+    mit, _, bsd_2, bsd_3 = (" ".join(wording.split()) for _, wording in TEMPLATES[:4])
+    reserved = ("LicenseRef-All-Rights-Reserved", 1.0, 1, 1)
+    before, after = prose(1, 300), prose(2, 300)
+    reworded = "Licensed under the new Apache License, Version 2.0"
+    cases = {
+        "Copyright 2024 Acme Inc. All rights reserved.": [reserved],
+        f"{mit}\n\n{bsd_2}": [("BSD-2-Clause", 1.0, 3, 3), ("MIT", 1.0, 1, 1)],
+        f"{TEMPLATES[0][1]}{TEMPLATES[2][1]}": [("BSD-2-Clause", 1.0, 17, 33), ("MIT", 1.0, 2, 15)],
+        f"{before} all rights reserved {bsd_3} {after}": [("BSD-3-Clause", 1.0, 1, 1), reserved],
+        f"{before}\n\n{before} released under\nthe MIT licence {after}": [("MIT", 1.0, 3, 4)],
+        f"{before}. {reworded}. {after}": [("Apache-2.0", 0.8, 1, 1)],
+    }
+    found = scan_licences(corpus(spark, list(enumerate(cases)))).collect()
+    assert {row.doc_id: row.matches for row in found} == dict(enumerate(cases.values()))
+
+
 def test_every_template_is_found_rewrapped_inside_a_long_file(spark):
     def source_file(wording):
         header = textwrap.indent(textwrap.fill(wording.upper(), 50), " * ")

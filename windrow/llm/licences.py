@@ -12,6 +12,8 @@ from windrow.llm.licence_templates import TEMPLATES
 
 # The templates are part of the plan, so their size is limited: to about 8 MB.
 _MAX_TEMPLATE_BIGRAMS = 1_000_000
+_WORD = r"[\p{L}\p{N}]+"
+_LINE_END, _SENTENCE_END = r"\n", r"[.!?](?=\s)"
 
 
 def scan_licences(
@@ -26,42 +28,69 @@ def scan_licences(
     "licence". Sets of word bigrams A and B have the Dice coefficient 2|A ∩ B| / (|A| + |B|).
 
     Three kinds of passage are compared: each line, each run of lines that mostly use the
-    templates' bigrams, and the whole text. So a notice or a header is found anywhere in a text of
-    any length. A template is skipped unless the sizes of the sets leave room for ``min_dice``,
-    which loses no match. A passage matches its best template. Matches have ``first_line`` and
-    ``last_line``, from 1, and are ordered by falling coefficient; ties go to the longer template,
-    then to the first name. Without a match, as for null and empty texts, ``licence`` and ``dice``
-    are null. Repeated rows each get their result. Nothing is shuffled.
+    templates' bigrams, and the whole text. A passage matches its best template. So does each
+    sentence, and each template is compared with every window of as many words as it has. So a
+    notice or a header is found anywhere in a text of any length, whatever shares its lines. A
+    sentence or window is not listed if most of it lies in a better one, or if a passage on its
+    lines matches the same licence at least as well.
+
+    A comparison is skipped unless the sizes of the sets leave room for ``min_dice``, which loses
+    no match. Matches have ``first_line`` and ``last_line``, from 1, and are ordered by falling
+    coefficient; ties go to the longer template, then to the first name. Without a match, as for
+    null and empty texts, ``licence`` and ``dice`` are null. Repeated rows each get their result.
+    Nothing is shuffled.
     """
     catalogue = _catalogue(documents.sparkSession, templates)
     vocabulary = {bigram for template in catalogue for bigram in template["bigrams"]}
     # As SQL text, the list crosses to the JVM in one call; there it becomes a hash set.
-    is_known = f"bigram -> bigram IN ({', '.join(f'{each}L' for each in vocabulary) or 'NULL'})"
-    known_counts = f"transform({{}}, own -> size(filter(own, {is_known})))"
-    compiled = constant(catalogue, "array<struct<licence: string, bigrams: array<bigint>>>")
-    lines = F.col("lines")
+    is_known = f"IN ({', '.join(f'{each}L' for each in vocabulary) or 'NULL'})"
+    known_counts = f"transform({{}}, own -> size(filter(own, bigram -> bigram {is_known})))"
+    known_places = f"array_compact(transform(pairs, (pair, n) -> if(pair {is_known}, n + 1, NULL)))"
+    compiled = constant(
+        catalogue, "array<struct<licence: string, bigrams: array<bigint>, width: int>>"
+    )
+    lines, pairs, known = F.col("lines"), F.col("pairs"), F.col("known")
+    normalised, present, plausible = F.col("normalised"), F.col("present"), F.col("plausible")
 
     def words_of(passage: Column) -> Column:
-        n_lines = passage.last_line - passage.first_line + 1
-        return F.flatten(F.slice(lines, passage.first_line, n_lines))
+        n_lines = passage.last - passage.first + 1
+        return F.flatten(F.slice(lines, passage.first, n_lines))
 
     def best_match(passage: Column, at: Column) -> Column:
         return _best_match(passage, F.col("sets")[at], F.col("n_known")[at], compiled, min_dice)
 
+    def sentence_match(span: Column) -> Column:
+        def match(own: Column) -> Column:
+            n_known = F.size(F.array_intersect(own, present))
+            return let(n_known, lambda n: _best_match(span, own, n, plausible, min_dice))
+
+        return let(_bigrams_of(span, pairs), match)
+
+    sentences = F.transform(_sentences(normalised, F.size(pairs) + 1), sentence_match)
+    windows = F.transform(plausible, lambda each: _window_matches(each, pairs, known, min_dice))
+    excerpts = F.concat(F.filter(sentences, lambda each: each.isNotNull()), F.flatten(windows))
     steps = {
-        "lines": F.transform(F.split(_normalised(F.col("text")), "\n"), _word_hashes),
+        "normalised": _normalised(F.col("text")),
+        "lines": F.transform(F.split(normalised, "\n"), _word_hashes),
         "line_bigrams": F.transform(lines, _bigrams),
         "line_known": F.expr(known_counts.format("line_bigrams")),
         "passages": _passages(F.col("line_bigrams"), F.col("line_known")),
         "sets": F.transform("passages", lambda passage: let(words_of(passage), _bigrams)),
         "n_known": F.expr(known_counts.format("sets")),
         "ranked": F.sort_array(F.array_compact(F.transform("passages", best_match))),
+        "pairs": let(F.flatten(lines), _pairs),
+        "known": F.expr(known_places),
+        "present": F.array_distinct(F.transform(known, lambda place: pairs[place - 1])),
+        "plausible": _plausible(compiled, present, min_dice),
+        "excerpts": F.when(F.size(plausible) > 0, let(F.sort_array(excerpts), _without_overlaps)),
+        "line_ends": F.when(F.size("excerpts") > 0, _ends(normalised, _LINE_END)),
+        "found": _merged(F.col("ranked"), F.col("excerpts"), F.col("line_ends")),
     }
     scanned = texts_of(documents)
     for name, value in steps.items():
         # Unlike a projection, a generator is never inlined into the loops of later steps.
         scanned = scanned.withColumn(name, F.explode(F.array(value)))
-    matches = F.col("ranked.match")
+    matches = F.transform("found.match", _reported)
     best = F.get(matches, 0)
     return scanned.select(
         "doc_id", best.licence.alias("licence"), best.dice.alias("dice"), matches.alias("matches")
@@ -71,8 +100,9 @@ def scan_licences(
 def _catalogue(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
     """The bigrams of each template, by the very expressions that texts go through."""
     pairs = spark.range(1).select(F.explode(constant(list(templates), "array<array<string>>")))
-    bigrams = let(_word_hashes(_normalised(F.col("col")[1])), _bigrams)
-    rows = pairs.select(F.col("col")[0].alias("licence"), bigrams.alias("bigrams")).collect()
+    in_order = let(_word_hashes(_normalised(F.col("col")[1])), _pairs)
+    bigrams, width = F.array_distinct(in_order).alias("bigrams"), F.size(in_order).alias("width")
+    rows = pairs.select(F.col("col")[0].alias("licence"), bigrams, width).collect()
     if sum(len(row.bigrams or ()) for row in rows) > _MAX_TEMPLATE_BIGRAMS:
         raise ValueError(f"The templates have more than {_MAX_TEMPLATE_BIGRAMS} bigrams")
     return [row.asDict() for row in rows if row.bigrams]
@@ -84,36 +114,48 @@ def _normalised(text: Column) -> Column:
 
 
 def _word_hashes(text: Column) -> Column:
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _bigrams(words: Column) -> Column:
+def _pairs(words: Column) -> Column:
+    """All bigrams in order; each has the place of its first word."""
+
     def bigram(second: Column) -> Column:
         return F.xxhash64(words[second - 1], words[second])
 
-    return F.array_distinct(F.transform(counting(F.size(words) - 1), bigram))
+    return F.transform(counting(F.size(words) - 1), bigram)
 
 
-def _passages(line_bigrams: Column, line_known: Column) -> Column:
-    def passage(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("first_line"), last.alias("last_line"))
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairs(words))
+
+
+def _bigrams_of(span: Column, pairs: Column) -> Column:
+    return F.array_distinct(F.slice(pairs, span.first, span.last - span.first))
+
+
+def _span(first: Column, last: Column) -> Column:
+    """Consecutive lines or words, counted from 1."""
+    return F.struct(first.alias("first"), last.alias("last"))
+
 
+def _passages(line_bigrams: Column, line_known: Column) -> Column:
     def between(breaks: Column) -> Column:
         return F.zip_with(
             F.array_prepend(breaks, 0),
             F.array_append(breaks, n_lines + 1),
-            lambda before, after: passage(before + 1, after - 1),
+            lambda before, after: _span(before + 1, after - 1),
         )
 
     n_lines = F.size(line_known)
     numbers = counting(n_lines)
     telling = F.filter(numbers, lambda n: line_known[n - 1] > 0)
-    singles = F.transform(telling, lambda n: passage(n, n))
+    singles = F.transform(telling, lambda n: _span(n, n))
     prose = F.filter(numbers, lambda n: 2 * line_known[n - 1] < F.size(line_bigrams[n - 1]))
-    runs = F.filter(let(prose, between), lambda run: run.first_line < run.last_line)
-    whole = F.when(F.size(prose) > 0, passage(F.lit(1), n_lines))
-    return F.concat(singles, runs, F.filter(F.array(whole), lambda own: own.last_line > 1))
+    runs = F.filter(let(prose, between), lambda run: run.first < run.last)
+    whole = F.when(F.size(prose) > 0, _span(F.lit(1), n_lines))
+    return F.concat(singles, runs, F.filter(F.array(whole), lambda own: own.last > 1))
 
 
 def _best_match(
@@ -129,19 +171,120 @@ def _best_match(
         own = F.size(template.bigrams)
         return dice(F.least(own, n_known), own) >= min_dice
 
-    def ranked(template: Column) -> Column:
-        own, name = F.size(template.bigrams), template.licence.alias("licence")
-        lines = (passage[end].alias(end) for end in ("first_line", "last_line"))
-        return let(
-            dice(F.size(F.array_intersect(bigrams, template.bigrams)), own),
-            lambda score: F.struct(
-                (-score).alias("lead"),
-                (-own).alias("brevity"),
-                F.struct(name, score.alias("dice"), *lines).alias("match"),
-            ),
-        )
-
-    scored = F.transform(F.filter(templates, is_within_bounds), ranked)
+    within_bounds = F.filter(templates, is_within_bounds)
+    scored = F.transform(within_bounds, lambda template: _ranked(passage, bigrams, template))
     best = F.array_min(F.filter(scored, lambda each: each.match.dice >= min_dice))
     # No template can do better than one that consists of just the known bigrams.
     return F.when(dice(n_known, n_known) >= min_dice, best)
+
+
+def _ranked(span: Column, bigrams: Column, template: Column) -> Column:
+    own, name = F.size(template.bigrams), template.licence.alias("licence")
+    n_shared = F.size(F.array_intersect(bigrams, template.bigrams))
+    return let(
+        F.try_divide(2 * n_shared, F.size(bigrams) + own),
+        lambda score: F.struct(
+            (-score).alias("lead"),
+            (-own).alias("brevity"),
+            F.struct(name, score.alias("dice"), span.alias("span")).alias("match"),
+        ),
+    )
+
+
+def _n_needed(template: Column, min_dice: float) -> Column:
+    """The fewest bigrams that a match shares with the template, allowing for rounding."""
+    share = F.size(template.bigrams) * min_dice / (2 - min_dice)
+    return F.greatest(F.ceil(share - 1e-9).cast("int"), F.lit(1))
+
+
+def _plausible(templates: Column, present: Column, min_dice: float) -> Column:
+    """The templates of which a text has enough bigrams."""
+
+    def has_enough(template: Column) -> Column:
+        needed = _n_needed(template, min_dice)
+        n_shared = F.size(F.array_intersect(template.bigrams, present))
+        return (F.size(present) >= needed) & (n_shared >= needed)
+
+    return F.when(F.size(present) > 0, F.filter(templates, has_enough))
+
+
+def _ends(text: Column, mark: str) -> Column:
+    """For each occurrence of a mark, the number of words before it."""
+    marks = F.regexp_extract_all(text, F.lit(f"{_WORD}|({mark})"), 1)
+    places = F.transform(marks, lambda found, place: F.when(found != "", place))
+    return F.transform(F.filter(places, lambda place: place.isNotNull()), lambda at, n: at - n)
+
+
+def _sentences(text: Column, n_words: Column) -> Column:
+    """The spans of words of each sentence, whole and as cut by line breaks."""
+
+    def between(ends: Column) -> Column:
+        starts, stops = F.array_prepend(ends, 0), F.array_append(ends, n_words)
+        return F.zip_with(starts, stops, lambda before, last: _span(before + 1, last))
+
+    marks = (_SENTENCE_END, f"{_SENTENCE_END}|{_LINE_END}")
+    spans = F.concat(*(let(_ends(text, mark), between) for mark in marks))
+    return F.filter(spans, lambda span: span.first < span.last)
+
+
+def _window_matches(template: Column, pairs: Column, known: Column, min_dice: float) -> Column:
+    """The matches among all windows of the template's width that hold enough of its bigrams."""
+    needed, width = _n_needed(template, min_dice), template.width
+
+    def starts(hits: Column) -> Column:
+        def with_first_hit(n: Column) -> Column:
+            after = F.greatest(F.get(hits, n - 2), hits[n + needed - 2] - width, F.lit(0))
+            last = F.least(hits[n - 1], F.size(pairs) - width + 1)
+            return F.transform(counting(last - after), lambda step: after + step)
+
+        return F.flatten(F.transform(counting(F.size(hits) - needed + 1), with_first_hit))
+
+    def ranked(start: Column) -> Column:
+        span = _span(start, start + width)
+        return let(_bigrams_of(span, pairs), lambda own: _ranked(span, own, template))
+
+    hits = F.filter(known, lambda place: F.array_contains(template.bigrams, pairs[place - 1]))
+    scored = F.transform(let(hits, starts), ranked)
+    return F.filter(scored, lambda each: each.match.dice >= min_dice)
+
+
+def _overlap(one: Column, other: Column) -> Column:
+    return F.least(one.last, other.last) - F.greatest(one.first, other.first) + 1
+
+
+def _without_overlaps(ranked: Column) -> Column:
+    """Of matches in their order of rank, those that do not mostly lie in a better one."""
+
+    def add(kept: Column, each: Column) -> Column:
+        span = each.match.span
+        half = (span.last - span.first + 1) / 2
+        is_covered = F.exists(kept, lambda better: _overlap(span, better.match.span) > half)
+        return F.when(is_covered, kept).otherwise(F.concat(kept, F.array(each)))
+
+    return F.aggregate(ranked, F.slice(ranked, 1, 0), add)
+
+
+def _merged(passages: Column, excerpts: Column, line_ends: Column) -> Column:
+    """The matches of passages, and those of sentences and windows that add to them, by rank."""
+
+    def line_of(word: Column) -> Column:
+        return F.size(F.filter(line_ends, lambda end: end < word)) + 1
+
+    def in_lines(each: Column) -> Column:
+        words = each.match.span
+        return each.withField("match.span", _span(line_of(words.first), line_of(words.last)))
+
+    def is_new(each: Column) -> Column:
+        def says_as_much(other: Column) -> Column:
+            is_as_good = (other.licence == each.match.licence) & (other.dice >= each.match.dice)
+            return is_as_good & (_overlap(other.span, each.match.span) > 0)
+
+        return ~F.exists(passages.match, says_as_much)
+
+    added = F.array_distinct(F.filter(F.transform(excerpts, in_lines), is_new))
+    return F.coalesce(F.sort_array(F.concat(passages, added)), passages)
+
+
+def _reported(match: Column) -> Column:
+    lines = (match.span[end].alias(f"{end}_line") for end in ("first", "last"))
+    return F.struct(match.licence.alias("licence"), match.dice.alias("dice"), *lines)
