@@ -44,11 +44,12 @@ class ChokingStore:
     """Raises, without saying why, on any write that holds certain messages."""
 
     def __init__(self, target, poison):
-        self.target, self.poison, self.calls = target, poison, 0
+        self.target, self.poison, self.refused_alone = target, poison, []
 
     def store(self, messages, label):
-        self.calls += 1
         if not messages.where(self.poison).isEmpty():
+            if len(some := messages.select("log_offset").take(2)) == 1:
+                self.refused_alone.append(some[0].log_offset)
             raise ValueError("write failed")
         self.target.store(messages, label)
 
@@ -148,12 +149,21 @@ def test_one_bad_message_in_a_hundred_is_isolated_also_across_a_crash(spark, pat
     assert letters == [(37, 3, "ValueError: write failed")]
 
 
-def test_a_store_that_takes_only_empty_writes_is_given_up_early(spark, tmp_path):
+def test_a_store_that_takes_only_empty_writes_is_offered_every_message(spark, tmp_path):
     full = ChokingStore(FlakyStore(None, 0), "true")
     full.target.store = lambda *_: None
     batch = topic(spark, [record(n, n, None) for n in range(300)])
     assert Courier({"full": full}, str(tmp_path), pause_s=0).deliver(batch, "a").count() == 300
-    assert full.calls < 60
+    assert sorted(full.refused_alone) == list(range(300))
+
+
+def test_good_messages_are_stored_however_many_bad_ones_come_first(spark, tmp_path):
+    stored, picky = [], ChokingStore(FlakyStore(None, 0), "log_offset % 10 != 0")
+    picky.target.store = lambda messages, _: stored.extend(rows_of(messages, "log_offset"))
+    batch = topic(spark, [record(n, n, None) for n in range(40)])
+    letters = Courier({"picky": picky}, str(tmp_path), pause_s=0).deliver(batch, "a")
+    assert sorted(stored) == [(0,), (10,), (20,), (30,)]
+    assert rows_of(letters, "log_offset") == [(n,) for n in range(40) if n % 10]
 
 
 def test_named_culprits_are_tried_three_times_and_the_rest_is_stored(spark, paths, index):

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import takewhile
 from typing import Protocol
 
 from pyspark import inheritable_thread_target
@@ -17,8 +18,6 @@ from windrow.operators.skew import Lookup, lookup_join
 from windrow.schemas import RECORD_ID
 from windrow.stores.table import Commit, Table
 
-# A store that refuses so many single messages in a row, and takes none between, is down.
-_OUTAGE_AFTER = 8
 _FAILURE = "partition_id bigint, log_offset bigint, error_text string"
 
 log = logging.getLogger(__name__)
@@ -75,6 +74,9 @@ class Courier:
     empty write tells an outage from a bad message, and the latter is found by halving. Each split
     is noted before its parts are written, so a replayed batch falls into the same parts under the
     same labels, even if the store has recovered by then.
+
+    While the store takes empty writes, halving goes on until only refused messages remain. That
+    costs a few writes for each of them.
     """
 
     stores: Mapping[str, Store]
@@ -96,10 +98,10 @@ class Courier:
                 own = messages.where(F.array_contains("stores", name))
                 if own.isEmpty():
                     return []
-            journal = Table(spark, f"{self.journal}/{name}", _FAILURE)
+            journal = _Journal(spark, f"{self.journal}/{name}", f"{label}.0")
             route = _Route(self, self.stores[name], journal)
-            failures = route.write(own, f"{label}.0", self.attempts)
-            return [failed.withColumn("store", F.lit(name)) for failed in failures]
+            notes = route.write(own, f"{label}.0", self.attempts)
+            return [journal.read(notes).withColumn("store", F.lit(name))] if notes else []
 
         failures = sum(in_parallel(spark, (partial(write, name) for name in self.stores)), [])
         if not failures:
@@ -128,6 +130,21 @@ class Courier:
             time.sleep(self.pause_s * 2 ** (self.attempts - 1 - tries_left))
 
 
+class _Journal(Table):
+    """The notes on a store's failed writes. Those of a batch's earlier runs are listed once."""
+
+    def __init__(self, spark: SparkSession, path: str, first_label: str):
+        super().__init__(spark, path, _FAILURE)
+        self._earlier: dict[str, Commit] = {}
+        if first := super().find(first_label):
+            notes = takewhile(lambda note: note.number >= first.number, self.newest_first())
+            self._earlier = {note.label: note for note in notes}
+
+    def find(self, label: str | None) -> Commit | None:
+        """The note that an earlier run left under this label. A run uses each label once."""
+        return self._earlier.get(label)
+
+
 class _Route:
     """The writes of one batch to one store."""
 
@@ -135,10 +152,9 @@ class _Route:
         self._courier = courier
         self._store = store
         self._journal = journal
-        self._refused_in_a_row = 0
 
-    def write(self, rows: DataFrame, label: str, tries: int) -> list[DataFrame]:
-        """Write what can be written, and return the record ids and errors of the rest."""
+    def write(self, rows: DataFrame, label: str, tries: int) -> list[Commit]:
+        """Write what can be written, and return the notes with the ids and errors of the rest."""
         note = self._journal.find(label) or self._attempt(rows, label, tries)
         if note is None:
             return []
@@ -147,17 +163,19 @@ class _Route:
             halves = (self._write_part(rows.where(side == n), f"{label}{n}", 1) for n in (0, 1))
             return sum(halves, [])
 
-        (tries_left,), noted = note.facts, self._journal.read([note])
-        culprits = Lookup.of(noted.select(*RECORD_ID))
+        (tries_left,) = note.facts
+        if not tries_left and not _has_several_records(rows):
+            return [note]
+        culprits = Lookup.of(self._journal.read([note]).select(*RECORD_ID))
         others = culprits.join(rows, RECORD_ID, "left_anti")
         failures = self._write_part(others, f"{label}a", self._courier.attempts)
         if not tries_left:
-            return [*failures, noted]
+            return [*failures, note]
         self._courier.pause(tries_left)
         again = culprits.join(rows, RECORD_ID, "left_semi")
         return failures + self.write(again, f"{label}r", tries_left)
 
-    def _write_part(self, rows: DataFrame, label: str, tries: int) -> list[DataFrame]:
+    def _write_part(self, rows: DataFrame, label: str, tries: int) -> list[Commit]:
         return [] if rows.isEmpty() else self.write(rows, label, tries)
 
     def _attempt(self, rows: DataFrame, label: str, tries: int) -> Commit | None:
@@ -165,17 +183,13 @@ class _Route:
         for tries_left in reversed(range(tries)):
             error = _try(self._store, rows, label)
             if error is None:
-                self._refused_in_a_row = 0
                 return None
             if isinstance(error, Refusal) and (n_culprits := error.culprits.count()):
                 if not tries_left or n_culprits < rows.count():
                     return self._blame(error.culprits, label, error, tries_left)
             self._courier.pause(tries_left)
-        if rows.select(*RECORD_ID).distinct().count() <= 1:
-            self._refused_in_a_row += 1
-        elif self._refused_in_a_row < _OUTAGE_AFTER:
-            if _try(self._store, rows.limit(0), f"{label}e") is None:
-                return self._journal.mark(label)
+        if _has_several_records(rows) and _try(self._store, rows.limit(0), f"{label}e") is None:
+            return self._journal.mark(label)
         return self._blame(rows, label, error, 0)
 
     def _blame(self, rows: DataFrame, label: str, error: Exception, tries_left: int) -> Commit:
@@ -183,6 +197,12 @@ class _Route:
         return self._journal.append(blamed, label, [F.lit(tries_left)])
 
 
+def _has_several_records(rows: DataFrame) -> bool:
+    ids = rows.select(*RECORD_ID)
+    some = ids.take(2)
+    return len(some) == 2 and (some[0] != some[1] or ids.distinct().count() > 1)
+
+
 def _try(store: Store, rows: DataFrame, label: str) -> Exception | None:
     try:
         store.store(rows, label)
