@@ -2,6 +2,8 @@
 
 import json
 import random
+from contextlib import redirect_stdout
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +71,17 @@ def in_arrival_order(records):
     return [ordered[:400], ordered[400:1_000], ordered[1_000:]]
 
 
+def test_a_backlog_of_alerts_is_echoed_piece_by_piece(spark, landing, monkeypatch):
+    monkeypatch.setattr("windrow.streaming.alerts._ECHO_ROWS", 10, raising=False)
+    wet = [record(n, 0, message(s_no=n, humidity=90)) for n in range(50)]
+    records, pieces = landing.add("status_messages", wet), []
+    with redirect_stdout(SimpleNamespace(write=pieces.append)):
+        run_alerts(records, landing.home, StreamRunner(f"{landing.home}-progress"), echo=True)
+    published = sorted(alert.msg_value for alert in spark.read.parquet(landing.home).collect())
+    assert len(published) == 50 and sorted("".join(pieces).splitlines()) == published
+    assert max(piece.count("station_id") for piece in pieces) == 1
+
+
 def test_alerts_resume_without_loss_or_repeats(spark, landing, capsys):
     for offset, humidity in enumerate([81, 80, 99]):
         records = landing.add("status_messages", [record(offset, 0, message(7, humidity=humidity))])

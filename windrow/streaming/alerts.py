@@ -10,7 +10,7 @@ from windrow.operators.readings import clocked
 from windrow.operators.sequenced import Sequenced
 from windrow.schemas import ARRIVAL_ORDER, RECORD_ID
 from windrow.sources.tables import stream_table
-from windrow.sources.topics import topic_writer
+from windrow.sources.topics import stream_topic, topic_writer
 from windrow.stores.table import MergingTable, Table
 from windrow.streaming.ordering import ArrivalQueue, Slice
 from windrow.streaming.runner import StreamRunner
@@ -19,6 +19,8 @@ from windrow.workspace import materialize, new_folder
 # The wording of an alert, filled with the station id and the humidity.
 ALERT_TEXT = "Rain detected at station %d (humidity: %d%%)"
 
+# About the most alerts that the driver fetches at once to print them.
+_ECHO_ROWS = 50_000
 _ALERT_FIELDS = ("station_id", "s_no", "humidity", "alert_timestamp", "message")
 _ARRIVAL = "arrived_at timestamp, partition_id bigint, log_offset bigint"
 _OBSERVATION = "station_id bigint, status_timestamp bigint, s_no bigint, humidity int"
@@ -52,12 +54,25 @@ def run_alerts(
     threshold: int = RAIN_HUMIDITY,
     echo: bool = False,
 ) -> None:
-    """Publish the alerts of a stream to a topic and, with ``echo``, print what was published."""
-    alerts = rain_alerts(records, threshold)
-    if echo:
-        lines = F.concat_ws("", F.collect_list(F.concat("msg_value", F.lit("\n"))))
-        alerts = runner.watched(alerts, lines, lambda text: print(text, end=""))
-    runner.run(alerts=topic_writer(alerts, sink))
+    """Publish the alerts of a stream to a topic and, with ``echo``, print what was published.
+
+    The echo reads the topic back with its own progress, so it starts with what it has not printed
+    yet, including the alerts of earlier runs without it.
+    """
+    writer = topic_writer(rain_alerts(records, threshold), sink)
+    if not echo:
+        runner.run(alerts=writer)
+        return
+    for _ in runner.catch_ups(alerts=writer):
+        published = stream_topic(records.sparkSession, sink).select("msg_value")
+        runner.catch_up(echo=runner.each_batch(published, _print_alerts))
+
+
+def _print_alerts(alerts: DataFrame, _label: str) -> None:
+    if (n_alerts := alerts.count()) > _ECHO_ROWS:
+        alerts = alerts.repartition(-(-n_alerts // _ECHO_ROWS))
+    for alert in alerts.toLocalIterator():
+        print(alert.msg_value)
 
 
 class RainOnsets:

@@ -4,7 +4,7 @@ import threading
 import time
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Gets the rows of a micro-batch, and a label that is the same when the batch is replayed.
@@ -24,7 +24,6 @@ class StreamRunner:
         self._stop_requested = threading.Event()
         self._in_batch = threading.Lock()
         self._takes_batches = True
-        self._watchers: dict[str, Callable[[object], None]] = {}
 
     def stop(self) -> None:
         """Ask a continuous run to end. Safe to call from other threads and signal handlers."""
@@ -42,11 +41,9 @@ class StreamRunner:
 
         return stream.writeStream.foreachBatch(labelled)
 
-    def watched(self, stream: DataFrame, aggregate: Column, tell: Callable) -> DataFrame:
-        """The same stream. Once a batch of it is written, ``tell`` gets its aggregate."""
-        name = f"watch_{len(self._watchers)}"
-        self._watchers[name] = tell
-        return stream.observe(name, aggregate.alias("value"))
+    def catch_up(self, **writers: DataStreamWriter) -> None:
+        """Run the named writers over what is available now, whatever the interval."""
+        self._run(writers, threading.Event(), availableNow=True)
 
     def catch_ups(self, **writers: DataStreamWriter) -> Iterator[bool]:
         """Like :meth:`run`, but pause whenever all that was available has been read.
@@ -71,7 +68,6 @@ class StreamRunner:
 
     def _run(self, writers: dict[str, DataStreamWriter], until: threading.Event, **trigger) -> None:
         queries: list[StreamingQuery] = []
-        told: dict[str, int] = {}
         self._takes_batches = True
         try:
             for name, writer in writers.items():
@@ -80,7 +76,6 @@ class StreamRunner:
             running = queries
             while running and not until.is_set():
                 running = [query for query in running if not query.awaitTermination(1)]
-                self._tell_watchers(queries, told)
         finally:
             # Stopping cancels running writes, which a handler would mistake for a failing store.
             self._takes_batches = False
@@ -88,12 +83,3 @@ class StreamRunner:
                 active = [query for query in queries if query.isActive]
             for query in active:
                 query.stop()
-            self._tell_watchers(queries, told)
-
-    def _tell_watchers(self, queries: list[StreamingQuery], told: dict[str, int]) -> None:
-        for query in queries if self._watchers else ():
-            for progress in query.recentProgress:
-                for name, metrics in progress.observedMetrics.items():
-                    if name in self._watchers and progress.batchId > told.get(name, -1):
-                        told[name] = progress.batchId
-                        self._watchers[name](metrics["value"])
