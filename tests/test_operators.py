@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from windrow.operators.asof import asof_join
+from windrow.operators.key_sets import KeySet
 from windrow.operators.quantiles import cumulative_histogram, median, percentile
 from windrow.operators.ranking import top_with_other
 from windrow.operators.sequenced import Sequenced
@@ -83,6 +84,16 @@ def test_lookup_join_equals_a_plain_join(spark, events, any_paths, how):
     )
 
 
+def test_a_key_set_splits_rows_like_plain_joins(spark, any_paths):
+    numbers = [None, -(2**63), 2**63 - 1, 2**32, *range(-600, 600)]
+    keys = [(key, number) for key in ("a", "b", None) for number in numbers]
+    chosen = [*keys[:4], *random.Random(6).choices(keys, k=1_500)]
+    rows, members = (frame(spark, own, "key string, at bigint") for own in (keys * 2, chosen))
+    parts = KeySet.of(members, ["key", "at"]).split(rows)
+    for part, how in zip(parts, ("left_semi", "left_anti")):
+        assert rows_of(part) == rows_of(rows.join(members, ["key", "at"], how))
+
+
 @pytest.mark.parametrize("tolerance", [None, 0, 3])
 def test_asof_join_finds_the_latest_fact(spark, any_paths, tolerance):
     pick = random.Random(3)

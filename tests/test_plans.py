@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import frame, reading, readings
+from tests.builders import frame, message, reading, readings, record, rows_of, topic
 from windrow.operators.skew import lookup_join
 from windrow.plans.dashboards import station_time_range
 from windrow.plans.loss import drop_rate_by_station
@@ -14,6 +15,19 @@ from windrow.sources.tables import read_table
 from windrow.stores.archive import Archive
 from windrow.stores.state import StateTable, writes_of_log
 from windrow.streaming.alerts import rain_alerts
+from windrow.streaming.delivery import ConstrainedStore, Courier
+
+
+class WatchedStore:
+    """Notes the offsets that it stores, and whether they came through a shuffle or a copy."""
+
+    def __init__(self, plan):
+        self.plan, self.offsets, self.were_moved = plan, [], False
+
+    def store(self, messages, label):
+        text = self.plan(messages)
+        self.were_moved |= "hashpartitioning" in text or "/passes-" in text
+        self.offsets += [row.log_offset for row in messages.collect()]
 
 
 @pytest.fixture
@@ -27,6 +41,13 @@ def plan(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def small_broadcasts(configure):
+    """Too little room for a row per key of a few hundred keys."""
+    configure("spark.windrow.broadcast.maxBytes", 2_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 def test_station_and_time_filters_reach_the_scan(spark, sample_folder, plan):
     pushed = plan(station_time_range(spark, sample_folder)).partition("PushedFilters")[2]
     assert "EqualTo(station_id,1)" in pushed and "LessThan(status_timestamp" in pushed
@@ -71,3 +92,15 @@ def test_a_key_lookup_reaches_the_scan_of_the_state_table(spark, sample_folder,
     state = StateTable(spark, str(tmp_path))
     state.upsert(writes_of_log(read_table(spark, sample_folder, "state_entries")))
     assert "EqualTo(entry_key,7)" in plan(state.read().where("entry_key = '7'"))
+
+
+def test_many_refusals_do_not_shuffle_the_batch(spark, tmp_path, small_broadcasts, plan):
+    watched = WatchedStore(plan)
+    stores = {"even": ConstrainedStore(watched, F.col("log_offset") % 2 == 0, "odd offset")}
+    batch = topic(spark, [record(n, n, message(s_no=n)) for n in range(1_000)])
+    letters = Courier(stores, str(tmp_path), pause_s=0).deliver(batch, "a")
+    assert rows_of(letters, "log_offset", "msg_value", "attempts") == [
+        (n, message(s_no=n), 3) for n in range(1, 1_000, 2)
+    ]
+    assert sorted(watched.offsets) == list(range(0, 1_000, 2))
+    assert not watched.were_moved

@@ -32,6 +32,11 @@ def bits(number: Column | str) -> Column:
     return F.coalesce(F.bit_or(_shifted("shiftleft", 1, _place(number))), F.lit(0))
 
 
+def holds(word_bits: Column, number: Column | str) -> Column:
+    """Whether a word has a number that belongs to it."""
+    return F.getbit(word_bits, _place(number)) == 1
+
+
 def cardinality(word_bits: Column | str) -> Column:
     """Aggregate distinct words into the count of their numbers."""
     return F.sum(F.bit_count(word_bits))

@@ -74,6 +74,11 @@ class Lookup:
         """Whether the table has no rows."""
         return self.n_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is broadcast, so that rows are joined to it without a shuffle."""
+        return self.n_bytes <= settings.BROADCAST_MAX_BYTES.of(self.table)
+
     def select(self, *columns: Column | str) -> Self:
         """The same lookup with fewer or renamed columns."""
         return replace(self, table=self.table.select(*columns))
@@ -85,7 +90,7 @@ class Lookup:
         replicated to match. ``how`` is inner, left, left_semi or left_anti.
         """
         keys, table = list(keys), self.table
-        if self.n_bytes <= settings.BROADCAST_MAX_BYTES.of(rows):
+        if self.is_small:
             return rows.join(F.broadcast(table), keys, how)
         hot = None if rows.isStreaming else find_hot_keys(rows, keys)
         if hot is None:

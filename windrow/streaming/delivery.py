@@ -13,10 +13,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.operators.key_sets import KeySet
 from windrow.operators.parsing import with_fields
-from windrow.operators.skew import Lookup, lookup_join
+from windrow.operators.skew import Lookup
 from windrow.schemas import RECORD_ID
 from windrow.stores.table import Commit, Table
+from windrow.workspace import scratch_tables
 
 _FAILURE = "partition_id bigint, log_offset bigint, error_text string"
 
@@ -108,8 +110,11 @@ class Courier:
             return None
         stores, error = F.sort_array(F.collect_set("store")), F.max("error_text")
         failed = reduce(DataFrame.union, failures).groupBy(*RECORD_ID)
-        failed = failed.agg(stores.alias("stores"), error.alias("error_text"))
-        letters = lookup_join(messages.drop("stores"), failed, RECORD_ID)
+        failed = Lookup.of(failed.agg(stores.alias("stores"), error.alias("error_text")))
+        given_up = messages.drop("stores")
+        if not failed.is_small:
+            given_up, _ = KeySet.of(failed.table, RECORD_ID).split(given_up)
+        letters = failed.join(given_up, RECORD_ID)
         return letters.withColumn("attempts", F.lit(self.attempts))
 
     def insist(self, messages: DataFrame, label: str) -> None:
@@ -166,14 +171,13 @@ class _Route:
         (tries_left,) = note.facts
         if not tries_left and not _has_several_records(rows):
             return [note]
-        culprits = Lookup.of(self._journal.read([note]).select(*RECORD_ID))
-        others = culprits.join(rows, RECORD_ID, "left_anti")
-        failures = self._write_part(others, f"{label}a", self._courier.attempts)
-        if not tries_left:
-            return [*failures, note]
-        self._courier.pause(tries_left)
-        again = culprits.join(rows, RECORD_ID, "left_semi")
-        return failures + self.write(again, f"{label}r", tries_left)
+        with scratch_tables(rows.sparkSession) as save:
+            again, others = KeySet.of(self._journal.read([note]), RECORD_ID).split(rows, save)
+            failures = self._write_part(others, f"{label}a", self._courier.attempts)
+            if not tries_left:
+                return [*failures, note]
+            self._courier.pause(tries_left)
+            return failures + self.write(again, f"{label}r", tries_left)
 
     def _write_part(self, rows: DataFrame, label: str, tries: int) -> list[Commit]:
         return [] if rows.isEmpty() else self.write(rows, label, tries)
