@@ -16,6 +16,7 @@ from windrow.stores.archive import Archive
 from windrow.stores.state import StateTable, writes_of_log
 from windrow.streaming.alerts import rain_alerts
 from windrow.streaming.delivery import ConstrainedStore, Courier
+from windrow.streaming.ingest import StorePaths, central
 
 
 class WatchedStore:
@@ -104,3 +105,11 @@ def test_many_refusals_do_not_shuffle_the_batch(spark, tmp_path, small_broadcast
     ]
     assert sorted(watched.offsets) == list(range(0, 1_000, 2))
     assert not watched.were_moved
+
+
+def test_many_duplicates_do_not_shuffle_the_batch(spark, tmp_path, small_broadcasts, plan):
+    watched = WatchedStore(plan)
+    ingest = central(spark, StorePaths.under(str(tmp_path))).with_stores({"watched": watched})
+    ingest.process(topic(spark, [record(n, n, message(s_no=n // 2)) for n in range(1_000)]), "a")
+    assert sorted(watched.offsets) == list(range(0, 1_000, 2))
+    assert not watched.were_moved

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from windrow.functions.epoch import LAST_SECOND, MICROS_PER_SECOND, is_datable
 from windrow.operators.dedup import HORIZON_S, sift, split_remembered
+from windrow.operators.key_sets import KeySet
 from windrow.operators.parsing import only_invalid, only_valid, parse_messages
 from windrow.operators.ranking import OTHER
-from windrow.operators.skew import Lookup, lookup_join
+from windrow.operators.skew import Lookup
 from windrow.plans.dashboards import battery_shares, drop_rate_panel
 from windrow.schemas import ARRIVAL_ORDER, MESSAGE_NUMBER, PARSED_RECORD, READING_FIELDS, RECORD_ID
 from windrow.sources.tables import stream_table
@@ -28,7 +29,7 @@ from windrow.stores.totals import RunningTotals
 from windrow.streaming.delivery import ConstrainedStore, Courier, Store, in_parallel
 from windrow.streaming.ordering import ROW_ID, ArrivalQueue, Slice
 from windrow.streaming.runner import StreamRunner
-from windrow.workspace import new_folder
+from windrow.workspace import new_folder, scratch_tables
 
 FLUSH_INTERVAL_S = 30
 
@@ -73,18 +74,19 @@ class Ingest:
         """
         if self.memory.find(part.label):
             return
-        skipped = self._duplicates(part).select(*ROW_ID, F.lit(True).alias("is_skipped"))
-        judged = lookup_join(part.rows, skipped, ROW_ID, "left").withColumn(
-            "is_kept", F.col("reason").isNull() & F.col("is_skipped").isNull()
-        )
-        kept = judged.where("is_kept")
-        writes = [
-            partial(self._store, kept, part.label),
-            partial(self.quarantine.store, only_invalid(part.rows), part.label),
-            partial(self.totals.count, judged, part.label),
-        ]
-        in_parallel(kept.sparkSession, writes)
-        self.memory.remember(kept, part.label)
+        skipped = KeySet.of(self._duplicates(part), ROW_ID)
+        with scratch_tables(part.rows.sparkSession) as save:
+            judged = skipped.mark(part.rows, "is_skipped", save).withColumn(
+                "is_kept", F.col("reason").isNull() & ~F.col("is_skipped")
+            )
+            kept = judged.where("is_kept")
+            writes = [
+                partial(self._store, kept, part.label),
+                partial(self.quarantine.store, only_invalid(part.rows), part.label),
+                partial(self.totals.count, judged, part.label),
+            ]
+            in_parallel(kept.sparkSession, writes)
+            self.memory.remember(kept, part.label)
         self._report(f"Stored {part.label}")
 
     def _duplicates(self, part: Slice) -> DataFrame:
