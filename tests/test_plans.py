@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, message, reading, readings, record, rows_of, topic
+from windrow.operators.dedup import sift
+from windrow.operators.parsing import valid_messages
 from windrow.operators.skew import lookup_join
 from windrow.plans.dashboards import station_time_range
 from windrow.plans.loss import drop_rate_by_station
@@ -17,6 +19,7 @@ from windrow.stores.state import StateTable, writes_of_log
 from windrow.streaming.alerts import rain_alerts
 from windrow.streaming.delivery import ConstrainedStore, Courier
 from windrow.streaming.ingest import StorePaths, central
+from windrow.workspace import store
 
 
 class WatchedStore:
@@ -113,3 +116,12 @@ def test_many_duplicates_do_not_shuffle_the_batch(spark, tmp_path, small_broadca
     ingest.process(topic(spark, [record(n, n, message(s_no=n // 2)) for n in range(1_000)]), "a")
     assert sorted(watched.offsets) == list(range(0, 1_000, 2))
     assert not watched.were_moved
+
+
+def test_many_repeated_numbers_do_not_shuffle_the_unique_ones(spark, small_broadcasts, plan):
+    records = topic(spark, [record(n, n, message(s_no=n % 600)) for n in range(1_000)])
+    unique, contested, winners = sift(store(valid_messages(records)))
+    assert "hashpartitioning" not in plan(unique)
+    assert rows_of(unique, "log_offset") == [(n,) for n in range(400, 600)]
+    assert rows_of(winners, "log_offset") == [(n,) for n in range(400)]
+    assert contested.count() == 800

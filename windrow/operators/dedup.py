@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from windrow import settings
 from windrow.functions.epoch import MICROS_PER_SECOND, MINUTE
 from windrow.operators.asof import asof_join
+from windrow.operators.key_sets import KeySet
 from windrow.operators.ranking import first_per_key
 from windrow.operators.skew import Lookup, lookup_join
 from windrow.schemas import MESSAGE_NUMBER, RECORD_ID
@@ -39,19 +40,21 @@ def sift(messages: DataFrame, horizon_s: int = HORIZON_S) -> Sifted:
     """
     rivals = F.col("_rivals")
     counts = messages.groupBy(*MESSAGE_NUMBER).agg(F.count("*").alias("_rivals"))
-    marked = lookup_join(messages, counts.where(rivals > 1), MESSAGE_NUMBER, "left")
     is_flooded = rivals > settings.GROUP_MAX_VALUES.of(messages)
-    contested = marked.where(rivals > 1).withColumn("_at", F.unix_micros("arrived_at"))
-    contested, counted = observed(contested, materialize, flooded=F.count_if(is_flooded))
+    repeated = counts.where(rivals > 1)
+    repeated, counted = observed(repeated, materialize, flooded=F.count_if(is_flooded))
+    contested, unique = KeySet.of(repeated, MESSAGE_NUMBER).split(messages)
+    contested = materialize(contested.withColumn("_at", F.unix_micros("arrived_at")))
 
     horizon_us = horizon_s * MICROS_PER_SECOND
-    blocked = _blocked_by_folding(contested.where(~is_flooded), horizon_us)
     if counted["flooded"]:
-        flood = contested.where(is_flooded).select(*_INSTANT)
-        blocked = blocked.unionByName(_blocked_by_doubling(flood, horizon_us))
+        flood, ordinary = KeySet.of(repeated.where(is_flooded), MESSAGE_NUMBER).split(contested)
+        blocked = _blocked_by_doubling(flood.select(*_INSTANT), horizon_us)
+        blocked = blocked.unionByName(_blocked_by_folding(ordinary, horizon_us))
+    else:
+        blocked = _blocked_by_folding(contested, horizon_us)
     winners = first_per_key(contested, _INSTANT, RECORD_ID).join(blocked, _INSTANT, "left_anti")
-    parts = (marked.where(rivals.isNull()), contested, winners)
-    return Sifted(*(part.select(*messages.columns) for part in parts))
+    return Sifted(*(part.select(*messages.columns) for part in (unique, contested, winners)))
 
 
 def drop_recent_duplicates(messages: DataFrame, horizon_s: int = HORIZON_S) -> DataFrame:
