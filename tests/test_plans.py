@@ -125,3 +125,18 @@ def test_many_repeated_numbers_do_not_shuffle_the_unique_ones(spark, small_broad
     assert rows_of(unique, "log_offset") == [(n,) for n in range(400, 600)]
     assert rows_of(winners, "log_offset") == [(n,) for n in range(400)]
     assert contested.count() == 800
+
+
+def test_only_the_last_arrivals_are_sorted_for_the_state(spark, tmp_path, monkeypatch):
+    state = central(spark, StorePaths.under(str(tmp_path))).courier.stores["state"]
+    upsert, offered = state.upsert, []
+
+    def counted(changes, label):
+        offered.append(changes.count())
+        upsert(changes, label)
+
+    monkeypatch.setattr(state, "upsert", counted)
+    records = [record(n, -(n // 4), message(station=n % 2, s_no=n)) for n in range(100)]
+    state.store(store(valid_messages(topic(spark, records))), "a")
+    assert [state.get(key) for key in "01"] == [records[2][4], records[3][4]]
+    assert offered == [4]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.messages import message_of_reading, station_key
 from windrow.operators.ranking import last_per_key
+from windrow.operators.skew import Lookup
 from windrow.stores.table import MergingTable
 
 # Where a value came from. Of two writes in the same millisecond, the greater origin wins.
@@ -59,14 +60,30 @@ def _last_writes(writes: DataFrame) -> DataFrame:
     return last_per_key(writes, ["entry_key"], _WRITE_ORDER)
 
 
+def _without_superseded(messages: DataFrame) -> DataFrame:
+    """Leave out what arrived before its station's last message, unless that takes a shuffle."""
+    latest = Lookup.of(messages.groupBy("station_id").agg(F.max("arrived_at").alias("_latest")))
+    if not latest.is_small:
+        return messages
+    is_superseded = (F.col("arrived_at") < F.col("_latest")).eqNullSafe(True)
+    return latest.join(messages, ["station_id"], "left").where(~is_superseded).drop("_latest")
+
+
 class StateTable(MergingTable):
-    """One row per key. Rows carry their write order, so upserts commute and can be repeated."""
+    """One row per key. Rows carry their write order, so upserts commute and can be repeated.
+
+    To pick a row per key, Spark sorts whole rows. With ``reads_twice``, which suits batches that
+    are read from a table, a first pass over the arrivals leaves just a few texts to be sorted.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, reads_twice: bool = False):
         super().__init__(spark, path, _SCHEMA, _last_writes)
+        self._reads_twice = reads_twice
 
     def store(self, messages: DataFrame, label: str) -> None:
         """Upsert each station's last message of a batch."""
+        if self._reads_twice and not self.find(label):
+            messages = _without_superseded(messages)
         self.upsert(writes_of_messages(messages), label)
 
     def get(self, key: str) -> str | None:

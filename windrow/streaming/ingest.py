@@ -142,7 +142,7 @@ def central(
     partitions, the stores already fill while a backlog is being read.
     """
     stores = {
-        "state": StateTable(spark, paths.state),
+        "state": StateTable(spark, paths.state, reads_twice=True),
         "archive": Archive(spark, paths.archive),
         "index": LiveIndex(spark, paths.index),
     }
