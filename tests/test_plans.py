@@ -18,7 +18,7 @@ from windrow.stores.archive import Archive
 from windrow.stores.state import StateTable, writes_of_log
 from windrow.streaming.alerts import rain_alerts
 from windrow.streaming.delivery import ConstrainedStore, Courier
-from windrow.streaming.ingest import StorePaths, central
+from windrow.streaming.ingest import StorePaths, bulk_indexer, central, receipted_lines
 from windrow.workspace import store
 
 
@@ -140,3 +140,18 @@ def test_only_the_last_arrivals_are_sorted_for_the_state(spark, tmp_path, monkey
     state.store(store(valid_messages(topic(spark, records))), "a")
     assert [state.get(key) for key in "01"] == [records[2][4], records[3][4]]
     assert offered == [4]
+
+
+def test_bulk_lines_are_shuffled_once_into_bounded_tasks(
+    spark, tmp_path, small_broadcasts, configure, plan
+):
+    configure("spark.windrow.task.maxRows", 10)
+    stores = bulk_indexer(spark, str(tmp_path)).courier.stores
+    records = [record(n, 60 * n, message(s_no=n % 100)) for n in range(130)]
+    for each in stores.values():
+        each.store(topic(spark, records), "a")
+    lines = receipted_lines(**stores)
+    text = plan(lines)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", text) == ["13", "13"]
+    assert "Sort" not in text and "ExistingRDD" not in text
+    assert rows_of(lines, "log_offset", "document_line") == [(row[1], row[4]) for row in records]

@@ -54,6 +54,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(key_hash.isin(list(hot)), sum(hot.values()), fair_share)
 
 
+def tasks_to_hold(rows: DataFrame) -> int:
+    """How many tasks can hold the rows in memory between them; at least one per core.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that rows take.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(n_cores, -(-rows.count() // settings.TASK_MAX_ROWS.of(rows)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with few rows per key, stored and measured once for any number of joins."""

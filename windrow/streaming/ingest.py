@@ -14,7 +14,7 @@ from windrow.operators.dedup import HORIZON_S, sift, split_remembered
 from windrow.operators.key_sets import KeySet
 from windrow.operators.parsing import only_invalid, only_valid, parse_messages
 from windrow.operators.ranking import OTHER
-from windrow.operators.skew import Lookup
+from windrow.operators.skew import tasks_to_hold
 from windrow.plans.dashboards import battery_shares, drop_rate_panel
 from windrow.schemas import ARRIVAL_ORDER, MESSAGE_NUMBER, PARSED_RECORD, READING_FIELDS, RECORD_ID
 from windrow.sources.tables import stream_table
@@ -223,14 +223,18 @@ def live_index_bulk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def receipted_lines(bulk: BulkFiles, receipts: BulkReceipts) -> DataFrame:
-    """Each record's two lines as the files hold them. Fails unless files and receipts agree."""
-    pairs = bulk.read().groupBy("action_line", "document_line").count()
-    written = Lookup.of(pairs.withColumn("digest", line_digest(F.col("document_line"))))
-    owed = receipts.read().select("digest", F.lit(-1))
-    both = written.table.select("digest", "count").union(owed)
-    surplus = both.groupBy("digest").agg(F.sum("count").alias("surplus"))
-    expect_equal("lost, altered or doubled documents", 0, surplus.where("surplus != 0").count())
-    return written.join(receipts.read(), ["digest"]).select(*RECORD_ID, *pairs.columns[:2])
+    """Each record's two lines as the files hold them. Fails unless files and receipts agree.
+
+    The texts are shuffled once. No digest is hot, since a text is kept at most once per horizon.
+    """
+    pairs, owed = bulk.read().select("action_line", "document_line"), receipts.read()
+    digest, n_tasks = line_digest(F.col("document_line")), tasks_to_hold(owed)
+    both = owed.select("digest", F.lit(-1).alias("count")).union(pairs.select(digest, F.lit(1)))
+    surplus = both.repartition(n_tasks, "digest").groupBy("digest").agg(F.sum("count").alias("n"))
+    expect_equal("lost, altered or doubled documents", 0, surplus.where("n != 0").count())
+    written = pairs.repartition(n_tasks, digest).withColumn("digest", digest).distinct()
+    receipted = owed.repartition(n_tasks, "digest").hint("shuffle_hash")
+    return written.join(receipted, "digest").select(*RECORD_ID, *pairs.columns)
 
 
 def invalid_message_channel(spark: SparkSession, folder: str) -> DataFrame:
