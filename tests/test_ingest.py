@@ -12,6 +12,8 @@ from tests.builders import arrow_table, at, land, message, record, rows_of, topi
 from tests.comparison import assert_matches
 from windrow import schemas, settings
 from windrow.definitions import definition
+from windrow.functions.messages import may_lack_a_field
+from windrow.operators.parsing import valid_messages
 from windrow.plans.dashboards import station_documents
 from windrow.sources.topics import read_topic, stream_topic
 from windrow.stores.archive import Archive
@@ -101,6 +103,21 @@ def test_a_batch_is_split_and_counted(spark, paths, index):
     assert rows_of(viewed, "s_no", "battery_status", "humidity") == expected
 
 
+def test_the_index_parses_only_messages_that_may_lack_a_field_again(spark, index):
+    # Odd values, made up for the test.
+    no_strings = ["null", "true", "false", "-7", "1e999", "-1e999", "0.12345678901234567", "[]"]
+    batteries = ['"high"', ' "N/A"', '"null"', '""', '"7"', *no_strings]
+    texts = [message().replace('"high"', battery) for battery in batteries]
+    texts += [message(wind=0), message(wind=None)]
+    messages = valid_messages(topic(spark, [record(n, n, text) for n, text in enumerate(texts)]))
+    assert rows_of(messages.where(~may_lack_a_field()), "log_offset") == [(0,), (1,)]
+    index.store(messages, "a")
+    expected = [(battery, 5) for battery in ("high", "N/A", "null", "", "7")]
+    expected += [(None, 5)] * len(no_strings) + [("high", 0), ("high", None)]
+    found = rows_of(index.read(), "log_offset", "battery_status", "wind_speed")
+    assert [row[1:] for row in found] == expected
+
+
 def test_a_write_that_succeeds_on_the_last_attempt_leaves_no_dead_letter(spark, paths, index):
     ingest = central(spark, paths).with_stores({"index": FlakyStore(index, failures=2)})
     ingest.process(topic(spark, RECORDS), "a")

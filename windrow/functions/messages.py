@@ -24,6 +24,8 @@ _STANDARD_LAYOUT = (
     rf'"status_timestamp":{_LONG},'
     rf'"weather":\{{"humidity":{_INT},"temperature":{_INT},"wind_speed":{_INT}\}}\}}\z'
 )
+# How the text of a battery status can start if it was absent or no JSON string.
+_NO_STRING = r"^(?:[^A-Za-z]|null|true|false|Infinity|\z)"
 
 
 def station_key() -> Column:
@@ -66,6 +68,12 @@ def irregular_reading(column_name: str) -> Column:
     return F.when(has_standard_layout(text), None).otherwise(_parse_reading(text))
 
 
+def may_lack_a_field() -> Column:
+    """Whether a parsed field has a value that could stand in for one that was not sent."""
+    zeros = (F.coalesce(name, F.lit(0)) == 0 for name in NUMBER_TYPES)
+    return F.greatest(*zeros, F.coalesce("battery_status", F.lit("")).rlike(_NO_STRING))
+
+
 @cache
 def unsent_fields(column_name: str) -> Column:
     """A struct that tells for each reading field whether a valid message lacks a value for it.

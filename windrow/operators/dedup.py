@@ -94,12 +94,9 @@ def split_remembered(
     stored.
     """
     arrival = F.unix_micros("arrived_at")
+    sent_again, _ = KeySet.of(messages, MESSAGE_NUMBER).split(kept)
     # A number is kept at most once per horizon, so these sets stay small even in a flood.
-    remembered = (
-        kept.join(messages.select(*MESSAGE_NUMBER).distinct(), list(MESSAGE_NUMBER), "left_semi")
-        .groupBy(*MESSAGE_NUMBER)
-        .agg(F.collect_set(arrival).alias("_kept_at"))
-    )
+    remembered = sent_again.groupBy(*MESSAGE_NUMBER).agg(F.collect_set(arrival).alias("_kept_at"))
     is_near = F.exists("_kept_at", lambda at: F.abs(arrival - at) <= horizon_s * MICROS_PER_SECOND)
     marked = lookup_join(messages, remembered, MESSAGE_NUMBER, "left")
     new, known = marked.where(~is_near.eqNullSafe(True)), marked.where(is_near)

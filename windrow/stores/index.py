@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.columns import let
 from windrow.functions.epoch import instant
-from windrow.functions.messages import unsent_fields
+from windrow.functions.messages import may_lack_a_field, unsent_fields
 from windrow.operators.parsing import with_fields
 from windrow.schemas import INDEX_DOCUMENT, MEASURES, READING, READING_FIELDS, RECORD_ID
 from windrow.stores.table import Commit, Table, expect_equal
@@ -70,7 +70,8 @@ class LiveIndex(Table):
             for name in READING_FIELDS
         }
         fields |= {"doc_id": F.xxhash64(*RECORD_ID), "timestamp_dt": fields["status_timestamp"]}
-        marked = with_fields(messages, F.struct(unsent_fields("msg_value").alias("_unsent")))
+        unsent = F.when(may_lack_a_field(), unsent_fields("msg_value"))
+        marked = with_fields(messages, F.struct(unsent.alias("_unsent")))
         self.append(marked.withColumns(fields).withColumn("weather", F.lit(None)), label)
 
 
