@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, message, reading, readings, record, rows_of, topic
+from tests.builders import START, frame, message, reading, readings, record, rows_of, topic
 from windrow.operators.dedup import sift
 from windrow.operators.parsing import valid_messages
 from windrow.operators.skew import lookup_join
 from windrow.plans.dashboards import station_time_range
+from windrow.plans.fleet import id_clashes
 from windrow.plans.loss import drop_rate_by_station
 from windrow.plans.rain import rainiest_stations_daily
 from windrow.plans.topic import parse_readings, partition_audit
@@ -155,3 +156,14 @@ def test_bulk_lines_are_shuffled_once_into_bounded_tasks(
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", text) == ["13", "13"]
     assert "Sort" not in text and "ExistingRDD" not in text
     assert rows_of(lines, "log_offset", "document_line") == [(row[1], row[4]) for row in records]
+
+
+def test_clashes_are_found_in_tasks_of_bounded_size(spark, configure, plan):
+    configure("spark.windrow.task.maxRows", 20)
+    numbers = [[*range(1, 201), 7, 7], [63, 64, 64], [63, 65], [5, 7], [1, 2**63 - 1], [0, 9]]
+    rows = [reading(s_no=s_no, sent=START + at) for at, own in enumerate(numbers) for s_no in own]
+    clashes = id_clashes(readings(spark, rows))
+    text = plan(clashes)
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", text) == ["11", "11"]
+    assert "Aggregate" not in text.rpartition("Exchange")[2]
+    assert rows_of(clashes.drop("reading_date")) == [(1, 4, START, START + 4, 200)]

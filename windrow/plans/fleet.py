@@ -19,6 +19,7 @@ from windrow.operators.readings import (
     station_sequence,
 )
 from windrow.operators.sequenced import Sequenced
+from windrow.operators.skew import tasks_to_hold
 from windrow.schemas import MEASURES
 from windrow.sources.tables import read_table
 from windrow.stores.archive import reading_date
@@ -67,13 +68,28 @@ def sender_presence(
 
 
 def id_clashes(archive: DataFrame) -> DataFrame:
-    """Per station and date, the seconds in which it sent numbers that one counter could not."""
+    """Per station and date, the seconds in which it sent numbers that one counter could not.
+
+    Nearly every reading has a second of its own, so grouping ahead of a shuffle would hold a whole
+    input split in memory. Readings are dealt out first, to tasks of bounded size. That goes by
+    bitmap word, which spreads the many numbers of a stuck clock over the tasks too.
+    """
+    second, n_tasks = ["station_id", "status_timestamp"], tasks_to_hold(archive)
     return (
         numbered(clocked(archive))
-        .groupBy("station_id", "status_timestamp")
+        .repartition(n_tasks, *second, bitmaps.word("s_no"))
+        .withColumn("word", bitmaps.word("s_no"))
+        .groupBy(*second, "word")
+        .agg(
+            F.min("s_no").alias("least"),
+            (F.max("s_no") - F.min("s_no")).alias("width"),
+            F.bit_count(bitmaps.bits("s_no")).alias("numbers"),
+        )
+        .repartition(n_tasks, *second)
+        .groupBy(*second)
         .agg(
-            (F.max("s_no") - F.min("s_no")).alias("spread"),
-            F.count_distinct("s_no").alias("numbers"),
+            (F.max(F.col("least") + F.col("width")) - F.min("least")).alias("spread"),
+            F.sum("numbers").alias("numbers"),
         )
         .where(F.col("spread") > 1)
         .groupBy("station_id", reading_date())
