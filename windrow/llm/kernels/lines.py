@@ -7,9 +7,11 @@ import pyarrow as pa
 import xxhash
 
 from windrow.llm.kernels.cuckoo import CuckooFilter
+from windrow.llm.kernels.memory import releasing
 from windrow.llm.kernels.text import text_blocks
 
 
+@releasing
 def key_lines(min_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In place of each ``text``, a row per long line: its number from 1 and its 128-bit key."""
     for block in text_blocks(batches):

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from windrow.llm.kernels.memory import release_memory, releasing
 from windrow.llm.kernels.text import (
     GOLDEN_RATIO,
     IS_BLANK,
@@ -22,6 +23,8 @@ from windrow.llm.kernels.union_find import spanning_links
 _EMPTY_SLOT = np.iinfo(np.uint64).max
 _HALF, _LOW_HALF = np.uint64(32), np.uint64(0xFFFFFFFF)
 _COLUMNS_AT_ONCE = 4_096
+# Sets of words take dozens of times the bytes of their texts.
+_LARGE_TILE_BYTES = 64 << 10
 
 
 def shingle_hashes(block: TextBlock, width: int) -> list[np.ndarray]:
@@ -89,6 +92,7 @@ class Similarity(NamedTuple):
     n_bands: int = 40
     rows_per_band: int = 5
 
+    @releasing
     def sketch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text: the size of its set, a 128-bit digest of it, and its bucket in each band."""
         for block in text_blocks(batches):
@@ -107,6 +111,7 @@ class Similarity(NamedTuple):
                 }
             )
 
+    @releasing
     def shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows with the hashes of their ``shingles`` in place of their text."""
         for block in text_blocks(batches):
@@ -115,6 +120,12 @@ class Similarity(NamedTuple):
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Links that span the near copies in a tile. The sets are of words, not of hashes."""
+        links = self._links(tile)
+        if tile.nbytes > _LARGE_TILE_BYTES:
+            release_memory()
+        return links
+
+    def _links(self, tile: pa.Table) -> pa.Table:
         texts = tile["text"].cast(pa.large_binary())
         rows = set(zip(tile["doc_id"].to_pylist(), texts.to_pylist()))
         numbers: dict[tuple[bytes, ...], int] = {}

@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from windrow.llm.kernels.memory import releasing
 from windrow.llm.kernels.text import (
     IS_LETTER,
     TextBlock,
@@ -117,6 +118,7 @@ class NoisyOr(NamedTuple):
         used = np.flatnonzero(theta[:-1])
         return cls(float(theta[-1]), candidates[used], theta[used].astype(np.float32))
 
+    @releasing
     def score(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In place of each ``text``: its ``score``, and the ``sentences`` that offend."""
         table = np.zeros(_N_WEIGHTS, np.float32)

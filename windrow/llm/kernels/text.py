@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from windrow.llm.kernels.memory import release_memory
+
 BLOCK_BYTES = 1 << 20
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
@@ -103,5 +105,4 @@ def text_blocks(
         for first, end in zip(cuts, cuts[1:]):
             own = bounds[first : end + 1]
             yield TextBlock(batch.slice(first, end - first), data[own[0] : own[-1]], own - own[0])
-    # The worker lives on to serve other operators, which should not inherit this one's buffers.
-    pa.default_memory_pool().release_unused()
+    release_memory()

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from windrow.llm.kernels.memory import releasing
 from windrow.llm.kernels.text import (
     TextBlock,
     bounds_of,
@@ -166,6 +167,7 @@ class _ChunkMemory:
         self._chunks = pa.concat_arrays([self._chunks, chunks])
 
 
+@releasing
 def cut_pieces(
     encoding: Encoding, capacity: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
