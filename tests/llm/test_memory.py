@@ -1,12 +1,26 @@
-"""What a Python worker still holds when a task has ended."""
+"""What an executor and its Python workers still hold when a task has ended."""
 
+import random
 import weakref
 
-from tests.llm.corpora import prose
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from tests.llm.corpora import empty_corpus, prose
 from tests.llm.test_token_store import batch_of
+from windrow.llm.corpus import texts_of
 from windrow.llm.kernels import memory, tokens
 from windrow.llm.queries import word_encoding
 
+VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
+
+
+def native_buffer_bytes(spark):
+    pool = getattr(spark._jvm.org.apache.spark.metrics, "DirectPoolMemory$")
+    return getattr(pool, "MODULE$").getMetricValue(None)
+
 
 def test_memory_is_released_per_batch_and_after_the_tokenizer_is_gone(monkeypatch):
     alive, n_alive = weakref.WeakSet(), []
@@ -22,3 +36,20 @@ def test_memory_is_released_per_batch_and_after_the_tokenizer_is_gone(monkeypatc
     pieces = list(tokens.cut_pieces(word_encoding(), 4_096, batches))
     assert [batch.num_rows for batch in pieces] == [1, 1]
     assert n_alive == [1, 1, 0]
+
+
+def test_reading_texts_leaves_no_copy_of_them_outside_the_heap(spark, tmp_path):
+    texts = [random.Random(n).randbytes(512).hex() for n in range(48 << 10)]
+    pq.write_table(pa.table(batch_of(texts)), tmp_path / "texts.parquet", compression="none")
+    documents = spark.newSession().read.parquet(str(tmp_path))
+    before = native_buffer_bytes(spark)
+    assert texts_of(documents).agg(F.sum(F.octet_length("text"))).first()[0] == 48 << 20
+    assert native_buffer_bytes(spark) - before < 8 << 20
+
+
+@pytest.mark.parametrize("name", [VECTORED_READS, f"spark.hadoop.{VECTORED_READS}"])
+def test_a_session_keeps_the_way_of_reading_that_it_chose(spark, name):
+    session = spark.newSession()
+    session.conf.set(name, "true")
+    texts_of(empty_corpus(session))
+    assert session.conf.get(VECTORED_READS, "true") == "true"

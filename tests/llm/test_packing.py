@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tests.llm.corpora import corpus, empty_corpus, prose, with_odd_rows
@@ -75,6 +76,25 @@ def test_sequences_give_back_every_document(spark, any_paths):
         assert sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length] == piece.ids
 
 
+def test_the_longest_pieces_do_not_meet_in_one_task(spark, any_paths, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    pieces = spark.range(0, 4_000, numPartitions=8).selectExpr(
+        "id AS doc_id", "0 AS piece", "IF(id % 10 = 0, 256, 1 + id % 7) AS length"
+    )
+    packed = pack(pieces, 256).withColumn("task", F.spark_partition_id())
+    n_tokens = [total for _, total in packed.groupBy("task").sum("length").collect()]
+    assert max(n_tokens) < sum(n_tokens) / 3
+
+
+def test_pieces_with_equal_keys_each_get_a_place_and_keep_their_columns(spark, any_paths):
+    rows = [(7, 0, 16, n, f"order {n}") for n in range(6)] + [(None, None, 16, None, None)] * 2
+    pieces = frame(spark, rows, "doc_id bigint, piece int, length bigint, row_id int, order string")
+    packed = pack(pieces, 64)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert rows_of(packed, *pieces.columns) == rows_of(pieces)
+    assert rows_of(packed, "sequence_id", "offset") == [(n // 4, n % 4 * 16) for n in range(8)]
+
+
 def test_no_pieces_and_impossible_pieces(spark):
     assert pack(document_pieces(empty_corpus(spark), word_encoding(), 64), 64).collect() == []
     pieces = frame(spark, [(1, 0, 65), (2, 0, None)], "doc_id bigint, piece int, length bigint")

@@ -12,7 +12,7 @@ from windrow.functions.columns import constant
 from windrow.llm.corpus import texts_of
 from windrow.llm.kernels.patterns import Layout, plan_layouts
 from windrow.llm.kernels.tokens import Encoding, cut_pieces
-from windrow.operators.skew import MAX_SPREAD
+from windrow.operators.skew import MAX_SPREAD, lookup_join
 from windrow.workspace import store
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -39,27 +39,36 @@ def pack(pieces: DataFrame, capacity: int, n_classes: int = 512) -> DataFrame:
     a few layouts per length however large the corpus is, and a piece finds its place in it from
     its rank among the pieces of its length. Ties are ranked by a hash of ``doc_id``, so that
     neighbours in the corpus are scattered. No pieces give no rows.
+
+    Places are found on numbers alone and then joined to the pieces. Dealing whole pieces by length
+    would pile up the ids of the longest in the buffers of a few tasks.
     """
     spark = pieces.sparkSession
-    pieces = pieces.drop("sequence_id", "offset")
-    own = store(pieces).select(
-        "length", F.xxhash64("doc_id", "piece").alias("order"), F.struct("*").alias("own")
+    numbered = store(
+        pieces.drop("sequence_id", "offset").select(
+            F.monotonically_increasing_id().alias("row_id"),
+            "length",
+            F.xxhash64("doc_id", "piece").alias("order"),
+            F.struct("*").alias("own"),
+        )
     )
+    keys = numbered.drop("own")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(own.groupBy(length).count().collect())
+    histogram = dict(keys.groupBy(length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     runs = spark.createDataFrame(_runs(plan_layouts(histogram, capacity, n_classes)))
 
-    ranked = _ranked(own, [histogram.get(length, 0) for length in range(capacity + 1)])
+    ranked = _ranked(keys, [histogram.get(length, 0) for length in range(capacity + 1)])
     is_in_run = (F.col("length") == F.col("run_length")) & F.col("rank").between(
         F.col("first_rank"), F.col("last_rank")
     )
-    return ranked.join(F.broadcast(runs), is_in_run).selectExpr(
-        "own.*",
+    places = ranked.join(F.broadcast(runs), is_in_run).selectExpr(
+        "row_id",
         "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
         "first_offset + (rank - first_rank) % copies * length AS offset",
     )
+    return lookup_join(numbered, places, ["row_id"]).select("own.*", "sequence_id", "offset")
 
 
 def _ranked(pieces: DataFrame, per_length: list[int]) -> DataFrame:
